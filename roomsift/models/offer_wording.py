@@ -1,0 +1,48 @@
+"""Telling offers from requests by their wording rather than their length."""
+
+from dataclasses import dataclass
+
+from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
+from pyspark.ml.feature import HashingTF
+from pyspark.ml.functions import vector_to_array
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roomsift.operators.triage import IS_OFFER
+
+# Terms are hashed, so the model has this many weights per class whatever the size of the data.
+FEATURES = 1 << 16
+
+# Latin words, and overlapping triples of letters in scripts that are written without spaces.
+_TERM = r"(?=([a-z]{2,}|[\p{L}\p{M}]{3}))(?:[a-z]++|.)"
+
+
+@dataclass(frozen=True)
+class WordingModel:
+    """Naive Bayes over the terms of a post. Without examples of both kinds it is the length rule."""
+
+    classifier: NaiveBayesModel | None
+
+    @classmethod
+    def fit(cls, examples: DataFrame) -> "WordingModel":
+        """Learn from rows of ``content`` and the flag ``is_offer``. The texts are read once."""
+        if examples.select("is_offer").distinct().count() < 2:
+            return cls(None)
+        labelled = _with_features(examples.selectExpr("content", "double(is_offer) AS label"))
+        return cls(NaiveBayes(predictionCol="", rawPredictionCol="").fit(labelled))
+
+    def score(self, posts: DataFrame) -> DataFrame:
+        """Add ``renter_score``, how likely the text is an offer, and the ``predicted`` segment."""
+        if self.classifier is None:
+            scored = posts.withColumn("renter_score", F.expr(f"double({IS_OFFER})"))
+        else:
+            scored = self.classifier.transform(_with_features(posts)).select(
+                *posts.columns, vector_to_array("probability")[1].alias("renter_score")
+            )
+        return scored.withColumn("predicted", F.expr("if(renter_score >= 0.5, 'renter', 'seeker')"))
+
+
+def _with_features(posts: DataFrame) -> DataFrame:
+    terms = F.regexp_extract_all(F.expr("lower(nvl(content, ''))"), F.lit(_TERM), 1)
+    hashing = HashingTF(inputCol="terms", outputCol="features", numFeatures=FEATURES, binary=True)
+    return hashing.transform(posts.withColumn("terms", terms))

@@ -1,0 +1,63 @@
+"""The two steps of the live gate that run inside tasks, on screened sightings."""
+
+from collections.abc import Iterable, Iterator
+
+import pandas as pd
+from pyspark.sql.streaming.state import GroupState
+
+FEED_STATE = "last_seq bigint, stale_count bigint, links array<string>, ended boolean"
+
+# A task hands on the rows it has kept once they are this many.
+ROWS_IN_MEMORY = 20_000
+
+_FEED = ["run_id", "group_id"]
+
+
+def thin_out(
+    chunks: Iterable[pd.DataFrame], post_cap: int, ending_stale: int
+) -> Iterator[pd.DataFrame]:
+    """Keep only rows that can matter: each feed's first links and first stale sightings.
+
+    What a task has not seen can only bring the end of a feed nearer, so nothing needed is lost.
+    """
+    kept = None
+    for chunk in chunks:
+        rows = pd.concat([kept, chunk], ignore_index=True).sort_values("seq")
+        rows = rows.drop_duplicates([*_FEED, "seq"])
+        is_first = (rows.post_link != "") & ~rows.duplicated([*_FEED, "post_link"])
+        so_far = rows.assign(links=is_first).groupby(_FEED)[["links", "stale"]].cumsum()
+        in_reach = (so_far.links <= post_cap) & (so_far.stale <= ending_stale)
+        kept = rows[(is_first | rows.stale) & in_reach]
+        if len(kept) >= ROWS_IN_MEMORY:
+            yield kept
+            kept = None
+    if kept is not None:
+        yield kept
+
+
+def advance_feed(
+    chunks: Iterable[pd.DataFrame], state: GroupState, post_cap: int, ending_stale: int
+) -> Iterator[pd.DataFrame]:
+    """Yield the posts that one feed accepts from a batch, and remember how far it has come."""
+    last_seq, stale_count, links, ended = state.get if state.exists else (None, 0, [], False)
+    if ended:
+        return
+    rows = pd.concat(chunks, ignore_index=True)
+    sightings = zip(rows.seq.tolist(), rows.stale.tolist(), rows.post_link.tolist(), rows.index)
+    known, accepted = set(links), []
+    for seq, stale, link, place in sorted(sightings):
+        if last_seq is not None and seq <= last_seq:
+            continue
+        last_seq, stale_count = seq, stale_count + stale
+        if link and link not in known and stale_count < ending_stale:
+            known.add(link)
+            accepted.append(place)
+        ended = len(known) == post_cap or stale_count == ending_stale
+        if ended:
+            break
+    state.update((last_seq, stale_count, [] if ended else sorted(known), ended))
+    if accepted:
+        posts = rows.take(accepted)
+        del posts["stale"]
+        posts["accepted_no"] = range(len(links) + 1, len(known) + 1)
+        yield posts
