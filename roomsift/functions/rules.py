@@ -6,7 +6,7 @@ from dataclasses import dataclass, fields
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from roomsift.functions.text import contains_any, lowercase_is_any, name_form, phrase_form
+from roomsift.functions.text import contains_any, first_tier_hit, lowercase_is_any, name_form, phrase_form
 
 # Invitations to other brokers. They mark an agent even in a text that claims to be the owner's.
 FEED_OVERRIDES = ("welcome agent", "agent welcome", "welcome co agent", "welcome, agent")
@@ -49,7 +49,7 @@ class Rules:
     def offer_status(
         self, text: Column | str, overrides: Collection[str] = FEED_OVERRIDES
     ) -> Column:
-        """"agent", "owner" or "not sure": overrides beat owner phrases, which beat agent phrases."""
+        """One of "agent", "owner" and "not sure". Overrides beat owner phrases, which beat agent phrases."""
         return self._status(text, overrides, self.agent_phrase)
 
     def is_owner_title(self, title: Column | str) -> Column:
@@ -67,13 +67,12 @@ class Rules:
     def _status(
         self, text: Column | str, overrides: Collection[str], agent_terms: Collection[str]
     ) -> Column:
-        wording = phrase_form(text)
-        return (
-            F.when(contains_any(wording, [phrase.lower() for phrase in overrides]), "agent")
-            .when(contains_any(wording, self.owner_phrase), "owner")
-            .when(contains_any(wording, agent_terms), "agent")
-            .otherwise("not sure")
-        )
+        tiers = [
+            ("agent", [phrase.lower() for phrase in overrides]),
+            ("owner", self.owner_phrase),
+            ("agent", agent_terms),
+        ]
+        return F.coalesce(first_tier_hit(phrase_form(text), tiers), F.lit("not sure"))
 
 
 RULE_KINDS = tuple(field.name for field in fields(Rules))

@@ -1,7 +1,7 @@
 """The normal forms in which texts are compared, and tests against lists of literal terms."""
 
 import re
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -40,10 +40,10 @@ def first_non_empty(*candidates: Column | str) -> Column:
 
 
 def contains_any(text: Column | str, terms: Collection[str]) -> Column:
-    """Whether the text contains one of the terms. Never null; empty terms match nothing.
+    """Whether a short text contains one of the terms. Never null; empty terms match nothing.
 
-    The terms become one pattern, so the text is read once and the plan stays small however long
-    the list is. A leading test of the first character skips most positions cheaply.
+    The terms become one pattern, so the test stays in generated code however long the list is.
+    A leading test of the first character skips most positions cheaply.
     """
     terms = sorted(filter(None, terms))
     if not terms:
@@ -53,16 +53,38 @@ def contains_any(text: Column | str, terms: Collection[str]) -> Column:
     return F.coalesce(F.rlike(text, F.lit(pattern)), F.lit(False))
 
 
-def lowercase_is_any(column: str, terms: Collection[str]) -> Column:
-    """Whether the named column, lowercased, equals one of the terms. Never null.
+def first_tier_hit(text: Column, tiers: Sequence[tuple[str, Collection[str]]]) -> Column:
+    """The label of the first (label, terms) tier with a term in the text, or null.
 
-    The list is handed over as one SQL expression: ``isin`` makes a JVM call for every term.
+    On texts as long as ads, plain substring searches take about half the time of a pattern. The
+    text is bound to a lambda variable so that it is computed once rather than once per term.
     """
-    if not terms:
+
+    def label_of(bound: Column) -> Column:
+        def occurs(term: Column) -> Column:
+            return F.contains(bound, term)
+
+        return F.coalesce(*(F.when(F.exists(term_array(terms), occurs), label) for label, terms in tiers))
+
+    return F.get(F.transform(F.array(text), label_of), 0)
+
+
+def term_array(terms: Collection[str]) -> Column:
+    """The non-empty terms as a constant array."""
+    return F.expr(f"CAST(array({_sql_strings(terms)}) AS array<string>)")
+
+
+def lowercase_is_any(column: str, terms: Collection[str]) -> Column:
+    """Whether the named column, lowercased, equals one of the non-empty terms. Never null."""
+    if not any(terms):
         return F.lit(False)
-    return F.expr(f"coalesce(lower(`{column}`) IN ({', '.join(map(_sql_string, terms))}), false)")
+    return F.expr(f"coalesce(lower(`{column}`) IN ({_sql_strings(terms)}), false)")
+
 
+def _sql_strings(terms: Collection[str]) -> str:
+    """SQL literals, which hand a list over in one call where ``lit`` and ``isin`` make one per term.
 
-def _sql_string(text: str) -> str:
-    """A SQL literal. The dollar sign is escaped because Spark would expand ``${name}``."""
-    return "'" + re.sub(r"[\\'$]", lambda found: f"\\u{ord(found[0]):04x}", text) + "'"
+    The dollar sign is escaped too, because Spark would expand ``${name}``.
+    """
+    escapes = {ord(character): f"\\u{ord(character):04x}" for character in "\\'$"}
+    return ", ".join(f"'{term.translate(escapes)}'" for term in terms if term)

@@ -77,6 +77,16 @@ def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "i
     return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
 
 
+def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The rows whose key is not in a much longer history. ``rows`` is read twice.
+
+    An anti join would shuffle the whole history, as only its right side can be broadcast. Cutting
+    the history down to these keys first needs no more than a scan of it.
+    """
+    known = history.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
+    return lookup(rows, known.distinct(), keys, "left_anti")
+
+
 @dataclass(frozen=True)
 class Running:
     """An aggregate along the order of a group whose partial results can be combined."""

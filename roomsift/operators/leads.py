@@ -12,16 +12,16 @@ from roomsift.operators.feed import HAS_LINK
 from roomsift.operators.groups import last_per_key, lookup, top_per_key
 from roomsift.operators.mentions import find_mentions
 from roomsift.operators.pagination import FETCH_ORDER
-from roomsift.operators.triage import SAVED_ORDER, is_owner_offer, seekers
+from roomsift.operators.triage import SAVED_ORDER, is_owner_offer, offers, seekers
 from roomsift.sources.scratch import materialize
 
-_POST_WRITER = "nvl(shared_author, author)"
+POST_WRITER = "nvl(shared_author, author)"
 
 
 def ad_contacts(posts: DataFrame, details: DataFrame) -> DataFrame:
     """One row per ad and distinct phone number or chat id in its text."""
     ads = posts.selectExpr(
-        "'feed' AS source", "row_id AS record_id", f"{_POST_WRITER} AS poster", "content"
+        "'feed' AS source", "row_id AS record_id", f"{POST_WRITER} AS poster", "content"
     ).unionByName(
         details.selectExpr("'portal' AS source", "fetch_id AS record_id", "owner AS poster", "content")
     )
@@ -53,34 +53,58 @@ def poster_rings(contacts: DataFrame, rules: Rules) -> DataFrame:
 def feed_leads(posts: DataFrame, rules: Rules) -> DataFrame:
     """The links whose latest saved post is an owner's offer by nobody on the blocklist."""
     latest = last_per_key(posts.where(HAS_LINK), ["post_link"], SAVED_ORDER)
-    return latest.where(is_owner_offer(rules) & ~rules.blocks_post()).select(
-        *named(
-            source="'feed'",
-            url="post_link",
-            poster=_POST_WRITER,
-            seen_at="saved_at",
-            condo_name="CAST(NULL AS string)",
-            price_value="CAST(NULL AS bigint)",
-            phones=phones("content"),
-            line_ids=line_ids("content"),
-        )
+    leads = latest.where(is_owner_offer(rules) & ~rules.blocks_post()).selectExpr(
+        "'feed' AS source",
+        "post_link AS url",
+        f"{POST_WRITER} AS poster",
+        "saved_at AS seen_at",
+        "string(NULL) AS condo_name",
+        "bigint(NULL) AS price_value",
+        "content",
     )
+    return _with_contacts(leads)
 
 
-def portal_leads(classified: DataFrame) -> DataFrame:
+def owner_rooms(classified: DataFrame) -> DataFrame:
     """The listings whose poster was taken for an owner in the last run that kept them."""
-    latest = last_per_key(classified, ["url"], FETCH_ORDER)
-    return latest.where("owner_class = 'owner'").select(
-        *named(
-            source="'portal'",
-            url="url",
-            poster="owner",
-            seen_at="fetched_at",
-            condo_name="condo_name",
-            price_value=price_value("price_text"),
-            phones=phones("content"),
-            line_ids=line_ids("content"),
-        )
+    latest = last_per_key(classified, ["url"], FETCH_ORDER).where("owner_class = 'owner'")
+    return latest.withColumn("price_value", price_value("price_text")).selectExpr(
+        "fetch_id", "url", "owner AS poster", "fetched_at AS seen_at", "condo_name", "price_value"
+    )
+
+
+def portal_leads(rooms: DataFrame, details: DataFrame) -> DataFrame:
+    """Owner rooms as leads. Their texts are fetched only now, so no earlier shuffle carries them."""
+    leads = rooms.join(details.select("fetch_id", "content"), "fetch_id")
+    return _with_contacts(leads.selectExpr("'portal' AS source", "* EXCEPT (fetch_id)"))
+
+
+def _with_contacts(leads: DataFrame) -> DataFrame:
+    return leads.withColumns({"phones": phones("content"), "line_ids": line_ids("content")}).drop("content")
+
+
+def unlisted_agents(posts: DataFrame, posters: DataFrame, rules: Rules) -> DataFrame:
+    """The names that behave like agents in the groups or on the portal but are on no list yet.
+
+    Each comes with the evidence for and against: its distinct agent and owner offers, and the
+    portal runs that suspected it.
+    """
+    labelled = offers(posts).select(
+        *named(name="author", post_link="post_link", status=rules.offer_status("content"))
+    )
+    suspected = posters.where("owner_class = 'expected_agent'").selectExpr("owner AS name", "run_id")
+    evidence = named(
+        agent_offers="count_if(status = 'agent')",
+        owner_offers="count_if(status = 'owner')",
+        suspected_runs="count(run_id)",
+    )
+    return (
+        labelled.distinct()
+        .unionByName(suspected, allowMissingColumns=True)
+        .where(F.expr("name NOT IN ('', 'Unknown')") & ~rules.is_listed("name"))
+        .groupBy("name")
+        .agg(*evidence)
+        .where("agent_offers + suspected_runs > 0")
     )
 
 

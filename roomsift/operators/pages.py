@@ -20,6 +20,7 @@ from roomsift.functions.text import first_non_empty
 from roomsift.functions.urls import is_photo_url, profile_id_in_url
 from roomsift.operators.feed import FEED
 from roomsift.operators.groups import Groups, total_so_far
+from roomsift.sources.scratch import materialize
 
 # The page readers travel with each task, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(markup)
@@ -53,22 +54,20 @@ def parse_pages(
     )
 
 
-def articles_as_found(parsed: DataFrame) -> DataFrame:
-    """One row per article of a group's feed pages, with its ``place`` and its raw values."""
+def page_articles(parsed: DataFrame) -> DataFrame:
+    """One row per article of a group's feed pages, with its ``place`` on the page.
+
+    A hidden author is "Unknown", and ``content`` is the first of three texts that is not empty.
+    """
+    defaults = {
+        "author": F.expr("nvl(author, 'Unknown')"),
+        "content": first_non_empty("message", "preview", "story"),
+    }
     return (
         parsed.where("kind = 'feed' AND group_id IS NOT NULL")
         .selectExpr("* EXCEPT (feed)", "posexplode(feed) AS (_index, _article)")
         .selectExpr("* EXCEPT (_index, _article)", "bigint(_index) + 1 AS place", "_article.*")
-    )
-
-
-def page_articles(parsed: DataFrame) -> DataFrame:
-    """The articles with a hidden author named "Unknown" and the first text that is not empty."""
-    return articles_as_found(parsed).withColumns(
-        {
-            "author": F.expr("nvl(author, 'Unknown')"),
-            "content": first_non_empty("message", "preview", "story"),
-        }
+        .withColumns(defaults)
     )
 
 
@@ -76,9 +75,11 @@ def feed_articles(pages: DataFrame, layout: Layout = Layout()) -> DataFrame:
     """The articles of stored feed pages as sightings, numbered through each feed in ``seq``."""
     feed_pages = pages.where("kind = 'feed' AND group_id IS NOT NULL")
     parsed = parse_pages(feed_pages, ["feed"], layout).where("size(feed) > 0")
-    counted = Groups.measure(feed_pages, FEED).scan(
-        parsed, ["page_seq", "fetch_id"], articles_so_far=total_so_far(F.size("feed"))
-    )
+    feeds = Groups.measure(feed_pages, FEED)
+    if feeds.split:
+        # Slicing samples its input first, which would parse every page twice.
+        parsed = materialize(parsed)
+    counted = feeds.scan(parsed, ["page_seq", "fetch_id"], articles_so_far=total_so_far(F.size("feed")))
     offset = counted.withColumn("earlier", F.expr("articles_so_far - size(feed)"))
     return page_articles(offset).selectExpr(
         *FEED, "earlier + place AS seq", "fetch_id", "fetched_at", *ARTICLE_COLUMNS

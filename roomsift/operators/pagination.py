@@ -50,10 +50,7 @@ def page_visits(
     """
     if page_cap < 1:
         raise ValueError(f"page_cap must be at least 1, not {page_cap}")
-    steps = latest_fetches(search_pages).selectExpr("run_id", "url", "fetch_id", _ONWARD)
-    large_runs = search_pages.groupBy("run_id").count().where(f"count > {one_row_pages}")
-    walk = _walk_in_one_row if large_runs.isEmpty() else _walk_by_doubling
-    hops = walk(runs, steps, page_cap).selectExpr(
+    hops = _walks(runs, search_pages, page_cap, one_row_pages).selectExpr(
         *WALK, "size(path) AS hops", "posexplode(path) AS (place, fetch_id)"
     )
     pages = search_pages.selectExpr("fetch_id", "url", "links", _ONWARD)
@@ -79,6 +76,18 @@ def visited_links(visits: DataFrame) -> DataFrame:
     )
 
 
+def _walks(runs: DataFrame, search_pages: DataFrame, page_cap: int, one_row_pages: int) -> DataFrame:
+    """Each walk's ``path`` of fetch ids. Only unusually large runs pay for the general method."""
+    steps = latest_fetches(search_pages).selectExpr("run_id", "url", "fetch_id", _ONWARD)
+    large_runs = search_pages.groupBy("run_id").count().where(f"count > {one_row_pages}")
+    if large_runs.isEmpty():
+        return _walk_in_one_row(runs, steps, page_cap)
+    sized = materialize(lookup(steps, large_runs, ["run_id"], "left"))
+    return _walk_in_one_row(runs, sized.where("count IS NULL"), page_cap).unionByName(
+        _walk_by_doubling(runs, sized.where("count IS NOT NULL"), page_cap)
+    )
+
+
 def _walk_in_one_row(runs: DataFrame, steps: DataFrame, page_cap: int) -> DataFrame:
     """Each walk's ``path``, followed through a map of its run's pages. One shuffle for all hops."""
     maps = steps.groupBy("run_id").agg(

@@ -117,7 +117,7 @@ def missing_pages(crawls: Crawls, rules: Rules, site: str = PORTAL_SITE) -> Data
     starts = start_urls(crawls.runs).selectExpr("run_id", "start_url AS url")
     dead_ends = crawls.page_visits.where("stop_reason = 'not_stored'")
     searches = (
-        starts.join(crawls.search_pages, list(LISTING), "left_anti")
+        starts.join(crawls.search_pages.select(*LISTING).distinct(), list(LISTING), "left_anti")
         .unionByName(dead_ends.selectExpr("run_id", "onward_url AS url"))
         .selectExpr("run_id", "'search' AS kind", "url")
     )

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named, with_computed_once
 from roomsift.functions.rules import Rules
-from roomsift.functions.text import name_form, phrase_form
+from roomsift.functions.text import name_form, phrase_form, term_array
 from roomsift.operators.triage import IS_OFFER
 
 
@@ -49,7 +49,7 @@ def _in_either_name(term: Column) -> Column:
 
 
 def _matching(terms: Sequence[str], test: Callable[[Column], Column]) -> Column:
-    return F.filter(F.lit(list(terms)).cast("array<string>"), test)
+    return F.filter(term_array(terms), test)
 
 
 def _count_hits(rows: DataFrame, **matches: Column) -> DataFrame:

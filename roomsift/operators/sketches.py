@@ -75,12 +75,13 @@ def heavy_authors(sightings: DataFrame, rules: Rules, share: float = 0.002) -> D
         .groupBy("merge_group")
         .agg(*named(sketch=f"approx_top_k_accumulate(author, {tracked})", rows="count(*)"))
     )
-    merged = sketches.selectExpr(
-        f"approx_top_k_combine(sketch, {tracked}) AS sketch", "sum(rows) AS total"
+    # Under a constant key, tasks without a sketch send nothing; Spark cannot serialise an empty merge.
+    merged = sketches.groupBy(F.lit("all")).agg(
+        *named(sketch=f"approx_top_k_combine(sketch, {tracked})", total="sum(rows)")
     )
+    most_frequent = f"inline(approx_top_k_estimate(sketch, {candidates})) AS (author, sightings)"
     return (
-        merged.where("total > 0")
-        .selectExpr("total", f"inline(approx_top_k_estimate(sketch, {candidates})) AS (author, sightings)")
+        merged.selectExpr("total", most_frequent)
         .where(f"sightings >= total * {0.75 * share}")
         .select("author", "sightings", rules.is_listed("author").alias("already_listed"))
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roomsift.functions.columns import named, with_computed_once
 from roomsift.functions.dates import parse_day
 from roomsift.functions.rules import FEED_OVERRIDES, Rules
-from roomsift.functions.text import contains_any, phrase_form
+from roomsift.functions.text import first_tier_hit, phrase_form
 from roomsift.operators.groups import first_per_key
 from roomsift.settings import SEEKER_MAX_LENGTH
 
@@ -110,15 +110,12 @@ def override_changes(
 ) -> DataFrame:
     """The offers whose status differs between two override lists.
 
-    An override only ever turns a status into "agent", so just the few offers that one list hits
-    and the other misses are tested against the phrase lists.
+    Only an offer with a phrase that just one list has can differ, so only those are labelled.
     """
-    wording = phrase_form("content")
-    hit_before, hit_after = (
-        contains_any(wording, [phrase.lower() for phrase in phrases]) for phrases in (before, after)
-    )
+    disputed = {phrase.lower() for phrase in before} ^ {phrase.lower() for phrase in after}
+    is_disputed = first_tier_hit(phrase_form("content"), [("hit", sorted(disputed))]).isNotNull()
     labelled = with_computed_once(
-        offers(posts).where(hit_before != hit_after),
+        offers(posts).where(is_disputed),
         status_before=rules.offer_status("content", before),
         status_after=rules.offer_status("content", after),
     )

@@ -96,7 +96,7 @@ class PriceHistory:
         readings = self._readings.rows
         # More than one step only if an earlier merge stopped between its readings and its versions.
         for load_no in range(self._versions.next_number(), readings.next_number()):
-            touched = readings.read_layer(load_no).select("url").distinct()
+            touched = readings.read_unfolded(load_no + 1, since=load_no).select("url").distinct()
             rebuilt = history.price_versions(lookup(readings.read(load_no + 1), touched, ["url"]))
             self._versions.add(load_no, rebuilt.withColumn("load_no", F.lit(load_no)))
         return new_runs

@@ -3,9 +3,18 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.operators.groups import spread
-from roomsift.operators.leads import ad_contacts, feed_leads, match_seekers, portal_leads, poster_rings
+from roomsift.operators.leads import (
+    POST_WRITER,
+    ad_contacts,
+    feed_leads,
+    match_seekers,
+    owner_rooms,
+    portal_leads,
+    poster_rings,
+    unlisted_agents,
+)
 from roomsift.operators.offer_records import known_condos, with_room_facts
-from roomsift.operators.portal import classify_listings
+from roomsift.operators.portal import classify_listings, poster_counts
 from roomsift.operators.triage import offers
 from roomsift.plans.inputs import read_crawls, read_portal_rules
 from roomsift.sources.rule_sheet import read_rules
@@ -24,11 +33,18 @@ def contact_rings(spark: SparkSession, data_dir: str) -> DataFrame:
     return poster_rings(contact_extract(spark, data_dir), read_rules(spark, data_dir))
 
 
+def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Names to consider for the rule sheet: agent authors and suspected agents it does not list."""
+    rules = read_portal_rules(spark, data_dir)
+    posters = poster_counts(classify_listings(read_crawls(spark, data_dir), rules))
+    return unlisted_agents(read_table(spark, data_dir, "saved_posts"), posters, rules)
+
+
 def owner_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:
     """One current list of rooms offered by their owners, with the contacts given in each ad."""
-    rules = read_portal_rules(spark, data_dir)
+    crawls, rules = read_crawls(spark, data_dir), read_portal_rules(spark, data_dir)
     from_groups = feed_leads(read_table(spark, data_dir, "saved_posts"), rules)
-    from_portal = portal_leads(classify_listings(read_crawls(spark, data_dir), rules))
+    from_portal = portal_leads(owner_rooms(classify_listings(crawls, rules)), crawls.details)
     return store(from_groups.unionByName(from_portal), output_dir, "owner_leads")
 
 
@@ -36,7 +52,7 @@ def seeker_listing_match(spark: SparkSession, data_dir: str, *, suggestions: int
     """For each seeker, the cheapest owner rooms within budget in a condo that the post names."""
     classified = classify_listings(read_crawls(spark, data_dir), read_portal_rules(spark, data_dir))
     posts = read_table(spark, data_dir, "saved_posts")
-    return match_seekers(posts, portal_leads(classified), suggestions)
+    return match_seekers(posts, owner_rooms(classified), suggestions)
 
 
 def offer_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -46,7 +62,7 @@ def offer_room_records(spark: SparkSession, data_dir: str) -> DataFrame:
     return with_room_facts(spread(ads), condos).selectExpr(
         "row_id",
         "post_link",
-        "nvl(shared_author, author) AS poster",
+        f"{POST_WRITER} AS poster",
         "condo_name",
         "building",
         "floor_no",

@@ -47,6 +47,26 @@ WINDOW same_ring AS (PARTITION BY ring)
 QUALIFY ring_size >= 2
 """
 
+BLOCKLIST_CANDIDATES_SQL = f"""
+WITH authors AS (
+    SELECT author AS name,
+           count(DISTINCT post_link) FILTER (status = 'agent') AS as_agent,
+           count(DISTINCT post_link) FILTER (status = 'owner') AS as_owner
+    FROM ({TRIAGED_POSTS_SQL})
+    GROUP BY author
+),
+suspects AS (
+    SELECT owner AS name, count(DISTINCT run_id) AS runs
+    FROM ({OWNER_LISTINGS_SQL})
+    WHERE owner_class = 'expected_agent'
+    GROUP BY owner
+)
+SELECT name, coalesce(as_agent, 0) AS agent_offers, coalesce(as_owner, 0) AS owner_offers,
+       coalesce(runs, 0) AS suspected_runs
+FROM (FROM authors FULL JOIN suspects USING (name))
+WHERE (as_agent > 0 OR runs > 0) AND name NOT IN ('', 'Unknown') AND {listed_by("name")} IS NULL
+"""
+
 PORTAL_LEADS_SQL = f"""
 WITH kept AS (
     SELECT o.url, o.owner, o.condo_name, owner_class, fetched_at, fetch_id

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 from roomsift.functions.rules import FEED_OVERRIDES, RULE_KINDS, SINGLE_OVERRIDE
 from roomsift.operators.rule_audit import term_hits
 from roomsift.operators.triage import confusion_matrix, override_changes
-from roomsift.sources.rule_sheet import collect_rules, read_rule_sheet, read_rules, rule_cells
+from roomsift.sources.rule_sheet import read_rule_sheet, read_rules, rule_cells
 from roomsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -17,19 +17,18 @@ log = logging.getLogger(__name__)
 
 def rule_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
     """The sheet's five lists as one table of lowercased terms, with the cells behind each."""
-    sheet = read_rule_sheet(spark, data_dir)
-    rules = collect_rules(sheet)
+    rules = read_rules(spark, data_dir, RULE_KINDS)
     for kind in RULE_KINDS:
         log.info("%s: %d terms", kind, len(getattr(rules, kind)))
-    return rule_cells(sheet).groupBy("kind", "term").agg(F.expr("count(*) AS cells"))
+    cells = rule_cells(read_rule_sheet(spark, data_dir))
+    return cells.groupBy("kind", "term").agg(F.expr("count(*) AS cells"))
 
 
 def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     """What each term catches, to find dead, redundant and overly broad entries."""
-    sheet = read_rule_sheet(spark, data_dir)
     return term_hits(
-        rule_cells(sheet),
-        collect_rules(sheet),
+        rule_cells(read_rule_sheet(spark, data_dir)),
+        read_rules(spark, data_dir, RULE_KINDS),
         read_table(spark, data_dir, "saved_posts"),
         read_table(spark, data_dir, "member_profiles"),
     )

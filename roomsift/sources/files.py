@@ -1,5 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can read."""
 
+from collections.abc import Iterator
+
 from pyspark.sql import SparkSession
 
 
@@ -14,12 +16,11 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> list[str]:
+def child_names(spark: SparkSession, path: str) -> Iterator[str]:
     """The names in a folder; none if the folder does not exist."""
     file_system, location = _locate(spark, path)
-    if not file_system.exists(location):
-        return []
-    return [status.getPath().getName() for status in file_system.listStatus(location)]
+    if file_system.exists(location):
+        yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> None:

@@ -17,74 +17,63 @@ Transform = Callable[[DataFrame], DataFrame]
 class LayeredTable:
     """A table made of folders numbered from 0, one per load or micro-batch. It has one writer.
 
-    A layer counts only once Spark has marked it complete, and a complete layer is never written
-    again. Adding a layer is therefore all or nothing, and costs no more than its own rows.
+    A layer counts only once Spark has marked it with ``_SUCCESS``, and is then never written
+    again. Adding a layer is therefore all or nothing, and leaves the other rows where they are.
 
-    With ``fold``, which merges the rows that share a key, the table is an upserted one. Reading
-    folds the layers, and when ``max_layers`` have piled up the next is written as a snapshot of
-    the whole table, so that readers can skip everything before it.
+    With ``fold``, which merges the rows that share a key, the table is an upserted one: reading
+    folds the layers. To keep them few, every 16th layer takes in the 15 before it, every 256th the
+    255 before it, and so on. ``fan_in`` is that 16 and must stay the same for the table's life.
     """
 
     spark: SparkSession
     path: str
     schema: str
     fold: Transform | None = None
-    max_layers: int = 16
+    fan_in: int = 16
 
     def next_number(self) -> int:
         """The number of complete layers."""
-        folders = [name for name in child_names(self.spark, self.path) if "=" in name]
-        numbers = sorted({int(name.partition("=")[2]) for name in folders}, reverse=True)
+        names = [name for name in child_names(self.spark, self.path) if name.startswith("layer=")]
+        numbers = sorted((int(name.removeprefix("layer=")) for name in names), reverse=True)
         return next((number + 1 for number in numbers if self._is_complete(number)), 0)
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it was before layer ``before`` was added."""
-        rows = self.read_unfolded(before)
+        rows = self.read_unfolded(self.next_number() if before is None else before)
         return self.fold(rows) if self.fold else rows
 
-    def read_unfolded(self, before: int | None = None) -> DataFrame:
-        """The rows of the layers as stored, for callers that pick some keys before folding."""
-        return self._read(self._live_folders(self.next_number() if before is None else before))
-
-    def read_layer(self, number: int) -> DataFrame:
-        """The rows that one load added to a table without ``fold``."""
-        return self._read([self.folder(number)])
+    def read_unfolded(self, before: int, since: int = 0) -> DataFrame:
+        """The rows of a range of layers as stored, for callers that need only some of them."""
+        folders = []
+        while before > since:
+            folders.append(self.folder(before - 1))
+            before -= self._span(before - 1)
+        if not folders:
+            return empty_table(self.spark, self.schema)
+        return self.spark.read.schema(self.schema).parquet(*folders)
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store the rows as layer ``number``, unless an earlier attempt has completed it."""
         if self._is_complete(number):
             return
-        earlier = self._live_folders(number) if self.fold else []
-        if len(earlier) < self.max_layers:
-            write_table(rows, self.folder(number))
-        else:
-            write_table(self.fold(self._read(earlier).unionByName(rows)), self._snapshot(number))
+        if (span := self._span(number)) > 1:
+            rows = self.fold(self.read_unfolded(number, since=number + 1 - span).unionByName(rows))
+        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
+        writer.parquet(self.folder(number), mode="overwrite")
 
     def folder(self, number: int) -> str:
-        """Where layer ``number`` is stored if it is no snapshot."""
+        """Where a layer is stored."""
         return f"{self.path}/layer={number}"
 
-    def _snapshot(self, number: int) -> str:
-        return f"{self.path}/snapshot={number}"
-
-    def _has_snapshot(self, number: int) -> bool:
-        return self.fold is not None and exists(self.spark, f"{self._snapshot(number)}/_SUCCESS")
-
     def _is_complete(self, number: int) -> bool:
-        return exists(self.spark, f"{self.folder(number)}/_SUCCESS") or self._has_snapshot(number)
-
-    def _live_folders(self, before: int) -> list[str]:
-        folders = []
-        for number in reversed(range(before)):
-            if self._has_snapshot(number):
-                return [*folders, self._snapshot(number)]
-            folders.append(self.folder(number))
-        return folders
+        return exists(self.spark, f"{self.folder(number)}/_SUCCESS")
 
-    def _read(self, folders: list[str]) -> DataFrame:
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+    def _span(self, number: int) -> int:
+        """How many layers a folder stands for, its own included."""
+        span = 1
+        while self.fold and (number + 1) % (span * self.fan_in) == 0:
+            span *= self.fan_in
+        return span
 
 
 class RunTable:
@@ -94,9 +83,7 @@ class RunTable:
     when the rows are complete too, so a load that was stopped is simply done again.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, schema: str, fold: Transform | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Transform | None = None) -> None:
         self.rows = LayeredTable(spark, f"{path}/rows", schema, fold)
         self._ledger = LayeredTable(spark, f"{path}/runs", "run_id bigint, source string")
 
@@ -110,9 +97,10 @@ class RunTable:
         Run ids are told apart by ``source``. The rows are read twice, so pass a stored table.
         """
         number = self.rows.next_number()
-        known = self._ledger.read(before=number).where(F.col("source") == source)
-        new_runs = rows.select("run_id").distinct().join(known, "run_id", "left_anti")
-        count = write_table(new_runs.withColumn("source", F.lit(source)), self._ledger.folder(number))
+        runs = rows.select("run_id", F.lit(source).alias("source")).distinct()
+        unknown = runs.join(self._ledger.read(before=number), ["run_id", "source"], "left_anti")
+        count = write_table(unknown, self._ledger.folder(number))
         if count:
-            self.rows.add(number, shape(rows.join(known, "run_id", "left_anti")))
+            new_runs = self._ledger.read_unfolded(number + 1, since=number)
+            self.rows.add(number, shape(rows.join(new_runs, "run_id", "left_semi")))
         return count

@@ -7,8 +7,9 @@ from pyspark.sql import DataFrame, SparkSession
 from roomsift.functions.rules import RULE_KINDS, Rules
 from roomsift.sources.files import exists
 from roomsift.sources.sinks import CSV_DIALECT
+from roomsift.sources.tables import read_table
 
-# The terms travel inside every plan, so their total length is checked before they are fetched.
+# The terms travel inside every plan, so no more than this is ever fetched.
 MAX_TERMS = 50_000
 MAX_TERM_LENGTH = 1_000
 
@@ -24,14 +25,11 @@ def read_rule_sheet_csv(
 
 
 def read_rule_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``rule_sheet.csv`` if there is one, else its ``rule_sheet.parquet``.
-
-    The columns are taken from the file: a declared schema would pass a missing list off as empty.
-    """
+    """The folder's ``rule_sheet.csv`` if there is one, else its table ``rule_sheet``."""
     csv_path = f"{data_dir}/rule_sheet.csv"
     if exists(spark, csv_path):
         return read_rule_sheet_csv(spark, csv_path)
-    return spark.read.parquet(f"{data_dir}/rule_sheet.parquet")
+    return read_table(spark, data_dir, "rule_sheet")
 
 
 def rule_cells(sheet: DataFrame, kinds: Sequence[str] = RULE_KINDS) -> DataFrame:
@@ -39,10 +37,8 @@ def rule_cells(sheet: DataFrame, kinds: Sequence[str] = RULE_KINDS) -> DataFrame
 
     A cell of spaces gives no term, because as a name fragment it would block everybody.
     """
-    missing = [kind for kind in kinds if kind not in sheet.columns]
-    if missing:
-        raise ValueError(f"the rule sheet lacks these lists: {', '.join(missing)}")
-    cells = ", ".join(f"'{kind}', lower(CAST({kind} AS string))" for kind in kinds)
+    _require_lists(sheet, kinds)
+    cells = ", ".join(f"'{kind}', lower({kind})" for kind in kinds)
     return sheet.selectExpr(f"stack({len(kinds)}, {cells}) AS (kind, term)").where("trim(term) != ''")
 
 
@@ -53,13 +49,22 @@ def collect_rules(sheet: DataFrame, kinds: Sequence[str] = RULE_KINDS) -> Rules:
     )
     cells = bounded.limit(MAX_TERMS + 1).collect()
     if len(cells) > MAX_TERMS or any(cell.term is None for cell in cells):
-        raise ValueError(
-            f"a rule sheet may hold {MAX_TERMS} terms of up to {MAX_TERM_LENGTH} characters"
-        )
+        raise ValueError(f"a rule sheet may hold {MAX_TERMS} terms of up to {MAX_TERM_LENGTH} characters")
     terms = {kind: {cell.term for cell in cells if cell.kind == kind} for kind in kinds}
     return Rules(**{kind: tuple(sorted(terms[kind])) for kind in kinds})
 
 
 def read_rules(spark: SparkSession, data_dir: str, kinds: Sequence[str] = POST_RULE_KINDS) -> Rules:
-    """The rules of a data folder. Only the portal jobs need to ask for the profile phrases."""
-    return collect_rules(read_rule_sheet(spark, data_dir), kinds)
+    """The rules of a data folder, which must have all lists in ``kinds``, even if they are empty."""
+    rules = collect_rules(read_rule_sheet(spark, data_dir), kinds)
+    has_empty_list = not all(getattr(rules, kind) for kind in kinds)
+    if has_empty_list and not exists(spark, f"{data_dir}/rule_sheet.csv"):
+        # Under the declared schema a missing list looks empty; only the file itself can tell.
+        _require_lists(spark.read.parquet(f"{data_dir}/rule_sheet.parquet"), kinds)
+    return rules
+
+
+def _require_lists(sheet: DataFrame, kinds: Sequence[str]) -> None:
+    missing = [kind for kind in kinds if kind not in sheet.columns]
+    if missing:
+        raise ValueError(f"the rule sheet lacks these lists: {', '.join(missing)}")

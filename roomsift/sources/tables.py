@@ -6,6 +6,9 @@ POST_COLUMNS = ("date", "author", "shared_author", "content", "post_link", "post
 POST_FIELDS = ", ".join(f"{column} string" for column in POST_COLUMNS)
 
 SCHEMAS = {
+    "rule_sheet": """
+        sheet_row bigint, agent_name string, name_fragment string, owner_phrase string,
+        agent_phrase string, profile_phrase string""",
     "crawl_runs": """
         run_id bigint, job string, stored_as string, started_at timestamp_ntz,
         finished_at timestamp_ntz, targets array<string>""",

@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.functions.columns import named
 from roomsift.operators.delivery import POST, summarize_attempts
-from roomsift.streaming.job import StreamJob
+from roomsift.streaming.job import StreamJob, drop_copies
 
 POST_STATUS = """
     campaign_id bigint, room string, group_url string, attempts bigint,
@@ -14,18 +14,19 @@ POST_STATUS = """
 class DeliveryStatus(StreamJob):
     """Keeps each post's latest attempt in ``posts`` and reports the progress of every campaign.
 
-    Attempts may arrive in any order and any number of times, so the key of each stays in Spark's
-    state. A batch writes only the posts that it touches.
+    A batch writes only the posts that it touches. By default attempts may arrive in any order and
+    any number of times. Give ``disorder`` to bound the state; see ``drop_copies``.
     """
 
     source_table = "delivery_attempts"
 
-    def __init__(self, spark: SparkSession, output_dir: str) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, disorder: str | None = None) -> None:
         super().__init__(spark, output_dir)
+        self.disorder = disorder
         self.posts = self.table("post_status", POST_STATUS, _merge_statuses)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return arrivals.dropDuplicates(["run_id", "seq"])
+        return drop_copies(arrivals, ["run_id", "seq"], "attempted_at", self.disorder)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.posts.add(number, summarize_attempts(batch, POST))

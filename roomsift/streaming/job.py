@@ -1,15 +1,31 @@
 """What all streaming jobs share: their source, their checkpoint and their tables."""
 
 from abc import ABC, abstractmethod
+from collections.abc import Sequence
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from roomsift.functions.dates import as_instant
 from roomsift.sources.layered import LayeredTable, Transform
 from roomsift.sources.tables import stream_table
 
 
+def drop_copies(arrivals: DataFrame, keys: Sequence[str], clock: str, disorder: str | None) -> DataFrame:
+    """Pass each row of a stream once, however often it arrives.
+
+    Without ``disorder`` rows may come in any order, and every key stays in Spark's state. With an
+    interval such as "1 day" they must come in order of ``clock``, give or take that long: keys are
+    then forgotten, and rows that are even later are dropped.
+    """
+    if disorder is None:
+        return arrivals.dropDuplicates(list(keys))
+    timed = arrivals.withColumn("_instant", as_instant(F.col(clock))).withWatermark("_instant", disorder)
+    return timed.dropDuplicates([*keys, "_instant"]).drop("_instant")
+
+
 class StreamJob(ABC):
     """Reads the files that arrive in a folder and keeps its tables and checkpoint in ``output_dir``.
 

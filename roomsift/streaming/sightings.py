@@ -4,38 +4,48 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named
-from roomsift.functions.dates import as_instant, seconds_between
+from roomsift.functions.dates import seconds_between
 from roomsift.functions.rules import Rules
 from roomsift.operators.feed import FEED, HAS_LINK, SIGHTING, screen, with_stale
-from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key
+from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key, unseen
 from roomsift.operators.triage import IS_OFFER, is_owner_offer
 from roomsift.settings import DAYS_LIMIT
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS, SCHEMAS
-from roomsift.streaming.job import StreamJob
+from roomsift.streaming.job import StreamJob, drop_copies
 
 SIGHTING_FIELDS = "run_id bigint, group_id string, seq bigint"
 
 
+def _into_few_files(rows: DataFrame) -> DataFrame:
+    """The fold of an append-only table that every batch has to read."""
+    return rows.hint("rebalance")
+
+
 class SightingIngest(StreamJob):
     """Screens and saves sightings as they arrive. Those that carry an error go to quarantine.
 
-    A copy may come at any time, so the key of every stored sighting stays in Spark's state.
+    By default files may come in any order. Give ``disorder`` to bound the state; see ``drop_copies``.
     """
 
     source_table = "feed_sightings"
 
     def __init__(
-        self, spark: SparkSession, output_dir: str, rules: Rules, days_limit: int = DAYS_LIMIT
+        self,
+        spark: SparkSession,
+        output_dir: str,
+        rules: Rules,
+        days_limit: int = DAYS_LIMIT,
+        disorder: str | None = None,
     ) -> None:
         super().__init__(spark, output_dir)
-        self.rules, self.days_limit = rules, days_limit
+        self.rules, self.days_limit, self.disorder = rules, days_limit, disorder
         self.posts = self.table("sightings", f"{SIGHTING_FIELDS}, stale boolean, {POST_FIELDS}")
         self.quarantine = self.table("quarantine", SCHEMAS["feed_sightings"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         wanted = F.isnotnull("error") | (F.expr(HAS_LINK) & ~self.rules.blocks_post())
-        return arrivals.where(wanted).dropDuplicates(list(SIGHTING))
+        return drop_copies(arrivals.where(wanted), SIGHTING, "received_at", self.disorder)
 
     def store(self, batch: DataFrame, number: int) -> None:
         passed = with_stale(batch.where("error IS NULL"), self.days_limit)
@@ -84,13 +94,8 @@ class HourlyCounts(StreamJob):
             .when(self.rules.blocks_post(), "blocked")
             .when(F.expr(IS_OFFER), "offers")
         )
-        facts = arrivals.select(
-            *SIGHTING,
-            "fetched_at",
-            "received_at",
-            *named(counted_as=counted_as, arrival=as_instant(F.col("received_at"))),
-        )
-        return facts.withWatermark("arrival", self.disorder).dropDuplicates([*SIGHTING, "arrival"])
+        facts = arrivals.select(*SIGHTING, "fetched_at", "received_at", counted_as.alias("counted_as"))
+        return drop_copies(facts, SIGHTING, "received_at", self.disorder)
 
     def store(self, batch: DataFrame, number: int) -> None:
         in_time = f"received_at <= fetched_at + INTERVAL {self.allowance}"
@@ -100,7 +105,7 @@ class HourlyCounts(StreamJob):
             "1L AS sightings",
             *(f"bigint(counted_as <=> '{name}') AS {name}" for name in self.COUNTS[1:]),
         )
-        too_late = batch.where(f"NOT ({in_time})").drop("counted_as", "arrival")
+        too_late = batch.where(f"NOT ({in_time})").drop("counted_as")
         run_together(
             self.spark,
             lambda: self.counts.add(number, self._add_up(ones)),
@@ -130,7 +135,9 @@ class LateSightings(StreamJob):
         super().__init__(spark, output_dir)
         arrival = f"{SIGHTING_FIELDS}, received_at timestamp_ntz"
         self.marks = self.table("feed_marks", arrival, _best_marks)
-        self.late = self.table("late_sightings", f"{arrival}, highest_seq bigint, delay_seconds bigint")
+        self.late = self.table(
+            "late_sightings", f"{arrival}, highest_seq bigint, delay_seconds bigint", _into_few_files
+        )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         delay = seconds_between(F.col("fetched_at"), F.col("received_at"))
@@ -138,12 +145,14 @@ class LateSightings(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         feeds = Groups.measure(batch, FEED)
-        marks = self.marks.read_unfolded(number).join(batch.select(*FEED).distinct(), list(FEED))
+        batch_feeds = batch.select(*FEED).distinct()
+        marks = self.marks.read_unfolded(number).join(batch_feeds, list(FEED), "left_semi")
         arrivals = feeds.gather(batch.unionByName(marks, allowMissingColumns=True)).distinct()
         # Rows of one moment are ordered by seq, so none of them can make another look late.
         scanned = feeds.scan(arrivals, ["received_at", "seq"], highest_seq=greatest_before("seq"))
         late = scanned.where("highest_seq > seq AND delay_seconds IS NOT NULL")
-        unlisted = late.join(self.late.read(number), list(SIGHTING), "left_anti")
+        listed = self.late.read(number).join(batch_feeds, list(FEED), "left_semi")
+        unlisted = late.join(listed, list(SIGHTING), "left_anti")
         run_together(
             self.spark,
             lambda: self.late.add(number, unlisted),
@@ -176,6 +185,7 @@ class NewOwnerPosts(StreamJob):
             "alerts",
             f"post_link string, {SIGHTING_FIELDS}, received_at timestamp_ntz, "
             "author string, content string",
+            _into_few_files,
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -184,9 +194,8 @@ class NewOwnerPosts(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         announced = self.alerts.read(number).select("post_link")
-        known = self.saved_posts.select("post_link").union(announced).distinct()
-        first_seen = first_per_key(batch, ["post_link"], ["received_at", *SIGHTING])
-        self.alerts.add(number, first_seen.join(known, "post_link", "left_anti"))
+        fresh = unseen(batch, self.saved_posts.select("post_link").union(announced), ["post_link"])
+        self.alerts.add(number, first_per_key(fresh, ["post_link"], ["received_at", *SIGHTING]))
 
     def result(self) -> DataFrame:
         return self.alerts.read()

@@ -1,15 +1,18 @@
 """Building small tables and comparing results."""
 
+import csv
 import os
 from collections import Counter
 from collections.abc import Iterable, Mapping
+from contextlib import redirect_stdout
 from datetime import datetime
+from io import StringIO
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -42,7 +45,7 @@ FILLERS = {
     **dict.fromkeys(("started_at", "fetched_at", "received_at", "saved_at", "exported_at"), NOON),
     **dict.fromkeys(("created_at", "modified_at", "attempted_at"), NOON),
 }
-COUNTERS = ("row_id", "fetch_id", "file_id", "seq")
+COUNTERS = ("sheet_row", "row_id", "fetch_id", "file_id", "seq")
 
 DUCKDB_TYPES = {
     "string": "VARCHAR",
@@ -56,6 +59,27 @@ def given_tables(scale: str) -> str:
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 
+def session_with(spark: SparkSession, options: Mapping[str, str]) -> SparkSession:
+    """A session beside ``spark`` with other settings."""
+    session = spark.newSession()
+    for name, value in options.items():
+        session.conf.set(name, value)
+    return session
+
+
+def evaluate(spark: SparkSession, expression: Column, texts: Iterable[str | None]) -> dict:
+    """The value of an expression of the column ``text``, for each of the texts."""
+    rows = spark.createDataFrame(pa.table({"text": pa.array(list(texts), pa.string())}))
+    return dict(rows.select("text", expression).collect())
+
+
+def physical_plan(result: DataFrame) -> str:
+    """The plan of a result; the final one if the result has been collected."""
+    with redirect_stdout(StringIO()) as printed:
+        result.explain()
+    return printed.getvalue().split("== Initial Plan ==")[0]
+
+
 def offer(text: str) -> str:
     """The text, padded to the length of an offer."""
     return text.ljust(151, ".")
@@ -72,24 +96,22 @@ def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
 
 def frame(spark: SparkSession, name: str, rows: Iterable[Mapping]) -> DataFrame:
     """The same table as a DataFrame."""
-    return spark.createDataFrame(arrow_table(name, rows), SCHEMAS[name])
+    return spark.createDataFrame(arrow_table(name, rows), StructType.fromDDL(SCHEMAS[name]))
 
 
 def write_tables(folder: Path, rules: Rules = RULES, **tables: Iterable[Mapping]) -> str:
     """Write a data folder with the given rows. The tables that are not named are empty."""
     folder.mkdir(parents=True, exist_ok=True)
+    tables["rule_sheet"] = [{kind: term} for kind in RULE_KINDS for term in getattr(rules, kind)]
     for name in SCHEMAS:
         pq.write_table(arrow_table(name, tables.get(name, [])), folder / f"{name}.parquet")
-    cells = [{kind: term} for kind in RULE_KINDS for term in getattr(rules, kind)]
-    sheet = pa.Table.from_pylist(cells, pa.schema([(kind, pa.string()) for kind in RULE_KINDS]))
-    pq.write_table(sheet, folder / "rule_sheet.parquet")
     return str(folder)
 
 
 def connect(data_dir: str, **replaced: pa.Table) -> duckdb.DuckDBPyConnection:
     """DuckDB with a view of each table in the folder, or of its replacement."""
     connection = duckdb.connect()
-    for name in {"rule_sheet", *SCHEMAS} - set(replaced):
+    for name in set(SCHEMAS) - set(replaced):
         connection.read_parquet(f"{data_dir}/{name}.parquet").create_view(name)
     for name, table in replaced.items():
         connection.register(name, table)
@@ -101,6 +123,15 @@ def records(data_dir: str, name: str) -> list[dict]:
     return pq.read_table(f"{data_dir}/{name}.parquet").to_pylist()
 
 
+def csv_rows(folder: Path) -> list[dict]:
+    """The records of a CSV output in file order, as a spreadsheet user would get them."""
+    rows = []
+    for part in sorted(folder.glob("part-*.csv")):
+        with part.open(newline="", encoding="utf-8") as file:
+            rows.extend(csv.DictReader(file))
+    return rows
+
+
 def values(result: DataFrame, *columns: str) -> list:
     """Some columns of a result, sorted, as tuples or, for one column, as plain values."""
     rows = result.select(*columns).orderBy(*columns).collect()
