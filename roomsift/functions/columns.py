@@ -19,3 +19,8 @@ def with_computed_once(rows: DataFrame, **columns: Column) -> DataFrame:
     It cannot do so through a generator, here one that yields a single row.
     """
     return rows.select("*", F.inline(F.array(F.struct(*named(**columns)))))
+
+
+def with_blank_row(rows: DataFrame) -> DataFrame:
+    """Add one row of nulls, so that a report with fixed rows still has them when the input is empty."""
+    return rows.unionByName(rows.sparkSession.range(1, numPartitions=1).select(), allowMissingColumns=True)

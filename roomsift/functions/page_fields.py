@@ -55,7 +55,7 @@ def _post_texts(page: Page, layout: Layout, post: int) -> dict:
 
 
 def _article(page: Page, layout: Layout, article: int) -> dict:
-    poster, original_poster, *_ = *page.all(layout.name_box, article), None, None
+    poster, original_poster = [*page.all(layout.name_box, article), None, None][:2]
     link = page.first(layout.post_link, article)
     return {
         "author": page.shown_text(page.first(layout.author_link, poster)),

@@ -1,6 +1,7 @@
 """Telling offers from requests by their wording rather than their length."""
 
 from dataclasses import dataclass
+from typing import Self
 
 from pyspark.ml.classification import NaiveBayes, NaiveBayesModel
 from pyspark.ml.feature import HashingTF
@@ -24,7 +25,7 @@ class WordingModel:
     classifier: NaiveBayesModel | None
 
     @classmethod
-    def fit(cls, examples: DataFrame) -> "WordingModel":
+    def fit(cls, examples: DataFrame) -> Self:
         """Learn from rows of ``content`` and the flag ``is_offer``. The texts are read once."""
         if examples.select("is_offer").distinct().count() < 2:
             return cls(None)

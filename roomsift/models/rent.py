@@ -1,29 +1,32 @@
 """The usual rent of a room, from its condo, size and floor.
 
-The logarithm of the rent per square metre is a level for each condo plus a linear term in the
-room's measures. The levels stay a table, as there are more condos in more data; only the few sums
-that give the slopes are collected.
+A room's rate, the logarithm of its rent per square metre, is a level for its condo plus a linear
+term in its measures. The levels stay a table, as more data has more condos. Only the few sums that
+give the slopes are collected.
 """
 
 import math
+from collections.abc import Sequence
 from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named
-from roomsift.operators.groups import lookup
+from roomsift.operators.joins import lookup
 from roomsift.sources.scratch import materialize
 
 # The measures of a room, held within sane bounds. A missing one counts as that of a common room.
-_LOG_AREA = "ln(least(greatest(area_sqm, 5), 1000))"
-MEASURES = (
-    _LOG_AREA,
-    "double(least(nvl(floor_no, 15), 80) / 10)",
-    "double(least(nvl(bedrooms, 1), 6))",
-    "double(least(nvl(bathrooms, 1), 6))",
-)
+MEASURES = {
+    "log_area": "ln(least(greatest(area_sqm, 5), 1000))",
+    "height": "least(nvl(floor_no, 15), 80) / 10",
+    "beds": "double(least(nvl(bedrooms, 1), 6))",
+    "baths": "double(least(nvl(bathrooms, 1), 6))",
+}
+VARIABLES = (*MEASURES, "rate")
+
 # A rent this many times above or below its condo's median is a sale price or a typing error.
 OUTLIER_FACTOR = 2
 # A condo's median is not trusted further than this many times from the median of all rooms.
@@ -37,72 +40,60 @@ RIDGE_PENALTY = 1.0
 class RentModel:
     """Slopes for ``MEASURES``, a table of (condo_name, level), and the level of unknown condos."""
 
-    slopes: tuple[float, ...]
+    slopes: Sequence[float]
     levels: DataFrame
     overall_level: float
 
     @classmethod
-    def fit(cls, rooms: DataFrame) -> "RentModel | None":
+    def fit(cls, rooms: DataFrame) -> Self | None:
         """Learn from rooms with a positive price and area; ``None`` if there are none."""
-        points = rooms.selectExpr(
-            "condo_name", f"array({', '.join(MEASURES)}, ln(price_value) - {_LOG_AREA}) AS point"
-        )
-        plausible = _without_outliers(points)
-        if plausible is None:
+        rated = _with_measures(rooms).withColumn("rate", F.expr("ln(price_value) - log_area"))
+        median_rate = rated.select(F.percentile_approx("rate", 0.5)).first()[0]
+        if median_rate is None:
             return None
-        condos = materialize(_condo_moments(plausible))
+        condos = materialize(_condo_moments(_without_outliers(rated, median_rate)))
         slopes, overall_level = _pooled_fit(condos)
-        own_level = f"means[{len(MEASURES)}] - ({_weighted(slopes, _elements('means', len(MEASURES)))})"
-        level = f"(rooms * ({own_level}) + {PRIOR_ROOMS * overall_level}D) / (rooms + {PRIOR_ROOMS}D)"
-        return cls(slopes, condos.selectExpr("condo_name", f"{level} AS level"), overall_level)
+        own_level, weight = F.col("rate") - _linear_term(slopes), F.col("rooms")
+        level = (weight * own_level + PRIOR_ROOMS * overall_level) / (weight + PRIOR_ROOMS)
+        return cls(slopes, condos.select("condo_name", level.alias("level")), overall_level)
 
     def estimate(self, rooms: DataFrame) -> DataFrame:
         """Add ``estimated_rent``, which is positive and finite for any room."""
-        level = f"nvl(level, {self.overall_level}D)"
-        rent = f"exp({level} + {_weighted(self.slopes, MEASURES)} + {_LOG_AREA})"
-        return lookup(rooms, self.levels, ["condo_name"], "left").selectExpr(
-            "* EXCEPT (level)", f"{rent} AS estimated_rent"
+        rate = F.coalesce("level", F.lit(self.overall_level)) + _linear_term(self.slopes)
+        return lookup(_with_measures(rooms), self.levels, ["condo_name"], "left").select(
+            *rooms.columns, F.exp(rate + F.col("log_area")).alias("estimated_rent")
         )
 
 
-def _without_outliers(points: DataFrame) -> DataFrame | None:
-    rate = f"point[{len(MEASURES)}]"
-    median = f"percentile_approx({rate}, 0.5)"
-    overall = points.selectExpr(median).first()[0]
-    if overall is None:
-        return None
-    trusted = f"if(abs({median} - {overall}D) <= {math.log(CONDO_FACTOR)}D, {median}, {overall}D)"
-    usual = points.groupBy("condo_name").agg(*named(usual=trusted))
-    return lookup(points, usual, ["condo_name"]).where(
-        f"abs({rate} - usual) <= {math.log(OUTLIER_FACTOR)}D"
-    )
+def _with_measures(rooms: DataFrame) -> DataFrame:
+    return rooms.select("*", *named(**MEASURES))
 
 
-def _condo_moments(points: DataFrame) -> DataFrame:
-    """Per condo, its number of rooms, their mean point and their scatter matrix around it."""
-    values = _elements("point", len(MEASURES) + 1)
-    means = ", ".join(f"avg({value})" for value in values)
-    scatter = ", ".join(f"sum({a} * {b}) - sum({a}) * avg({b})" for a in values for b in values)
-    return points.groupBy("condo_name").agg(
-        *named(rooms="count(*)", means=f"array({means})", scatter=f"array({scatter})")
-    )
+def _linear_term(slopes: Sequence[float]) -> Column:
+    return sum(slope * F.col(measure) for slope, measure in zip(slopes, MEASURES))
 
 
-def _pooled_fit(condos: DataFrame) -> tuple[tuple[float, ...], float]:
-    """Ridge slopes from the differences between rooms of one condo, and the mean condo's level."""
-    size = len(MEASURES) + 1
-    means, scatter = condos.selectExpr(
-        f"array({', '.join(f'avg({mean})' for mean in _elements('means', size))})",
-        f"array({', '.join(f'sum({cell})' for cell in _elements('scatter', size * size))})",
-    ).first()
-    scatter = np.reshape(scatter, (size, size))
-    slopes = np.linalg.solve(scatter[:-1, :-1] + RIDGE_PENALTY * np.eye(size - 1), scatter[:-1, -1])
-    return tuple(slopes.tolist()), float(means[-1] - slopes @ means[:-1])
+def _without_outliers(rated: DataFrame, median_rate: float) -> DataFrame:
+    own_median = F.percentile_approx("rate", 0.5)
+    is_trusted = F.abs(own_median - median_rate) <= math.log(CONDO_FACTOR)
+    usual = F.when(is_trusted, own_median).otherwise(median_rate)
+    compared = lookup(rated, rated.groupBy("condo_name").agg(usual.alias("usual")), ["condo_name"])
+    return compared.where(F.expr("abs(rate - usual)") <= math.log(OUTLIER_FACTOR))
 
 
-def _elements(array: str, count: int) -> list[str]:
-    return [f"{array}[{place}]" for place in range(count)]
+def _condo_moments(rated: DataFrame) -> DataFrame:
+    """Per condo, its number of rooms, the mean of each variable and their scatter matrix."""
+    scatter = ", ".join(f"covar_pop({a}, {b}) * count(*)" for a in VARIABLES for b in VARIABLES)
+    means = {variable: f"avg({variable})" for variable in VARIABLES}
+    return rated.groupBy("condo_name").agg(*named(rooms="count(*)", scatter=f"array({scatter})", **means))
 
 
-def _weighted(weights: tuple[float, ...], terms: tuple[str, ...] | list[str]) -> str:
-    return " + ".join(f"{weight}D * {term}" for weight, term in zip(weights, terms))
+def _pooled_fit(condos: DataFrame) -> tuple[list[float], float]:
+    """Ridge slopes from the differences between rooms of one condo, and the mean condo's level."""
+    size = len(VARIABLES)
+    totals = condos.selectExpr(
+        *(f"avg({variable})" for variable in VARIABLES), *(f"sum(scatter[{n}])" for n in range(size * size))
+    ).first()
+    means, scatter = np.array(totals[:size]), np.reshape(totals[size:], (size, size))
+    slopes = np.linalg.solve(scatter[:-1, :-1] + RIDGE_PENALTY * np.eye(size - 1), scatter[:-1, -1])
+    return slopes.tolist(), float(means[-1] - slopes @ means[:-1])

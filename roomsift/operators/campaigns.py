@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from roomsift.functions.columns import named
 from roomsift.functions.page_fields import Layout
 from roomsift.functions.urls import SOCIAL_SITE, group_url
-from roomsift.operators.groups import Groups, last_per_key, lookup, ordinal
+from roomsift.operators.groups import Groups, last_per_key, ordinal
+from roomsift.operators.joins import lookup
 from roomsift.operators.pages import parse_pages, permalink_posts
 from roomsift.operators.pagination import FETCH_ORDER
 

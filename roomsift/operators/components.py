@@ -11,7 +11,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsift.operators.groups import lookup
+from roomsift.operators.joins import lookup
 from roomsift.sources.scratch import materialize
 
 # A task hands on what it has merged, and starts afresh, once it knows this many nodes.

@@ -5,16 +5,13 @@ Blocked and failed sightings count for nothing. Every other stale sighting bring
 feed nearer, repeats included. Only then are repeats dropped and the posts counted against the cap.
 """
 
-from collections.abc import Sequence
-
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named, with_computed_once
-from roomsift.functions.dates import day_text, is_stale, label_parts, month_number, parse_day
+from roomsift.functions.dates import day_text, is_stale, label_parts, month_number
 from roomsift.functions.rules import Rules
 from roomsift.operators.groups import Groups, first_per_key, top_per_key, total_so_far
-from roomsift.operators.triage import is_owner_offer
 from roomsift.settings import GateLimits
 from roomsift.sources.tables import POST_COLUMNS
 
@@ -26,28 +23,23 @@ OUTCOMES = ("failed", "blocked", "no_link", "duplicate", "accepted", "cut_off",
 HAS_LINK = "post_link != ''"
 
 
-def with_date(sightings: DataFrame) -> DataFrame:
-    """Add ``date``, the day that ``date_label`` means, as unchecked dd/MM/yyyy text.
+def with_dates(sightings: DataFrame) -> DataFrame:
+    """Add the day that ``date_label`` means; a label that cannot be read means the day of fetching.
 
-    A label that cannot be read means the day of ``fetched_at``.
+    ``date`` is unchecked dd/MM/yyyy text. ``post_date`` is that date, or null if there is no such day.
     """
     today, month = F.to_date("fetched_at"), month_number(F.expr("_label[1]"))
-    spelled_out = F.concat_ws(
-        "/",
-        F.expr("regexp_extract(concat('0', _label[0]), '0*([0-9]{2,})')"),
-        F.lpad(month.cast("string"), 2, "0"),
-        F.expr("if(_label[2] = '', string(year(date(fetched_at))), _label[2])"),
-    )
+    dd = F.expr("regexp_extract(concat('0', _label[0]), '0*([0-9]{2,})')")
+    mm = F.lpad(month.cast("string"), 2, "0")
+    yyyy = F.expr("if(_label[2] = '', string(year(date(fetched_at))), _label[2])")
+    spelled_out = F.when(yyyy != "0000", F.concat_ws("-", yyyy, mm, dd).try_cast("date"))
     days_ago = F.expr("try_cast(concat('0', _label[3]) AS int)")
-    in_calendar = days_ago <= F.datediff(today, F.expr("DATE '0001-01-01'"))
-    date = F.when(month > 0, spelled_out).when(in_calendar, day_text(F.date_sub(today, days_ago)))
-    labelled = with_computed_once(sightings, _label=label_parts("date_label"))
-    return with_computed_once(labelled, date=date).drop("_label")
-
-
-def with_post_date(sightings: DataFrame) -> DataFrame:
-    """Add ``date`` and ``post_date``, the same day as a date; null if no such day exists."""
-    return with_date(sightings).withColumn("post_date", parse_day("date"))
+    counted_back = F.when(days_ago <= F.datediff(today, F.expr("DATE '0001-01-01'")), today - days_ago)
+    dates = {
+        "date": F.when(month > 0, F.concat_ws("/", dd, mm, yyyy)).otherwise(day_text(counted_back)),
+        "post_date": F.when(month > 0, spelled_out).otherwise(counted_back),
+    }
+    return with_computed_once(sightings, _label=label_parts("date_label")).withColumns(dates).drop("_label")
 
 
 def stale_after(days: Column | int) -> Column:
@@ -57,7 +49,7 @@ def stale_after(days: Column | int) -> Column:
 
 def with_stale(sightings: DataFrame, days_limit: int) -> DataFrame:
     """Add ``date``, ``post_date`` and ``stale``."""
-    return with_post_date(sightings).withColumn("stale", stale_after(days_limit))
+    return with_dates(sightings).withColumn("stale", stale_after(days_limit))
 
 
 def with_block_reason(posts: DataFrame, rules: Rules) -> DataFrame:
@@ -108,7 +100,7 @@ def gate(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits())
     accepted = posts.join(stale_cutoffs(screened, limits), list(FEED), "left").where(
         "cutoff_seq IS NULL OR seq < cutoff_seq"
     )
-    return with_date(accepted).select(*ACCEPTED_COLUMNS)
+    return with_dates(accepted).select(*ACCEPTED_COLUMNS)
 
 
 def gate_outcomes(
@@ -171,60 +163,3 @@ def feed_funnel(outcomes: DataFrame, runs: DataFrame, post_cap: int) -> DataFram
         .fillna(0, ["sightings", *OUTCOMES])
         .withColumn("end_reason", F.expr(end_reason))
     )
-
-
-def sweep_limits(
-    sightings: DataFrame,
-    rules: Rules,
-    day_limits: Sequence[int],
-    tolerances: Sequence[int],
-    post_cap: int,
-) -> DataFrame:
-    """What the gate would accept under each pair of a day limit and a stale tolerance.
-
-    A feed's first links are the same under every setting; only its cutoff moves. So each feed is
-    reduced once to one bounded row of links and cutoffs, and the settings are tried on that row.
-    """
-    settings = [
-        GateLimits(post_cap, days, tolerance)
-        for days in sorted(set(day_limits))
-        for tolerance in sorted(set(tolerances))
-    ]
-    screened = screen(sightings, rules)
-    posts = cap_posts(first_sightings(screened), post_cap).groupBy(*FEED).agg(
-        F.collect_list("seq").alias("posts"),
-        F.collect_list(F.when(is_owner_offer(rules), F.col("seq"))).alias("owner_posts"),
-    )
-    exceeded = F.explode(F.filter(F.lit(sorted(set(day_limits))), stale_after)).alias("days")
-    stale = with_post_date(screened).select(*SIGHTING, exceeded).distinct()
-    deepest = max(setting.ending_stale for setting in settings)
-    cutoffs = (
-        top_per_key(stale, [*FEED, "days"], ["seq"], deepest, "stale_no")
-        .groupBy(*FEED)
-        .agg(F.expr("map_from_entries(collect_list((concat(days, '/', stale_no), seq))) AS cutoffs"))
-    )
-    grid = ", ".join(
-        f"{setting.days_limit}L, {setting.stale_tolerance}L, "
-        f"try_element_at(cutoffs, '{setting.days_limit}/{setting.ending_stale}')"
-        for setting in settings
-    )
-    empty_feed = sightings.sparkSession.range(1).select()
-    feeds = posts.join(cutoffs, list(FEED), "full").unionByName(empty_feed, allowMissingColumns=True)
-    before_cutoff = "nvl(array_size(filter({}, seq -> cutoff IS NULL OR seq < cutoff)), 0)"
-    return (
-        feeds.selectExpr(
-            "posts",
-            "owner_posts",
-            f"stack({len(settings)}, {grid}) AS (days_limit, stale_tolerance, cutoff)",
-        )
-        .withColumns({name: F.expr(before_cutoff.format(name)) for name in ("posts", "owner_posts")})
-        .groupBy("days_limit", "stale_tolerance")
-        .agg(
-            *named(
-                accepted="sum(posts)",
-                owner_offers="sum(owner_posts)",
-                capped_feeds=f"count_if(posts = {post_cap})",
-                stale_feeds=f"count_if(posts < {post_cap} AND cutoff IS NOT NULL)",
-            )
-        )
-    )

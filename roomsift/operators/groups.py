@@ -1,16 +1,17 @@
 """Per-key work that holds up when one key has a large share of all rows.
 
-A window hands every row of a key to one task, and so does a plain join with an aggregate. The
-jobs use these helpers in their place.
+A plain window hands every row of a key to one task, so the jobs use these helpers in its place.
 """
 
 from collections.abc import Callable, Sequence
 from dataclasses import dataclass, replace
+from typing import Self
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named
+from roomsift.operators.joins import lookup
 from roomsift.sources.scratch import materialize
 
 # "auto" measures the groups; "always" and "never" save that pass where the answer is known.
@@ -64,29 +65,6 @@ def last_per_key(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
     return first_per_key(rows, keys, [F.desc(column) for column in order])
 
 
-def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
-    """Join rows that may crowd on one key to a table with few rows per key.
-
-    Adaptive execution splits a hot partition only if both sides come straight from the join's own
-    shuffle and nothing later relies on its partitioning. A table just grouped by the same keys
-    breaks the first condition. Joining on a hash of the keys as well meets both, and lets the sort
-    compare eight bytes rather than URLs that all start alike.
-    """
-    key_hash = F.xxhash64(*keys)
-    left, right = rows.withColumn("_key_hash", key_hash), table.withColumn("_key_hash", key_hash)
-    return left.join(right, ["_key_hash", *keys], how).drop("_key_hash")
-
-
-def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in a much longer history. ``rows`` is read twice.
-
-    An anti join would shuffle the whole history, as only its right side can be broadcast. Cutting
-    the history down to these keys first needs no more than a scan of it.
-    """
-    known = history.select(*keys).join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    return lookup(rows, known.distinct(), keys, "left_anti")
-
-
 @dataclass(frozen=True)
 class Running:
     """An aggregate along the order of a group whose partial results can be combined."""
@@ -139,7 +117,7 @@ class Groups:
     split: bool
 
     @classmethod
-    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> "Groups":
+    def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
         """Split if a group of ``rows`` is larger than both ``EASY_ROWS`` and an average partition.
 
         Only the keys are read. Pass the cheapest frame whose groups are no smaller than the ones
@@ -156,7 +134,7 @@ class Groups:
         average_partition = total / int(conf.get("spark.sql.shuffle.partitions"))
         return cls(tuple(keys), largest > max(EASY_ROWS, average_partition))
 
-    def by(self, *more_keys: str) -> "Groups":
+    def by(self, *more_keys: str) -> Self:
         """The same groups, divided by further keys."""
         return replace(self, keys=(*self.keys, *more_keys))
 

@@ -9,7 +9,8 @@ from roomsift.functions.numbers import budget, price_value
 from roomsift.functions.rules import Rules
 from roomsift.operators.components import connected_components
 from roomsift.operators.feed import HAS_LINK
-from roomsift.operators.groups import last_per_key, lookup, top_per_key
+from roomsift.operators.groups import last_per_key, top_per_key
+from roomsift.operators.joins import lookup
 from roomsift.operators.mentions import find_mentions
 from roomsift.operators.pagination import FETCH_ORDER
 from roomsift.operators.triage import SAVED_ORDER, is_owner_offer, offers, seekers

@@ -16,7 +16,8 @@ from roomsift.functions.numbers import (
 )
 from roomsift.functions.rules import Rules
 from roomsift.functions.urls import profile_id_in_onclick
-from roomsift.operators.groups import last_per_key, lookup
+from roomsift.operators.groups import last_per_key
+from roomsift.operators.joins import lookup
 from roomsift.operators.pagination import FETCH_ORDER, latest_fetches
 
 # The thirteen columns of a room record, in the order of its exports.

@@ -1,12 +1,20 @@
-"""Finding which names of a large list occur in which texts."""
+"""Finding which names of a large list occur in which texts.
+
+The list grows with the data, so it is neither collected nor tried name by name. Texts are cut into
+tiles of one width instead. Wherever a name of at least twice that width, less one, stands in a text,
+it covers a whole tile that starts within its first ``width`` characters. One equi-join on the tiles
+therefore finds every place where a name may start, and a second one checks those places.
+"""
+
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsift.operators.groups import lookup
+from roomsift.operators.joins import lookup
 
-# A name is looked for by its opening characters: as many as the longest of these that fits.
-OPENING_WIDTHS = (8, 4, 2, 1)
+# Each name uses the widest tile that it is sure to cover. Texts are cut only to widths in use.
+TILE_WIDTHS = (6, 4, 2, 1)
 
 
 def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
@@ -14,33 +22,43 @@ def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
 
     The result has the other columns of both in place of ``text``, and the name's first position in
     ``found_at``. Both frames are read more than once, so pass stored tables.
-
-    The list grows with the data, so it is neither broadcast nor tried name by name. Two equi-joins
-    do the work. The first finds the places where a text has the opening of some name, and the
-    lengths of the names that open so. The second looks up the pieces of those lengths. However
-    many names share an opening, a place costs one lookup per length.
     """
-    fitting = " ".join(f"WHEN length(name) >= {width} THEN {width}" for width in OPENING_WIDTHS)
+    fitting = " ".join(f"WHEN length(name) >= {2 * width - 1} THEN {width}" for width in TILE_WIDTHS)
     sized = names.where("name != ''").selectExpr("name", f"CASE {fitting} END AS width")
-    widths = sized.selectExpr("collect_set(width)").first()[0] or OPENING_WIDTHS[:1]
-    openings = sized.groupBy(F.expr("xxhash64(left(name, width)) AS opening")).agg(
-        F.expr("collect_set(length(name)) AS lengths")
-    )
-    windows = [F.regexp_extract_all("text", F.lit(f"(?s)(?=(.{{{n}}}))."), 1) for n in widths]
-    places = (
-        texts.select("row_id", F.explode(F.array(*windows)).alias("windows"))
-        .selectExpr("row_id", "posexplode(windows) AS (place, piece)")
-        .selectExpr("row_id", "place", "xxhash64(piece) AS opening")
-    )
-    hits = (
-        lookup(places, openings, ["opening"])
+    widths = sized.selectExpr("collect_set(width)").first()[0] or TILE_WIDTHS[:1]
+    spans = (
+        lookup(_text_tiles(texts, widths), _name_tiles(sized), ["tile"])
+        .selectExpr("row_id", "tile_start", "inline(shapes)")
+        .where("tile_start > lead")
         .groupBy("row_id")
-        .agg(F.expr("collect_list((place, lengths)) AS hits"))
+        .agg(F.expr("collect_list(struct(tile_start - lead AS start, length)) AS spans"))
     )
-    pieces = "transform(hits, hit -> transform(hit.lengths, n -> substr(text, hit.place + 1, n)))"
+    pieces = "array_distinct(transform(spans, span -> substr(text, span.start, span.length)))"
     candidates = (
-        texts.join(hits, "row_id")
-        .selectExpr("* EXCEPT (hits)", f"explode(array_distinct(flatten({pieces}))) AS name")
+        texts.join(spans, "row_id")
+        .selectExpr("* EXCEPT (spans)", f"explode({pieces}) AS name")
         .selectExpr("* EXCEPT (text)", "instr(text, name) AS found_at")
     )
     return lookup(candidates, names, ["name"])
+
+
+def _text_tiles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
+    """The hash and the position of every tile of every text."""
+    cuts = [F.regexp_extract_all("text", F.lit(f"(?s).{{{width}}}"), 0) for width in widths]
+    return (
+        texts.select("row_id", F.explode(F.array(*cuts)).alias("tiles"))
+        .selectExpr("row_id", "posexplode(tiles) AS (place, tile)")
+        .selectExpr("row_id", "place * length(tile) + 1 AS tile_start", "xxhash64(tile) AS tile")
+    )
+
+
+def _name_tiles(sized: DataFrame) -> DataFrame:
+    """Per tile, the ``shapes`` of the names that have it: characters before it, and whole length.
+
+    Names of one shape share an entry, so a tile that is common to many costs no more than a rare one.
+    """
+    return (
+        sized.selectExpr("*", "explode(sequence(0, width - 1)) AS lead")
+        .groupBy(F.expr("xxhash64(substr(name, lead + 1, width)) AS tile"))
+        .agg(F.expr("collect_set(struct(lead, length(name) AS length)) AS shapes"))
+    )

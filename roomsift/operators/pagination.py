@@ -7,7 +7,8 @@ fetch of each. Loops are not detected; the page cap ends them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsift.operators.groups import last_per_key, lookup
+from roomsift.operators.groups import last_per_key
+from roomsift.operators.joins import lookup
 from roomsift.settings import PAGE_CAP
 from roomsift.sources.scratch import materialize
 

@@ -11,7 +11,8 @@ from roomsift.functions.columns import named
 from roomsift.functions.numbers import price_value
 from roomsift.functions.rules import Rules
 from roomsift.functions.urls import PORTAL_SITE, profile_url
-from roomsift.operators.groups import Groups, greatest_before, lookup, ordinal
+from roomsift.operators.groups import Groups, greatest_before, ordinal
+from roomsift.operators.joins import lookup
 from roomsift.operators.listings import KEPT, REJECTIONS, current_listings, screen_listings
 from roomsift.operators.pagination import WALK, page_visits, start_urls, visited_links
 from roomsift.settings import LISTING_THRESHOLD, PAGE_CAP

@@ -5,7 +5,7 @@ import math
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from roomsift.functions.columns import named
+from roomsift.functions.columns import named, with_blank_row
 from roomsift.functions.rules import Rules
 from roomsift.operators.listings import with_numbers
 
@@ -29,20 +29,17 @@ def group_reach(sightings: DataFrame) -> DataFrame:
             fetched_at="max(fetched_at)",
         )
     )
-    scoped = groups.selectExpr(
-        "stack(2, 'group', group_id, 'all', '') AS (scope, group_id)", "* EXCEPT (group_id)"
+    estimates = named(
+        authors="hll_sketch_estimate(hll_union_agg(authors, true))",
+        links="hll_sketch_estimate(hll_union_agg(links, true))",
+        last_fetched_at="max(fetched_at)",
     )
-    no_sightings = sightings.sparkSession.range(1).selectExpr("'all' AS scope", "'' AS group_id")
     return (
-        scoped.unionByName(no_sightings, allowMissingColumns=True)
+        with_blank_row(groups)
+        .selectExpr("stack(2, 'group', group_id, 'all', '') AS (scope, group_id)", "* EXCEPT (group_id)")
+        .where("group_id IS NOT NULL")
         .groupBy("scope", "group_id")
-        .agg(
-            *named(
-                authors="hll_sketch_estimate(hll_union_agg(authors, true))",
-                links="hll_sketch_estimate(hll_union_agg(links, true))",
-                last_fetched_at="max(fetched_at)",
-            )
-        )
+        .agg(*estimates)
     )
 
 

@@ -127,21 +127,23 @@ def confusion_matrix(posts: DataFrame, rules: Rules) -> DataFrame:
     reviewed = linked_posts(posts).where(F.col("review_label").isin(*REVIEW_LABELS))
     rule_label = F.coalesce(status(rules), F.lit("seeker"))
     counts = reviewed.groupBy("review_label", rule_label.alias("rule_label")).count()
-    pairs = [f"'{review}', '{rule}'" for review in REVIEW_LABELS for rule in RULE_LABELS]
-
-    def posts_sharing(*labels: str) -> str:
-        same = " AND ".join(f"cell.{label} = {label}" for label in labels)
-        return f"aggregate(cells, 0L, (total, cell) -> total + if({same}, cell.count, 0))"
-
-    return (
-        counts.selectExpr("collect_list(struct(*)) AS cells")
-        .selectExpr("cells", f"stack({len(pairs)}, {', '.join(pairs)}) AS (review_label, rule_label)")
-        .withColumn("posts", F.expr(posts_sharing("review_label", "rule_label")))
-        .selectExpr(
-            "* EXCEPT (cells)",
-            f"try_divide(posts, {posts_sharing('review_label')}) AS share_of_review",
-            f"try_divide(posts, {posts_sharing('rule_label')}) AS share_of_rule",
-        )
+    cells = [
+        f"""struct(
+            '{review}' AS review_label,
+            '{rule}' AS rule_label,
+            nvl(sum(count) FILTER (WHERE review_label = '{review}' AND rule_label = '{rule}'), 0) AS posts,
+            sum(count) FILTER (WHERE review_label = '{review}') AS review_total,
+            sum(count) FILTER (WHERE rule_label = '{rule}') AS rule_total)"""
+        for review in REVIEW_LABELS
+        for rule in RULE_LABELS
+    ]
+    matrix = counts.selectExpr(f"array({', '.join(cells)}) AS cells").selectExpr("inline(cells)")
+    return matrix.selectExpr(
+        "review_label",
+        "rule_label",
+        "posts",
+        "posts / review_total AS share_of_review",
+        "posts / rule_total AS share_of_rule",
     )
 
 
@@ -181,7 +183,7 @@ def mass_posted_offers(posts: DataFrame, min_groups: int = 2) -> DataFrame:
     Rows are grouped by a digest, and the text is fetched only for the first row of each result.
     """
     candidates = offers(posts).where("post_link != ''")
-    spread = (
+    texts = (
         candidates.groupBy(F.unhex(F.sha2("content", 256)).alias("digest"))
         .agg(
             *named(
@@ -195,7 +197,7 @@ def mass_posted_offers(posts: DataFrame, min_groups: int = 2) -> DataFrame:
         .where(f"group_count >= {min_groups}")
         .withColumn("row_id", F.col("first.row_id"))
     )
-    return posts.join(spread, "row_id").selectExpr(
+    return posts.join(texts, "row_id").selectExpr(
         "row_id AS first_row_id",
         "content",
         "author AS first_author",

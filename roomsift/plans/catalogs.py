@@ -1,7 +1,7 @@
 """The tables that outlive a run: the raw log, the two catalogues and the price history.
 
 All are loaded in whole runs, in any order. A run that is loaded again changes nothing, and a load
-that is stopped leaves the table as it was. A load costs about as much as its own rows.
+that is stopped leaves the table as it was. A load writes only the keys that it touches.
 """
 
 import logging
@@ -14,7 +14,7 @@ from roomsift.functions.columns import named
 from roomsift.functions.rules import Rules
 from roomsift.operators import history
 from roomsift.operators.feed import FEED, gate
-from roomsift.operators.groups import lookup
+from roomsift.operators.joins import having_keys, lookup
 from roomsift.sources.layered import LayeredTable, RunTable
 from roomsift.sources.rule_sheet import read_rules
 from roomsift.sources.scratch import materialize
@@ -96,8 +96,8 @@ class PriceHistory:
         readings = self._readings.rows
         # More than one step only if an earlier merge stopped between its readings and its versions.
         for load_no in range(self._versions.next_number(), readings.next_number()):
-            touched = readings.read_unfolded(load_no + 1, since=load_no).select("url").distinct()
-            rebuilt = history.price_versions(lookup(readings.read(load_no + 1), touched, ["url"]))
+            loaded = readings.read_unfolded(load_no + 1, since=load_no)
+            rebuilt = history.price_versions(having_keys(readings.read(load_no + 1), loaded, ["url"]))
             self._versions.add(load_no, rebuilt.withColumn("load_no", F.lit(load_no)))
         return new_runs
 

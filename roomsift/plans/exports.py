@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from roomsift.functions.rules import FEED_OVERRIDES, Rules
 from roomsift.operators.listings import ROOM_COLUMNS
 from roomsift.operators.triage import agent_authors, offers, seekers
-from roomsift.sources.sinks import read_written, run_together, write_per_run, write_table
+from roomsift.sources.run_exports import overwrite_runs
+from roomsift.sources.sinks import read_written, run_together, write_table
 
 log = logging.getLogger(__name__)
 
@@ -47,23 +48,20 @@ def export_triage(
 
 
 def export_triage_per_run(
-    labelled: DataFrame, runs: DataFrame, output_dir: str, file_format: str = "parquet"
+    labelled: DataFrame, runs: DataFrame, output_dir: str, file_format: str, runs_per_folder: int
 ) -> None:
-    """Write the same three outputs from triaged posts, with one folder for each of ``runs``."""
-    by_run = labelled.hint("rebalance", "run_id")
+    """Write the same three outputs from triaged posts, replacing only the rows of ``runs``."""
+    as_seen = ["group_id", "seq"]
     outputs = {
-        "seekers": by_run.where("segment = 'seeker'").drop("segment", "status"),
-        "renters": by_run.where("segment = 'renter'").drop("segment"),
-        "agent_authors": agent_authors(labelled, ["run_id"]),
+        "seekers": (labelled.where("segment = 'seeker'").drop("segment", "status"), as_seen),
+        "renters": (labelled.where("segment = 'renter'").drop("segment"), as_seen),
+        "agent_authors": (agent_authors(labelled, ["run_id"]), [F.desc("count"), "author"]),
     }
-    counts = run_together(
-        labelled.sparkSession,
-        *(
-            partial(write_per_run, rows, runs, f"{output_dir}/{name}", file_format)
-            for name, rows in outputs.items()
-        ),
-    )
-    log.info("exported %d seekers, %d renters and %d agent authors", *counts)
+    writes = [
+        partial(overwrite_runs, rows, runs, f"{output_dir}/{name}", order, file_format, runs_per_folder)
+        for name, (rows, order) in outputs.items()
+    ]
+    run_together(labelled.sparkSession, *writes)
 
 
 def export_rooms(rooms: DataFrame, output_dir: str) -> None:

@@ -5,21 +5,15 @@ from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsift.operators.feed import (
-    SIGHTING,
-    feed_funnel,
-    gate,
-    gate_outcomes,
-    sweep_limits,
-    with_block_reason,
-    with_stale,
-)
+from roomsift.operators.feed import SIGHTING, feed_funnel, gate, gate_outcomes, with_block_reason, with_stale
+from roomsift.operators.gate_sweep import sweep_limits
 from roomsift.operators.triage import triage
 from roomsift.plans.catalogs import RawPostLog
 from roomsift.plans.exports import export_triage_per_run
 from roomsift.plans.pages import feed_post_extract
 from roomsift.settings import DAYS_LIMIT, POST_CAP, STALE_TOLERANCE, GateLimits
 from roomsift.sources.rule_sheet import read_rules
+from roomsift.sources.run_exports import RUNS_PER_FOLDER
 from roomsift.sources.scratch import materialize, scratch_folder, store
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import read_runs, read_table
@@ -36,6 +30,7 @@ def feed_collect_and_triage(
     days_limit: int = DAYS_LIMIT,
     stale_tolerance: int = STALE_TOLERANCE,
     file_format: str = "parquet",
+    runs_per_folder: int = RUNS_PER_FOLDER,
 ) -> DataFrame:
     """The whole feed job: read stored group pages, gate, log and triage their posts, and export.
 
@@ -52,7 +47,7 @@ def feed_collect_and_triage(
     new_runs, _ = run_together(
         spark,
         lambda: RawPostLog(spark, f"{output_dir}/raw_posts").append(labelled),
-        lambda: export_triage_per_run(labelled, runs.distinct(), output_dir, file_format),
+        lambda: export_triage_per_run(labelled, runs.distinct(), output_dir, file_format, runs_per_folder),
     )
     log.info("%d runs added to the raw log", new_runs)
     return labelled

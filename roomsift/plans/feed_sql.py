@@ -27,7 +27,8 @@ matched AS (
 SELECT * EXCLUDE (today, label, long, short, parts, month, days_ago),
        CASE WHEN month > 0 THEN printf('%02d/%02d/%d', nullif(parts.d, '')::BIGINT, month,
                                        coalesce(nullif(parts.y, '')::BIGINT, year(today)))
-            WHEN parts.d = '' AND days_ago <> '' THEN strftime(today - nullif(days_ago, '')::INTEGER, '%d/%m/%Y')
+            WHEN parts.d = '' AND days_ago <> ''
+                THEN strftime(today - nullif(days_ago, '')::INTEGER, '%d/%m/%Y')
             ELSE strftime(today, '%d/%m/%Y') END AS date,
        try_strptime(date, '%d/%m/%Y')::DATE AS post_date
 FROM matched

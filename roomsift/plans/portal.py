@@ -89,7 +89,8 @@ def _discover(crawls: Crawls, rules: Rules, threshold: int, output_dir: str) ->
     visits = crawls.visits_to(listings).select(*VISIT, *ROOM_COLUMNS, "listing_count", "owner_class")
     rooms = store(visits, output_dir, "rooms")
     export_rooms(rooms, output_dir)
-    return rooms.selectExpr(*VISIT, "url", f"* EXCEPT (url, {', '.join(VISIT + FILLED_IN_BY_HAND)})")
+    from_page = [column for column in ROOM_COLUMNS if column not in ("url", *FILLED_IN_BY_HAND)]
+    return rooms.select(*VISIT, "url", *from_page, "listing_count", "owner_class")
 
 
 def pagination_chain(spark: SparkSession, data_dir: str, *, page_cap: int = PAGE_CAP) -> DataFrame:

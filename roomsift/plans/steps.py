@@ -66,7 +66,8 @@ def post_status(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def null_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many post links, and how many cells of each rule list, are null."""
-    links = read_table(spark, data_dir, "saved_posts").selectExpr("'post_link' AS field", "post_link AS value")
+    posts = read_table(spark, data_dir, "saved_posts")
+    links = posts.selectExpr("'post_link' AS field", "post_link AS value")
     cells = read_rule_sheet(spark, data_dir).unpivot([], list(RULE_KINDS), "field", "value")
     counts = named(total="count(*)", nulls="count_if(value IS NULL)", remaining="count(value)")
     return links.unionByName(cells).groupBy("field").agg(*counts)

@@ -139,4 +139,6 @@ SELECT campaign_id, 'message', ordinal, message FROM ({publishing_sql.NUMBERED_M
 
 MESSAGE_BODIES_SQL = f"SELECT campaign_id, ordinal, body FROM ({publishing_sql.NUMBERED_MESSAGES_SQL})"
 
-POSTING_ORDER_SQL = f"SELECT campaign_id, post_no, room, group_id FROM ({publishing_sql.PUBLICATION_PLAN_SQL})"
+POSTING_ORDER_SQL = f"""
+SELECT campaign_id, post_no, room, group_id FROM ({publishing_sql.PUBLICATION_PLAN_SQL})
+"""

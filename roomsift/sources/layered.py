@@ -6,6 +6,7 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsift.operators.joins import lookup
 from roomsift.sources.files import child_names, exists
 from roomsift.sources.sinks import write_table
 from roomsift.sources.tables import empty_table
@@ -102,5 +103,5 @@ class RunTable:
         count = write_table(unknown, self._ledger.folder(number))
         if count:
             new_runs = self._ledger.read_unfolded(number + 1, since=number)
-            self.rows.add(number, shape(rows.join(new_runs, "run_id", "left_semi")))
+            self.rows.add(number, shape(lookup(rows, new_runs, ["run_id"], "left_semi")))
         return count

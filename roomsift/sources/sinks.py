@@ -9,8 +9,6 @@ from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from roomsift.sources.files import child_names
-
 # Standard CSV that leaves texts as they are: doubled quotes, outer spaces and line breaks.
 CSV_DIALECT = {
     "escape": '"',
@@ -21,7 +19,6 @@ FORMAT_OPTIONS = {
     "parquet": {},
     "csv": {**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"},
 }
-NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 
 def write_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> int:
@@ -40,26 +37,6 @@ def read_written(
     return spark.read.load(path, file_format, schema, **FORMAT_OPTIONS[file_format])
 
 
-def write_per_run(rows: DataFrame, runs: DataFrame, path: str, file_format: str = "parquet") -> int:
-    """Replace the ``run_id=`` folder of each run in ``runs`` and leave other runs as they are.
-
-    A run that had rows before and has none now is left with an empty file. So is a table that has
-    no rows at all, so that its readers still find the columns.
-    """
-    spark = rows.sparkSession
-    no_rows = rows.drop("run_id").limit(0)
-    had_runs = any(name.startswith("run_id=") for name in child_names(spark, path))
-    if had_runs:
-        stored = read_written(spark, path, rows.schema, file_format).select("run_id").distinct()
-        emptied = stored.intersect(runs).subtract(rows.select("run_id").distinct())
-        for (run_id,) in emptied.toLocalIterator():
-            write_table(no_rows, f"{path}/run_id={run_id}", file_format)
-    count = write_table(rows, path, file_format, partitionBy="run_id", partitionOverwriteMode="dynamic")
-    if not count and not had_runs:
-        write_table(no_rows, f"{path}/run_id={NULL_PARTITION}", file_format)
-    return count
-
-
 def run_together(spark: SparkSession, *actions: Callable[[], Any]) -> list:
     """Run independent Spark actions side by side and return their results in order."""
     with ThreadPoolExecutor(len(actions)) as pool:

@@ -1,6 +1,7 @@
 """The two steps of the live gate that run inside tasks, on screened sightings."""
 
 from collections.abc import Iterable, Iterator
+from functools import reduce
 
 import pandas as pd
 from pyspark.sql.streaming.state import GroupState
@@ -42,8 +43,8 @@ def advance_feed(
     last_seq, stale_count, links, ended = state.get if state.exists else (None, 0, [], False)
     if ended:
         return
-    rows = pd.concat(chunks, ignore_index=True)
-    sightings = zip(rows.seq.tolist(), rows.stale.tolist(), rows.post_link.tolist(), rows.index)
+    rows = reduce(lambda *pair: pd.concat(thin_out(pair, post_cap, ending_stale)), chunks)
+    sightings = zip(rows.seq.tolist(), rows.stale.tolist(), rows.post_link.tolist(), range(len(rows)))
     known, accepted = set(links), []
     for seq, stale, link, place in sorted(sightings):
         if last_seq is not None and seq <= last_seq:

@@ -7,7 +7,8 @@ from roomsift.functions.columns import named
 from roomsift.functions.dates import seconds_between
 from roomsift.functions.rules import Rules
 from roomsift.operators.feed import FEED, HAS_LINK, SIGHTING, screen, with_stale
-from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key, unseen
+from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key
+from roomsift.operators.joins import having_keys, unseen
 from roomsift.operators.triage import IS_OFFER, is_owner_offer
 from roomsift.settings import DAYS_LIMIT
 from roomsift.sources.sinks import run_together
@@ -145,13 +146,12 @@ class LateSightings(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         feeds = Groups.measure(batch, FEED)
-        batch_feeds = batch.select(*FEED).distinct()
-        marks = self.marks.read_unfolded(number).join(batch_feeds, list(FEED), "left_semi")
+        marks = having_keys(self.marks.read_unfolded(number), batch, FEED)
         arrivals = feeds.gather(batch.unionByName(marks, allowMissingColumns=True)).distinct()
         # Rows of one moment are ordered by seq, so none of them can make another look late.
         scanned = feeds.scan(arrivals, ["received_at", "seq"], highest_seq=greatest_before("seq"))
         late = scanned.where("highest_seq > seq AND delay_seconds IS NOT NULL")
-        listed = self.late.read(number).join(batch_feeds, list(FEED), "left_semi")
+        listed = having_keys(self.late.read_unfolded(number), batch, FEED)
         unlisted = late.join(listed, list(SIGHTING), "left_anti")
         run_together(
             self.spark,
@@ -193,7 +193,7 @@ class NewOwnerPosts(StreamJob):
         return offers.select("post_link", *SIGHTING, "received_at", "author", "content")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        announced = self.alerts.read(number).select("post_link")
+        announced = self.alerts.read_unfolded(number).select("post_link")
         fresh = unseen(batch, self.saved_posts.select("post_link").union(announced), ["post_link"])
         self.alerts.add(number, first_per_key(fresh, ["post_link"], ["received_at", *SIGHTING]))
 

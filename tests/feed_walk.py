@@ -40,10 +40,11 @@ def walk(sightings: list[dict], limits: GateLimits) -> list[tuple]:
             if not (ended or skipped) and int(row["date_label"][0]) >= limits.days_limit:
                 stale += 1
                 ended = "cut_off" if stale >= limits.stale_tolerance else None
-            dropped = "no_link" if not row["post_link"] else "duplicate" if row["post_link"] in links else None
+            link = row["post_link"]
+            dropped = "no_link" if not link else "duplicate" if link in links else None
             outcome = ended or skipped or dropped or "accepted"
             if outcome == "accepted":
-                links.add(row["post_link"])
+                links.add(link)
                 ended = "over_cap" if len(links) == limits.post_cap else None
             outcomes.append((*position(row), outcome, len(links)))
     return outcomes

@@ -37,16 +37,22 @@ LABELS = [
     None, "", "1วัน", "3 วัน", "5วัน", "๖วันที่แล้ว", "4 มีนาคม", "05 มีนาคม 2025", "2 ชั่วโมง",
     "31 กุมภาพันธ์ 2025", "9 มีนาคม 2568", "5 ม.ค. 2024", "28 ธันวาคม เวลา 10:30 น.", "9วัน 1 มกราคม 2025",
 ]
-DAYS = [None, "", "08/03/2025", "02/03/2025", "01/03/2025", "31/02/2025", "2025-03-01", "1/3/2025", "09/03/2568"]
-PRICES = [None, "ask", "฿8,000 /ด.", "9000", "9,000.-", "฿๑๒,๐๐๐", "12,500.50", "9,000-12,000", "0", "1" * 13, "٣"]
+DAYS = [
+    None, "", "08/03/2025", "02/03/2025", "01/03/2025", "31/02/2025", "2025-03-01", "1/3/2025", "09/03/2568",
+]
+PRICES = [
+    None, "ask", "฿8,000 /ด.", "9000", "9,000.-", "฿๑๒,๐๐๐", "12,500.50", "9,000-12,000", "0", "1" * 13, "٣",
+]
 SIZES = [
     None, [], ["\n 28 sqm\n", " 5 ", "1 bed", "1 bath"], ["28.0", "5A", "1", "2", "pets"], ["28", "5", "1"],
-    ["๓๐.๕ ตร.ม.", "12", "STUDIO", None], [None, "G", "สตูดิโอ", "\t1"], ["1." + "1" * 13, "1" * 13, "x", "1"],
+    ["๓๐.๕ ตร.ม.", "12", "STUDIO", None], [None, "G", "สตูดิโอ", "\t1"],
+    ["1." + "1" * 13, "1" * 13, "x", "1"],
 ]
 PATHS = [
     "99/1.jpg", "99/_2.jpg", "99/.hidden", "100/a.jpg", "100/A.jpg", "100/old/b.jpg", "ห้อง/1.jpg",
     "loose.jpg", ".git/x", "/rooted.jpg", "7/", "8/deep/er",
 ]
+FOLDERS = ["empty", "99", "99/sub"]
 GROUPS = ["g", "007", "g/market"]
 
 
@@ -148,7 +154,8 @@ class OddRows:
             for _ in range(220)
         ]
         profiles = [
-            self.fetch("profile_id", ["1", "2", "3"]) | {"profile_text": self.pick([self.text(), "brokerage"])}
+            self.fetch("profile_id", ["1", "2", "3"])
+            | {"profile_text": self.pick([self.text(), "brokerage"])}
             for _ in range(25)
         ]
         return {
@@ -166,9 +173,9 @@ class OddRows:
             for number in range(8)
         ]
         media = [
-            {"campaign_id": number, "path": path, "is_dir": path in ("empty", "99", "99/sub"), "size_bytes": 0}
+            {"campaign_id": number, "path": path, "is_dir": path in FOLDERS, "size_bytes": 0}
             for number in range(1, 9)
-            for path in self.random.sample([*PATHS, "empty", "99", "99/sub"], 8)
+            for path in self.random.sample(PATHS + FOLDERS, 8)
         ]
         attempts = [
             {"run_id": run_id, "seq": seq, "campaign_id": self.random.randrange(1, 10)}

@@ -2,7 +2,8 @@
 
 import pytest
 
-from roomsift.operators.feed import SIGHTING, gate, gate_outcomes, sweep_limits
+from roomsift.operators.feed import SIGHTING, gate, gate_outcomes
+from roomsift.operators.gate_sweep import sweep_limits
 from roomsift.plans.feed import feed_gate
 from roomsift.settings import GateLimits
 from tests.feed_walk import accepted, random_feeds, walk
@@ -63,7 +64,7 @@ def test_sweep_matches_a_walk_per_setting(spark):
             cut_off = {row[:2] for row in outcomes if row[3] == "cut_off"}
             expected.append((days, tolerance, posts, len(capped), len(cut_off)))
     sweep = sweep_limits(frame(spark, "feed_sightings", rows), RULES, [5, 1], [3, 0], post_cap=4)
-    assert values(sweep, "days_limit", "stale_tolerance", "accepted", "capped_feeds", "stale_feeds") == expected
+    assert sorted(sweep.drop("owner_offers").collect()) == expected
 
 
 def test_cap_must_be_positive():

@@ -58,7 +58,7 @@ EXAMPLES = {
     ),
     "price value": (
         lambda: numbers.price_value("text"),
-        {"฿๑๒,๐๐๐": 12000, "9,000.-": 9000, "0": 0, "12,500.50": None, "9-12": None, "1" * 13: None, "": None},
+        {"฿๑๒,๐๐๐": 12000, "9,000.-": 9000, "0": 0} | dict.fromkeys(["12,500.50", "9-12", "1" * 13, ""]),
     ),
     "area": (
         lambda: numbers.leading_decimal("text"),

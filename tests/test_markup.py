@@ -21,9 +21,9 @@ PIECES = [
 @settings(max_examples=500, deadline=None, derandomize=True, database=None)
 @given(st.lists(st.sampled_from(PIECES), max_size=25).map("".join))
 def test_elements_match_a_parsed_tree(html):
-    page = Page(html)
+    page, paragraph = Page(html), Selector("p")
     found = [
-        (page.text(div), page.shown_text(div), page.attribute(div, "title"), len(page.all(Selector("p"), div)))
+        (page.text(div), page.shown_text(div), page.attribute(div, "title"), len(page.all(paragraph, div)))
         for div in page.all(Selector("div", "a"))
     ]
     assert found == [
@@ -32,7 +32,9 @@ def test_elements_match_a_parsed_tree(html):
     ]
 
 
-@pytest.mark.parametrize("ending", ["<di", '<div class="a', "<div class=a", "<!-- <p>x", "<script>x</p>", "</di"])
+@pytest.mark.parametrize(
+    "ending", ["<di", '<div class="a', "<div class=a", "<!-- <p>x", "<script>x</p>", "</di"]
+)
 def test_markup_that_is_cut_off_adds_nothing(ending):
     page = Page("<p>kept" + ending)
     assert page.text(page.first(Selector("p"))) == "kept"

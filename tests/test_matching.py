@@ -32,7 +32,7 @@ def test_mentions_match_trying_every_name(spark):
     def word(longest):
         return "".join(random.choices("aaa😀\n", k=random.randint(0, longest)))
 
-    names, texts = {word(12) for _ in range(80)}, dict(enumerate([None, *(word(40) for _ in range(60))]))
+    names, texts = {word(14) for _ in range(80)}, dict(enumerate([None, *(word(40) for _ in range(60))]))
     found = find_mentions(
         spark.createDataFrame(list(texts.items()), "row_id long, text string"),
         spark.createDataFrame([(name,) for name in [None, *names]], "name string"),

@@ -34,7 +34,8 @@ from tests.support import (
 def article(author: str, link: str, text: str, inside: str = "") -> str:
     return (
         f'<div role=article><div data-ad-rendering-role="profile_name"><a role=link href="/groups/g">{author}'
-        f'</a></div><a role=link href="/posts/{link}"></a><div data-ad-preview=message>{text}</div>{inside}</div>'
+        f'</a></div><a role=link href="/posts/{link}"></a>'
+        f"<div data-ad-preview=message>{text}</div>{inside}</div>"
     )
 
 
@@ -51,7 +52,7 @@ ODD_PAGES = [
     {"kind": "feed", "group_id": None, "html": article("ann", "3", "no group")},
     {"kind": "permalink", "html": dialog(" ", "http://a?x=1&amp;y", "http://emoji", "http://a?x=1&amp;y")},
     {"kind": "search", "html": '<div class="col-md-3 col-sm-4 col-xs-6 padding_topic margin_top_topic">'},
-    {"kind": "detail", "html": '<div class="main-detail-content x col-sm-12 detail-content"><label> A&amp;B '},
+    {"kind": "detail", "html": '<div class="main-detail-content x col-sm-12 detail-content"><label> &amp; '},
     {"kind": "detail", "html": '<div class="box-star-detail" onclick="x"></div>'},
     {"kind": "profile", "url": "/profile/x/profile/007/", "html": '<div class="text-body-info-profile">'},
 ]
@@ -179,7 +180,8 @@ def test_feed_job_gives_typed_outputs_when_nothing_is_accepted(spark, empty_dir,
 
 
 def test_portal_job_discovers_owners_and_reports_unreadable_pages(spark, data_dir, read_slowly, tmp_path):
-    runs = [run | {"stored_as": "fields"} for run in records(data_dir, "crawl_runs") if run["stored_as"] == "html"]
+    all_runs = records(data_dir, "crawl_runs")
+    runs = [run | {"stored_as": "fields"} for run in all_runs if run["stored_as"] == "html"]
     assert_matches_sql(
         owner_discovery_from_pages(spark, data_dir, str(tmp_path)),
         OWNER_LISTINGS_SQL,

@@ -52,12 +52,16 @@ def test_number_of_shuffles(plan_of, job, shuffles):
     assert plan_of(job).count("Exchange") == shuffles
 
 
-@pytest.mark.parametrize("job", [feed.feed_gate_outcomes, portal.listing_run_changes, portal.same_unit_listings])
+@pytest.mark.parametrize(
+    "job", [feed.feed_gate_outcomes, portal.listing_run_changes, portal.same_unit_listings]
+)
 def test_texts_are_not_read_where_they_are_not_needed(plan_of, job):
     assert not re.search("ReadSchema: .*content", plan_of(job))
 
 
-@pytest.mark.parametrize("job", [pages.feed_post_extract, pages.listing_detail_extract, steps.content_fallback])
+@pytest.mark.parametrize(
+    "job", [pages.feed_post_extract, pages.listing_detail_extract, steps.content_fallback]
+)
 def test_only_pages_of_the_wanted_kind_are_parsed_and_only_once(plan_of, job):
     plan = plan_of(job)
     assert plan.count("ArrowEvalPython") == 1

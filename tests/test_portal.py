@@ -31,7 +31,8 @@ def test_walks_match_following_the_links_one_by_one(spark, page_cap, one_row_pag
             hop = 0
             while hop < page_cap and (page := latest.get((run_id, url))):
                 hop, url = hop + 1, page["next_url"] if page["next_text"] == NEXT_TEXT else None
-                unfinished = "page_cap" if hop == page_cap else None if (run_id, url) in latest else "not_stored"
+                missing = None if (run_id, url) in latest else "not_stored"
+                unfinished = "page_cap" if hop == page_cap else missing
                 expected.append((run_id, start_no, hop, page["url"], unfinished if url else "last_page"))
 
     runs = frame(spark, "crawl_runs", [{"run_id": run_id, "targets": starts} for run_id in range(1, 21)])
@@ -88,8 +89,9 @@ def test_portal_job_replaces_its_three_files(spark, one_search, tmp_path):
     [room] = csv_rows(out / "owner_rooms")
     assert tuple(room) == ROOM_COLUMNS
     assert ",".join(room.values()) == "10/03/2025,,,5,28sqm,1bed,1bath,9000,,ann,,,ann1"
-    assert sorted(row["url"] for row in csv_rows(out / "suspected_agent_rooms")) == ["bo1", "bo2", *["cy1"] * 3]
-    assert [(row["owner"], row["count"]) for row in csv_rows(out / "suspected_agents")] == [("cy", "3"), ("bo", "2")]
+    rooms, agents = csv_rows(out / "suspected_agent_rooms"), csv_rows(out / "suspected_agents")
+    assert sorted(row["url"] for row in rooms) == ["bo1", "bo2", "cy1", "cy1", "cy1"]
+    assert [(row["owner"], row["count"]) for row in agents] == [("cy", "3"), ("bo", "2")]
 
 
 def test_frontier_is_stored(spark, one_search, tmp_path):

@@ -12,14 +12,15 @@ from tests.support import values, write_tables
 def folders(spark, tmp_path):
     """A campaign with three rooms and two texts, and one whose image folder is missing."""
     images = tmp_path / "images" / "1"
-    for path in ("99/b.jpg", "99/_a.jpg", "99/.hidden", "100/รูป 1.jpg", "100/old/x.jpg", "loose.jpg", ".git/x"):
+    photos = ["99/b.jpg", "99/_a.jpg", "100/รูป 1.jpg"]
+    for path in [*photos, "99/.hidden", "100/old/x.jpg", "loose.jpg", ".git/x"]:
         (images / path).parent.mkdir(parents=True, exist_ok=True)
         (images / path).touch()
     (images / "empty").mkdir()
     data_dir = write_tables(
         tmp_path / "in",
         campaigns=[
-            {"campaign_id": 1, "group_ids": ["a", None, "b"], "messages": ["99.", None, "100."], "footer": "!"},
+            {"group_ids": ["a", None, "b"], "messages": ["99.", None, "100."], "footer": "!"},
             {"campaign_id": 2, "group_ids": ["a"], "messages": ["1."]},
         ],
         delivery_attempts=[
@@ -33,7 +34,8 @@ def folders(spark, tmp_path):
 
 def test_real_folders_keep_empty_rooms_and_empty_files(spark, folders):
     data_dir, image_dir = folders
-    assert values(room_images(spark, data_dir, image_dir=f"file://{image_dir}"), "room_no", "room", "images") == [
+    rooms = room_images(spark, data_dir, image_dir=f"file://{image_dir}")
+    assert values(rooms, "room_no", "room", "images") == [
         (1, "100", ["100/รูป 1.jpg"]),
         (2, "99", ["99/_a.jpg", "99/b.jpg"]),
         (3, "empty", []),

@@ -11,7 +11,9 @@ from pyspark.sql import functions as F
 from roomsift.plans import catalogs
 from roomsift.plans.catalogs import ListingCatalog, PostCatalog, PriceHistory, RawPostLog
 from roomsift.sources.layered import LayeredTable
+from roomsift.sources.run_exports import overwrite_runs
 from roomsift.sources.scratch import materialize, shared_folder
+from roomsift.sources.sinks import read_written
 from roomsift.sources.tables import read_table
 from tests.support import NOON, RULES, assert_same_rows, frame, offer, values
 
@@ -81,7 +83,8 @@ def test_a_listing_goes_inactive_keeps_its_values_and_comes_back(spark, tmp_path
 def test_late_runs_split_and_join_price_versions(spark, tmp_path):
     def run(run_id, *readings):
         rows = [
-            {"run_id": run_id, "fetch_id": run_id * 10 + n, "url": url, "fetched_at": day(when), "price_text": price}
+            {"run_id": run_id, "fetch_id": run_id * 10 + n, "url": url}
+            | {"fetched_at": day(when), "price_text": price}
             for n, (url, when, price) in enumerate(readings)
         ]
         return frame(spark, "listing_details", rows)
@@ -107,7 +110,9 @@ def test_late_runs_split_and_join_price_versions(spark, tmp_path):
     ("table", "in_one_load"),
     [(ListingCatalog, catalogs.update_listing_catalog), (PriceHistory, catalogs.update_price_history)],
 )
-def test_the_split_and_order_of_loads_do_not_matter(spark, crowded_spark, odd_dir, tmp_path, table, in_one_load):
+def test_the_split_and_order_of_loads_do_not_matter(
+    spark, crowded_spark, odd_dir, tmp_path, table, in_one_load
+):
     details = read_table(spark, odd_dir, "listing_details")
     piecewise = table(spark, f"{tmp_path}/piecewise")
     for runs in ([99, 13], [13, 11, 12, 14]):
@@ -115,6 +120,21 @@ def test_the_split_and_order_of_loads_do_not_matter(spark, crowded_spark, odd_di
     assert_same_rows(piecewise.read().collect(), in_one_load(crowded_spark, odd_dir, str(tmp_path)).collect())
 
 
+@pytest.mark.parametrize(("file_format", "runs_per_folder"), [("parquet", 10), ("csv", 1)])
+def test_overwriting_runs_spares_their_neighbours(spark, tmp_path, file_format, runs_per_folder):
+    schema = "run_id bigint, text string"
+
+    def overwrite(rows, *run_ids):
+        runs = frame(spark, "crawl_runs", [{"run_id": run_id} for run_id in run_ids]).select("run_id")
+        rows = spark.createDataFrame(rows, schema)
+        overwrite_runs(rows, runs, str(tmp_path), ["text"], file_format, runs_per_folder)
+
+    overwrite([(1, "old"), (2, "neighbour"), (11, "emptied"), (21, "elsewhere")], 1, 2, 11, 21)
+    overwrite([(1, "new"), (31, "added")], 1, 11, 31)
+    export = values(read_written(spark, str(tmp_path), schema, file_format), "run_id", "text")
+    assert export == [(1, "new"), (2, "neighbour"), (21, "elsewhere"), (31, "added")]
+
+
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)

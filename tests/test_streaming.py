@@ -18,7 +18,17 @@ from roomsift.streaming.pages import PageIngest
 from roomsift.streaming.sightings import HourlyCounts, LateSightings, NewOwnerPosts, SightingIngest
 from tests.feed_walk import accepted, random_feeds
 from tests.odd_rows import OddRows
-from tests.support import NOON, RULES, arrow_table, assert_same_rows, frame, given_tables, offer, records, values
+from tests.support import (
+    NOON,
+    RULES,
+    arrow_table,
+    assert_same_rows,
+    frame,
+    given_tables,
+    offer,
+    records,
+    values,
+)
 
 POSITION = itemgetter(*SIGHTING)
 
@@ -37,8 +47,9 @@ def deliver(job: StreamJob, batches: list[list[dict]], unfinished: str) -> None:
             pq.write_table(arrow_table(job.source_table, rows[half::2]), inbox / f"{number}-{half}.parquet")
         job.start(str(inbox)).awaitTermination()
         if number == 1:
-            for marker in ("checkpoint/commits/1", "checkpoint/commits/.1.crc", f"{unfinished}/layer=1/_SUCCESS"):
-                (out / marker).unlink()
+            commits = out / "checkpoint" / "commits"
+            for marker in (commits / "1", commits / ".1.crc", out / unfinished / "layer=1" / "_SUCCESS"):
+                marker.unlink()
 
 
 def in_thirds(rows: list[dict]) -> list[list[dict]]:
@@ -120,8 +131,9 @@ def test_each_new_owner_offer_is_announced_once(spark, tmp_path):
     def seen(seq, link, text="owner post", **fields):
         return {"seq": seq, "post_link": link, "content": offer(text), **fields}
 
+    unwanted = [seen(1, "saved"), seen(2, "a", author="acme homes"), seen(3, "b", "agent")]
     batches = [
-        [seen(1, "saved"), seen(2, "a", author="acme homes"), seen(3, "b", "agent"), seen(5, "c"), seen(4, "c")],
+        [*unwanted, seen(5, "c"), seen(4, "c")],
         [seen(6, "a"), seen(6, "a"), seen(7, "c"), seen(8, ""), seen(9, "d", error="timeout")],
         [seen(10, "a", run_id=2), seen(11, "b"), {"seq": 12, "post_link": "e", "content": "owner post"}],
     ]

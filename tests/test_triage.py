@@ -87,14 +87,16 @@ def test_csv_triage_keeps_texts_intact_and_sets_bad_records_aside(spark, tmp_pat
     (tmp_path / "csv").mkdir()
     with open(tmp_path / "csv" / "monday.csv", "w", newline="", encoding="utf-8") as file:
         file.write(HEADER + "x,not,a,post\n")
-        csv.writer(file).writerows([n, "", who, "", text, link, ""] for n, (who, text, link) in enumerate(posts))
+        for index, (author, text, link) in enumerate(posts):
+            csv.writer(file).writerow([index, "", author, "", text, link, ""])
     out = tmp_path / "out"
     with caplog.at_level(logging.INFO, "roomsift"):
         csv_post_triage(spark, write_tables(tmp_path / "in"), str(out), csv_dir=f"{tmp_path}/csv")
 
     assert [row["content"] for row in csv_rows(out / "seekers")] == [request]
     assert [(row["content"], row["status"]) for row in csv_rows(out / "renters")] == [(ad, "agent")] * 3
-    assert csv_rows(out / "agent_authors") == [{"author": "zed", "count": "2"}, {"author": "ann", "count": "1"}]
+    authors = csv_rows(out / "agent_authors")
+    assert authors == [{"author": "zed", "count": "2"}, {"author": "ann", "count": "1"}]
     [(file_id, record)] = spark.read.parquet(f"{out}/invalid_records").collect()
     assert file_id.endswith("monday.csv") and record == "x,not,a,post"
     assert "5 read, 1 without a link, 4 remaining" in caplog.text and "1 seekers, 3 renters" in caplog.text
@@ -111,7 +113,8 @@ def test_triage_of_no_posts_replaces_earlier_exports_by_typed_empty_ones(spark,
 
 
 def test_override_lists_are_settings(spark, tmp_path):
-    posts = [{"post_link": "a", "content": offer(text)} for text in ("owner post, Brokers OK", "brokers ok agent")]
+    texts = ("owner post, Brokers OK", "brokers ok agent")
+    posts = [{"post_link": "a", "content": offer(text)} for text in texts]
     data_dir = write_tables(tmp_path, saved_posts=posts)
     changed = override_list_impact(spark, data_dir, before=[], after=["BROKERS ok"])
     assert values(changed, "row_id", "status_before", "status_after") == [(1, "owner", "agent")]
