@@ -29,6 +29,11 @@ def ascii_digits(text: Column | str) -> Column:
     return F.translate(text, THAI_DIGITS, "0123456789")
 
 
+def digest(text: Column | str) -> Column:
+    """A short stand-in for a long text as a key. Different texts do not share one in practice."""
+    return F.unhex(F.sha2(text, 256))
+
+
 def empty_to_null(text: Column | str) -> Column:
     """Null in place of the empty string."""
     return F.nullif(text, F.lit(""))

@@ -26,7 +26,7 @@ Order = Sequence[Column | str]
 
 def input_bytes(rows: DataFrame) -> int:
     """The total size of the files behind a frame. No job is run."""
-    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
     return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
 
 

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 from roomsift.functions.columns import named, with_computed_once
 from roomsift.functions.dates import parse_day
 from roomsift.functions.rules import FEED_OVERRIDES, Rules
-from roomsift.functions.text import first_tier_hit, phrase_form
+from roomsift.functions.text import digest, first_tier_hit, phrase_form
 from roomsift.operators.groups import first_per_key
 from roomsift.settings import SEEKER_MAX_LENGTH
 
@@ -184,7 +184,7 @@ def mass_posted_offers(posts: DataFrame, min_groups: int = 2) -> DataFrame:
     """
     candidates = offers(posts).where("post_link != ''")
     texts = (
-        candidates.groupBy(F.unhex(F.sha2("content", 256)).alias("digest"))
+        candidates.groupBy(digest("content").alias("digest"))
         .agg(
             *named(
                 first="min(struct(saved_at, row_id))",

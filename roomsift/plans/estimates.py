@@ -1,19 +1,24 @@
-"""Estimates over the whole history, and the two learnt models."""
+"""Estimates over the whole history, and the jobs that use models."""
 
 import logging
+from pkgutil import resolve_name
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsift.models.offer_wording import WordingModel
+from roomsift.functions.text import digest
+from roomsift.models.offer_check import ANSWER, ask_language_model, ask_wording_model
 from roomsift.models.rent import RentModel
+from roomsift.models.wording import WordingModel
 from roomsift.operators.groups import first_per_key, spread
+from roomsift.operators.joins import lookup
 from roomsift.operators.listings import NUMBER_COLUMNS, with_numbers
 from roomsift.operators.pagination import FETCH_ORDER
 from roomsift.operators.sketches import group_reach, heavy_authors, rent_quantiles
-from roomsift.operators.triage import segment
+from roomsift.operators.triage import offers, segment
+from roomsift.sources.layered import LayeredTable
 from roomsift.sources.rule_sheet import read_rules
-from roomsift.sources.scratch import materialize, store
+from roomsift.sources.scratch import materialize, scratch_folder, store
 from roomsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
@@ -40,17 +45,19 @@ def seeker_offer_model(
 ) -> DataFrame:
     """Tell seekers from offers by wording, learnt from the posts labelled before ``test_from``."""
     is_offer = "CASE WHEN review_label IN ('owner', 'agent', 'seeker') THEN review_label != 'seeker' END"
-    split = (
-        F.when(F.isnull("is_offer"), "unlabelled")
-        .when(F.col("saved_at") < F.to_timestamp_ntz(F.lit(test_from)), "train")
-        .otherwise("test")
-    )
+    split = F.when(F.isnull("is_offer"), "unlabelled").otherwise(_train_or_test("saved_at", test_from))
     posts = (
         spread(read_table(spark, data_dir, "saved_posts").where("content != ''"))
         .withColumn("is_offer", F.expr(is_offer))
         .withColumns({"split": split, "rule_segment": segment()})
     )
-    scored = WordingModel.fit(posts.where("split = 'train'")).score(posts)
+    model = WordingModel.fit(posts.where("split = 'train'"), F.col("is_offer"))
+    if model is None:
+        log.warning("too few labelled posts to learn from; scoring by length")
+        scored = posts.withColumn("renter_score", F.expr("double(rule_segment = 'renter')"))
+    else:
+        scored = model.score(posts, "renter_score")
+    scored = scored.withColumn("predicted", F.expr("if(renter_score >= 0.5, 'renter', 'seeker')"))
     columns = ("row_id", "split", "rule_segment", "renter_score", "predicted")
     scores = store(scored.select(*columns, "is_offer"), output_dir, "offer_scores")
     accuracy = scores.where("split = 'test'").selectExpr(
@@ -68,11 +75,7 @@ def rent_estimate_model(
     """The usual rent of every room, learnt from the listings first seen before ``test_from``."""
     fetches = read_table(spark, data_dir, "listing_details").where("has_detail")
     listings = with_numbers(first_per_key(fetches, ["url"], FETCH_ORDER))
-    split = (
-        F.when(F.expr("nvl(price_value, 0) = 0"), "unpriced")
-        .when(F.col("fetched_at") < F.to_timestamp_ntz(F.lit(test_from)), "train")
-        .otherwise("test")
-    )
+    split = F.when(F.expr("price_value > 0"), _train_or_test("fetched_at", test_from)).otherwise("unpriced")
     rooms = materialize(
         listings.where("condo_name IS NOT NULL AND area_sqm > 0").select(
             "url", split.alias("split"), "condo_name", *NUMBER_COLUMNS
@@ -88,3 +91,34 @@ def rent_estimate_model(
     )
     log.info("median relative error on %d test rooms: %s", *error.first())
     return estimates
+
+
+def _train_or_test(clock: str, test_from: str) -> Column:
+    return F.when(F.col(clock) < F.to_timestamp_ntz(F.lit(test_from)), "train").otherwise("test")
+
+
+def language_model_post_check(
+    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
+) -> DataFrame:
+    """Each offer's status, owner or agent, and its chat id according to a model; null if it gave none.
+
+    ``model`` names a function, as "module:function", that turns a list of prompts into replies.
+    Without one, no language model is asked: a word-count model learnt from ``review_label`` stands
+    in. Answers are kept per model, so a text is put to it only until it has been answered once.
+    """
+    posts = read_table(spark, data_dir, "saved_posts")
+    ads = offers(posts).withColumn("digest", digest("content"))
+    answered_by = model or "wording"
+    folder = f"{output_dir or scratch_folder(spark)}/answers/{answered_by.replace(':', '.')}"
+    answers = LayeredTable(spark, folder, ANSWER)
+    texts = first_per_key(ads, ["digest"], ["row_id"]).select("digest", "content")
+    unanswered = spread(texts.join(answers.read(), "digest", "left_anti"))
+    if model is None:
+        new_answers = ask_wording_model(unanswered, spread(posts))
+    else:
+        new_answers = ask_language_model(unanswered, resolve_name(model))
+    answers.add(answers.next_number(), new_answers)
+    checks = lookup(ads, answers.read(), ["digest"], "left").select(
+        "row_id", "post_link", "status", "line_id", F.lit(answered_by).alias("answered_by")
+    )
+    return store(checks, output_dir, "offer_checks")

@@ -25,25 +25,24 @@ def export_triage(
 ) -> DataFrame:
     """Write ``seekers``, ``renters`` and ``agent_authors``, and return the posts as written.
 
-    ``posts`` is read once per output, so pass a stored table.
+    ``posts`` is read once per segment, so pass a stored table. Offers are labelled only once.
     """
     spark = posts.sparkSession
-    requests = seekers(posts)
-    renters = offers(posts).withColumn("status", rules.offer_status("content", overrides))
-    total, seeker_count, renter_count, _ = run_together(
-        spark,
-        posts.count,
-        lambda: write_table(requests, f"{output_dir}/seekers", file_format),
-        lambda: write_table(renters, f"{output_dir}/renters", file_format),
-        lambda: write_table(agent_authors(renters), f"{output_dir}/agent_authors", file_format),
+
+    def export(rows: DataFrame, name: str) -> tuple[DataFrame, int]:
+        count = write_table(rows, f"{output_dir}/{name}", file_format)
+        return read_written(spark, f"{output_dir}/{name}", rows.schema, file_format), count
+
+    labelled = offers(posts).withColumn("status", rules.offer_status("content", overrides))
+    total, (requests, seeker_count), (renters, renter_count) = run_together(
+        spark, posts.count, lambda: export(seekers(posts), "seekers"), lambda: export(labelled, "renters")
     )
+    write_table(agent_authors(renters), f"{output_dir}/agent_authors", file_format)
     remaining = seeker_count + renter_count
     log.info("posts: %d read, %d without a link, %d remaining", total, total - remaining, remaining)
     log.info("remaining posts: %d seekers, %d renters", seeker_count, renter_count)
-    written_seekers = read_written(spark, f"{output_dir}/seekers", requests.schema, file_format)
-    written_renters = read_written(spark, f"{output_dir}/renters", renters.schema, file_format)
-    return written_renters.selectExpr(*posts.columns, "'renter' AS segment", "status").unionByName(
-        written_seekers.selectExpr("*", "'seeker' AS segment"), allowMissingColumns=True
+    return renters.selectExpr(*posts.columns, "'renter' AS segment", "status").unionByName(
+        requests.selectExpr("*", "'seeker' AS segment"), allowMissingColumns=True
     )
 
 

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from roomsift.settings import DAYS_LIMIT, DISORDER, POST_CAP, STALE_TOLERANCE, GateLimits
 from roomsift.sources.rule_sheet import read_rules
 from roomsift.sources.tables import read_table
 from roomsift.streaming.delivery import DeliveryStatus
@@ -19,31 +20,38 @@ def stream(
     inbox: str,
     every: str | None = None,
     files_per_batch: int | None = None,
+    partitions: int | None = None,
+    disorder: str | None = None,
+    post_cap: int = POST_CAP,
+    days_limit: int = DAYS_LIMIT,
+    stale_tolerance: int = STALE_TOLERANCE,
 ) -> DataFrame:
     """Run a streaming job over the files that arrive in ``inbox``, resuming where it stopped.
 
     ``name`` is one of ingest, feed_gate, late_sightings, hourly_counts, new_owner_posts,
     page_ingest and delivery_status. Rules and saved posts come from ``data_dir``. The job ends when
-    it has caught up, unless ``every`` gives an interval such as "1 minute".
+    it has caught up, unless ``every`` gives an interval such as "1 minute". ``disorder`` is how far
+    out of order files may come; the jobs that drop copies forget a row after that long.
     """
     folder = f"{output_dir}/{name}"
     match name:
         case "ingest":
-            job = SightingIngest(spark, folder, read_rules(spark, data_dir))
+            job = SightingIngest(spark, folder, read_rules(spark, data_dir), days_limit, disorder)
         case "feed_gate":
-            job = LiveGate(spark, folder, read_rules(spark, data_dir))
+            limits = GateLimits(post_cap, days_limit, stale_tolerance)
+            job = LiveGate(spark, folder, read_rules(spark, data_dir), limits)
         case "late_sightings":
             job = LateSightings(spark, folder)
         case "hourly_counts":
-            job = HourlyCounts(spark, folder, read_rules(spark, data_dir))
+            job = HourlyCounts(spark, folder, read_rules(spark, data_dir), disorder=disorder or DISORDER)
         case "new_owner_posts":
             saved_posts = read_table(spark, data_dir, "saved_posts")
             job = NewOwnerPosts(spark, folder, read_rules(spark, data_dir), saved_posts)
         case "page_ingest":
             job = PageIngest(spark, folder)
         case "delivery_status":
-            job = DeliveryStatus(spark, folder)
+            job = DeliveryStatus(spark, folder, disorder)
         case _:
             raise ValueError(f"there is no streaming job named {name}")
-    job.start(inbox, every=every, files_per_batch=files_per_batch).awaitTermination()
+    job.start(inbox, every=every, files_per_batch=files_per_batch, partitions=partitions).awaitTermination()
     return job.result()

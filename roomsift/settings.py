@@ -8,6 +8,8 @@ DAYS_LIMIT = 5
 STALE_TOLERANCE = 5
 PAGE_CAP = 50
 LISTING_THRESHOLD = 4
+LATE_ALLOWANCE = "1 hour"
+DISORDER = "1 day"
 
 
 @dataclass(frozen=True)

@@ -2,13 +2,13 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsift.operators.joins import having_keys, lookup
 from roomsift.sources.files import child_names
 from roomsift.sources.scratch import materialize
-from roomsift.sources.sinks import read_written, write_table
+from roomsift.sources.sinks import overwriting, read_written, write_table
 
 # A run has a few hundred posts, so a folder for each would make a long history all tiny files.
 RUNS_PER_FOLDER = 1_000
@@ -33,15 +33,18 @@ def overwrite_runs(
     spark = rows.sparkSession
     folder = F.expr(f"run_id - pmod(run_id, {runs_per_folder}) AS {_FOLDER}")
     contents = rows.select("*", folder)
-    is_new = not any(name.startswith(_FOLDER) for name in child_names(spark, path))
-    if not is_new:
+    if _has_folders(spark, path):
         touched = runs.select(folder).distinct()
         stored = having_keys(read_written(spark, path, contents.schema, file_format), touched, [_FOLDER])
         contents = materialize(contents.unionByName(lookup(stored, runs, ["run_id"], "left_anti")))
         # A dynamic overwrite would skip the folders that have no rows left.
         for (emptied,) in touched.subtract(contents.select(_FOLDER).distinct()).toLocalIterator():
             write_table(rows.limit(0), f"{path}/{_FOLDER}={emptied}", file_format)
-    in_order = contents.orderBy(_FOLDER, "run_id", *order)
-    count = write_table(in_order, path, file_format, partitionBy=_FOLDER, partitionOverwriteMode="dynamic")
-    if is_new and not count:
+    writer = overwriting(contents.orderBy(_FOLDER, "run_id", *order), file_format)
+    writer.partitionBy(_FOLDER).option("partitionOverwriteMode", "dynamic").save(path)
+    if not _has_folders(spark, path):
         write_table(rows.limit(0), f"{path}/{_FOLDER}=0", file_format)
+
+
+def _has_folders(spark: SparkSession, path: str) -> bool:
+    return any(name.startswith(_FOLDER) for name in child_names(spark, path))

@@ -5,7 +5,7 @@ from concurrent.futures import ThreadPoolExecutor
 from typing import Any
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -21,12 +21,17 @@ FORMAT_OPTIONS = {
 }
 
 
-def write_table(rows: DataFrame, path: str, file_format: str = "parquet", **options: str) -> int:
-    """Write the rows as a folder of Parquet or CSV files and return their number."""
+def overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
+    """A writer of Parquet or CSV files that replaces what is there."""
+    if file_format not in FORMAT_OPTIONS:
+        raise ValueError(f"file_format must be one of {', '.join(FORMAT_OPTIONS)}, not {file_format}")
+    return rows.write.format(file_format).options(**FORMAT_OPTIONS[file_format]).mode("overwrite")
+
+
+def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> int:
+    """Write the rows as a folder of files and return their number."""
     written = Observation()
-    rows.observe(written, F.expr("count(*) AS rows")).write.save(
-        path, file_format, "overwrite", **FORMAT_OPTIONS[file_format], **options
-    )
+    overwriting(rows.observe(written, F.expr("count(*) AS rows")), file_format).save(path)
     return written.get["rows"]
 
 

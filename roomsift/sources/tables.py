@@ -68,4 +68,4 @@ def stream_table(
 
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A typed frame that Catalyst knows to be empty, so that joins and unions with it vanish."""
-    return spark.read.schema(schema).parquet().limit(0)
+    return spark.createDataFrame([], schema).limit(0)

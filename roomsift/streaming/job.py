@@ -12,6 +12,8 @@ from roomsift.functions.dates import as_instant
 from roomsift.sources.layered import LayeredTable, Transform
 from roomsift.sources.tables import stream_table
 
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
 
 def drop_copies(arrivals: DataFrame, keys: Sequence[str], clock: str, disorder: str | None) -> DataFrame:
     """Pass each row of a stream once, however often it arrives.
@@ -41,18 +43,32 @@ class StreamJob(ABC):
         self.output_dir = output_dir
 
     def start(
-        self, inbox: str, *, every: str | None = None, files_per_batch: int | None = None
+        self,
+        inbox: str,
+        *,
+        every: str | None = None,
+        files_per_batch: int | None = None,
+        partitions: int | None = None,
     ) -> StreamingQuery:
-        """Start or resume. With ``every``, such as "1 minute", keep going; else stop when caught up."""
+        """Start or resume. With ``every``, such as "1 minute", keep going; else stop when caught up.
+
+        ``partitions`` replaces the session's number of shuffle partitions for this job. Every batch
+        pays for each partition of state, and their number is fixed at the first start.
+        """
         arrivals = stream_table(self.spark, inbox, self.source_table, files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
-        return (
+        writer = (
             self.prepare(arrivals)
             .writeStream.foreachBatch(self._store_batch)
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
-            .start()
         )
+        usual = self.spark.conf.get(_PARTITIONS)
+        self.spark.conf.set(_PARTITIONS, partitions or usual)
+        try:
+            return writer.start()
+        finally:
+            self.spark.conf.set(_PARTITIONS, usual)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream, with any state that Spark keeps for it."""

@@ -10,7 +10,7 @@ from roomsift.operators.feed import FEED, HAS_LINK, SIGHTING, screen, with_stale
 from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key
 from roomsift.operators.joins import having_keys, unseen
 from roomsift.operators.triage import IS_OFFER, is_owner_offer
-from roomsift.settings import DAYS_LIMIT
+from roomsift.settings import DAYS_LIMIT, DISORDER, LATE_ALLOWANCE
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS, SCHEMAS
 from roomsift.streaming.job import StreamJob, drop_copies
@@ -76,8 +76,8 @@ class HourlyCounts(StreamJob):
         spark: SparkSession,
         output_dir: str,
         rules: Rules,
-        allowance: str = "1 hour",
-        disorder: str = "1 day",
+        allowance: str = LATE_ALLOWANCE,
+        disorder: str = DISORDER,
     ) -> None:
         super().__init__(spark, output_dir)
         self.rules, self.allowance, self.disorder = rules, allowance, disorder

@@ -23,6 +23,7 @@ from tests.support import (
     arrow_table,
     assert_matches_sql,
     assert_same_rows,
+    csv_rows,
     given_tables,
     offer,
     records,
@@ -170,6 +171,15 @@ def test_feed_job_logs_each_run_once_and_replaces_only_its_exports(spark, tmp_pa
     assert values(spark.read.parquet(f"{out}/agent_authors"), "run_id", "author", "count") == [(1, "bo", 1)]
 
 
+def test_feed_job_can_give_each_run_its_own_csv_files(spark, tmp_path):
+    html = "".join(article(author, n, offer("agent")) for n, author in enumerate(["bo", "cy", "cy", "ann"]))
+    stored = [{"kind": "feed", "run_id": run_id, "html": html} for run_id in (1, 2)]
+    data_dir = write_tables(tmp_path / "in", page_snapshots=stored)
+    feed_collect_and_triage(spark, data_dir, str(tmp_path), file_format="csv", runs_per_folder=1)
+    counts = [tuple(row.values()) for row in csv_rows(tmp_path / "agent_authors" / "runs_from=2")]
+    assert counts == [("2", "cy", "2"), ("2", "ann", "1"), ("2", "bo", "1")]
+
+
 def test_feed_job_gives_typed_outputs_when_nothing_is_accepted(spark, empty_dir, tmp_path):
     result = feed_collect_and_triage(spark, empty_dir, str(tmp_path))
     assert result.collect() == [] and "status" in result.columns
