@@ -81,26 +81,35 @@ def cap_posts(posts: DataFrame, post_cap: int) -> DataFrame:
     return top_per_key(posts, FEED, ["seq"], post_cap, "accepted_no")
 
 
-def stale_cutoffs(screened: DataFrame, limits: GateLimits) -> DataFrame:
-    """The ``cutoff_seq`` at which stale sightings end a feed, for the feeds that have one."""
-    stale = with_stale(screened, limits.days_limit).where("stale").select(*SIGHTING).distinct()
-    numbered = top_per_key(stale, FEED, ["seq"], limits.ending_stale, "stale_no")
-    return numbered.where(f"stale_no = {limits.ending_stale}").selectExpr(*FEED, "seq AS cutoff_seq")
+def first_stale(flagged: DataFrame, limits: GateLimits) -> DataFrame:
+    """Each feed's distinct ``stale`` sightings up to the one that ends it, numbered in ``stale_no``."""
+    stale = flagged.where("stale").select(*SIGHTING).distinct()
+    return top_per_key(stale, FEED, ["seq"], limits.ending_stale, "stale_no")
+
+
+def stale_cutoffs(stale: DataFrame, limits: GateLimits) -> DataFrame:
+    """The ``cutoff_seq`` of each feed that its numbered stale sightings end."""
+    return stale.where(f"stale_no = {limits.ending_stale}").selectExpr(*FEED, "seq AS cutoff_seq")
+
+
+def posts_before_cutoff(screened: DataFrame, stale: DataFrame, limits: GateLimits) -> DataFrame:
+    """Each feed's first links, up to the cap, that come before the stale sighting that ends it."""
+    posts = cap_posts(first_sightings(screened), limits.post_cap)
+    return posts.join(stale_cutoffs(stale, limits), list(FEED), "left").where(
+        "cutoff_seq IS NULL OR seq < cutoff_seq"
+    )
 
 
 def gate(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()) -> DataFrame:
     """The accepted posts of every feed.
 
-    No feed is walked. Its posts are its first ``post_cap`` links, as far as they come before its
-    cutoff, and both of those are top-k questions that each task answers for its own rows before
-    the shuffle. Copies of a row need no pass of their own, as they share a link and a ``seq``.
+    No feed is walked. Its first links and its first stale sightings decide everything, and both are
+    top-k questions that each task answers for its own rows before the shuffle. Copies of a row need
+    no pass of their own, as they share a link and a ``seq``.
     """
     screened = screen(sightings, rules)
-    posts = cap_posts(first_sightings(screened), limits.post_cap)
-    accepted = posts.join(stale_cutoffs(screened, limits), list(FEED), "left").where(
-        "cutoff_seq IS NULL OR seq < cutoff_seq"
-    )
-    return with_dates(accepted).select(*ACCEPTED_COLUMNS)
+    stale = first_stale(with_stale(screened, limits.days_limit), limits)
+    return with_dates(posts_before_cutoff(screened, stale, limits)).select(*ACCEPTED_COLUMNS)
 
 
 def gate_outcomes(

@@ -31,12 +31,12 @@ def stream(
     ``name`` is one of ingest, feed_gate, late_sightings, hourly_counts, new_owner_posts,
     page_ingest and delivery_status. Rules and saved posts come from ``data_dir``. The job ends when
     it has caught up, unless ``every`` gives an interval such as "1 minute". ``disorder`` is how far
-    out of order files may come; the jobs that drop copies forget a row after that long.
+    out of order files may come; hourly_counts and delivery_status forget a row after that long.
     """
     folder = f"{output_dir}/{name}"
     match name:
         case "ingest":
-            job = SightingIngest(spark, folder, read_rules(spark, data_dir), days_limit, disorder)
+            job = SightingIngest(spark, folder, read_rules(spark, data_dir), days_limit)
         case "feed_gate":
             limits = GateLimits(post_cap, days_limit, stale_tolerance)
             job = LiveGate(spark, folder, read_rules(spark, data_dir), limits)

@@ -24,6 +24,7 @@ from roomsift.operators.feed import (
     SIGHTING,
     cap_posts,
     first_sightings,
+    first_stale,
     gate,
     gate_outcomes,
     screen,
@@ -119,7 +120,8 @@ def stale_cutoff(
 ) -> DataFrame:
     """The sighting at which each feed runs out of its tolerance for stale posts."""
     screened = screen(read_table(spark, data_dir, "feed_sightings"), read_rules(spark, data_dir))
-    return stale_cutoffs(screened, GateLimits(POST_CAP, days_limit, stale_tolerance))
+    limits = GateLimits(POST_CAP, days_limit, stale_tolerance)
+    return stale_cutoffs(first_stale(with_stale(screened, days_limit), limits), limits)
 
 
 def first_seen_dedup(spark: SparkSession, data_dir: str) -> DataFrame:

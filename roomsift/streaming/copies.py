@@ -1,0 +1,28 @@
+"""Dropping the rows of a stream that arrive more than once."""
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from roomsift.functions.dates import as_instant
+
+
+def drop_copies(arrivals: DataFrame, clock: str, disorder: str | None) -> DataFrame:
+    """Pass each row of a stream of narrow rows once, however often it arrives. Needs update mode.
+
+    Without ``disorder`` rows may come in any order, and every row stays in Spark's state. With an
+    interval such as "1 day" they must come in order of ``clock``, give or take that long: rows are
+    then forgotten, and those that come even later are dropped.
+
+    ``dropDuplicates`` would send all copies of a row to one task. An aggregate merges them before
+    the shuffle, and a row is new if all its copies so far came in the same batch.
+    """
+    rows = arrivals
+    if disorder is not None:
+        rows = rows.withColumn("_instant", as_instant(F.col(clock))).withWatermark("_instant", disorder)
+    return (
+        rows.withColumn("_batch_time", F.current_timestamp())
+        .groupBy(*rows.columns)
+        .agg(F.expr("min(_batch_time) = max(_batch_time) AS _is_new"))
+        .where("_is_new")
+        .select(*arrivals.columns)
+    )

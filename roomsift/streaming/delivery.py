@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.functions.columns import named
 from roomsift.operators.delivery import POST, summarize_attempts
-from roomsift.streaming.job import StreamJob, drop_copies
+from roomsift.streaming.copies import drop_copies
+from roomsift.streaming.job import StreamJob
 
 POST_STATUS = """
     campaign_id bigint, room string, group_url string, attempts bigint,
@@ -26,7 +27,7 @@ class DeliveryStatus(StreamJob):
         self.posts = self.table("post_status", POST_STATUS, _merge_statuses)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return drop_copies(arrivals, ["run_id", "seq"], "attempted_at", self.disorder)
+        return drop_copies(arrivals, "attempted_at", self.disorder)
 
     def store(self, batch: DataFrame, number: int) -> None:
         self.posts.add(number, summarize_attempts(batch, POST))

@@ -1,30 +1,43 @@
 """The feed gate as a live job."""
 
-from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.streaming.state import GroupStateTimeout
 
+from roomsift.functions.columns import named
 from roomsift.functions.rules import Rules
-from roomsift.operators.feed import FEED, SIGHTING, screen, with_stale
+from roomsift.operators.feed import (
+    ACCEPTED_COLUMNS,
+    FEED,
+    SIGHTING,
+    first_stale,
+    posts_before_cutoff,
+    screen,
+    with_stale,
+)
+from roomsift.operators.groups import last_per_key
+from roomsift.operators.joins import having_keys, lookup
 from roomsift.settings import GateLimits
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
-from roomsift.streaming import feed_state
-from roomsift.streaming.feed_state import FEED_STATE, advance_feed, thin_out
-from roomsift.streaming.job import StreamJob
+from roomsift.streaming.job import StreamJob, cached
 from roomsift.streaming.sightings import SIGHTING_FIELDS
 
-# The step travels with each task, so executors need not have this package installed.
-cloudpickle.register_pickle_by_value(feed_state)
-
 ACCEPTED_POST = f"{SIGHTING_FIELDS}, accepted_no bigint, {POST_FIELDS}"
+FEED_STATE = """
+    run_id bigint, group_id string, last_seq bigint,
+    memory array<struct<seq bigint, post_link string, stale boolean>>"""
+
+# The last_seq of a feed that has ended: nothing comes after it, so the feed never reopens.
+ENDED = 2**63 - 1
+
+_IS_NEW = "last_seq IS NULL OR seq > last_seq"
 
 
 class LiveGate(StreamJob):
     """Accepts the same posts as the batch gate, given each feed's sightings in ``seq`` order.
 
-    A feed's state is its accepted links, which the cap bounds, and its stale count. Once it has
-    ended only that fact is kept, so that it never reopens. Tasks drop the rows that cannot matter
-    before the shuffle, so a very busy feed does not swamp the task that holds its state.
+    A feed's state is the few sightings that still matter, its accepted and its stale ones, which the
+    limits bound. Each batch is gated together with them, and sightings up to the last of them are
+    ignored. The state is a table rather than per-key state so that the batch gate's own steps apply,
+    which share a very busy feed among many tasks.
     """
 
     source_table = "feed_sightings"
@@ -35,28 +48,38 @@ class LiveGate(StreamJob):
         super().__init__(spark, output_dir)
         self.rules, self.limits = rules, limits
         self.posts = self.table("accepted_posts", ACCEPTED_POST)
+        self.feeds = self.table("feed_state", FEED_STATE, _latest_states)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        bounds = self.limits.post_cap, self.limits.ending_stale
-        sightings = (
-            with_stale(screen(arrivals, self.rules), self.limits.days_limit)
-            .select(*SIGHTING, "stale", *POST_COLUMNS)
-            .fillna({"post_link": ""})
-        )
-        return (
-            sightings.mapInPandas(lambda chunks: thin_out(chunks, *bounds), sightings.schema)
-            .groupBy(*FEED)
-            .applyInPandasWithState(
-                lambda _, chunks, state: advance_feed(chunks, state, *bounds),
-                ACCEPTED_POST,
-                FEED_STATE,
-                "append",
-                GroupStateTimeout.NoTimeout,
-            )
-        )
+        dated = with_stale(screen(arrivals, self.rules), self.limits.days_limit)
+        return dated.select(*SIGHTING, "stale", *POST_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        self.posts.add(number, batch)
+        with cached(_latest_states(having_keys(self.feeds.read_unfolded(number), batch, FEED))) as states:
+            remembered = states.selectExpr(*FEED, "last_seq", "inline(memory)")
+            arrivals = lookup(batch, states.drop("memory"), FEED, "left").where(_IS_NEW)
+            sightings = arrivals.unionByName(remembered, allowMissingColumns=True)
+            with cached(first_stale(sightings, self.limits)) as stale:
+                accepted = posts_before_cutoff(sightings, stale, self.limits)
+                self.posts.add(number, accepted.where(_IS_NEW).select(*ACCEPTED_COLUMNS))
+                added = self.posts.read_unfolded(number + 1, since=number)
+                links = added.unionByName(remembered.where("NOT stale"), allowMissingColumns=True)
+                self.feeds.add(number, self._next_states(links, stale))
 
     def result(self) -> DataFrame:
         return self.posts.read()
+
+    def _next_states(self, links: DataFrame, stale: DataFrame) -> DataFrame:
+        decisive = stale.selectExpr(*SIGHTING, "NULL AS post_link", "true AS stale").unionByName(
+            links.selectExpr(*SIGHTING, "post_link", "false AS stale")
+        )
+        ended = f"count(post_link) = {self.limits.post_cap} OR count_if(stale) = {self.limits.ending_stale}"
+        state = named(
+            last_seq=f"if({ended}, {ENDED}, max(seq))",
+            memory=f"if({ended}, NULL, collect_list((seq, post_link, stale)))",
+        )
+        return decisive.groupBy(*FEED).agg(*state)
+
+
+def _latest_states(states: DataFrame) -> DataFrame:
+    return last_per_key(states, FEED, ["last_seq"])

@@ -1,31 +1,27 @@
 """What all streaming jobs share: their source, their checkpoint and their tables."""
 
 from abc import ABC, abstractmethod
-from collections.abc import Sequence
+from collections.abc import Iterator
+from contextlib import contextmanager
 from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from roomsift.functions.dates import as_instant
 from roomsift.sources.layered import LayeredTable, Transform
 from roomsift.sources.tables import stream_table
 
 _PARTITIONS = "spark.sql.shuffle.partitions"
 
 
-def drop_copies(arrivals: DataFrame, keys: Sequence[str], clock: str, disorder: str | None) -> DataFrame:
-    """Pass each row of a stream once, however often it arrives.
-
-    Without ``disorder`` rows may come in any order, and every key stays in Spark's state. With an
-    interval such as "1 day" they must come in order of ``clock``, give or take that long: keys are
-    then forgotten, and rows that are even later are dropped.
-    """
-    if disorder is None:
-        return arrivals.dropDuplicates(list(keys))
-    timed = arrivals.withColumn("_instant", as_instant(F.col(clock))).withWatermark("_instant", disorder)
-    return timed.dropDuplicates([*keys, "_instant"]).drop("_instant")
+@contextmanager
+def cached(rows: DataFrame) -> Iterator[DataFrame]:
+    """Compute the rows once, to their end, and keep them for the length of a ``with`` block."""
+    try:
+        rows.persist().write.format("noop").mode("overwrite").save()
+        yield rows
+    finally:
+        rows.unpersist()
 
 
 class StreamJob(ABC):
@@ -60,6 +56,7 @@ class StreamJob(ABC):
         writer = (
             self.prepare(arrivals)
             .writeStream.foreachBatch(self._store_batch)
+            .outputMode("update")
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
         )
@@ -89,8 +86,5 @@ class StreamJob(ABC):
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # Spark commits a batch's state only as the batch is read to its end. That must happen
         # exactly once, however many tables read it, and also if they all hold its layer already.
-        batch.persist().write.format("noop").mode("overwrite").save()
-        try:
+        with cached(batch):
             self.store(batch, number)
-        finally:
-            batch.unpersist()

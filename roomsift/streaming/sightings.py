@@ -11,9 +11,11 @@ from roomsift.operators.groups import Groups, first_per_key, greatest_before, to
 from roomsift.operators.joins import having_keys, unseen
 from roomsift.operators.triage import IS_OFFER, is_owner_offer
 from roomsift.settings import DAYS_LIMIT, DISORDER, LATE_ALLOWANCE
+from roomsift.sources.layered import LayeredTable
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS, SCHEMAS
-from roomsift.streaming.job import StreamJob, drop_copies
+from roomsift.streaming.copies import drop_copies
+from roomsift.streaming.job import StreamJob
 
 SIGHTING_FIELDS = "run_id bigint, group_id string, seq bigint"
 
@@ -26,34 +28,38 @@ def _into_few_files(rows: DataFrame) -> DataFrame:
 class SightingIngest(StreamJob):
     """Screens and saves sightings as they arrive. Those that carry an error go to quarantine.
 
-    By default files may come in any order. Give ``disorder`` to bound the state; see ``drop_copies``.
+    Files may come in any order and a copy at any time. Copies are looked for in the tables
+    themselves, among the rows of the same feeds that were received on the same days.
     """
 
     source_table = "feed_sightings"
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        rules: Rules,
-        days_limit: int = DAYS_LIMIT,
-        disorder: str | None = None,
+        self, spark: SparkSession, output_dir: str, rules: Rules, days_limit: int = DAYS_LIMIT
     ) -> None:
         super().__init__(spark, output_dir)
-        self.rules, self.days_limit, self.disorder = rules, days_limit, disorder
-        self.posts = self.table("sightings", f"{SIGHTING_FIELDS}, stale boolean, {POST_FIELDS}")
-        self.quarantine = self.table("quarantine", SCHEMAS["feed_sightings"])
+        self.rules, self.days_limit = rules, days_limit
+        post = f"{SIGHTING_FIELDS}, {POST_FIELDS}, stale boolean"
+        self.posts = self.table("sightings", f"{post}, received_on date")
+        self.quarantine = self.table("quarantine", f"{SCHEMAS['feed_sightings']}, received_on date")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         wanted = F.isnotnull("error") | (F.expr(HAS_LINK) & ~self.rules.blocks_post())
-        return drop_copies(arrivals.where(wanted), SIGHTING, "received_at", self.disorder)
+        return arrivals.where(wanted).withColumn("received_on", F.to_date("received_at"))
 
     def store(self, batch: DataFrame, number: int) -> None:
+        days = batch.selectExpr("min(received_on)", "max(received_on)").first()
+
+        def add_new(table: LayeredTable, rows: DataFrame) -> None:
+            same_days = table.read(number).where(F.col("received_on").between(*days))
+            stored = having_keys(same_days, batch, FEED)
+            table.add(number, rows.dropDuplicates(list(SIGHTING)).join(stored, list(SIGHTING), "left_anti"))
+
         passed = with_stale(batch.where("error IS NULL"), self.days_limit)
         run_together(
             self.spark,
-            lambda: self.posts.add(number, passed.select(*SIGHTING, "stale", *POST_COLUMNS)),
-            lambda: self.quarantine.add(number, batch.where("error IS NOT NULL")),
+            lambda: add_new(self.posts, passed.select(*SIGHTING, *POST_COLUMNS, "stale", "received_on")),
+            lambda: add_new(self.quarantine, batch.where("error IS NOT NULL")),
         )
 
     def result(self) -> DataFrame:
@@ -65,7 +71,7 @@ class HourlyCounts(StreamJob):
 
     A sighting that took longer than ``allowance`` to arrive is set aside instead. That is judged
     row by row, so it does not depend on where batches are cut. Files must come in ``received_at``
-    order, give or take ``disorder``; for that long a sighting's key is kept to recognise copies.
+    order, give or take ``disorder``; for that long a sighting is remembered to recognise copies.
     """
 
     source_table = "feed_sightings"
@@ -96,7 +102,7 @@ class HourlyCounts(StreamJob):
             .when(F.expr(IS_OFFER), "offers")
         )
         facts = arrivals.select(*SIGHTING, "fetched_at", "received_at", counted_as.alias("counted_as"))
-        return drop_copies(facts, SIGHTING, "received_at", self.disorder)
+        return drop_copies(facts, "received_at", self.disorder)
 
     def store(self, batch: DataFrame, number: int) -> None:
         in_time = f"received_at <= fetched_at + INTERVAL {self.allowance}"

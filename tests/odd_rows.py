@@ -31,7 +31,7 @@ PHRASES = [
     "refund", "Co-Agent welcome", "Welcome, Agent", "a brokerage", "Branch-Office", 'say "hi", ok\r\n',
     "budget 9,000", "งบ12000", "budget 1234567890123", "budget ๙", "Elm Court II", "elm court", "ไอ", "X",
     "000-111-2222", "000 111 2222", "0001113333", "10001114444", "000--111-5555", "LINE ID : @Ex.a_1",
-    "line:ex-b", "online: no", "line id @none",
+    "line:ex-b", "online: no", "line id @none", "owner post, agent welcome",
 ]
 LABELS = [
     None, "", "1วัน", "3 วัน", "5วัน", "๖วันที่แล้ว", "4 มีนาคม", "05 มีนาคม 2025", "2 ชั่วโมง",
