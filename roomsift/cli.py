@@ -55,16 +55,20 @@ def build_parser() -> argparse.ArgumentParser:
 
 
 def _add_option(command: argparse.ArgumentParser, setting: inspect.Parameter) -> None:
+    option = "--" + setting.name.replace("_", "-")
     value_type, *_ = typing.get_args(setting.annotation) or [setting.annotation]
-    required = setting.default is setting.empty
-    command.add_argument(
-        "--" + setting.name.replace("_", "-"),
-        type=value_type,
-        nargs="+" if typing.get_origin(setting.annotation) is Sequence else None,
-        required=required,
-        default=setting.default,
-        help=None if required else "default: %(default)s",
-    )
+    if value_type is bool:
+        command.add_argument(option, action=argparse.BooleanOptionalAction, default=setting.default)
+    elif setting.default is setting.empty:
+        command.add_argument(option, type=value_type, required=True)
+    else:
+        command.add_argument(
+            option,
+            type=value_type,
+            nargs="+" if typing.get_origin(setting.annotation) is Sequence else None,
+            default=setting.default,
+            help="default: %(default)s",
+        )
 
 
 def run(spark: SparkSession, job: str, data_dir: str, output_dir: str, **settings: object) -> None:

@@ -38,17 +38,13 @@ class Rules:
 
     def listed_by(self, column: str) -> Column:
         """The test that lists the name, "name" or "fragment", or null."""
-        return F.when(self.is_agent_name(column), "name").when(
-            self.has_agent_fragment(column), "fragment"
-        )
+        return F.when(self.is_agent_name(column), "name").when(self.has_agent_fragment(column), "fragment")
 
     def blocks_post(self) -> Column:
         """Whether a post's ``shared_author`` or ``author`` is listed."""
         return self.is_listed("shared_author") | self.is_listed("author")
 
-    def offer_status(
-        self, text: Column | str, overrides: Collection[str] = FEED_OVERRIDES
-    ) -> Column:
+    def offer_status(self, text: Column | str, overrides: Collection[str] = FEED_OVERRIDES) -> Column:
         """One of "agent", "owner" and "not sure". Overrides beat owner phrases, which beat agent phrases."""
         return self._status(text, overrides, self.agent_phrase)
 
@@ -64,9 +60,7 @@ class Rules:
         """Whether a member's profile reads like an agent's."""
         return self._status(text, SINGLE_OVERRIDE, self.profile_phrase) == "agent"
 
-    def _status(
-        self, text: Column | str, overrides: Collection[str], agent_terms: Collection[str]
-    ) -> Column:
+    def _status(self, text: Column | str, overrides: Collection[str], agent_terms: Collection[str]) -> Column:
         tiers = [
             ("agent", [phrase.lower() for phrase in overrides]),
             ("owner", self.owner_phrase),

@@ -41,9 +41,7 @@ def _large_star(links: DataFrame) -> DataFrame:
 def _small_star(links: DataFrame) -> DataFrame:
     """Link each node and its lesser neighbours to the least of them."""
     least = links.groupBy("node").agg(F.min("root").alias("least"))
-    return lookup(links, least, ["node"]).selectExpr(
-        "if(root = least, node, root) AS node", "least AS root"
-    )
+    return lookup(links, least, ["node"]).selectExpr("if(root = least, node, root) AS node", "least AS root")
 
 
 def _is_settled(links: DataFrame) -> bool:

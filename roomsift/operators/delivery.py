@@ -111,9 +111,7 @@ def undelivered_posts(plan: DataFrame, attempts: DataFrame) -> DataFrame:
     """
     sendable = plan.where("error IS NULL")
     tried = attempts.distinct().groupBy(*POST).agg(
-        *named(
-            attempts="count(*)", delivered="bool_or(success)", last_attempted_at="max(attempted_at)"
-        )
+        *named(attempts="count(*)", delivered="bool_or(success)", last_attempted_at="max(attempted_at)")
     )
     waiting = (
         first_per_key(sendable, POST, ["post_no"])

@@ -42,6 +42,11 @@ def with_dates(sightings: DataFrame) -> DataFrame:
     return with_computed_once(sightings, _label=label_parts("date_label")).withColumns(dates).drop("_label")
 
 
+def with_spaced_days_joined(sightings: DataFrame) -> DataFrame:
+    """Rewrite labels such as "3 วัน", which would mean today, so that they mean three days ago."""
+    return sightings.withColumn("date_label", F.regexp_replace("date_label", r"(?U)(\d)\s+วัน", "$1วัน"))
+
+
 def stale_after(days: Column | int) -> Column:
     """Whether a sighting's post was more than ``days`` days old when it was fetched."""
     return is_stale(F.col("post_date"), F.col("fetched_at"), days)
@@ -112,9 +117,7 @@ def gate(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits())
     return with_dates(posts_before_cutoff(screened, stale, limits)).select(*ACCEPTED_COLUMNS)
 
 
-def gate_outcomes(
-    sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()
-) -> DataFrame:
+def gate_outcomes(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()) -> DataFrame:
     """Every distinct sighting with the reason it was accepted or dropped."""
     feeds = Groups.measure(sightings, FEED)
     skipped_as = F.when(F.isnotnull("error"), "failed").when(rules.blocks_post(), "blocked")

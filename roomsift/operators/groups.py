@@ -19,29 +19,25 @@ SPLIT_SETTING = "spark.roomsift.splitGroups"
 
 # What one task handles with ease, however the rest of the data is spread.
 EASY_ROWS = 100_000
-EASY_BYTES = 4 << 20
-
-Order = Sequence[Column | str]
 
+# The usual size of a Parquet row group, the least that a scan can hand to a task.
+ROW_GROUP_BYTES = 128 << 20
 
-def input_bytes(rows: DataFrame) -> int:
-    """The total size of the files behind a frame. No job is run."""
-    sources = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    return sum(int(sources.apply(place).stats().sizeInBytes()) for place in range(sources.size()))
+Order = Sequence[Column | str]
 
 
 def spread(rows: DataFrame) -> DataFrame:
-    """Deal an input that is too small to be split by its files out to all cores.
+    """Deal an input that has fewer row groups than there are cores out to all of them.
 
-    Worth it only ahead of costly per-row work. Large inputs pass through without a shuffle.
+    Worth it only ahead of costly per-row work. Larger inputs pass through without a shuffle.
     """
+    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
+    size = sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if input_bytes(rows) < cores * (128 << 20) else rows
+    return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
 
 
-def top_per_key(
-    rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str
-) -> DataFrame:
+def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:
     """Each key's first ``limit`` rows, numbered from 1 in the column ``rank``.
 
     Spark applies a small limit inside every task before the shuffle, so a hot key arrives with at
@@ -85,9 +81,7 @@ class Running:
 
 def total_so_far(value: Column) -> Running:
     """The sum of a non-null number or flag up to and including each row."""
-    return Running(
-        value.cast("long"), F.sum, lambda carry, own: F.zeroifnull(carry) + own, includes_row=True
-    )
+    return Running(value.cast("long"), F.sum, lambda carry, own: F.zeroifnull(carry) + own, includes_row=True)
 
 
 def ordinal() -> Running:
@@ -127,12 +121,12 @@ class Groups:
         mode = conf.get(SPLIT_SETTING, "auto")
         if mode not in ("auto", "always", "never"):
             raise ValueError(f"{SPLIT_SETTING} must be auto, always or never, not {mode}")
-        if mode != "auto" or input_bytes(rows) <= EASY_BYTES:
+        if mode != "auto":
             return cls(tuple(keys), mode == "always")
-        sizes = rows.groupBy(*keys).count()
-        largest, total = sizes.selectExpr("nvl(max(count), 0)", "nvl(sum(count), 0)").first()
-        average_partition = total / int(conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(keys), largest > max(EASY_ROWS, average_partition))
+        sizes = rows.groupBy(*keys).count().where(f"count > {EASY_ROWS}")
+        largest = sizes.orderBy(F.desc("count")).first()
+        partitions = int(conf.get("spark.sql.shuffle.partitions"))
+        return cls(tuple(keys), largest is not None and largest["count"] * partitions > rows.count())
 
     def by(self, *more_keys: str) -> Self:
         """The same groups, divided by further keys."""
@@ -169,9 +163,7 @@ class Groups:
             for name, run in running.items()
         }
         # Only one group can cross each bound, so there are at most two carries per slice.
-        carries = totals.withColumns(carried).where(
-            " OR ".join(f"{name} IS NOT NULL" for name in running)
-        )
+        carries = totals.withColumns(carried).where(" OR ".join(f"{name} IS NOT NULL" for name in running))
         return sliced.join(F.broadcast(carries), part, "left").select(
             *rows.columns,
             *(run.combine(F.col(name), run.over(part, order)).alias(name) for name, run in running.items()),

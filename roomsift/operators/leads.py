@@ -120,9 +120,7 @@ def match_seekers(posts: DataFrame, rooms: DataFrame, suggestions: int = 3) -> D
         "lower(condo_name) AS name", "url", "condo_name", "price_value"
     )
     shortlist = materialize(top_per_key(priced, ["name"], cheapest_first, suggestions, "place"))
-    wishes = seekers(posts).select(
-        "row_id", *named(text="lower(content)", budget=budget("content"))
-    )
+    wishes = seekers(posts).select("row_id", *named(text="lower(content)", budget=budget("content")))
     affordable = find_mentions(wishes, shortlist).where("budget IS NULL OR price_value <= budget")
     return top_per_key(affordable, ["row_id"], cheapest_first, suggestions, "position").select(
         "row_id", "position", "url", "condo_name", "price_value", "budget"

@@ -31,9 +31,7 @@ FETCH_COLUMNS = ("fetch_id", "run_id", "url", "fetched_at")
 ARTICLE_COLUMNS = ("date_label", "author", "shared_author", "content", "post_link", "post_id")
 
 
-def parse_pages(
-    pages: DataFrame, kinds: Sequence[str] = PAGE_KINDS, layout: Layout = Layout()
-) -> DataFrame:
+def parse_pages(pages: DataFrame, kinds: Sequence[str] = PAGE_KINDS, layout: Layout = Layout()) -> DataFrame:
     """The pages with ``html`` replaced by the flag ``empty`` and one column for each of ``kinds``.
 
     A page fills the column of its own kind. One that cannot be read leaves it null and does not
@@ -48,7 +46,7 @@ def parse_pages(
         return pa.array(found, arrow_type)
 
     # Catalyst would repeat a deterministic function in every filter on its result.
-    parsed = parse.asNondeterministic()("kind", "html")
+    parsed = parse.asNondeterministic()("kind", F.make_valid_utf8("html"))
     return pages.withColumn("_parsed", parsed).selectExpr(
         "* EXCEPT (html, _parsed)", "nvl(html, '') = '' AS empty", "_parsed.*"
     )

@@ -145,9 +145,7 @@ def changes_between_runs(crawls: Crawls) -> DataFrame:
     then finds each listing's old and new side without a join of the listings with themselves.
     """
     finished = crawls.runs.where("finished_at IS NOT NULL")
-    searches = finished.selectExpr(
-        "run_id", "started_at", "explode(array_distinct(targets)) AS start_url"
-    )
+    searches = finished.selectExpr("run_id", "started_at", "explode(array_distinct(targets)) AS start_url")
     first_pages = crawls.search_pages.selectExpr("run_id", "url AS start_url").distinct()
     ordered = Groups.measure(searches, ["start_url"]).scan(
         searches.join(first_pages, ["run_id", "start_url"]),

@@ -92,11 +92,7 @@ def status_summary(posts: DataFrame, rules: Rules) -> DataFrame:
     counts = (
         offers(posts)
         .groupBy(rules.offer_status("content").alias("status"))
-        .agg(
-            *named(
-                posts="count(*)", links="count(DISTINCT post_link)", authors="count(DISTINCT author)"
-            )
-        )
+        .agg(*named(posts="count(*)", links="count(DISTINCT post_link)", authors="count(DISTINCT author)"))
     )
     return (
         counts.selectExpr("collect_list(struct(*)) AS statuses", "sum(posts) AS total")
@@ -197,7 +193,7 @@ def mass_posted_offers(posts: DataFrame, min_groups: int = 2) -> DataFrame:
         .where(f"group_count >= {min_groups}")
         .withColumn("row_id", F.col("first.row_id"))
     )
-    return posts.join(texts, "row_id").selectExpr(
+    return candidates.join(texts, "row_id").selectExpr(
         "row_id AS first_row_id",
         "content",
         "author AS first_author",

@@ -1,11 +1,22 @@
-"""The feed job, from stored pages or sightings to accepted posts, and the reports on its gate."""
+"""The feed job, from stored pages or sightings to accepted posts, and the reports on its gate.
+
+With ``spaced_days``, a label such as "3 วัน" is read as three days ago rather than as today.
+"""
 
 import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsift.operators.feed import SIGHTING, feed_funnel, gate, gate_outcomes, with_block_reason, with_stale
+from roomsift.operators.feed import (
+    SIGHTING,
+    feed_funnel,
+    gate,
+    gate_outcomes,
+    with_block_reason,
+    with_spaced_days_joined,
+    with_stale,
+)
 from roomsift.operators.gate_sweep import sweep_limits
 from roomsift.operators.triage import triage
 from roomsift.plans.catalogs import RawPostLog
@@ -29,6 +40,7 @@ def feed_collect_and_triage(
     post_cap: int = POST_CAP,
     days_limit: int = DAYS_LIMIT,
     stale_tolerance: int = STALE_TOLERANCE,
+    spaced_days: bool = False,
     file_format: str = "parquet",
     runs_per_folder: int = RUNS_PER_FOLDER,
 ) -> DataFrame:
@@ -40,7 +52,7 @@ def feed_collect_and_triage(
     output_dir = output_dir or scratch_folder(spark)
     limits = GateLimits(post_cap, days_limit, stale_tolerance)
     rules = read_rules(spark, data_dir)
-    articles = materialize(feed_post_extract(spark, data_dir))
+    articles = _with_labels(materialize(feed_post_extract(spark, data_dir)), spaced_days)
     accepted = gate(articles.selectExpr("*", "CAST(NULL AS string) AS error"), rules, limits)
     labelled = materialize(triage(accepted.drop("accepted_no"), rules))
     runs = read_table(spark, data_dir, "page_snapshots").where("kind = 'feed'").select("run_id")
@@ -61,11 +73,12 @@ def feed_gate(
     post_cap: int = POST_CAP,
     days_limit: int = DAYS_LIMIT,
     stale_tolerance: int = STALE_TOLERANCE,
+    spaced_days: bool = False,
 ) -> DataFrame:
     """Turn sightings into accepted posts: no known agents, no repeats, and no old or overlong feeds."""
     limits = GateLimits(post_cap, days_limit, stale_tolerance)
-    accepted = gate(read_table(spark, data_dir, "feed_sightings"), read_rules(spark, data_dir), limits)
-    return store(accepted, output_dir, "accepted_posts")
+    sightings = _with_labels(read_table(spark, data_dir, "feed_sightings"), spaced_days)
+    return store(gate(sightings, read_rules(spark, data_dir), limits), output_dir, "accepted_posts")
 
 
 def feed_gate_outcomes(
@@ -75,9 +88,10 @@ def feed_gate_outcomes(
     post_cap: int = POST_CAP,
     days_limit: int = DAYS_LIMIT,
     stale_tolerance: int = STALE_TOLERANCE,
+    spaced_days: bool = False,
 ) -> DataFrame:
     """Explain the gate: every sighting with the reason it was accepted or dropped."""
-    sightings = read_table(spark, data_dir, "feed_sightings")
+    sightings = _with_labels(read_table(spark, data_dir, "feed_sightings"), spaced_days)
     limits = GateLimits(post_cap, days_limit, stale_tolerance)
     return gate_outcomes(sightings, read_rules(spark, data_dir), limits)
 
@@ -89,11 +103,12 @@ def feed_funnel_counts(
     post_cap: int = POST_CAP,
     days_limit: int = DAYS_LIMIT,
     stale_tolerance: int = STALE_TOLERANCE,
+    spaced_days: bool = False,
 ) -> DataFrame:
     """Per run and group, what became of the sightings and why the feed ended."""
-    outcomes = feed_gate_outcomes(
-        spark, data_dir, post_cap=post_cap, days_limit=days_limit, stale_tolerance=stale_tolerance
-    )
+    sightings = _with_labels(read_table(spark, data_dir, "feed_sightings"), spaced_days)
+    limits = GateLimits(post_cap, days_limit, stale_tolerance)
+    outcomes = gate_outcomes(sightings, read_rules(spark, data_dir), limits)
     return feed_funnel(outcomes, read_runs(spark, data_dir, "feed", "fields"), post_cap)
 
 
@@ -111,11 +126,11 @@ def gate_setting_sweep(
 
 
 def post_date_normalize(
-    spark: SparkSession, data_dir: str, *, days_limit: int = DAYS_LIMIT
+    spark: SparkSession, data_dir: str, *, days_limit: int = DAYS_LIMIT, spaced_days: bool = False
 ) -> DataFrame:
     """Every sighting's Thai date label as a date, and whether the post was stale."""
-    dated = with_stale(read_table(spark, data_dir, "feed_sightings"), days_limit)
-    return dated.select(*SIGHTING, "date", "post_date", "stale").distinct()
+    sightings = _with_labels(read_table(spark, data_dir, "feed_sightings"), spaced_days)
+    return with_stale(sightings, days_limit).select(*SIGHTING, "date", "post_date", "stale").distinct()
 
 
 def author_sharer_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -123,3 +138,7 @@ def author_sharer_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     sightings = read_table(spark, data_dir, "feed_sightings")
     screened = with_block_reason(sightings, read_rules(spark, data_dir))
     return screened.select(*SIGHTING, "blocked", "blocked_field", "blocked_by").distinct()
+
+
+def _with_labels(sightings: DataFrame, spaced_days: bool) -> DataFrame:
+    return with_spaced_days_joined(sightings) if spaced_days else sightings

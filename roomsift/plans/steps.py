@@ -181,9 +181,7 @@ def agent_text_flags(spark: SparkSession, data_dir: str) -> DataFrame:
     return listings.select(
         "fetch_id", *named(kind="'detail'", is_agent=rules.is_agent_text("content"))
     ).unionByName(
-        profiles.select(
-            "fetch_id", *named(kind="'profile'", is_agent=rules.is_agent_profile("profile_text"))
-        )
+        profiles.select("fetch_id", *named(kind="'profile'", is_agent=rules.is_agent_profile("profile_text")))
     )
 
 

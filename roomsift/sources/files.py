@@ -1,6 +1,6 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can read."""
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 
 from pyspark.sql import SparkSession
 
@@ -23,10 +23,16 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> None:
-    """Create a new folder that is removed again when the application ends."""
+def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
+    """Create a new folder that is removed when the application ends, or by the function returned."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
     file_system.deleteOnExit(location)
+
+    def remove() -> None:
+        file_system.cancelDeleteOnExit(location)
+        file_system.delete(location, True)
+
+    return remove

@@ -3,6 +3,9 @@
 import re
 import tempfile
 import uuid
+from collections.abc import Iterator
+from contextlib import ExitStack, contextmanager
+from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -10,6 +13,8 @@ from roomsift.sources.files import make_temporary_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
+_scope: ContextVar[ExitStack | None] = ContextVar("scratch scope", default=None)
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The session's checkpoint folder. Only a local session gets one made up if it has none."""
@@ -27,10 +32,20 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder. It is removed when the application ends."""
     path = f"{shared_folder(spark)}/roomsift-{uuid.uuid4().hex}"
-    make_temporary_folder(spark, path)
+    remove = make_temporary_folder(spark, path)
+    if (scope := _scope.get()) is not None:
+        scope.callback(remove)
     return path
 
 
+@contextmanager
+def short_lived_scratch() -> Iterator[None]:
+    """Remove the scratch folders made in a ``with`` block at its end, for jobs that run for days."""
+    with ExitStack() as scope:
+        scope.callback(_scope.reset, _scope.set(scope))
+        yield
+
+
 def store(rows: DataFrame, output_dir: str | None, name: str) -> DataFrame:
     """Replace the table ``name`` in ``output_dir``, or in a scratch folder, and read it back."""
     spark = rows.sparkSession

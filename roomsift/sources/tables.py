@@ -56,9 +56,7 @@ def read_runs(spark: SparkSession, data_dir: str, job: str, stored_as: str) -> D
     return runs.where((runs.job == job) & (runs.stored_as == stored_as))
 
 
-def stream_table(
-    spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None
-) -> DataFrame:
+def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
     """The Parquet files that arrive in ``inbox``, as a stream of rows of the table ``name``."""
     reader = spark.readStream.schema(SCHEMAS[name])
     if files_per_batch is not None:

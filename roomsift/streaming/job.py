@@ -9,10 +9,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
 from roomsift.sources.layered import LayeredTable, Transform
+from roomsift.sources.scratch import short_lived_scratch
 from roomsift.sources.tables import stream_table
 
-_PARTITIONS = "spark.sql.shuffle.partitions"
-
 
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
@@ -24,6 +23,19 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
+@contextmanager
+def _changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
+    """Change settings for as long as it takes a starting stream to copy them."""
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)
+
+
 class StreamJob(ABC):
     """Reads the files that arrive in a folder and keeps its tables and checkpoint in ``output_dir``.
 
@@ -60,12 +72,12 @@ class StreamJob(ABC):
             .option("checkpointLocation", f"{self.output_dir}/checkpoint")
             .trigger(**trigger)
         )
-        usual = self.spark.conf.get(_PARTITIONS)
-        self.spark.conf.set(_PARTITIONS, partitions or usual)
-        try:
+        # No job emits rows when the watermark moves, so batches without new files are of no use.
+        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
+        if partitions is not None:
+            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        with _changed_settings(self.spark, settings):
             return writer.start()
-        finally:
-            self.spark.conf.set(_PARTITIONS, usual)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The part of the job that runs on the stream, with any state that Spark keeps for it."""
@@ -86,5 +98,5 @@ class StreamJob(ABC):
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # Spark commits a batch's state only as the batch is read to its end. That must happen
         # exactly once, however many tables read it, and also if they all hold its layer already.
-        with cached(batch):
+        with short_lived_scratch(), cached(batch):
             self.store(batch, number)

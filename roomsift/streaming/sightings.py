@@ -182,9 +182,7 @@ class NewOwnerPosts(StreamJob):
 
     source_table = "feed_sightings"
 
-    def __init__(
-        self, spark: SparkSession, output_dir: str, rules: Rules, saved_posts: DataFrame
-    ) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str, rules: Rules, saved_posts: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.rules, self.saved_posts = rules, saved_posts
         self.alerts = self.table(

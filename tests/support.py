@@ -88,9 +88,7 @@ def offer(text: str) -> str:
 def arrow_table(name: str, rows: Iterable[Mapping]) -> pa.Table:
     """An input table from partial rows. Ids count from 1, and other nullable columns are null."""
     schema = to_arrow_schema(StructType.fromDDL(SCHEMAS[name]))
-    filled = [
-        {**FILLERS, **dict.fromkeys(COUNTERS, number), **row} for number, row in enumerate(rows, 1)
-    ]
+    filled = [{**FILLERS, **dict.fromkeys(COUNTERS, number), **row} for number, row in enumerate(rows, 1)]
     return pa.Table.from_pylist(filled, schema)
 
 

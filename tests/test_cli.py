@@ -14,7 +14,7 @@ def command(spark, *words):
 
 @pytest.fixture
 def data_dir(spark, tmp_path):
-    sightings = [{"post_link": link} for link in "abc"]
+    sightings = [{"post_link": link, "date_label": "๙ วัน"} for link in "abc"]
     return write_tables(tmp_path / "in", feed_sightings=sightings, saved_posts=[{"post_link": "a"}])
 
 
@@ -35,6 +35,12 @@ def test_jobs_and_reports_write_to_the_output_folder(spark, data_dir, tmp_path):
     assert values(spark.read.parquet(f"{tmp_path}/triage_counts"), "seekers") == [1]
 
 
+def test_spaced_days_are_ages_only_on_request(spark, data_dir, tmp_path):
+    for switch, date in [("--no-spaced-days", "10/03/2025"), ("--spaced-days", "01/03/2025")]:
+        command(spark, "post_date_normalize", data_dir, tmp_path, switch)
+        assert values(spark.read.parquet(f"{tmp_path}/post_date_normalize"), "date") == [date] * 3
+
+
 def test_stored_tables_are_updated(spark, data_dir, tmp_path):
     command(spark, "update_raw_log", data_dir, tmp_path)
     command(spark, "update_post_catalog", data_dir, tmp_path)

@@ -9,10 +9,11 @@ from statistics import mean, median
 
 import pytest
 
+from roomsift.operators.sketches import heavy_authors
 from roomsift.plans import estimates
 from roomsift.plans.portal_sql import LISTING_NUMBERS_SQL
 from roomsift.plans.rules_sql import listed_by
-from tests.support import connect, given_tables, offer, records, values, write_tables
+from tests.support import RULES, connect, given_tables, offer, records, values, write_tables
 
 DECEMBER = datetime(2024, 12, 1)
 
@@ -73,6 +74,12 @@ def test_heavy_authors_are_all_found_and_light_ones_are_not(spark, data_dir):
             assert found[author] == (author, pytest.approx(count, abs=slack), listed)
 
 
+def test_heavy_authors_among_more_names_than_the_sketch_holds(crowded_spark):
+    author = "CASE WHEN id % 500 = 0 THEN 'Acme Homes' WHEN id % 1100 = 1 THEN 'light' ELSE string(id) END"
+    sightings = crowded_spark.range(300_000).selectExpr(f"{author} AS author")
+    assert heavy_authors(sightings, RULES).collect() == [("Acme Homes", pytest.approx(600, abs=75), True)]
+
+
 def test_wording_model_beats_the_length_rule(spark, caplog):
     data_dir = given_tables("sf0.01")
     posts = {post["row_id"]: post for post in records(data_dir, "saved_posts") if post["content"]}

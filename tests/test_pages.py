@@ -6,8 +6,10 @@ from datetime import timedelta
 from operator import itemgetter
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomsift.functions.rules import RULE_KINDS, Rules
+from roomsift.operators.pages import parse_pages
 from roomsift.plans import pages, steps
 from roomsift.plans.catalogs import RawPostLog
 from roomsift.plans.feed import feed_collect_and_triage
@@ -108,6 +110,12 @@ def test_articles_are_numbered_alike_when_feeds_are_split(crowded_spark, data_di
     assert_same_rows(result.collect(), map(itemgetter(*result.columns), read_slowly["feed"]))
 
 
+def test_a_page_cut_off_inside_a_character_is_still_read(spark):
+    cut = '<div class="text-body-info-profile">ห้อง'.encode()[:-1]
+    stored = spark.range(1).select(F.lit("profile").alias("kind"), F.lit(cut).cast("string").alias("html"))
+    assert values(parse_pages(stored), "profile") == ["ห้อ\N{REPLACEMENT CHARACTER}"]
+
+
 def test_extraction_health(spark, data_dir, read_slowly):
     is_useful = {
         "feed": lambda row: True,

@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from roomsift.plans import catalogs
 from roomsift.plans.catalogs import ListingCatalog, PostCatalog, PriceHistory, RawPostLog
+from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable
 from roomsift.sources.run_exports import overwrite_runs
-from roomsift.sources.scratch import materialize, shared_folder
+from roomsift.sources.scratch import materialize, shared_folder, short_lived_scratch
 from roomsift.sources.sinks import read_written
 from roomsift.sources.tables import read_table
 from tests.support import NOON, RULES, assert_same_rows, frame, offer, values
@@ -140,6 +141,14 @@ def test_intermediate_tables_go_to_the_shared_folder(spark):
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
 
 
+def test_short_lived_scratch_removes_only_its_own_tables(spark):
+    earlier = materialize(spark.range(3))
+    with short_lived_scratch():
+        files = materialize(earlier).inputFiles()
+    assert files and not any(exists(spark, file) for file in files)
+    assert materialize(earlier).count() == 3
+
+
 def test_a_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

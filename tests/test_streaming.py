@@ -1,5 +1,6 @@
 """The streaming jobs, fed in several batches and stopped at the worst moment in between."""
 
+import os
 from collections import Counter
 from datetime import timedelta
 from operator import itemgetter
@@ -45,7 +46,7 @@ def deliver(job: StreamJob, batches: list[list[dict]], unfinished: str) -> None:
     for number, rows in enumerate(batches):
         for half in (0, 1):
             pq.write_table(arrow_table(job.source_table, rows[half::2]), inbox / f"{number}-{half}.parquet")
-        job.start(str(inbox)).awaitTermination()
+        job.start(str(inbox), partitions=3).awaitTermination()
         if number == 1:
             commits = out / "checkpoint" / "commits"
             for marker in (commits / "1", commits / ".1.crc", out / unfinished / "layer=1" / "_SUCCESS"):
@@ -90,7 +91,8 @@ def test_live_gate_matches_a_plain_walk(spark, tmp_path):
     assert values(job.result(), *SIGHTING, "accepted_no") == accepted(rows, limits)
 
 
-def test_late_sightings_match_comparing_all_pairs(spark, tmp_path, arrivals):
+@pytest.mark.parametrize("session", ["spark", "crowded_spark"])
+def test_late_sightings_match_comparing_all_pairs(request, session, tmp_path, arrivals):
     expected = []
     for row in distinct(arrivals):
         earlier = [
@@ -101,7 +103,7 @@ def test_late_sightings_match_comparing_all_pairs(spark, tmp_path, arrivals):
         if earlier and max(earlier) > row["seq"]:
             delay = int((row["received_at"] - row["fetched_at"]).total_seconds())
             expected.append((*POSITION(row), max(earlier), delay))
-    job = LateSightings(spark, str(tmp_path))
+    job = LateSightings(request.getfixturevalue(session), str(tmp_path))
     deliver(job, in_thirds(arrivals), "late_sightings")
     assert_same_rows(job.result().collect(), expected)
 
@@ -169,3 +171,22 @@ def test_an_older_attempt_that_arrives_later_replaces_nothing(spark, tmp_path):
     job = DeliveryStatus(spark, str(tmp_path))
     deliver(job, batches, "post_status")
     assert job.result().collect() == [(1, 2, 1, 1, 4, NOON + timedelta(days=9))]
+
+
+def test_a_job_that_keeps_going_drops_copies_and_forgets_old_rows(spark, tmp_path):
+    inbox = tmp_path / "inbox"
+    inbox.mkdir()
+    attempts = [{"seq": day, "attempted_at": NOON + timedelta(days=day)} for day in (0, 0, 5, 10, 10)]
+    for number, attempt in enumerate(attempts):
+        pq.write_table(arrow_table("delivery_attempts", [attempt]), inbox / f"{number}.parquet")
+        os.utime(inbox / f"{number}.parquet", (number, number))
+    job = DeliveryStatus(spark, str(tmp_path), disorder="1 day")
+    query = job.start(str(inbox), every="0 seconds", files_per_batch=1, partitions=1)
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    assert values(job.result(), "attempts") == [3]
+    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
+    assert values(state.select("key.*"), "seq") == [10]
+    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
