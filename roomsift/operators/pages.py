@@ -31,8 +31,10 @@ FETCH_COLUMNS = ("fetch_id", "run_id", "url", "fetched_at")
 ARTICLE_COLUMNS = ("date_label", "author", "shared_author", "content", "post_link", "post_id")
 
 
-def parse_pages(pages: DataFrame, kinds: Sequence[str] = PAGE_KINDS, layout: Layout = Layout()) -> DataFrame:
-    """The pages with ``html`` replaced by the flag ``empty`` and one column for each of ``kinds``.
+def parse_pages(
+    pages: DataFrame, kinds: Sequence[str] = PAGE_KINDS, layout: Layout = Layout(), keep_html: bool = False
+) -> DataFrame:
+    """The pages with the flag ``empty`` and one column for each of ``kinds`` in place of ``html``.
 
     A page fills the column of its own kind. One that cannot be read leaves it null and does not
     stop the job. Works on streams as well.
@@ -47,9 +49,10 @@ def parse_pages(pages: DataFrame, kinds: Sequence[str] = PAGE_KINDS, layout: Lay
 
     # Catalyst would repeat a deterministic function in every filter on its result.
     parsed = parse.asNondeterministic()("kind", F.make_valid_utf8("html"))
-    return pages.withColumn("_parsed", parsed).selectExpr(
-        "* EXCEPT (html, _parsed)", "nvl(html, '') = '' AS empty", "_parsed.*"
+    fields = pages.withColumn("_parsed", parsed).selectExpr(
+        "* EXCEPT (_parsed)", "nvl(html, '') = '' AS empty", "_parsed.*"
     )
+    return fields if keep_html else fields.drop("html")
 
 
 def page_articles(parsed: DataFrame) -> DataFrame:

@@ -5,7 +5,6 @@ import logging
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.functions.rules import SINGLE_OVERRIDE
-from roomsift.operators.groups import spread
 from roomsift.operators.triage import (
     agent_authors,
     audit,
@@ -43,7 +42,7 @@ def posts_csv_scan(
     if csv_dir:
         parsed = read_post_csv_folder(spark, csv_dir)
     else:
-        parsed = parse_post_csv_texts(spread(read_table(spark, data_dir, "post_csv_files")))
+        parsed = parse_post_csv_texts(read_table(spark, data_dir, "post_csv_files"))
     output_dir = output_dir or scratch_folder(spark)
     records = store(parsed, output_dir, "csv_records")
     invalid = records.where("NOT valid").select("file_id", "record")

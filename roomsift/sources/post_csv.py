@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named, with_computed_once
 from roomsift.functions.text import empty_to_null
+from roomsift.operators.groups import spread
 from roomsift.sources.sinks import CSV_DIALECT, FORMAT_OPTIONS
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
 
@@ -34,13 +35,16 @@ def read_post_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def parse_post_csv_texts(files: DataFrame) -> DataFrame:
-    """The records of CSV files that are stored whole, as rows of (file_id, csv_text)."""
+    """The records of CSV files that are stored whole, as rows of (file_id, csv_text).
+
+    Records rather than files are dealt out to the cores, so one large file does not hold up the rest.
+    """
     records = files.select(
         "file_id",
         F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("line", "record"),
     ).where("line > 0")
     fields = F.from_csv("record", RECORD_SCHEMA, {**CSV_DIALECT, **_KEEP_MALFORMED})
-    parsed = with_computed_once(records, fields=fields)
+    parsed = with_computed_once(spread(records), fields=fields)
     return _validate(parsed.select("file_id", "record", "fields.*"))
 
 

@@ -14,9 +14,10 @@ from roomsift.operators.feed import (
     with_stale,
 )
 from roomsift.operators.groups import last_per_key
-from roomsift.operators.joins import having_keys, lookup
+from roomsift.operators.joins import lookup
 from roomsift.settings import GateLimits
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
+from roomsift.streaming.history import same_feeds_as
 from roomsift.streaming.job import StreamJob, cached
 from roomsift.streaming.sightings import SIGHTING_FIELDS
 
@@ -55,7 +56,8 @@ class LiveGate(StreamJob):
         return dated.select(*SIGHTING, "stale", *POST_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        with cached(_latest_states(having_keys(self.feeds.read_unfolded(number), batch, FEED))) as states:
+        stored = self.feeds.read_unfolded(number).transform(same_feeds_as(batch))
+        with cached(_latest_states(stored)) as states:
             remembered = states.selectExpr(*FEED, "last_seq", "inline(memory)")
             arrivals = lookup(batch, states.drop("memory"), FEED, "left").where(_IS_NEW)
             sightings = arrivals.unionByName(remembered, allowMissingColumns=True)

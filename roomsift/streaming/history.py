@@ -1,0 +1,21 @@
+"""Reading from a job's own tables only what a micro-batch needs."""
+
+from pyspark.sql import DataFrame
+
+from roomsift.operators.feed import FEED
+from roomsift.operators.joins import having_keys
+from roomsift.sources.layered import Transform
+
+# A batch with more runs than this is a backlog, beside which a full scan of the history is cheap.
+MAX_LISTED_RUNS = 1_000
+
+
+def same_feeds_as(batch: DataFrame, max_listed_runs: int = MAX_LISTED_RUNS) -> Transform:
+    """A function that cuts a stored table down to the feeds of the batch.
+
+    While the batch has few runs, their ids go to the Parquet reader, which then skips the row
+    groups of all other runs.
+    """
+    runs = [str(run_id) for (run_id,) in batch.select("run_id").distinct().take(max_listed_runs + 1)]
+    listed = f"run_id IN ({', '.join(runs)})" if 0 < len(runs) <= max_listed_runs else "true"
+    return lambda history: having_keys(history.where(listed), batch, FEED)

@@ -3,6 +3,7 @@
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomsift.functions.page_fields import Layout
 from roomsift.operators.feed import FEED
@@ -33,7 +34,7 @@ PAGE_TABLES = {
         {_FETCH}, has_detail boolean, title string, owner string, content string,
         condo_name string, price_text string, properties array<string>, onclick string""",
     "profile": f"{_FETCH}, profile_id string, profile_text string",
-    "quarantine": f"{_FETCH}, kind string, problem string",
+    "quarantine": f"{_FETCH}, kind string, problem string, html string",
 }
 LEDGER = "fetch_id bigint, run_id bigint, kind string, records bigint, problem string"
 
@@ -41,8 +42,8 @@ LEDGER = "fetch_id bigint, run_id bigint, kind string, records bigint, problem s
 class PageIngest(StreamJob):
     """Parses arriving pages once and appends each kind to its own table in ``tables``.
 
-    Pages that yield nothing go to the table "quarantine" with the reason. The ledger, one row per
-    page, is written last, so a page that it lists is in its table.
+    Pages that yield nothing go to the table "quarantine" with their markup and the reason. The ledger,
+    one row per page, is written last, so a page that it lists is in its table.
     """
 
     source_table = "page_snapshots"
@@ -54,10 +55,14 @@ class PageIngest(StreamJob):
         self.ledger = self.table("ledger", LEDGER)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return parse_pages(arrivals, layout=self.layout).withColumn("problem", page_problem())
+        return (
+            parse_pages(arrivals, layout=self.layout, keep_html=True)
+            .withColumn("problem", page_problem())
+            .withColumn("html", F.expr("if(problem IS NULL, NULL, html)"))
+        )
 
     def store(self, batch: DataFrame, number: int) -> None:
-        usable = batch.where("problem IS NULL")
+        usable, unusable = batch.where("problem IS NULL"), batch.where("problem IS NOT NULL")
         outputs = {
             "feed": page_articles(usable).select(
                 *FEED, "page_seq", "place", "fetch_id", "fetched_at", *ARTICLE_COLUMNS
@@ -66,7 +71,7 @@ class PageIngest(StreamJob):
             "search": search_results(usable),
             "detail": listing_fields(usable),
             "profile": profile_texts(usable),
-            "quarantine": batch.where("problem IS NOT NULL").select(*FETCH_COLUMNS, "kind", "problem"),
+            "quarantine": unusable.select(*FETCH_COLUMNS, "kind", "problem", "html"),
         }
         run_together(
             self.spark, *(partial(self.tables[name].add, number, rows) for name, rows in outputs.items())

@@ -8,13 +8,14 @@ from roomsift.functions.dates import seconds_between
 from roomsift.functions.rules import Rules
 from roomsift.operators.feed import FEED, HAS_LINK, SIGHTING, screen, with_stale
 from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key
-from roomsift.operators.joins import having_keys, unseen
+from roomsift.operators.joins import unseen
 from roomsift.operators.triage import IS_OFFER, is_owner_offer
 from roomsift.settings import DAYS_LIMIT, DISORDER, LATE_ALLOWANCE
 from roomsift.sources.layered import LayeredTable
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS, SCHEMAS
 from roomsift.streaming.copies import drop_copies
+from roomsift.streaming.history import same_feeds_as
 from roomsift.streaming.job import StreamJob
 
 SIGHTING_FIELDS = "run_id bigint, group_id string, seq bigint"
@@ -29,7 +30,7 @@ class SightingIngest(StreamJob):
     """Screens and saves sightings as they arrive. Those that carry an error go to quarantine.
 
     Files may come in any order and a copy at any time. Copies are looked for in the tables
-    themselves, among the rows of the same feeds that were received on the same days.
+    themselves, among the rows of the same feeds.
     """
 
     source_table = "feed_sightings"
@@ -39,26 +40,24 @@ class SightingIngest(StreamJob):
     ) -> None:
         super().__init__(spark, output_dir)
         self.rules, self.days_limit = rules, days_limit
-        post = f"{SIGHTING_FIELDS}, {POST_FIELDS}, stale boolean"
-        self.posts = self.table("sightings", f"{post}, received_on date")
-        self.quarantine = self.table("quarantine", f"{SCHEMAS['feed_sightings']}, received_on date")
+        self.posts = self.table("sightings", f"{SIGHTING_FIELDS}, {POST_FIELDS}, stale boolean")
+        self.quarantine = self.table("quarantine", SCHEMAS["feed_sightings"])
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         wanted = F.isnotnull("error") | (F.expr(HAS_LINK) & ~self.rules.blocks_post())
-        return arrivals.where(wanted).withColumn("received_on", F.to_date("received_at"))
+        return arrivals.where(wanted)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        days = batch.selectExpr("min(received_on)", "max(received_on)").first()
+        of_these_feeds = same_feeds_as(batch)
 
         def add_new(table: LayeredTable, rows: DataFrame) -> None:
-            same_days = table.read(number).where(F.col("received_on").between(*days))
-            stored = having_keys(same_days, batch, FEED)
+            stored = of_these_feeds(table.read(number))
             table.add(number, rows.dropDuplicates(list(SIGHTING)).join(stored, list(SIGHTING), "left_anti"))
 
         passed = with_stale(batch.where("error IS NULL"), self.days_limit)
         run_together(
             self.spark,
-            lambda: add_new(self.posts, passed.select(*SIGHTING, *POST_COLUMNS, "stale", "received_on")),
+            lambda: add_new(self.posts, passed.select(*SIGHTING, *POST_COLUMNS, "stale")),
             lambda: add_new(self.quarantine, batch.where("error IS NOT NULL")),
         )
 
@@ -151,13 +150,13 @@ class LateSightings(StreamJob):
         return arrivals.select(*SIGHTING, "received_at", delay.alias("delay_seconds"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        feeds = Groups.measure(batch, FEED)
-        marks = having_keys(self.marks.read_unfolded(number), batch, FEED)
+        feeds, of_these_feeds = Groups.measure(batch, FEED), same_feeds_as(batch)
+        marks = of_these_feeds(self.marks.read_unfolded(number))
         arrivals = feeds.gather(batch.unionByName(marks, allowMissingColumns=True)).distinct()
         # Rows of one moment are ordered by seq, so none of them can make another look late.
         scanned = feeds.scan(arrivals, ["received_at", "seq"], highest_seq=greatest_before("seq"))
         late = scanned.where("highest_seq > seq AND delay_seconds IS NOT NULL")
-        listed = having_keys(self.late.read_unfolded(number), batch, FEED)
+        listed = of_these_feeds(self.late.read_unfolded(number))
         unlisted = late.join(listed, list(SIGHTING), "left_anti")
         run_together(
             self.spark,

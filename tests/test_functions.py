@@ -1,5 +1,6 @@
 """Worked examples for the column expressions. All names and contacts are made up."""
 
+import string
 from datetime import date
 
 import pytest
@@ -109,6 +110,17 @@ def test_examples(spark, name):
     assert evaluate(spark, expression(), expected) == expected
 
 
+def test_any_character_may_stand_in_a_term(spark):
+    terms = [f"<{mark}{mark}>" for mark in [*string.punctuation, *"\0\t\n\r😀", "\\%", "\\u0041", "/*", ":p"]]
+    tests = F.array(
+        text.lowercase_is_any("text", terms),
+        text.contains_any("text", terms),
+        text.first_tier_hit(F.col("text"), [("hit", terms)]).isNotNull(),
+    )
+    expected = dict.fromkeys(terms, [True] * 3) | dict.fromkeys(["<aa>", "<%>", '<">', "<>"], [False] * 3)
+    assert evaluate(spark, tests, expected) == expected
+
+
 def test_date_labels_read_at_noon_on_10_march(spark):
     today = ("10/03/2025", date(2025, 3, 10), False)
     expected = {

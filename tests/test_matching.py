@@ -93,3 +93,10 @@ def test_sizes_agree_with_the_portal_where_stated_and_are_null_elsewhere(read_an
         elif shown[fact] is not None:
             agreed.append(read[fact] == shown[fact])
     assert len(agreed) > 1_000 and mean(agreed) > 0.99
+
+
+def test_rents_agree_with_the_price_at_which_a_listing_first_appeared(read_and_shown):
+    latest_first = sorted(read_and_shown, key=lambda pair: pair[1].fetched_at, reverse=True)
+    first_fetches = {shown.url: (read, shown) for read, shown in latest_first}.values()
+    agreed = [read.price_value == shown.price_value for read, shown in first_fetches if shown.price_value]
+    assert len(agreed) > 500 and mean(agreed) > 0.9

@@ -12,8 +12,10 @@ import pytest
 
 from roomsift.operators.feed import SIGHTING
 from roomsift.settings import GateLimits
+from roomsift.sources.scratch import materialize
 from roomsift.streaming.delivery import DeliveryStatus
 from roomsift.streaming.gate import LiveGate
+from roomsift.streaming.history import same_feeds_as
 from roomsift.streaming.job import StreamJob
 from roomsift.streaming.pages import PageIngest
 from roomsift.streaming.sightings import HourlyCounts, LateSightings, NewOwnerPosts, SightingIngest
@@ -27,6 +29,7 @@ from tests.support import (
     frame,
     given_tables,
     offer,
+    physical_plan,
     records,
     values,
 )
@@ -67,6 +70,17 @@ def distinct(sightings: list[dict]) -> list[dict]:
     return list({POSITION(row): row for row in sightings}.values())
 
 
+@pytest.mark.parametrize("max_listed_runs", [1, 2])
+def test_history_is_cut_down_to_the_feeds_of_a_batch(spark, max_listed_runs):
+    def feeds(*keys):
+        return frame(spark, "feed_sightings", [{"run_id": run, "group_id": group} for run, group in keys])
+
+    history = materialize(feeds((1, "a"), (1, "b"), (2, "b"), (3, "a")))
+    needed = history.transform(same_feeds_as(feeds((1, "a"), (1, "a"), (2, "b")), max_listed_runs))
+    assert values(needed, "run_id", "group_id") == [(1, "a"), (2, "b")]
+    assert ("In(run_id" in physical_plan(needed)) == (max_listed_runs == 2)
+
+
 def test_ingest_stores_each_passing_sighting_once(spark, tmp_path):
     fresh, old = {"seq": 1, "post_link": "a"}, {"seq": 2, "post_link": "a", "date_label": "9วัน"}
     failed = {"seq": 3, "error": "timeout"}
@@ -156,7 +170,9 @@ def test_page_ledger_accounts_for_every_stored_row(spark, tmp_path):
     assert all((entry.records == 0) == (entry.problem is not None) for entry in ledger)
     problems = sorted((entry.fetch_id, entry.problem) for entry in ledger if entry.problem)
     assert problems[:2] == [(1, "empty"), (2, "unmatched")]
-    assert values(job.tables["quarantine"].read(), "fetch_id", "problem") == problems
+    markup = {page["fetch_id"]: page["html"] for page in pages}
+    quarantined = values(job.tables["quarantine"].read(), "fetch_id", "problem", "html")
+    assert quarantined == [(fetch_id, problem, markup[fetch_id]) for fetch_id, problem in problems]
     for kind in set(job.tables) - {"quarantine"}:
         listed = {entry.fetch_id: entry.records for entry in ledger if entry.kind == kind and entry.records}
         assert listed and Counter(row.fetch_id for row in job.tables[kind].read().collect()) == listed
