@@ -5,6 +5,8 @@ Blocked and failed sightings count for nothing. Every other stale sighting bring
 feed nearer, repeats included. Only then are repeats dropped and the posts counted against the cap.
 """
 
+from functools import partial
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -119,7 +121,10 @@ def gate(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits())
 
 def gate_outcomes(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()) -> DataFrame:
     """Every distinct sighting with the reason it was accepted or dropped."""
-    feeds = Groups.measure(sightings, FEED)
+    return Groups.measure(sightings, FEED).apart(sightings, partial(_outcomes, rules=rules, limits=limits))
+
+
+def _outcomes(sightings: DataFrame, feeds: Groups, rules: Rules, limits: GateLimits) -> DataFrame:
     skipped_as = F.when(F.isnotnull("error"), "failed").when(rules.blocks_post(), "blocked")
     facts = (
         with_stale(sightings, limits.days_limit)

@@ -109,6 +109,7 @@ class Groups:
 
     keys: tuple[str, ...]
     split: bool
+    hot_hashes: tuple[int, ...] = ()
 
     @classmethod
     def measure(cls, rows: DataFrame, keys: Sequence[str]) -> Self:
@@ -117,20 +118,32 @@ class Groups:
         Only the keys are read. Pass the cheapest frame whose groups are no smaller than the ones
         to be worked on, usually the input table.
         """
-        conf = rows.sparkSession.conf
-        mode = conf.get(SPLIT_SETTING, "auto")
+        mode = rows.sparkSession.conf.get(SPLIT_SETTING, "auto")
         if mode not in ("auto", "always", "never"):
             raise ValueError(f"{SPLIT_SETTING} must be auto, always or never, not {mode}")
         if mode != "auto":
             return cls(tuple(keys), mode == "always")
-        sizes = rows.groupBy(*keys).count().where(f"count > {EASY_ROWS}")
-        largest = sizes.orderBy(F.desc("count")).first()
-        partitions = int(conf.get("spark.sql.shuffle.partitions"))
-        return cls(tuple(keys), largest is not None and largest["count"] * partitions > rows.count())
+        large = rows.groupBy(*keys).count().where(f"count > {EASY_ROWS}")
+        # There cannot be as many groups above the average partition as there are partitions.
+        partitions = _shuffle_partitions(rows)
+        largest = large.select(F.xxhash64(*keys), "count").orderBy(F.desc("count")).take(partitions)
+        average = rows.count() / partitions if largest else 0
+        hot_hashes = tuple(key_hash for key_hash, size in largest if size > average)
+        return cls(tuple(keys), bool(hot_hashes), hot_hashes)
+
+    def apart(self, rows: DataFrame, work: Callable[[DataFrame, Self], DataFrame]) -> DataFrame:
+        """Do ``work`` on the hot groups and on the rest separately, so that only the hot ones are split.
+
+        The rows are read twice, which pays if the work has several steps.
+        """
+        if not self.hot_hashes:
+            return work(rows, self)
+        is_hot = F.xxhash64(*self.keys).isin(*self.hot_hashes)
+        return work(rows.where(is_hot), self).unionByName(work(rows.where(~is_hot), Groups(self.keys, False)))
 
     def by(self, *more_keys: str) -> Self:
         """The same groups, divided by further keys."""
-        return replace(self, keys=(*self.keys, *more_keys))
+        return Groups((*self.keys, *more_keys), self.split)
 
     def gather(self, rows: DataFrame) -> DataFrame:
         """Bring the windows' shuffle forward, so that a step like ``distinct`` can share it."""
@@ -152,7 +165,8 @@ class Groups:
     def _scan_slices(self, rows: DataFrame, order: Order, running: dict[str, Running]) -> DataFrame:
         """Cut the sorted rows into even slices, scan each, and add what the others carry into it."""
         # Range bounds are sampled, so the slices are stored to make both readers see the same ones.
-        ranged = rows.repartitionByRange(*self.keys, *order)
+        slices = _shuffle_partitions(rows)
+        ranged = rows.repartitionByRange(slices, *self.keys, *order)
         sliced = materialize(ranged.withColumn("_slice", F.spark_partition_id()))
         part = [*self.keys, "_slice"]
         totals = sliced.groupBy(*part).agg(
@@ -164,7 +178,12 @@ class Groups:
         }
         # Only one group can cross each bound, so there are at most two carries per slice.
         carries = totals.withColumns(carried).where(" OR ".join(f"{name} IS NOT NULL" for name in running))
-        return sliced.join(F.broadcast(carries), part, "left").select(
+        one_per_task = sliced.repartitionById(slices, "_slice")
+        return one_per_task.join(F.broadcast(carries), part, "left").select(
             *rows.columns,
             *(run.combine(F.col(name), run.over(part, order)).alias(name) for name, run in running.items()),
         )
+
+
+def _shuffle_partitions(rows: DataFrame) -> int:
+    return int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))

@@ -4,10 +4,12 @@ import pytest
 
 from roomsift.operators.feed import SIGHTING, gate, gate_outcomes
 from roomsift.operators.gate_sweep import sweep_limits
+from roomsift.operators.groups import EASY_ROWS
 from roomsift.plans.feed import feed_gate
 from roomsift.settings import GateLimits
+from roomsift.sources.scratch import materialize
 from tests.feed_walk import accepted, random_feeds, walk
-from tests.support import RULES, frame, values, write_tables
+from tests.support import RULES, assert_same_rows, frame, physical_plan, values, write_tables
 
 ONE_FEED = [
     {"author": "u1", "post_link": "a"},
@@ -53,6 +55,14 @@ def test_gate_and_its_explanation_match_a_plain_walk(spark, limits):
     assert outcomes == [row[:4] for row in walk(rows, limits)]
 
 
+def test_outcomes_when_one_feed_has_most_sightings(spark):
+    rows, limits = random_feeds(seed=2), GateLimits(4, 3, 3)
+    rows += [rows[seq % 97] | {"run_id": 9, "group_id": "hot", "seq": seq} for seq in range(EASY_ROWS + 1)]
+    outcomes = gate_outcomes(materialize(frame(spark, "feed_sightings", rows)), RULES, limits)
+    assert "Union" in physical_plan(outcomes)
+    assert_same_rows(outcomes.select(*SIGHTING, "outcome").collect(), [row[:4] for row in walk(rows, limits)])
+
+
 def test_sweep_matches_a_walk_per_setting(spark):
     rows = random_feeds(seed=5)
     expected = []
