@@ -61,8 +61,8 @@ def contains_any(text: Column | str, terms: Collection[str]) -> Column:
 def first_tier_hit(text: Column, tiers: Sequence[tuple[str, Collection[str]]]) -> Column:
     """The label of the first (label, terms) tier with a term in the text, or null.
 
-    On texts as long as ads, plain substring searches take about half the time of a pattern. The
-    text is bound to a lambda variable so that it is computed once rather than once per term.
+    On texts as long as ads, plain substring searches are faster than a pattern. The text is
+    bound to a lambda variable so that it is computed once rather than once per term.
     """
 
     def label_of(bound: Column) -> Column:

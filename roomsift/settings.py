@@ -2,12 +2,19 @@
 
 from dataclasses import dataclass
 
+# The longest text, in code points, that is taken for a seeker's.
 SEEKER_MAX_LENGTH = 150
+
+# A feed's accepted posts, the age in days at which a post is stale, and the stale sighting that ends it.
 POST_CAP = 100
 DAYS_LIMIT = 5
 STALE_TOLERANCE = 5
+
+# The pages read per portal search, and the number of listings that makes a poster a suspected agent.
 PAGE_CAP = 50
 LISTING_THRESHOLD = 4
+
+# How long a sighting may take to arrive and still be counted, and how far out of order files may come.
 LATE_ALLOWANCE = "1 hour"
 DISORDER = "1 day"
 

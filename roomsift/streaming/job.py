@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable, Transform
 from roomsift.sources.scratch import short_lived_scratch
 from roomsift.sources.tables import stream_table
@@ -49,6 +50,7 @@ class StreamJob(ABC):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
+        self._tables: list[LayeredTable] = []
 
     def start(
         self,
@@ -63,13 +65,17 @@ class StreamJob(ABC):
         ``partitions`` replaces the session's number of shuffle partitions for this job. Every batch
         pays for each partition of state, and their number is fixed at the first start.
         """
+        checkpoint = f"{self.output_dir}/checkpoint"
+        if not exists(self.spark, checkpoint) and any(table.next_number() for table in self._tables):
+            # Batches would be numbered from 0 again and be taken for ones that are already stored.
+            raise RuntimeError(f"{self.output_dir} has tables but no checkpoint; use a new output folder")
         arrivals = stream_table(self.spark, inbox, self.source_table, files_per_batch)
         trigger = {"processingTime": every} if every else {"availableNow": True}
         writer = (
             self.prepare(arrivals)
             .writeStream.foreachBatch(self._store_batch)
             .outputMode("update")
-            .option("checkpointLocation", f"{self.output_dir}/checkpoint")
+            .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
         # No job emits rows when the watermark moves, so batches without new files are of no use.
@@ -92,8 +98,10 @@ class StreamJob(ABC):
         """The job's main table as it stands."""
 
     def table(self, name: str, schema: str, fold: Transform | None = None) -> LayeredTable:
-        """One of the job's tables."""
-        return LayeredTable(self.spark, f"{self.output_dir}/{name}", schema, fold)
+        """Declare one of the job's tables."""
+        table = LayeredTable(self.spark, f"{self.output_dir}/{name}", schema, fold)
+        self._tables.append(table)
+        return table
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         # Spark commits a batch's state only as the batch is read to its end. That must happen

@@ -206,3 +206,10 @@ def test_a_job_that_keeps_going_drops_copies_and_forgets_old_rows(spark, tmp_pat
     state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
     assert values(state.select("key.*"), "seq") == [10]
     assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+
+
+def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
+    job = SightingIngest(spark, str(tmp_path), RULES)
+    job.quarantine.add(0, frame(spark, "feed_sightings", [{"error": "timeout"}]))
+    with pytest.raises(RuntimeError, match="no checkpoint"):
+        job.start(f"{tmp_path}/inbox")
