@@ -1,4 +1,4 @@
-"""Connected components of a graph of names.
+"""Connected components of a graph of names or numbers.
 
 This is the alternating algorithm of Kiveris et al., "Connected Components in MapReduce and Beyond"
 (2014), which needs few passes even on long chains. After each pass every task also merges the
@@ -10,6 +10,7 @@ from collections.abc import Iterator
 import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.pandas.types import to_arrow_type
 
 from roomsift.operators.joins import lookup
 from roomsift.sources.scratch import materialize
@@ -17,16 +18,21 @@ from roomsift.sources.scratch import materialize
 # A task hands on what it has merged, and starts afresh, once it knows this many nodes.
 NODES_IN_MEMORY = 1_000_000
 
+Node = str | int
+
 
 def connected_components(edges: DataFrame, nodes_in_memory: int = NODES_IN_MEMORY) -> DataFrame:
-    """Rows of (node, root) for edges given as two string columns.
+    """Rows of (node, root) for edges given as two columns of one type.
 
     The root is the least node of its component. Every other node of the component has one row.
     """
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
     while True:
-        links = materialize(_merge_in_tasks(links.distinct(), nodes_in_memory))
+        links = materialize(links.distinct())
+        # The more edges a task holds, the more it merges, so each gets as many as it has room for.
+        tasks = links.count() // nodes_in_memory + 1
+        links = materialize(_merge_in_tasks(links.coalesce(tasks), nodes_in_memory))
         if _is_settled(links):
             return links
         links = _small_star(materialize(_large_star(links)))
@@ -53,11 +59,12 @@ def _is_settled(links: DataFrame) -> bool:
 
 def _merge_in_tasks(links: DataFrame, nodes_in_memory: int) -> DataFrame:
     """Replace each task's edges by stars that connect the same nodes."""
+    node_type = to_arrow_type(links.schema["node"].dataType)
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parent: dict[str, str] = {}
+        parent: dict[Node, Node] = {}
 
-        def root_of(node: str) -> str:
+        def root_of(node: Node) -> Node:
             while node in parent:
                 parent[node] = parent.get(parent[node], parent[node])
                 node = parent[node]
@@ -65,7 +72,7 @@ def _merge_in_tasks(links: DataFrame, nodes_in_memory: int) -> DataFrame:
 
         def stars() -> pa.RecordBatch:
             nodes = list(parent)
-            columns = [pa.array(nodes, pa.string()), pa.array(map(root_of, nodes), pa.string())]
+            columns = [pa.array(nodes, node_type), pa.array(map(root_of, nodes), node_type)]
             return pa.record_batch(columns, names=["node", "root"])
 
         for batch in batches:
@@ -78,4 +85,4 @@ def _merge_in_tasks(links: DataFrame, nodes_in_memory: int) -> DataFrame:
                     parent.clear()
         yield stars()
 
-    return links.mapInArrow(merge, "node string, root string")
+    return links.mapInArrow(merge, links.schema)

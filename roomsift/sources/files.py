@@ -23,6 +23,13 @@ def child_names(spark: SparkSession, path: str) -> Iterator[str]:
         yield from (status.getPath().getName() for status in file_system.listStatus(location))
 
 
+def make_folder(spark: SparkSession, path: str) -> str:
+    """Create a folder if it is missing, and return its full URI, which names the kind of storage."""
+    file_system, location = _locate(spark, path)
+    file_system.mkdirs(location)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
     """Create a new folder that is removed when the application ends, or by the function returned."""
     file_system, location = _locate(spark, path)
