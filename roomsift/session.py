@@ -1,6 +1,7 @@
 """A Spark session set up for these jobs. Any other session gives the same results."""
 
-from collections.abc import Mapping
+from collections.abc import Iterator, Mapping
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -25,3 +26,16 @@ def build_session(name: str = "roomsift", options: Mapping[str, str] | None = No
     """Get or create a session. Master, memory and partition counts are left to the cluster."""
     settings = {**SESSION_OPTIONS, **(options or {})}
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
+
+
+@contextmanager
+def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
+    """Change settings of the session for the queries that a ``with`` block starts."""
+    usual = {name: spark.conf.get(name) for name in settings}
+    try:
+        for name, value in settings.items():
+            spark.conf.set(name, value)
+        yield
+    finally:
+        for name, value in usual.items():
+            spark.conf.set(name, value)

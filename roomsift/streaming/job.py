@@ -8,6 +8,7 @@ from typing import ClassVar
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 
+from roomsift.session import changed_settings
 from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable, Transform
 from roomsift.sources.scratch import short_lived_scratch
@@ -24,19 +25,6 @@ def cached(rows: DataFrame) -> Iterator[DataFrame]:
         rows.unpersist()
 
 
-@contextmanager
-def _changed_settings(spark: SparkSession, settings: dict[str, str]) -> Iterator[None]:
-    """Change settings for as long as it takes a starting stream to copy them."""
-    usual = {name: spark.conf.get(name) for name in settings}
-    try:
-        for name, value in settings.items():
-            spark.conf.set(name, value)
-        yield
-    finally:
-        for name, value in usual.items():
-            spark.conf.set(name, value)
-
-
 class StreamJob(ABC):
     """Reads the files that arrive in a folder and keeps its tables and checkpoint in ``output_dir``.
 
@@ -82,7 +70,7 @@ class StreamJob(ABC):
         settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
         if partitions is not None:
             settings["spark.sql.shuffle.partitions"] = str(partitions)
-        with _changed_settings(self.spark, settings):
+        with changed_settings(self.spark, settings):
             return writer.start()
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
