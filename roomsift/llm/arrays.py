@@ -1,5 +1,7 @@
 """Array steps that the operators share. Rows of uneven size lie end to end, with their ``bounds``."""
 
+from collections.abc import Sequence
+
 import numpy as np
 import pyarrow as pa
 
@@ -35,14 +37,20 @@ def gram_hashes(hashes: np.ndarray, size: int) -> np.ndarray:
     return mix(grams)
 
 
-def row_hashes(columns: np.ndarray) -> np.ndarray:
-    """A hash of each record of some 64-bit columns. It equals the gram hash of the mixed values."""
-    hashes = np.zeros(columns.shape[1], np.uint64)
-    for column in columns:
-        hashes = hashes * GOLDEN + mix(column.view(np.uint64))
+def row_hashes(columns: Sequence[np.ndarray]) -> np.ndarray:
+    """A hash of each record of some integer columns. It equals the gram hash of the mixed values."""
+    hashes = mix(columns[0].astype(np.uint64))
+    for column in columns[1:]:
+        hashes *= GOLDEN
+        hashes += mix(column.astype(np.uint64))
     return mix(hashes)
 
 
+def narrow(values: np.ndarray) -> np.ndarray:
+    """Values that are not negative, in the smallest type that holds them."""
+    return values.astype(np.min_scalar_type(int(values.max(initial=0))), copy=False)
+
+
 def sliding_min(values: np.ndarray, size: int) -> np.ndarray:
     """The least of every ``size`` consecutive values."""
     have = 1

@@ -24,16 +24,22 @@ _MANY_RECORDS = 256
 
 
 def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], strings: pa.Array | None = None) -> dict:
-    """The ``BLOCK_FIELDS`` of records sorted by bucket, made of integers and perhaps a string."""
+    """The ``BLOCK_FIELDS`` of records sorted by bucket, made of integers and perhaps a string.
+
+    The first column is stored as differences, which are small if it ascends within each bucket.
+    """
     columns = [np.ascontiguousarray(column).view(f"<u{column.itemsize}") for column in columns]
     widths = bytes((int(column.max(initial=0)).bit_length() + 7) // 8 for column in columns)
+    starts, sizes = runs(buckets)
+    previous = np.roll(columns[0], 1)
+    previous[starts] = 0
+    columns[0] = columns[0] - previous
     planes = np.empty((sum(widths), len(buckets)), np.uint8)
     for column, width, first in zip(columns, widths, bounds_of(list(widths))):
         planes[first : first + width] = column.view(np.uint8).reshape(-1, column.itemsize).T[:width]
     data, edges = bytes_of(strings) if strings is not None else (None, None)
 
     compressor, blocks = zstandard.ZstdCompressor(level=1), []
-    starts, sizes = runs(buckets)
     for start, end in zip(starts.tolist(), (starts + sizes).tolist()):
         numbers = planes[:, start:end]
         parts = list(numbers) if end - start >= _MANY_RECORDS else [numbers.ravel()]
@@ -46,8 +52,8 @@ def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], strings: pa.Array |
     return {"bucket": pa.array(buckets[starts], pa.int32()), "block": pa.array(blocks, pa.binary())}
 
 
-def unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
-    """For every block in the batch, a matrix with a row for each column, and the bytes of the strings."""
+def unpack(batch: pa.RecordBatch) -> Iterator[tuple[list[np.ndarray], np.ndarray]]:
+    """For every block in the batch, its columns in small unsigned types, and the bytes of its strings."""
     decompressor = zstandard.ZstdDecompressor()
     for value in batch["block"].drop_null():
         block = value.as_py()
@@ -55,11 +61,14 @@ def unpack(batch: pa.RecordBatch) -> Iterator[tuple[np.ndarray, np.ndarray]]:
         widths = block[_HEADER_BYTES : _HEADER_BYTES + columns]
         body = np.frombuffer(decompressor.decompress(block[_HEADER_BYTES + columns :]), np.uint8)
         planes = iter(body[: sum(widths) * records].reshape(-1, records))
-        numbers = np.zeros((columns, records, 8), np.uint8)
-        for column, width in enumerate(widths):
+        numbers = []
+        for width in widths:
+            spread = np.zeros((records, 1 << max(width - 1, 0).bit_length()), np.uint8)
             for place in range(width):
-                numbers[column, :, place] = next(planes)
-        yield numbers.view("<i8")[:, :, 0], body[sum(widths) * records :]
+                spread[:, place] = next(planes)
+            numbers.append(spread.view(f"<u{spread.shape[1]}").ravel())
+        numbers[0] = numbers[0].cumsum(dtype=numbers[0].dtype) & (1 << 8 * widths[0]) - 1
+        yield numbers, body[sum(widths) * records :]
 
 
 def batch_of(schema: pa.Schema, **columns: Sequence) -> pa.RecordBatch:

@@ -12,6 +12,7 @@ about once in 500 million lookups, whatever the size of the table. With 64-bit t
 """
 
 import uuid
+from collections.abc import Sequence
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -20,7 +21,7 @@ from pyarrow.fs import FileSystem
 from pyspark import SparkFiles
 from pyspark.sql import SparkSession
 
-from roomsift.llm.arrays import numbered, row_hashes, runs, sort_order
+from roomsift.llm.arrays import bounds_of, narrow, numbered, row_hashes, runs, sort_order
 
 # A task maps at most so many shards of a table at a time.
 MAX_MAPPED = 8192
@@ -44,22 +45,23 @@ class HashTable:
         """The shard that each hash belongs to."""
         return (hashes % self.shards).view(np.int64)
 
-    def write(self, shard: int, hashes: np.ndarray, counts: np.ndarray) -> None:
-        """Store sorted, distinct hashes and a matrix with a row for each column of their counts.
+    def write(self, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
+        """Store sorted, distinct hashes and the columns of their counts.
 
         The file appears under its name only when it is whole, so a task may die or run twice.
         """
         distinct, codes = numbered(row_hashes(counts))
-        rows = np.zeros((len(distinct) + 1, self.columns), np.int64)
-        rows[codes + 1] = counts.T
+        examples = np.empty(len(distinct), np.int64)
+        examples[codes] = np.arange(len(codes))
+        rows = np.pad(np.stack([column[examples] for column in counts], axis=1), [(1, 0), (0, 0)])
         lead_bits = max(len(hashes).bit_length() - _SHARED_BITS, 1)
         leads, tails = self._cut(hashes, lead_bits)
-        starts = leads.searchsorted(np.arange((1 << lead_bits) + 1))
+        starts = bounds_of(np.bincount(leads, minlength=1 << lead_bits))
         arrays = {
-            "starts": _narrow(starts),
+            "starts": narrow(starts),
             "tails": np.append(tails, tails.dtype.type(0)),
-            "codes": _narrow(np.append(codes + 1, 0)),
-            "rows": _narrow(rows.ravel()),
+            "codes": narrow(np.append(codes + 1, 0)),
+            "rows": narrow(rows.ravel()),
         }
         batch = pa.record_batch({k: pa.LargeListArray.from_arrays([0, len(v)], v) for k, v in arrays.items()})
         storage, path = self._locate(shard)
@@ -73,17 +75,23 @@ class HashTable:
         if self.copied:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def lookup(self, hashes: np.ndarray) -> np.ndarray:
-        """A row of counts for each hash; zeros for one that is not stored."""
-        found = np.empty((len(hashes), self.columns), np.int64)
-        shards = self.shard_of(hashes)
-        order = sort_order(shards)
-        for start, size in zip(*runs(shards[order])):
-            places = order[start : start + size]
-            found[places] = self._search(int(shards[places[0]]), hashes[places])
-        return found
-
-    def _search(self, shard: int, hashes: np.ndarray) -> np.ndarray:
+    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+        """Some rows of counts, and the place of each hash's row among them. An absent hash gets zeros.
+
+        The hashes are sorted first, so each is searched once and each file is read front to back.
+        """
+        order = sort_order(self.shard_of(hashes) << 32 | (hashes >> 32).view(np.int64))
+        in_order = hashes.take(order)
+        first, repeats = runs(in_order)
+        wanted = in_order[first]
+        shards = self.shard_of(wanted)
+        found = [self._search(int(shards[at]), wanted[at : at + size]) for at, size in zip(*runs(shards))]
+        skipped = bounds_of([len(rows) for rows, _ in found])
+        places = np.empty(len(hashes), np.int32)
+        places[order] = np.concatenate([own + skip for (_, own), skip in zip(found, skipped)]).repeat(repeats)
+        return np.concatenate([rows for rows, _ in found], dtype=np.int64), places
+
+    def _search(self, shard: int, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         starts, tails, codes, rows = self._map(shard)
         leads, wanted = self._cut(hashes, len(starts).bit_length() - 1)
         place, end = starts[leads].astype(np.int64), starts[leads + 1].astype(np.int64)
@@ -91,7 +99,8 @@ class HashTable:
             probe = np.minimum(place + (1 << power), end)
             place += ((probe < end) & (tails[probe] <= wanted)) * (1 << power)
         is_stored = (place < end) & (tails[place] == wanted)
-        return rows.reshape(-1, self.columns).take(codes[place] * is_stored, axis=0)
+        used, places = numbered(codes[place] * is_stored)
+        return rows.reshape(-1, self.columns).take(used, axis=0), places
 
     def _cut(self, hashes: np.ndarray, lead_bits: int) -> tuple[np.ndarray, np.ndarray]:
         tails = hashes << lead_bits >> 64 - 8 * self.tail_bytes
@@ -111,7 +120,3 @@ class HashTable:
 
     def _locate(self, shard: int) -> tuple[FileSystem, str]:
         return FileSystem.from_uri(f"{self.folder.replace('s3a://', 's3://')}/shard-{shard}.arrow")
-
-
-def _narrow(values: np.ndarray) -> np.ndarray:
-    return values.astype(np.min_scalar_type(values.max()))

@@ -22,11 +22,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomsift.llm.arrays import bounds_of, gram_hashes, mix, numbered, owners, row_hashes, runs, sort_order
+from roomsift.llm.arrays import bounds_of, gram_hashes, mix, narrow, owners, row_hashes, runs, sort_order
 from roomsift.llm.blocks import BLOCK_FIELDS, batch_of, pack, unpack
 from roomsift.llm.hash_tables import HashTable
 from roomsift.llm.tasks import in_loads, on_texts, slices, task_count, text_slices, whole_text
 from roomsift.llm.words import LOWER_CASE, Words
+from roomsift.session import changed_settings
 from roomsift.sources.files import make_folder
 from roomsift.sources.scratch import scratch_folder
 
@@ -55,6 +56,11 @@ _COUNT_COLUMNS = 5
 _SENT_FIELDS = f"{BLOCK_FIELDS}, tallies array<bigint>"
 _TALLY_SIZE = 6
 
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
+# Columns of words and then of counts. Small types keep them in the processor's cache.
+Records = list[np.ndarray]
+
 
 @dataclass(frozen=True)
 class KneserNey:
@@ -81,16 +87,18 @@ class KneserNey:
     def _score(self, texts: pa.Array) -> dict:
         seen, ids, bounds = _in_vocabulary(texts, self.vocabulary)
         padded, places = _with_start_marks(ids, bounds, len(self.orders))
-        words = mix(padded.view(np.uint64))
+        words = mix(padded.astype(np.uint64))
 
+        # An order's rows hold its own counts, and also those of the next order's contexts.
         probability = np.full(len(places), 1 / (self.distinct_tokens + 1))
-        context = np.array([[*self.tallies[0, :3], self.tallies[0, 3:].sum()]])
+        contexts, context = np.array([[*self.tallies[0, :3], self.tallies[0, 3:].sum()]]), 0
         for size, (table, tally) in enumerate(zip(self.orders, self.tallies), 1):
-            rows = _look_up(table, gram_hashes(words, size))
-            count, total, discounts = rows[places - size + 1, 0], context[:, 0], _discounts(tally)
-            mass = count - discounts.take(count, mode="clip") + context[:, 1:] @ discounts[1:] * probability
-            probability = np.divide(mass, total, out=probability, where=total > 0)
-            context = rows.take(places - size, axis=0)[:, 1:]
+            (rows, row), discounts = table.lookup(gram_hashes(words, size)), _discounts(tally)
+            kept = rows[:, 0] - discounts.take(rows[:, 0], mode="clip")
+            total, spare = contexts[:, 0].take(context), (contexts[:, 1:] @ discounts[1:]).take(context)
+            mass = kept.take(row[places - size + 1]) + spare * probability
+            np.divide(mass, total, out=probability, where=total > 0)
+            contexts, context = rows[:, 1:], row[places - size]
 
         baseline = (seen + BASELINE_PRIOR) / (self.train_tokens + BASELINE_PRIOR * (self.distinct_tokens + 1))
         score = np.add.reduceat(np.log10(probability), bounds[:-1])
@@ -126,14 +134,14 @@ def train(
         return HashTable(uri, shards, columns, copy_to_executors or not uri.startswith("file:"), tail_bytes)
 
     vocabulary = new_table("words", task_count(texts), 2, tail_bytes=8)
-    words = _send(texts, lambda part: _tokens(part)[0].view(np.int64)[None], vocabulary, task_tokens)
+    words = _send(texts, lambda part: [_tokens(part)[0]], vocabulary, task_tokens)
     tokens, *by_count = _total_tallies(_store(words, 1, vocabulary, task_tokens, _with_ids))[0].tolist()
     vocabulary.publish(spark)
 
-    def ngrams(part: pa.Array) -> np.ndarray:
+    def ngrams(part: pa.Array) -> Records:
         _, ids, bounds = _in_vocabulary(part, vocabulary)
         padded, places = _with_start_marks(ids, bounds, order)
-        return np.stack([padded[places - back] for back in reversed(range(order))])
+        return [padded[places - back] for back in reversed(range(order))]
 
     shards = task_count(texts, tokens, task_tokens)
     tables = {size: new_table(f"order{size}", shards, _COUNT_COLUMNS) for size in range(1, order)}
@@ -167,54 +175,67 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _in_vocabulary(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, ...]:
     """The training count and the id of the texts' tokens, and the bounds of each text among them."""
     hashes, bounds = _tokens(texts)
-    return *_look_up(vocabulary, row_hashes(hashes[None])).T, bounds
+    rows, row = vocabulary.lookup(row_hashes([hashes]))
+    return *(narrow(column).take(row) for column in rows.T), bounds
 
 
 def _with_start_marks(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
     """The ids with start marks before each text, and the places of the tokens among them."""
     places = np.arange(len(ids)) + (owners(bounds) + 1) * (order - 1)
-    padded = np.full(places[-1] + 1, _START_ID)
+    padded = np.full(places[-1] + 1, _START_ID, ids.dtype)
     padded[places] = ids
     return padded, places
 
 
-def _look_up(table: HashTable, hashes: np.ndarray) -> np.ndarray:
-    distinct, places = numbered(hashes)
-    return table.lookup(distinct).take(places, axis=0)
+def _joined(parts: list[Records]) -> Records:
+    """All records of the parts, whose list is emptied to free them."""
+    records = [np.concatenate(columns) for columns in zip(*parts)]
+    parts.clear()
+    return records
+
 
+def _summed(records: Records, size: int, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, Records]:
+    """Sort records of ``size`` words by ``keys``, and add up neighbours with one hash. Gives those hashes."""
+    order = sort_order(keys)
+    hashes = hashes.take(order)
+    first, sizes = runs(hashes)
+    examples, last = order[first], first + sizes - 1
+    totals = (column.take(order).cumsum(dtype=np.int64)[last] for column in records[size:])
+    counts = [narrow(np.diff(total, prepend=0)) for total in totals]
+    return hashes[first], [*(column.take(examples) for column in records[:size]), *counts]
 
-def _summed(records: np.ndarray, size: int) -> tuple[np.ndarray, np.ndarray]:
-    """Add up the records with the same words. Returns their hashes, sorted, and the sums.
 
-    Records are the columns of a matrix, with ``size`` rows of words and then rows of counts.
-    """
+def _merged(parts: list[Records], size: int) -> tuple[np.ndarray, Records]:
+    """The sorted hashes of the distinct words in the parts, and one record for each."""
+    records = _joined(parts)
     hashes = row_hashes(records[:size])
-    order = sort_order(hashes)
-    first, sizes = runs(hashes[order])
-    sums = records.take(order[first], axis=1)
-    for row in range(size, len(records)):
-        sums[row] = np.diff(records[row, order].cumsum()[first + sizes - 1], prepend=0)
-    return hashes[order[first]], sums
+    return _summed(records, size, hashes, hashes)
+
 
+def _blocks(records: Records, size: int, table: HashTable) -> dict:
+    """The records packed for the shards of a table.
 
-def _blocks(records: np.ndarray, size: int, table: HashTable) -> dict:
-    """The summed records, packed for the shards of a table. Sorted first words compress to almost nothing."""
-    hashes, sums = _summed(records, size)
-    shards, order = table.shard_of(hashes), sort_order(sums[0].view(np.uint64))
-    order = order[sort_order(shards[order])]
-    return pack(shards[order], sums.take(order, axis=1))
+    One sort orders them by shard, then by first word, which thus compresses to a few bits, and
+    then by enough of the hash to bring nearly all equal records together for adding up.
+    """
+    hashes = row_hashes(records[:size])
+    first_word = records[0] >> max(int(records[0].max(initial=0)).bit_length() - 24, 0)
+    keys = (table.shard_of(hashes).view(np.uint64) << 24 | first_word) << 11 | hashes >> 53
+    hashes, sums = _summed(records, size, hashes, keys)
+    return pack(table.shard_of(hashes), sums)
 
 
-def _send(texts: DataFrame, words_of: Callable, table: HashTable, task_tokens: int) -> DataFrame:
-    """``_SENT_FIELDS`` that count the columns of the matrices which ``words_of`` makes from the texts."""
+def _send(
+    texts: DataFrame, words_of: Callable[[pa.Array], Records], table: HashTable, task_tokens: int
+) -> DataFrame:
+    """``_SENT_FIELDS`` that count the records which ``words_of`` makes from the texts."""
     schema = to_arrow_schema(StructType.fromDDL(_SENT_FIELDS))
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         parts = (words_of(rows["text"]) for rows in text_slices(batches, max_bytes=2 * task_tokens))
-        for load in in_loads(parts, lambda part: part.shape[1], task_tokens):
-            records = np.pad(np.hstack(load), [(0, 1), (0, 0)], constant_values=1)
-            load.clear()
-            yield batch_of(schema, **_blocks(records, len(records) - 1, table))
+        for load in in_loads(parts, lambda part: len(part[0]), task_tokens):
+            words = _joined(load)
+            yield batch_of(schema, **_blocks([*words, np.ones(len(words[0]), np.uint8)], len(words), table))
 
     carriers = texts.sparkSession.range(table.shards).selectExpr("int(id) AS bucket", "array() AS tallies")
     return texts.mapInArrow(count, _SENT_FIELDS).unionByName(carriers, allowMissingColumns=True)
@@ -225,7 +246,7 @@ def _store(
     size: int,
     table: HashTable,
     task_tokens: int,
-    complete: Callable[[np.ndarray, int, int], np.ndarray] = lambda counts, *_: counts,
+    complete: Callable[[Records, int, int], Records] = lambda counts, *_: counts,
     lower: HashTable | None = None,
 ) -> DataFrame:
     """Sum and store each shard of ``table``, and give the ``_SENT_FIELDS`` for the ``lower`` order."""
@@ -234,50 +255,43 @@ def _store(
     def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         carriers = []
 
-        def blocks() -> Iterable[np.ndarray]:
+        def blocks() -> Iterable[Records]:
             for batch in batches:
                 carriers.extend(batch.select(["bucket", "tallies"]).drop_null().to_pylist())
                 yield from (numbers for numbers, _ in unpack(batch))
 
-        hashes, sums = np.zeros(0, np.uint64), np.zeros((size + table.columns, 0), np.int64)
-        for load in in_loads(blocks(), lambda block: block.shape[1], task_tokens):
-            sums = np.hstack([sums[: len(load[0])], *load])
-            load.clear()
-            hashes, sums = _summed(sums, size)
+        hashes, sums = np.zeros(0, np.uint64), [np.zeros(0, np.uint8)] * (size + table.columns)
+        for load in in_loads(blocks(), lambda block: len(block[0]), 2 * task_tokens):
+            load.append(sums)
+            hashes, sums = _merged(load, size)
         ((shard, tallies),) = (carrier.values() for carrier in carriers)
         table.write(shard, hashes, complete(sums[size:], shard, table.shards))
 
-        seen = sums[: size + 1].compress(sums[size] > 0, axis=1)
-        del hashes, sums
-        tally = [seen[size].sum(), *np.bincount(np.minimum(seen[size], 5), minlength=_TALLY_SIZE)[1:]]
-        yield batch_of(schema, bucket=[shard], tallies=[tallies + tally])
+        *words, count = (column[sums[size] > 0] for column in sums[: size + 1])
+        having = np.bincount(np.minimum(count, 5).astype(np.uint8), minlength=_TALLY_SIZE)
+        yield batch_of(schema, bucket=[shard], tallies=[[*tallies, int(count.sum()), *having[1:].tolist()]])
         if lower:
-            yield batch_of(schema, **_blocks(_as_suffixes(seen), size - 1, lower))
-            yield batch_of(schema, **_blocks(_as_prefixes(seen), size - 1, lower))
+            yield batch_of(schema, **_blocks(_for_lower_order(words, count), size - 1, lower))
 
     return sent.repartitionById(table.shards, "bucket").mapInArrow(store, _SENT_FIELDS)
 
 
-def _as_suffixes(ngrams: np.ndarray) -> np.ndarray:
-    """Records that count each n-gram once for its last words."""
-    records = np.pad(ngrams[1:-1], [(0, _COUNT_COLUMNS), (0, 0)])
-    records[-_COUNT_COLUMNS] = 1
-    return records
-
-
-def _as_prefixes(ngrams: np.ndarray) -> np.ndarray:
-    """Records that add each n-gram to the continuations of its first words."""
-    count = ngrams[-1]
-    return np.vstack([ngrams[:-2], np.zeros_like(count), count, count == 1, count == 2, count > 2])
+def _for_lower_order(words: Records, count: np.ndarray) -> Records:
+    """Each n-gram counts once for its last words, and as a continuation of its first words."""
+    zero = np.zeros(len(count), np.uint8)
+    suffixes = [*words[1:], zero + 1, zero, zero, zero, zero]
+    return _joined([suffixes, [*words[:-1], zero, count, count == 1, count == 2, count > 2]])
 
 
-def _with_ids(counts: np.ndarray, shard: int, shards: int) -> np.ndarray:
+def _with_ids(counts: Records, shard: int, shards: int) -> Records:
     """Number a shard's words. Frequent words get small ids, which compress well in the shuffle."""
-    ids = np.empty(counts.shape[1], np.int64)
-    ids[np.argsort(-counts[0], kind="stable")] = np.arange(len(ids)) * shards + shard + _START_ID + 1
-    return np.stack([counts[0], ids])
+    ids = np.empty(len(counts[0]), np.uint64)
+    ids[sort_order(counts[0])[::-1]] = np.arange(len(ids)) * shards + shard + _START_ID + 1
+    return [counts[0], ids]
 
 
 def _total_tallies(sent: DataFrame) -> np.ndarray:
-    totals = sent.select(F.posexplode("tallies")).groupBy("pos").sum("col").collect()
+    """Run the counting. What it has stored is safe, so its shuffle files can go as soon as it ends."""
+    with changed_settings(sent.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
+        totals = sent.select(F.posexplode("tallies")).groupBy("pos").sum("col").collect()
     return np.array([total for _, total in sorted(totals)]).reshape(-1, _TALLY_SIZE)

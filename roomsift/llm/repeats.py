@@ -140,7 +140,8 @@ class _Passages:
 
     @classmethod
     def unpacked(cls, batch: pa.RecordBatch) -> Iterable[Self]:
-        return (cls(binary_array(data, bounds_of(rows[-1])), rows[:-1]) for rows, data in unpack(batch))
+        for (*places, sizes), data in unpack(batch):
+            yield cls(binary_array(data, bounds_of(sizes)), np.stack(places, dtype=np.int64))
 
     def packed(self) -> dict:
         by_bucket = self.take(sort_order(self.numbers[-1]))

@@ -68,6 +68,7 @@ def test_blocks_return_their_records():
     blocks = pa.record_batch(pack(buckets, columns, binary_array(data, bounds_of(sizes))))
     numbers, strings = zip(*unpack(blocks))
     assert blocks["bucket"].to_pylist() == [0, 3, 4]
+    numbers = [np.stack(block, dtype=np.int64) for block in numbers]
     assert (np.hstack(numbers) == columns).all() and (np.concatenate(strings) == data).all()
 
 
@@ -79,5 +80,6 @@ def test_hash_tables_find_what_was_stored_and_nothing_else(tmp_path):
     for shard in range(4):
         own = table.shard_of(stored) == shard
         table.write(shard, stored[own], counts[:, own])
-    assert (table.lookup(stored[::-1]) == counts.T[::-1]).all()
-    assert not table.lookup(random.integers(0, 2**64, 20_000, np.uint64)).any()
+    rows, places = table.lookup(np.tile(stored[::-1], 2))
+    assert (rows[places] == np.tile(counts, 2).T[::-1]).all()
+    assert not table.lookup(random.integers(0, 2**64, 20_000, np.uint64))[0].any()
