@@ -5,10 +5,10 @@ its tags by one pattern and no tree is built: an element is the position of its
 descendants are the positions up to its end.
 """
 
+import html
 import re
 from bisect import bisect_left, bisect_right
 from collections import defaultdict
-from html import unescape
 from html.entities import html5
 from typing import NamedTuple
 
@@ -31,6 +31,12 @@ _ATTRIBUTE = re.compile(
     rf"""([^{_SPACE}/=]++)(?:[{_SPACE}]*+=[{_SPACE}]*+(?:"([^"]*)"|'([^']*)'|([^{_SPACE}]*)))?"""
 )
 _ENTITY = re.compile(r"&#?\w+[;=]?", re.ASCII)
+_LONG_NUMBER = re.compile(r"&#(?=[0-9]{9})0*([0-9]{1,8})[0-9]*")
+
+
+def unescape(text: str) -> str:
+    """Decode entities. Eight digits are beyond Unicode already, and Python refuses to read thousands."""
+    return html.unescape(_LONG_NUMBER.sub(r"&#\1", text)) if "&" in text else text
 
 
 class Selector(NamedTuple):

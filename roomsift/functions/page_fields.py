@@ -130,10 +130,7 @@ READERS = {
 
 
 def read_page(kind: str, html: str | None, layout: Layout) -> dict:
-    """A page's raw values under the name of its kind; nothing if the page cannot be read."""
+    """A page's raw values under the name of its kind; nothing for an empty page or an unknown kind."""
     if not html or kind not in READERS:
         return {}
-    try:
-        return {kind: READERS[kind].read(Page(html), layout)}
-    except ValueError:
-        return {}
+    return {kind: READERS[kind].read(Page(html), layout)}

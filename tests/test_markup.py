@@ -52,8 +52,10 @@ def test_query_parameters_that_look_like_entities_are_kept():
     assert page.attribute(page.first(Selector("a")), "href") == "?x=1&copy=2&region=3©"
 
 
-def test_an_entity_that_cannot_be_decoded_makes_the_page_unreadable():
-    assert read_page("profile", f'<div class="text-body-info-profile">&#{"1" * 5_000};', Layout()) == {}
+def test_overlong_entities_cost_no_articles():
+    entities = (f"&#{'1' * 5_000};", f"&#{'0' * 5_000}65;", "&#66;")
+    html = "".join(f'<div role=article title="{e}"><div data-ad-preview=message>{e}</div></div>' for e in entities)
+    assert [article["preview"] for article in read_page("feed", html, Layout())["feed"]] == ["�", "A", "B"]
 
 
 def test_selectors_can_be_replaced():
