@@ -3,6 +3,7 @@
 Both ways of answering take distinct texts as (digest, content) and give rows of ``ANSWER``.
 """
 
+import logging
 from collections.abc import Callable, Sequence
 
 import pyarrow as pa
@@ -31,12 +32,23 @@ def ask_language_model(texts: DataFrame, model: LanguageModel) -> DataFrame:
     """The model's usable answers. It is called in the tasks, on whole texts.
 
     A reply without a valid status gives no row, and a chat id that is not in the text is dropped.
+    A call that raises, or gives the wrong number of replies, leaves only its own texts unanswered.
     """
 
+    def replies_to(prompts: list[str]) -> pa.Array:
+        try:
+            replies = pa.array(model(prompts), pa.string())
+            if len(replies) != len(prompts):
+                raise ValueError(f"{len(replies)} replies to {len(prompts)} prompts")
+            return replies
+        except Exception:
+            logging.getLogger(__name__).exception("%d texts stay unanswered", len(prompts))
+            return pa.nulls(len(prompts), pa.string())
+
     @F.arrow_udf("string")
     def ask(prompts: pa.Array) -> pa.Array:
         calls = (prompts.slice(start, PROMPTS_PER_CALL) for start in range(0, len(prompts), PROMPTS_PER_CALL))
-        return pa.array([reply for call in calls for reply in model(call.to_pylist())], pa.string())
+        return pa.chunked_array([replies_to(call.to_pylist()) for call in calls], pa.string()).combine_chunks()
 
     replies = texts.withColumn("reply", ask.asNondeterministic()(F.concat(F.lit(PROMPT), "content")))
     first_object = F.regexp_extract(F.lower("reply"), r"\{[^{}]*\}", 0)
@@ -52,13 +64,17 @@ def ask_language_model(texts: DataFrame, model: LanguageModel) -> DataFrame:
     )
 
 
+def training_posts(posts: DataFrame) -> DataFrame:
+    """The posts from whose verdicts ``ask_wording_model`` learns."""
+    return posts.where("review_label IN ('owner', 'agent')")
+
+
 def ask_wording_model(texts: DataFrame, labelled_posts: DataFrame) -> DataFrame:
     """Answers without an outside model: the status is learnt from people's verdicts.
 
     The chat id is the least one that the usual pattern finds. Without verdicts there are no answers.
     """
-    examples = labelled_posts.where("review_label IN ('owner', 'agent')")
-    model = WordingModel.fit(examples, F.expr("review_label = 'agent'"))
+    model = WordingModel.fit(training_posts(labelled_posts), F.expr("review_label = 'agent'"))
     if model is None:
         return empty_table(texts.sparkSession, ANSWER)
     answers = named(status="if(agent_score >= 0.5, 'agent', 'owner')", line_id=F.get(line_ids("content"), 0))

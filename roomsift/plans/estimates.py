@@ -6,8 +6,9 @@ from pkgutil import resolve_name
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from roomsift.functions.columns import named
 from roomsift.functions.text import digest
-from roomsift.models.offer_check import ANSWER, ask_language_model, ask_wording_model
+from roomsift.models.offer_check import ANSWER, ask_language_model, ask_wording_model, training_posts
 from roomsift.models.rent import RentModel
 from roomsift.models.wording import WordingModel
 from roomsift.operators.groups import first_per_key, spread
@@ -100,7 +101,8 @@ def language_model_post_check(
 
     ``model`` names a function, as "module:function", that turns a list of prompts into replies.
     Without one, no language model is asked: a word-count model learnt from ``review_label`` stands
-    in. Answers are kept per model, so a text is put to it only until it has been answered once.
+    in, and ``in_training`` marks the texts that it learnt from, on which its answer proves nothing.
+    Answers are kept per model, so a text is put to it only until it has been answered once.
     """
     posts = read_table(spark, data_dir, "saved_posts")
     ads = offers(posts).withColumn("digest", digest("content"))
@@ -114,8 +116,14 @@ def language_model_post_check(
     else:
         new_answers = ask_language_model(unanswered, resolve_name(model))
     answers.add(answers.next_number(), new_answers)
-    checks = lookup(ads, answers.read(), ["digest"], "left").select(
-        "row_id", "post_link", "status", "line_id", F.lit(answered_by).alias("answered_by")
+    learnt_from = training_posts(posts).where(F.lit(model is None))
+    marks = learnt_from.select(*named(digest=digest("content"), in_training="true")).distinct()
+    checks = lookup(ads, answers.read().join(marks, "digest", "left"), ["digest"], "left").select(
+        "row_id",
+        "post_link",
+        "status",
+        "line_id",
+        *named(answered_by=F.lit(answered_by), in_training="nvl(in_training, false)"),
     )
     return store(checks, output_dir, "offer_checks")
 

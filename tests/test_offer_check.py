@@ -6,7 +6,7 @@ from statistics import mean
 import pytest
 from pyspark import cloudpickle
 
-from roomsift.models.offer_check import PROMPT
+from roomsift.models.offer_check import PROMPT, PROMPTS_PER_CALL, ask_language_model
 from roomsift.plans.estimates import language_model_post_check
 from tests.support import given_tables, offer, records, values, write_tables
 
@@ -44,6 +44,26 @@ def test_replies_are_checked_and_only_unanswered_texts_asked_again(spark, tmp_pa
     assert check() == [owner, *[agent] * 5]
 
 
+def test_a_call_that_fails_or_falls_short_loses_only_its_own_texts(spark):
+    size = PROMPTS_PER_CALL
+
+    def unreliable(prompts):
+        call = int(prompts[0].split()[-1]) // size
+        if call == 1:
+            raise TimeoutError
+        return ['{"status": "owner"}'] * (len(prompts) - (call == 2))
+
+    texts = spark.range(0, 4 * size, 1, 1).selectExpr("id AS digest", "string(id) AS content")
+    assert values(ask_language_model(texts, unreliable), "digest") == [*range(size), *range(3 * size, 4 * size)]
+
+
+def test_stand_in_model_marks_the_texts_it_learnt_from(spark, tmp_path):
+    ads = [("mine", "owner"), ("fee", "agent"), ("mine", None), ("mine too", "skip")]
+    posts = [{"post_link": "", "content": offer(text), "review_label": label} for text, label in ads]
+    checks = language_model_post_check(spark, write_tables(tmp_path, saved_posts=posts))
+    assert values(checks.where("in_training"), "row_id") == [1, 2, 3] and checks.count() == 4
+
+
 def test_stand_in_model_on_verdicts_it_has_not_seen(spark, tmp_path):
     posts = records(given_tables("sf0.01"), "saved_posts")
     recent = [post for post in posts if post["saved_at"].month in (2, 3)]
@@ -56,4 +76,4 @@ def test_stand_in_model_on_verdicts_it_has_not_seen(spark, tmp_path):
 
 def test_stand_in_model_gives_no_answer_without_verdicts(spark, tmp_path):
     data_dir = write_tables(tmp_path, saved_posts=[{"post_link": "", "content": offer("agent")}])
-    assert language_model_post_check(spark, data_dir).collect() == [(1, "", None, None, "wording")]
+    assert language_model_post_check(spark, data_dir).collect() == [(1, "", None, None, "wording", False)]
