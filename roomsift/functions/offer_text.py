@@ -7,8 +7,8 @@ from roomsift.functions.text import ascii_digits, empty_to_null
 
 _START = r"(?<![0-9])(?<![0-9][.,])"
 _COUNT = r"([0-9]{1,3})(?![0-9])"
-# Four to seven digits, which leaves out water rates and the like.
-_AMOUNT = r"([1-9][0-9]{0,2},[0-9]{3}|[1-9][0-9]{3,5})(?![0-9]|,[0-9])"
+# Four digits or more, which leaves out water rates and the like.
+_AMOUNT = r"([1-9][0-9]{0,2}(?:,[0-9]{3})++|[1-9][0-9]{3,}+)(?![0-9]|,[0-9])"
 
 # The wordings of each fact, most reliable first. Each captures the value.
 WORDINGS = {
@@ -48,5 +48,5 @@ def room_facts(text: Column | str) -> dict[str, Column]:
         "area_sqm": stated["area"].cast("double"),
         "bedrooms": F.coalesce(stated["bedrooms"].cast("long"), no_bedroom),
         "bathrooms": stated["bathrooms"].cast("long"),
-        "price_value": F.replace(stated["rent"], F.lit(",")).cast("long"),
+        "price_value": F.replace(stated["rent"], F.lit(",")).try_cast("long"),
     }

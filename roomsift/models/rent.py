@@ -18,7 +18,8 @@ from roomsift.functions.columns import named
 from roomsift.operators.joins import lookup
 from roomsift.sources.scratch import materialize
 
-# The measures of a room, held within sane bounds. A missing one counts as that of a common room.
+# What a room's rate depends on. A missing measure counts as that of a common room. The slopes say
+# nothing about absurd measures, so the rate levels off there; the rent still follows the true area.
 MEASURES = {
     "log_area": "ln(least(greatest(area_sqm, 5), 1000))",
     "height": "least(nvl(floor_no, 15), 80) / 10",
@@ -47,7 +48,7 @@ class RentModel:
     @classmethod
     def fit(cls, rooms: DataFrame) -> Self | None:
         """Learn from rooms with a positive price and area; ``None`` if there are none."""
-        rated = _with_measures(rooms).withColumn("rate", F.expr("ln(price_value) - log_area"))
+        rated = _with_measures(rooms).withColumn("rate", F.expr("ln(price_value / area_sqm)"))
         median_rate = rated.select(F.percentile_approx("rate", 0.5)).first()[0]
         if median_rate is None:
             return None
@@ -58,10 +59,10 @@ class RentModel:
         return cls(slopes, condos.select("condo_name", level.alias("level")), overall_level)
 
     def estimate(self, rooms: DataFrame) -> DataFrame:
-        """Add ``estimated_rent``, which is positive and finite for any room."""
+        """Add ``estimated_rent``, which is positive and finite for any room with an area."""
         rate = F.coalesce("level", F.lit(self.overall_level)) + _linear_term(self.slopes)
         return lookup(_with_measures(rooms), self.levels, ["condo_name"], "left").select(
-            *rooms.columns, F.exp(rate + F.col("log_area")).alias("estimated_rent")
+            *rooms.columns, (F.exp(rate) * F.col("area_sqm")).alias("estimated_rent")
         )
 
 

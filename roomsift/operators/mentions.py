@@ -6,9 +6,9 @@ it covers a whole tile that starts within its first ``width`` characters. One eq
 therefore finds every place where a name may start, and a second one checks those places.
 """
 
-from collections.abc import Sequence
+from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from roomsift.operators.joins import lookup
@@ -16,6 +16,11 @@ from roomsift.operators.joins import lookup
 # Each name uses the widest tile that it is sure to cover. Texts are cut only to widths in use.
 TILE_WIDTHS = (6, 4, 2, 1)
 
+# Tiles up to this width are too many to become rows. A text keeps those whose hash, taken modulo
+# ``_MARKS``, is that of some name's tile.
+SHORT_TILE = 2
+_MARKS = 1 << 16
+
 
 def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Join ``texts`` (unique ``row_id``, ``text``) to the rows of ``names`` whose ``name`` they contain.
@@ -25,9 +30,14 @@ def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """
     fitting = " ".join(f"WHEN length(name) >= {2 * width - 1} THEN {width}" for width in TILE_WIDTHS)
     sized = names.where("name != ''").selectExpr("name", f"CASE {fitting} END AS width")
-    widths = sized.selectExpr("collect_set(width)").first()[0] or TILE_WIDTHS[:1]
+    leads = sized.selectExpr("*", "explode(sequence(0, width - 1)) AS lead")
+    tiles = leads.withColumn("tile", F.expr("xxhash64(substr(name, lead + 1, width))"))
+    short_marks = F.expr(f"collect_set(pmod(tile, {_MARKS})) FILTER (WHERE width <= {SHORT_TILE})")
+    marks = dict(tiles.groupBy("width").agg(short_marks).collect()) or {TILE_WIDTHS[0]: []}
+    # Names of one shape share an entry, so a tile that is common to many costs no more than a rare one.
+    shapes = tiles.groupBy("tile").agg(F.expr("collect_set(struct(lead, length(name) AS length)) AS shapes"))
     spans = (
-        lookup(_text_tiles(texts, widths), _name_tiles(sized), ["tile"])
+        lookup(text_tiles(texts, marks), shapes, ["tile"])
         .selectExpr("row_id", "tile_start", "inline(shapes)")
         .where("tile_start > lead")
         .groupBy("row_id")
@@ -42,23 +52,14 @@ def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     return lookup(candidates, names, ["name"])
 
 
-def _text_tiles(texts: DataFrame, widths: Sequence[int]) -> DataFrame:
-    """The hash and the position of every tile of every text."""
-    cuts = [F.regexp_extract_all("text", F.lit(f"(?s).{{{width}}}"), 0) for width in widths]
-    return (
-        texts.select("row_id", F.explode(F.array(*cuts)).alias("tiles"))
-        .selectExpr("row_id", "posexplode(tiles) AS (place, tile)")
-        .selectExpr("row_id", "place * length(tile) + 1 AS tile_start", "xxhash64(tile) AS tile")
-    )
-
+def text_tiles(texts: DataFrame, marks: Mapping[int, Sequence[int]]) -> DataFrame:
+    """The hash and the position of the texts' tiles of each width; of a width with marks, the marked."""
 
-def _name_tiles(sized: DataFrame) -> DataFrame:
-    """Per tile, the ``shapes`` of the names that have it: characters before it, and whole length.
+    def tiles_of(width: int) -> Column:
+        cuts = f"regexp_extract_all(text, '(?s).{{{width}}}', 0)"
+        tiles = f"transform({cuts}, (cut, n) -> struct(n * {width} + 1 AS tile_start, xxhash64(cut) AS tile))"
+        if listed := ", ".join(map(str, marks[width])):
+            tiles = f"filter({tiles}, it -> pmod(it.tile, {_MARKS}) IN ({listed}))"
+        return F.expr(tiles)
 
-    Names of one shape share an entry, so a tile that is common to many costs no more than a rare one.
-    """
-    return (
-        sized.selectExpr("*", "explode(sequence(0, width - 1)) AS lead")
-        .groupBy(F.expr("xxhash64(substr(name, lead + 1, width)) AS tile"))
-        .agg(F.expr("collect_set(struct(lead, length(name) AS length)) AS shapes"))
-    )
+    return texts.select("row_id", F.inline(F.concat(*map(tiles_of, marks))))

@@ -141,6 +141,16 @@ def test_rent_model_ignores_absurd_prices_and_prices_any_room(spark, tmp_path):
     assert median_test_error(rooms) < 0.02
 
 
+def test_estimates_follow_the_true_area(spark, tmp_path):
+    listings = [
+        {"url": str(area), "condo_name": "c", "price_text": "9000", "properties": [str(area)]}
+        for area in (30, 2_000, 4_000)
+    ]
+    listings[0]["fetched_at"] = DECEMBER
+    rooms = estimates.rent_estimate_model(spark, write_tables(tmp_path, listing_details=listings))
+    assert values(rooms, "estimated_rent") == pytest.approx([9_000, 600_000, 1_200_000])
+
+
 def test_rent_model_gives_no_estimate_without_training_rooms(spark, tmp_path):
     listing = {"condo_name": "c", "price_text": "9000", "properties": ["30"]}
     rooms = estimates.rent_estimate_model(spark, write_tables(tmp_path, listing_details=[listing]))

@@ -6,13 +6,15 @@ from statistics import mean
 
 import pytest
 
+from roomsift.functions.offer_text import room_facts
+from roomsift.operators import mentions
 from roomsift.operators.components import connected_components
 from roomsift.operators.listings import with_numbers
 from roomsift.operators.mentions import find_mentions
 from roomsift.operators.offer_records import known_condos, with_room_facts
 from roomsift.plans.leads import offer_room_records
 from roomsift.sources.tables import read_table
-from tests.support import assert_same_rows, given_tables, offer, values, write_tables
+from tests.support import assert_same_rows, evaluate, given_tables, offer, values, write_tables
 
 
 def test_components_of_chains_stars_and_loops_spread_over_tasks(crowded_spark):
@@ -46,6 +48,20 @@ def test_mentions_match_trying_every_name(spark):
     assert_same_rows(found.select("row_id", "name", "found_at").collect(), expected)
 
 
+def test_one_very_short_name_does_not_turn_every_character_into_a_row(spark, monkeypatch):
+    cut, made = mentions.text_tiles, []
+    monkeypatch.setattr(mentions, "text_tiles", lambda *args: made.append(cut(*args)) or made[-1])
+    texts = spark.createDataFrame([(1, "near elm court tower " * 100 + "z")], "row_id long, text string")
+    names = spark.createDataFrame([("z",), ("elm court tower",)], "name string")
+    assert values(find_mentions(texts, names), "name") == ["elm court tower", "z"]
+    assert made[0].count() == 2_101 // 6 + 1
+
+
+def test_rents_have_no_ceiling(spark):
+    rents = {"rent 1,250,000": 1_250_000, "2500000 baht": 2_500_000, "rent 999": None}
+    assert evaluate(spark, room_facts("text")["price_value"], rents) == rents
+
+
 def test_offers_become_room_records(spark, tmp_path):
     ads = {
         "ELM COURT II, tower B, 12th floor, 2 bedrooms 1 bath 45.5 sq.m. near Oak Loft. Rent: 18,500": (
