@@ -9,6 +9,7 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.plans import (
+    backfill,
     catalogs,
     estimates,
     feed,
@@ -26,7 +27,10 @@ from roomsift.sources.sinks import write_table
 
 log = logging.getLogger(__name__)
 
-JOB_MODULES = (feed, triage, rules, pages, portal, publishing, leads, estimates, catalogs, live, steps)
+JOB_MODULES = (
+    *(feed, triage, rules, pages, portal, backfill),
+    *(publishing, leads, estimates, catalogs, live, steps),
+)
 
 
 def jobs() -> dict[str, Callable[..., DataFrame]]:

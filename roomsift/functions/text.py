@@ -2,12 +2,19 @@
 
 import re
 from collections.abc import Collection, Sequence
+from itertools import groupby
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 THAI_DIGITS = "๐๑๒๓๔๕๖๗๘๙"
 
+# Up to this many terms are searched one by one in a long text. For more, one pattern is faster.
+FEW_TERMS = 40
+
+# A pattern branches on so many leading characters of its terms.
+_BRANCHING_DEPTH = 4
+
 
 def phrase_form(text: Column | str) -> Column:
     """Lower case with hyphens as spaces, so that "Co-Agent" reads "co agent"."""
@@ -45,31 +52,46 @@ def first_non_empty(*candidates: Column | str) -> Column:
 
 
 def contains_any(text: Column | str, terms: Collection[str]) -> Column:
-    """Whether a short text contains one of the terms. Never null; empty terms match nothing.
+    """Whether a text contains one of the terms. Never null; empty terms match nothing.
 
     The terms become one pattern, so the test stays in generated code however long the list is.
-    A leading test of the first character skips most positions cheaply.
+    A leading test of the first character skips most positions cheaply, and terms that start alike
+    share a branch.
     """
     terms = sorted(filter(None, terms))
     if not terms:
         return F.lit(False)
     initials = "".join(sorted({re.escape(term[0]) for term in terms}))
-    pattern = f"(?=[{initials}])(?:{'|'.join(map(re.escape, terms))})"
+    pattern = f"(?=[{initials}]){_branching_pattern(terms, _BRANCHING_DEPTH)}"
     return F.coalesce(F.rlike(text, F.lit(pattern)), F.lit(False))
 
 
+def _branching_pattern(terms: Sequence[str], depth: int) -> str:
+    """A pattern that matches wherever one of the sorted terms starts."""
+    if not terms[0] or len(terms) == 1:
+        return re.escape(terms[0])
+    if not depth:
+        return f"(?:{'|'.join(map(re.escape, terms))})"
+    branches = (
+        re.escape(initial) + _branching_pattern([term[1:] for term in alike], depth - 1)
+        for initial, alike in groupby(terms, lambda term: term[0])
+    )
+    return f"(?:{'|'.join(branches)})"
+
+
 def first_tier_hit(text: Column, tiers: Sequence[tuple[str, Collection[str]]]) -> Column:
     """The label of the first (label, terms) tier with a term in the text, or null.
 
-    On texts as long as ads, plain substring searches are faster than a pattern. The text is
-    bound to a lambda variable so that it is computed once rather than once per term.
+    The text is bound to a lambda variable so that it is computed once rather than once per term.
     """
 
-    def label_of(bound: Column) -> Column:
-        def occurs(term: Column) -> Column:
-            return F.contains(bound, term)
+    def has_term(bound: Column, terms: Collection[str]) -> Column:
+        if len(terms) > FEW_TERMS:
+            return contains_any(bound, terms)
+        return F.exists(term_array(terms), lambda term: F.contains(bound, term))
 
-        return F.coalesce(*(F.when(F.exists(term_array(terms), occurs), label) for label, terms in tiers))
+    def label_of(bound: Column) -> Column:
+        return F.coalesce(*(F.when(has_term(bound, terms), label) for label, terms in tiers))
 
     return F.get(F.transform(F.array(text), label_of), 0)
 
@@ -86,10 +108,12 @@ def lowercase_is_any(column: str, terms: Collection[str]) -> Column:
     return F.expr(f"coalesce(lower(`{column}`) IN ({_sql_strings(terms)}), false)")
 
 
-def _sql_strings(terms: Collection[str]) -> str:
-    """SQL literals, which hand a list over in one call where ``lit`` and ``isin`` make one per term.
-
-    The dollar sign is escaped too, because Spark would expand ``${name}``.
-    """
+def sql_string(text: str) -> str:
+    """A SQL literal. The dollar sign is escaped too, because Spark would expand ``${name}``."""
     escapes = {ord(character): f"\\u{ord(character):04x}" for character in "\\'$"}
-    return ", ".join(f"'{term.translate(escapes)}'" for term in terms if term)
+    return f"'{text.translate(escapes)}'"
+
+
+def _sql_strings(terms: Collection[str]) -> str:
+    """Literals hand a list over in one call, where ``lit`` and ``isin`` make one per term."""
+    return ", ".join(sql_string(term) for term in terms if term)

@@ -10,7 +10,7 @@ from roomsift.functions.columns import named
 from roomsift.functions.page_fields import Layout
 from roomsift.functions.urls import SOCIAL_SITE, group_url
 from roomsift.operators.groups import Groups, last_per_key, ordinal
-from roomsift.operators.joins import lookup
+from roomsift.operators.joins import having_keys, lookup, may_occur_in
 from roomsift.operators.pages import parse_pages, permalink_posts
 from roomsift.operators.pagination import FETCH_ORDER
 
@@ -115,12 +115,15 @@ def plan_reposts(
 ) -> DataFrame:
     """One planned share per target group, with the text and photos of the campaign's source post.
 
-    Only the latest fetch of a page that some campaign shares is parsed.
+    The latest fetch of each shared page is found without its markup, which is never shuffled: the
+    pages are parsed where they are read, and only those pages unless they are very many.
     """
     sharing = campaigns.where("source_url IS NOT NULL")
-    latest = last_per_key(pages.where("kind = 'permalink'"), ["url"], FETCH_ORDER)
-    needed = latest.join(sharing.selectExpr("source_url AS url").distinct(), "url")
-    sources = permalink_posts(parse_pages(needed, ["permalink"], layout))
+    permalinks = pages.where("kind = 'permalink'")
+    latest = last_per_key(permalinks.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
+    needed = having_keys(latest, sharing.selectExpr("source_url AS url"), ["url"]).select("fetch_id")
+    parsed = parse_pages(permalinks.where(may_occur_in(needed, "fetch_id")), ["permalink"], layout)
+    sources = permalink_posts(parsed).join(needed, "fetch_id")
     return (
         lookup(sharing, sources.withColumnRenamed("url", "source_url"), ["source_url"], "left")
         .selectExpr("*", "posexplode(array_compact(group_ids)) AS (place, group_id)")

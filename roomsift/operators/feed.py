@@ -7,7 +7,7 @@ feed nearer, repeats included. Only then are repeats dropped and the posts count
 
 from functools import partial
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named, with_computed_once
@@ -15,6 +15,7 @@ from roomsift.functions.dates import day_text, is_stale, label_parts, month_numb
 from roomsift.functions.rules import Rules
 from roomsift.operators.groups import Groups, first_per_key, top_per_key, total_so_far
 from roomsift.settings import GateLimits
+from roomsift.sources.scratch import materialize
 from roomsift.sources.tables import POST_COLUMNS
 
 FEED = ("run_id", "group_id")
@@ -110,13 +111,36 @@ def posts_before_cutoff(screened: DataFrame, stale: DataFrame, limits: GateLimit
 def gate(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()) -> DataFrame:
     """The accepted posts of every feed.
 
-    No feed is walked. Its first links and its first stale sightings decide everything, and both are
-    top-k questions that each task answers for its own rows before the shuffle. Copies of a row need
-    no pass of their own, as they share a link and a ``seq``.
+    Sightings are read, screened and dated once, and all steps share one shuffle by feed. Only a
+    feed too large for one task takes more passes, and its texts are shuffled once as well.
     """
-    screened = screen(sightings, rules)
-    stale = first_stale(with_stale(screened, limits.days_limit), limits)
-    return with_dates(posts_before_cutoff(screened, stale, limits)).select(*ACCEPTED_COLUMNS)
+
+    def accepted(rows: DataFrame, feeds: Groups) -> DataFrame:
+        decide = _from_first_rows if feeds.split else _in_one_shuffle
+        return decide(screen(rows, rules), limits).select(*ACCEPTED_COLUMNS)
+
+    return Groups.measure(sightings, FEED).apart(sightings, accepted)
+
+
+def _in_one_shuffle(screened: DataFrame, limits: GateLimits) -> DataFrame:
+    in_order = Window.partitionBy(*FEED).orderBy("seq")
+    distinct = screened.withColumn("previous", F.lag("seq").over(in_order)).where("NOT (previous <=> seq)")
+    counted = with_stale(distinct, limits.days_limit).withColumn("stales", F.count_if("stale").over(in_order))
+    firsts = first_sightings(counted.where(f"stales < {limits.ending_stale}"))
+    numbered = firsts.withColumn("accepted_no", F.row_number().over(in_order).cast("long"))
+    return numbered.where(f"accepted_no <= {limits.post_cap}")
+
+
+def _from_first_rows(screened: DataFrame, limits: GateLimits) -> DataFrame:
+    """Gate feeds without walking them, on their narrow columns, and then fetch the accepted posts.
+
+    A feed's first links and first stale sightings decide everything, and both are top-k questions
+    that each task answers for its own rows before the shuffle.
+    """
+    facts = materialize(with_stale(screened, limits.days_limit).select(*SIGHTING, "post_link", "stale"))
+    accepted = posts_before_cutoff(facts, first_stale(facts, limits), limits)
+    link = [*FEED, "post_link"]
+    return with_dates(first_sightings(screened).join(accepted.select(*link, "accepted_no"), link))
 
 
 def gate_outcomes(sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()) -> DataFrame:

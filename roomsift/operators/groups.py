@@ -12,6 +12,7 @@ from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named
 from roomsift.operators.joins import lookup
+from roomsift.sources.files import file_size
 from roomsift.sources.scratch import materialize
 
 # "auto" measures the groups; "always" and "never" save that pass where the answer is known.
@@ -31,10 +32,10 @@ def spread(rows: DataFrame) -> DataFrame:
 
     Worth it only ahead of costly per-row work. Larger inputs pass through without a shuffle.
     """
-    scans = rows._jdf.queryExecution().optimizedPlan().collectLeaves()
-    size = sum(int(scans.apply(place).stats().sizeInBytes()) for place in range(scans.size()))
-    cores = rows.sparkSession.sparkContext.defaultParallelism
-    return rows.repartition(cores) if size < cores * ROW_GROUP_BYTES else rows
+    spark, files = rows.sparkSession, rows.inputFiles()
+    cores = spark.sparkContext.defaultParallelism
+    row_groups = sum(file_size(spark, file) // ROW_GROUP_BYTES + 1 for file in files[:cores])
+    return rows.repartition(cores) if 0 < row_groups < cores else rows
 
 
 def top_per_key(rows: DataFrame, keys: Sequence[str], order: Order, limit: int, rank: str) -> DataFrame:

@@ -1,10 +1,15 @@
 """Joins that hold up when one key has a large share of all rows."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomsift.functions.text import sql_string
+
+# Rows with more keys than this are a backlog, beside which a full scan of a history is cheap.
+MAX_LISTED_KEYS = 2_000
+
 
 def lookup(rows: DataFrame, table: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """Join rows that may crowd on one key to a table with few rows per key.
@@ -25,11 +30,33 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
     return lookup(rows, others.select(*keys).distinct(), keys, "left_semi")
 
 
+def may_occur_in(rows: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> Column:
+    """A filter that passes the values which a number or text column has in ``rows``; all, if they are many.
+
+    It reaches the Parquet reader, which skips the row groups and pages that hold none of them.
+    """
+    found = [value for (value,) in rows.select(key).dropna().distinct().take(max_listed + 1)]
+    if not 0 < len(found) <= max_listed:
+        return F.lit(bool(found))
+    literals = (sql_string(value) if isinstance(value, str) else f"{value}L" for value in found)
+    return F.expr(f"{key} IN ({', '.join(literals)})")
+
+
+def narrowed_to(
+    rows: DataFrame, keys: Sequence[str], max_listed: int = MAX_LISTED_KEYS
+) -> Callable[[DataFrame], DataFrame]:
+    """A function that cuts a long history down to the keys of ``rows``.
+
+    Of a history that is stored in the order of the first key, it reads little more than that.
+    """
+    is_listed = may_occur_in(rows, keys[0], max_listed)
+    return lambda history: having_keys(history.where(is_listed), rows, keys)
+
+
 def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in a much longer history. ``rows`` is read twice.
+    """The rows whose key is not in a much longer history. ``rows`` is read several times.
 
-    An anti join would shuffle the whole history, as only its right side can be broadcast. While
-    the rows are few, cutting the history down to their keys first needs no more than a scan of it.
+    An anti join would shuffle the whole history, as only its right side can be broadcast, so the
+    history is cut down to the keys of the rows first.
     """
-    known = history.select(*keys).distinct().join(rows.select(*keys).distinct(), list(keys), "left_semi")
-    return lookup(rows, known, keys, "left_anti")
+    return lookup(rows, narrowed_to(rows, keys)(history.select(*keys)), keys, "left_anti")

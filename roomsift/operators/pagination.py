@@ -4,6 +4,8 @@ A walk starts at one of a run's start URLs and uses only the pages that this run
 fetch of each. Loops are not detected; the page cap ends them.
 """
 
+import math
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -15,9 +17,8 @@ from roomsift.sources.scratch import materialize
 # The exact wording of the pager link that leads on, leading space included.
 NEXT_TEXT = " Next ›"
 
-# A run with up to this many search pages is walked in one row. Spark searches a map entry by
-# entry, so the bound is far below what would fit in memory.
-ONE_ROW_PAGES = 2_000
+# How many times as long the paths get between two stored tables.
+GROWTH = 4
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 WALK = ("run_id", "start_no", "start_url")
@@ -39,23 +40,18 @@ def start_urls(runs: DataFrame) -> DataFrame:
     )
 
 
-def page_visits(
-    runs: DataFrame,
-    search_pages: DataFrame,
-    page_cap: int = PAGE_CAP,
-    one_row_pages: int = ONE_ROW_PAGES,
-) -> DataFrame:
+def page_visits(runs: DataFrame, search_pages: DataFrame, page_cap: int = PAGE_CAP) -> DataFrame:
     """One row per page of each walk, with its ``hop``, its links and, at the end, ``stop_reason``.
 
     The walks are worked out on fetch ids alone, and the pages' links are joined on afterwards.
     """
     if page_cap < 1:
         raise ValueError(f"page_cap must be at least 1, not {page_cap}")
-    hops = _walks(runs, search_pages, page_cap, one_row_pages).selectExpr(
+    hops = _walks(runs, search_pages, page_cap).selectExpr(
         *WALK, "size(path) AS hops", "posexplode(path) AS (place, fetch_id)"
     )
     pages = search_pages.selectExpr("fetch_id", "url", "links", _ONWARD)
-    return hops.join(pages, "fetch_id").selectExpr(
+    return lookup(hops, pages, ["fetch_id"]).selectExpr(
         *WALK,
         "bigint(place) + 1 AS hop",
         "url",
@@ -77,56 +73,32 @@ def visited_links(visits: DataFrame) -> DataFrame:
     )
 
 
-def _walks(runs: DataFrame, search_pages: DataFrame, page_cap: int, one_row_pages: int) -> DataFrame:
-    """Each walk's ``path`` of fetch ids. Only unusually large runs pay for the general method."""
-    steps = latest_fetches(search_pages).selectExpr("run_id", "url", "fetch_id", _ONWARD)
-    large_runs = search_pages.groupBy("run_id").count().where(f"count > {one_row_pages}")
-    if large_runs.isEmpty():
-        return _walk_in_one_row(runs, steps, page_cap)
-    sized = materialize(lookup(steps, large_runs, ["run_id"], "left"))
-    return _walk_in_one_row(runs, sized.where("count IS NULL"), page_cap).unionByName(
-        _walk_by_doubling(runs, sized.where("count IS NOT NULL"), page_cap)
-    )
-
-
-def _walk_in_one_row(runs: DataFrame, steps: DataFrame, page_cap: int) -> DataFrame:
-    """Each walk's ``path``, followed through a map of its run's pages. One shuffle for all hops."""
-    maps = steps.groupBy("run_id").agg(
-        F.expr("map_from_entries(collect_list((url, (fetch_id, onward_url)))) AS pages")
-    )
-    paths = f"""
-        transform(targets, start_url -> aggregate(
-            sequence(1, {page_cap}),
-            struct(CAST(array() AS array<bigint>) AS path, try_element_at(pages, start_url) AS page),
-            (walk, hop) -> if(walk.page IS NULL, walk, struct(
-                array_append(walk.path, walk.page.fetch_id) AS path,
-                try_element_at(pages, walk.page.onward_url) AS page)),
-            walk -> struct(start_url AS start_url, walk.path AS path)))"""
-    return (
-        runs.join(maps, "run_id")
-        .selectExpr("run_id", f"posexplode({paths}) AS (place, walk)")
-        .selectExpr("run_id", "bigint(place) + 1 AS start_no", "walk.*")
-    )
-
-
-def _walk_by_doubling(runs: DataFrame, steps: DataFrame, page_cap: int) -> DataFrame:
-    """Each walk's ``path``, for runs of any size.
+def _walks(runs: DataFrame, search_pages: DataFrame, page_cap: int) -> DataFrame:
+    """Each walk's ``path`` of fetch ids.
 
-    Every page holds the path that starts at it. Joining each unfinished path to the one at its end
-    doubles its length, so fifty hops take six joins, all keyed by page and none by run.
+    Every page holds the path that starts at it, and joining a path to the one at its end adds up
+    their lengths. So fifty hops take ten joins, all keyed by page and none by run.
     """
-    paths = materialize(steps.selectExpr("run_id", "url", "array(fetch_id) AS path", "onward_url"))
-    for _ in range((page_cap - 1).bit_length()):
-        unfinished = paths.where("onward_url IS NOT NULL")
-        if unfinished.isEmpty():
-            break
-        tails = paths.selectExpr("run_id", "url AS onward_url", "path AS tail", "onward_url AS beyond")
-        extended = unfinished.join(tails, ["run_id", "onward_url"], "left").selectExpr(
-            "run_id",
-            "url",
-            f"slice(concat(path, nvl(tail, array())), 1, {page_cap}) AS path",
-            "beyond AS onward_url",
+    steps = latest_fetches(search_pages).selectExpr("run_id", "url", "array(fetch_id) AS path", _ONWARD)
+    paths, length = materialize(steps), 1
+    while length * GROWTH < page_cap:
+        paths, length = materialize(_extended(paths, paths, GROWTH - 1)), length * GROWTH
+    starts = start_urls(runs).repartition(runs.sparkSession.sparkContext.defaultParallelism, *WALK)
+    setting_out = starts.selectExpr(*WALK, "start_url AS url", "array() AS path", "start_url AS onward_url")
+    walks = _extended(setting_out, paths, math.ceil(page_cap / length))
+    return walks.withColumn("path", F.slice("path", 1, page_cap))
+
+
+def _extended(walks: DataFrame, paths: DataFrame, times: int) -> DataFrame:
+    """Append to each walk, so many times, the path that starts where it leads."""
+    kept = [column for column in walks.columns if column not in ("path", "onward_url")]
+    tails = paths.selectExpr("run_id", "url AS reached", "path AS tail", "onward_url AS beyond")
+    for _ in range(times):
+        # A walk that has ended looks up its own start, since null would be one hot key for them all.
+        asking = walks.selectExpr("*", "nvl(onward_url, url) AS reached")
+        walks = lookup(asking, tails, ["run_id", "reached"], "left").selectExpr(
+            *kept,
+            "if(onward_url IS NULL OR tail IS NULL, path, concat(path, tail)) AS path",
+            "nvl2(onward_url, beyond, NULL) AS onward_url",
         )
-        paths = materialize(paths.where("onward_url IS NULL").unionByName(extended))
-    from_start = paths.selectExpr("run_id", "url AS start_url", "path")
-    return lookup(start_urls(runs), from_start, ["run_id", "start_url"])
+    return walks

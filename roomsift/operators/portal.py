@@ -13,7 +13,14 @@ from roomsift.functions.rules import Rules
 from roomsift.functions.urls import PORTAL_SITE, profile_url
 from roomsift.operators.groups import Groups, greatest_before, ordinal
 from roomsift.operators.joins import lookup
-from roomsift.operators.listings import KEPT, REJECTIONS, current_listings, screen_listings
+from roomsift.operators.listings import (
+    KEPT,
+    REJECTIONS,
+    ROOM_COLUMNS,
+    current_listings,
+    screen_listings,
+    with_room_record,
+)
 from roomsift.operators.pagination import WALK, page_visits, start_urls, visited_links
 from roomsift.settings import LISTING_THRESHOLD, PAGE_CAP
 
@@ -49,6 +56,22 @@ class Crawls:
         """All listing pages that the runs stored, with their ``outcome``."""
         return screen_listings(self.details, self.profiles, rules)
 
+    def kept(self, rules: Rules) -> DataFrame:
+        """The listings that pass the agent checks and name their poster."""
+        return self.screened(rules).where(F.col("outcome").isin(*KEPT) & F.isnotnull("owner"))
+
+
+def visited_rooms(crawls: Crawls, rules: Rules) -> DataFrame:
+    """The room record of every visit to a kept listing, from one walk and one join."""
+    return crawls.visits_to(with_room_record(crawls.kept(rules))).select(*VISIT, *ROOM_COLUMNS)
+
+
+def classify_rooms(rooms: DataFrame, threshold: int = LISTING_THRESHOLD) -> DataFrame:
+    """Add each poster's ``listing_count`` and ``owner_class`` to a stored table of visited rooms."""
+    counts = rooms.groupBy("run_id", "owner").agg(F.expr("count(*) AS listing_count"))
+    counted = lookup(rooms, counts, ["run_id", "owner"]).select(*rooms.columns, "listing_count")
+    return _with_owner_class(counted, threshold)
+
 
 def classify_listings(crawls: Crawls, rules: Rules, threshold: int = LISTING_THRESHOLD) -> DataFrame:
     """The visited listings that pass the agent checks, once per run, with their ``owner_class``.
@@ -57,9 +80,12 @@ def classify_listings(crawls: Crawls, rules: Rules, threshold: int = LISTING_THR
     counts as a room, so ``listing_count`` sums the ``visits`` of the poster's listings.
     """
     visits = crawls.links.groupBy(*LISTING).agg(F.expr("count(*) AS visits"))
-    kept = crawls.screened(rules).where(F.col("outcome").isin(*KEPT) & F.isnotnull("owner"))
     posters = Groups.measure(crawls.details.where("owner IS NOT NULL"), ["run_id", "owner"])
-    counted = posters.overall(kept.join(visits, list(LISTING)), listing_count=F.sum("visits"))
+    counted = posters.overall(crawls.kept(rules).join(visits, list(LISTING)), listing_count=F.sum("visits"))
+    return _with_owner_class(counted, threshold)
+
+
+def _with_owner_class(counted: DataFrame, threshold: int) -> DataFrame:
     return counted.withColumn(
         "owner_class", F.expr(f"if(listing_count < {threshold}, 'owner', 'expected_agent')")
     )

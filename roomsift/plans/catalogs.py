@@ -1,7 +1,8 @@
-"""The tables that outlive a run: the raw log, the two catalogues and the price history.
+"""The tables that outlive a run: the logs of posts, the two catalogues and the price history.
 
-All are loaded in whole runs, in any order. A run that is loaded again changes nothing, and a load
-that is stopped leaves the table as it was. A load writes only the keys that it touches.
+The logs take runs in part or whole. The others take whole runs, and refuse one that has changed.
+Loads may come in any order. One that is repeated changes nothing, and one that is stopped leaves
+the table as it was. A load writes only the keys that it touches.
 """
 
 import logging
@@ -13,8 +14,10 @@ from pyspark.sql import functions as F
 from roomsift.functions.columns import named
 from roomsift.functions.rules import Rules
 from roomsift.operators import history
-from roomsift.operators.feed import FEED, gate
-from roomsift.operators.joins import having_keys, lookup
+from roomsift.operators.feed import FEED, SIGHTING, gate
+from roomsift.operators.groups import last_per_key
+from roomsift.operators.joins import lookup, narrowed_to, unseen
+from roomsift.settings import GateLimits
 from roomsift.sources.layered import LayeredTable, RunTable
 from roomsift.sources.rule_sheet import read_rules
 from roomsift.sources.scratch import materialize
@@ -27,15 +30,26 @@ class RawPostLog:
     """Every accepted post of every run. Nothing is deduplicated across runs or groups."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._table = RunTable(spark, path, f"run_id bigint, group_id string, {POST_FIELDS}")
-
-    def append(self, posts: DataFrame, source: str = "gate") -> int:
-        """Add the runs that ``source`` has not delivered before, and return how many those are."""
-        return self._table.load(posts, lambda new: new.select(*FEED, *POST_COLUMNS), source)
+        feed = "run_id bigint, group_id string"
+        self._posts = LayeredTable(spark, f"{path}/rows", f"{feed}, {POST_FIELDS}")
+        self._keys = LayeredTable(spark, f"{path}/keys", f"{feed}, post string", sorted_by="run_id")
+
+    def append(self, posts: DataFrame, key: str = "post_link") -> int:
+        """Add the posts of a stored table that their feed has not logged yet, and return how many those are.
+
+        ``key`` tells the posts of one feed apart. Saved posts may repeat a link, and need "row_id".
+        """
+        number = self._posts.next_number()
+        keyed = posts.select(*FEED, *POST_COLUMNS, F.concat_ws("=", F.lit(key), key).alias("post"))
+        new = materialize(unseen(keyed, self._keys.read(number), [*FEED, "post"])) if number else keyed
+        if count := new.count():
+            self._keys.put(number, new.select(*FEED, "post"))
+            self._posts.add(number, new.drop("post"))
+        return count
 
     def read(self) -> DataFrame:
         """The logged posts."""
-        return self._table.read()
+        return self._posts.read()
 
     def summary(self) -> DataFrame:
         """The posts, distinct links and characters logged per run and group."""
@@ -47,6 +61,47 @@ class RawPostLog:
         return self.read().groupBy(*FEED).agg(*sizes)
 
 
+class FeedLog:
+    """The accepted posts of runs that may still be open, corrected as their late sightings come in.
+
+    A post that a late sighting displaces stays, with the load that did so in ``withdrawn_load``.
+    """
+
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        entry = f"""
+            run_id bigint, group_id string, seq bigint, logged_load bigint, withdrawn_load bigint,
+            {POST_FIELDS}, changed_load bigint"""
+        latest = partial(last_per_key, keys=SIGHTING, order=["changed_load"])
+        self._entries = LayeredTable(spark, path, entry, latest, sorted_by="run_id")
+
+    def load(self, sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()) -> None:
+        """Take all sightings so far of some runs. Loads count from 1, and only changes are written.
+
+        A withdrawn post that is accepted again, which takes other rules, is current once more.
+        """
+        number = self._entries.next_number()
+        stored = narrowed_to(sightings, ["run_id"])(self._entries.read_unfolded(number))
+        logged = self._entries.fold(stored).selectExpr(*SIGHTING, "struct(*) AS old")
+        accepted = gate(sightings, rules, limits).selectExpr(*SIGHTING, "struct(*) AS new")
+        changes = (
+            accepted.join(logged, list(SIGHTING), "full")
+            .where("(new IS NOT NULL) != (old IS NOT NULL AND old.withdrawn_load IS NULL)")
+            .withColumn("changed_load", F.lit(number + 1).cast("long"))
+            .selectExpr(
+                *SIGHTING,
+                "nvl(old.logged_load, changed_load) AS logged_load",
+                "if(new IS NULL, changed_load, NULL) AS withdrawn_load",
+                *(f"if(old IS NULL, new.{column}, old.{column}) AS {column}" for column in POST_COLUMNS),
+                "changed_load",
+            )
+        )
+        self._entries.add(number, changes)
+
+    def read(self) -> DataFrame:
+        """Every sighting that was ever logged."""
+        return self._entries.read().drop("changed_load")
+
+
 class PostCatalog:
     """One current, triaged row per post link."""
 
@@ -80,30 +135,31 @@ class ListingCatalog:
 class PriceHistory:
     """The dated versions of every listing's asking rent.
 
-    A late run can split a version in two, so the price readings are kept as well. Each load of
-    readings is followed by a layer with the rebuilt versions of just the URLs that it touched.
+    A late run can split a version in two, so the price readings are kept as well, in URL order.
+    Each load rebuilds the versions of just the URLs that it touches. They are written before the
+    readings and count only once those are complete.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self._readings = RunTable(spark, f"{path}/readings", history.PRICE_READING)
+        self._readings = RunTable(spark, f"{path}/readings", history.PRICE_READING, sorted_by="url")
         self._versions = LayeredTable(
             spark, f"{path}/versions", f"{history.PRICE_VERSION}, load_no int", _newest_versions
         )
 
     def merge(self, details: DataFrame) -> int:
         """Work new and late runs into the history. Returns the number of runs that were new."""
-        new_runs = self._readings.load(details, history.price_readings)
-        readings = self._readings.rows
-        # More than one step only if an earlier merge stopped between its readings and its versions.
-        for load_no in range(self._versions.next_number(), readings.next_number()):
-            loaded = readings.read_unfolded(load_no + 1, since=load_no)
-            rebuilt = history.price_versions(having_keys(readings.read(load_no + 1), loaded, ["url"]))
-            self._versions.add(load_no, rebuilt.withColumn("load_no", F.lit(load_no)))
-        return new_runs
+        return self._readings.load(details, self._rebuild_versions)
+
+    def _rebuild_versions(self, new_details: DataFrame) -> DataFrame:
+        load_no, readings = self._readings.rows.next_number(), materialize(history.price_readings(new_details))
+        earlier = narrowed_to(readings, ["url"])(self._readings.rows.read(load_no))
+        rebuilt = history.price_versions(readings.unionByName(earlier))
+        self._versions.put(load_no, rebuilt.withColumn("load_no", F.lit(load_no)))
+        return readings
 
     def read(self) -> DataFrame:
         """The history."""
-        return self._versions.read().drop("load_no")
+        return self._versions.read(self._readings.rows.next_number()).drop("load_no")
 
 
 def _newest_versions(versions: DataFrame) -> DataFrame:
@@ -114,12 +170,19 @@ def _newest_versions(versions: DataFrame) -> DataFrame:
 def update_raw_log(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Add a folder's saved posts, and the sightings that pass the gate, to the raw log."""
     raw_log = RawPostLog(spark, f"{output_dir}/raw_posts")
-    imported = raw_log.append(read_table(spark, data_dir, "saved_posts"), source="saved")
+    imported = raw_log.append(read_table(spark, data_dir, "saved_posts"), key="row_id")
     accepted = gate(read_table(spark, data_dir, "feed_sightings"), read_rules(spark, data_dir))
-    log.info("%d runs added to the raw log", imported + raw_log.append(materialize(accepted)))
+    log.info("%d posts added to the raw log", imported + raw_log.append(materialize(accepted)))
     return raw_log.summary()
 
 
+def update_feed_log(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
+    """Bring the feed log up to a folder's sightings, whose runs may still be open."""
+    feed_log = FeedLog(spark, f"{output_dir}/feed_log")
+    feed_log.load(read_table(spark, data_dir, "feed_sightings"), read_rules(spark, data_dir))
+    return feed_log.read()
+
+
 def update_post_catalog(spark: SparkSession, data_dir: str, output_dir: str) -> DataFrame:
     """Merge a folder's saved posts into the post catalogue."""
     catalog = PostCatalog(spark, f"{output_dir}/post_catalog")

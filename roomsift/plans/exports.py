@@ -1,17 +1,18 @@
 """The sets of files that the triage and portal jobs hand over."""
 
 import logging
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsift.functions.rules import FEED_OVERRIDES, Rules
 from roomsift.operators.listings import ROOM_COLUMNS
 from roomsift.operators.triage import agent_authors, offers, seekers
-from roomsift.sources.run_exports import overwrite_runs
+from roomsift.sources.run_exports import RunExports
 from roomsift.sources.sinks import read_written, run_together, write_table
+from roomsift.sources.tables import POST_FIELDS
 
 log = logging.getLogger(__name__)
 
@@ -46,34 +47,62 @@ def export_triage(
     )
 
 
-def export_triage_per_run(
-    labelled: DataFrame, runs: DataFrame, output_dir: str, file_format: str, runs_per_folder: int
-) -> None:
+def feed_exports(spark: SparkSession, output_dir: str, file_format: str = "parquet") -> RunExports:
+    """The exports that the whole feed job keeps for every run."""
+    post = f"run_id bigint, group_id string, seq bigint, {POST_FIELDS}"
+    schemas = {
+        "seekers": post,
+        "renters": f"{post}, status string",
+        "agent_authors": "run_id bigint, author string, count bigint",
+    }
+    return RunExports(spark, output_dir, schemas, file_format)
+
+
+def export_triage_per_run(labelled: DataFrame, runs: DataFrame, output_dir: str, file_format: str) -> None:
     """Write the same three outputs from triaged posts, replacing only the rows of ``runs``."""
-    as_seen = ["group_id", "seq"]
-    outputs = {
-        "seekers": (labelled.where("segment = 'seeker'").drop("segment", "status"), as_seen),
-        "renters": (labelled.where("segment = 'renter'").drop("segment"), as_seen),
-        "agent_authors": (agent_authors(labelled, ["run_id"]), [F.desc("count"), "author"]),
+    as_seen = labelled.sortWithinPartitions("run_id", "group_id", "seq")
+    feed_exports(labelled.sparkSession, output_dir, file_format).replace(
+        runs,
+        seekers=as_seen.where("segment = 'seeker'").drop("segment", "status"),
+        renters=as_seen.where("segment = 'renter'").drop("segment"),
+        agent_authors=agent_authors(labelled, ["run_id"]).orderBy("run_id", F.desc("count"), "author"),
+    )
+
+
+def portal_exports(spark: SparkSession, output_dir: str) -> RunExports:
+    """The CSV exports that the whole portal job keeps for every run."""
+    room = ", ".join(["run_id bigint", *(f"{column} string" for column in ROOM_COLUMNS)])
+    schemas = {
+        "owner_rooms": room,
+        "suspected_agent_rooms": room,
+        "suspected_agents": "run_id bigint, owner string, count bigint",
+        "unreadable_pages": "run_id bigint, fetch_id bigint, kind string, url string, problem string",
     }
-    writes = [
-        partial(overwrite_runs, rows, runs, f"{output_dir}/{name}", order, file_format, runs_per_folder)
-        for name, (rows, order) in outputs.items()
-    ]
-    run_together(labelled.sparkSession, *writes)
+    return RunExports(spark, output_dir, schemas, "csv")
+
+
+def export_rooms_per_run(rooms: DataFrame, unreadable: DataFrame, runs: DataFrame, output_dir: str) -> None:
+    """Write the outputs of ``export_rooms`` and the unreadable pages, replacing only the rows of ``runs``."""
+    outputs = _room_outputs(rooms, ["run_id", *ROOM_COLUMNS])
+    exports = portal_exports(rooms.sparkSession, output_dir)
+    log.info("exported rows: %s", exports.replace(runs, **outputs, unreadable_pages=unreadable))
 
 
 def export_rooms(rooms: DataFrame, output_dir: str) -> None:
     """Write ``owner_rooms``, ``suspected_agent_rooms`` and ``suspected_agents`` as CSV."""
-    suspected = rooms.where("owner_class = 'expected_agent'")
-    agents = suspected.groupBy("run_id", "owner").count()
-    outputs = {
-        "owner_rooms": rooms.where("owner_class = 'owner'").select(*ROOM_COLUMNS),
-        "suspected_agent_rooms": suspected.select(*ROOM_COLUMNS),
-        "suspected_agents": agents.orderBy(F.desc("count"), "owner", "run_id"),
-    }
+    outputs = _room_outputs(rooms, ROOM_COLUMNS)
     counts = run_together(
         rooms.sparkSession,
         *(partial(write_table, rows, f"{output_dir}/{name}", "csv") for name, rows in outputs.items()),
     )
     log.info("exported %d owner rooms, and %d rooms of %d suspected agents", *counts)
+
+
+def _room_outputs(rooms: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
+    suspected = rooms.where("owner_class = 'expected_agent'")
+    agents = suspected.groupBy("run_id", "owner").count()
+    return {
+        "owner_rooms": rooms.where("owner_class = 'owner'").select(*columns),
+        "suspected_agent_rooms": suspected.select(*columns),
+        "suspected_agents": agents.orderBy(F.desc("count"), "owner", "run_id"),
+    }

@@ -3,7 +3,6 @@
 With ``spaced_days``, a label such as "3 วัน" is read as three days ago rather than as today.
 """
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
@@ -18,19 +17,13 @@ from roomsift.operators.feed import (
     with_stale,
 )
 from roomsift.operators.gate_sweep import sweep_limits
-from roomsift.operators.triage import triage
-from roomsift.plans.catalogs import RawPostLog
-from roomsift.plans.exports import export_triage_per_run
-from roomsift.plans.pages import feed_post_extract
+from roomsift.plans.from_pages import process_feed_pages
+from roomsift.plans.inputs import chosen
 from roomsift.settings import DAYS_LIMIT, POST_CAP, STALE_TOLERANCE, GateLimits
-from roomsift.sources.rule_sheet import read_rules
-from roomsift.sources.run_exports import RUNS_PER_FOLDER
-from roomsift.sources.scratch import materialize, scratch_folder, store
-from roomsift.sources.sinks import run_together
+from roomsift.sources.rule_sheet import read_overrides, read_rules
+from roomsift.sources.scratch import scratch_folder, store
 from roomsift.sources.tables import read_runs, read_table
 
-log = logging.getLogger(__name__)
-
 
 def feed_collect_and_triage(
     spark: SparkSession,
@@ -42,27 +35,30 @@ def feed_collect_and_triage(
     stale_tolerance: int = STALE_TOLERANCE,
     spaced_days: bool = False,
     file_format: str = "parquet",
-    runs_per_folder: int = RUNS_PER_FOLDER,
+    runs: Sequence[int] = (),
+    groups: Sequence[str] = (),
+    overrides_file: str | None = None,
+    rule_csv: str | None = None,
+    rule_titles: Sequence[str] = (),
 ) -> DataFrame:
     """The whole feed job: read stored group pages, gate, log and triage their posts, and export.
 
-    The log takes each run once and the exports are replaced run by run, so after a stop the job is
-    simply started again. A run's exports never include posts of other runs.
+    Only the pages of the chosen ``runs`` and ``groups`` are parsed; by default, all. The log takes
+    each post once and the exports are replaced run by run, so the job is simply started again
+    after a stop, or when a run has stored more pages. Other runs' outputs stay as they are.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    limits = GateLimits(post_cap, days_limit, stale_tolerance)
-    rules = read_rules(spark, data_dir)
-    articles = _with_labels(materialize(feed_post_extract(spark, data_dir)), spaced_days)
-    accepted = gate(articles.selectExpr("*", "CAST(NULL AS string) AS error"), rules, limits)
-    labelled = materialize(triage(accepted.drop("accepted_no"), rules))
-    runs = read_table(spark, data_dir, "page_snapshots").where("kind = 'feed'").select("run_id")
-    new_runs, _ = run_together(
-        spark,
-        lambda: RawPostLog(spark, f"{output_dir}/raw_posts").append(labelled),
-        lambda: export_triage_per_run(labelled, runs.distinct(), output_dir, file_format, runs_per_folder),
+    feed_pages = read_table(spark, data_dir, "page_snapshots").where("kind = 'feed'")
+    pages = chosen(feed_pages, run_id=runs, group_id=groups)
+    return process_feed_pages(
+        pages,
+        pages.select("run_id"),
+        read_rules(spark, data_dir, rule_csv=rule_csv, rule_titles=rule_titles),
+        output_dir or scratch_folder(spark),
+        GateLimits(post_cap, days_limit, stale_tolerance),
+        read_overrides(spark, overrides_file),
+        spaced_days,
+        file_format,
     )
-    log.info("%d runs added to the raw log", new_runs)
-    return labelled
 
 
 def feed_gate(

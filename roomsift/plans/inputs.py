@@ -1,5 +1,7 @@
 """Inputs that several jobs put together in the same way."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -14,6 +16,14 @@ from roomsift.sources.scratch import materialize
 from roomsift.sources.tables import read_runs, read_table
 
 
+def chosen(rows: DataFrame, **choices: Sequence) -> DataFrame:
+    """The rows that have one of the given values in each named column. No values means any."""
+    for column, values in choices.items():
+        if values:
+            rows = rows.where(F.col(column).isin(*values))
+    return rows
+
+
 def read_parsed(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     """The stored pages of the given kinds, parsed."""
     pages = read_table(spark, data_dir, "page_snapshots").where(F.col("kind").isin(*kinds))

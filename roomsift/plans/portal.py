@@ -1,14 +1,14 @@
 """The portal job, from stored searches to owners' rooms, and the reports on its crawls."""
 
-import logging
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsift.functions.rules import Rules
+from roomsift.functions.rules import RULE_KINDS
 from roomsift.functions.urls import PORTAL_SITE
 from roomsift.operators.listings import (
     FILLED_IN_BY_HAND,
+    KEPT,
     NUMBER_COLUMNS,
     ROOM_COLUMNS,
     current_listings,
@@ -16,30 +16,27 @@ from roomsift.operators.listings import (
     with_numbers,
     with_room_record,
 )
-from roomsift.operators.pages import listing_fields, page_problem, profile_texts, search_results
 from roomsift.operators.portal import (
     LISTING,
     VISIT,
-    Crawls,
     changes_between_runs,
     classify_listings,
+    classify_rooms,
     missing_pages,
     poster_counts,
     rank_posters,
     search_funnel,
     sweep_thresholds,
+    visited_rooms,
 )
 from roomsift.plans.exports import export_rooms
-from roomsift.plans.inputs import read_crawls, read_parsed, read_portal_rules
+from roomsift.plans.from_pages import process_portal_pages
+from roomsift.plans.inputs import chosen, read_crawls, read_portal_rules
 from roomsift.settings import LISTING_THRESHOLD, PAGE_CAP
+from roomsift.sources.rule_sheet import read_rules
 from roomsift.sources.scratch import materialize, scratch_folder, store
-from roomsift.sources.sinks import run_together, write_table
 from roomsift.sources.tables import read_runs, read_table
 
-log = logging.getLogger(__name__)
-
-PORTAL_KINDS = ("search", "detail", "profile")
-
 
 def owner_listings(
     spark: SparkSession,
@@ -50,9 +47,11 @@ def owner_listings(
     listing_threshold: int = LISTING_THRESHOLD,
 ) -> DataFrame:
     """Find the rooms that owners let: walk the searches, reject agents, suspect frequent posters."""
-    crawls = read_crawls(spark, data_dir, page_cap)
     output_dir = output_dir or scratch_folder(spark)
-    return _discover(crawls, read_portal_rules(spark, data_dir), listing_threshold, output_dir)
+    visits = visited_rooms(read_crawls(spark, data_dir, page_cap), read_portal_rules(spark, data_dir))
+    rooms = store(classify_rooms(materialize(visits), listing_threshold), output_dir, "rooms")
+    export_rooms(rooms, output_dir)
+    return _from_page(rooms)
 
 
 def owner_discovery_from_pages(
@@ -62,33 +61,27 @@ def owner_discovery_from_pages(
     *,
     page_cap: int = PAGE_CAP,
     listing_threshold: int = LISTING_THRESHOLD,
+    runs: Sequence[int] = (),
+    rule_csv: str | None = None,
+    rule_titles: Sequence[str] = (),
 ) -> DataFrame:
     """The whole portal job: ``owner_listings`` for the runs that stored raw pages.
 
-    The pages are parsed once. Those that yield nothing are listed in ``unreadable_pages``.
+    Only the pages of the chosen ``runs`` are parsed, by default those of all, and only their
+    exports are replaced. Pages that yield nothing are listed in ``unreadable_pages``.
     """
-    output_dir = output_dir or scratch_folder(spark)
-    rules = read_portal_rules(spark, data_dir)
-    parsed = materialize(read_parsed(spark, data_dir, *PORTAL_KINDS))
-    runs = read_runs(spark, data_dir, "portal", "html")
-    crawls = Crawls(runs, search_results(parsed), listing_fields(parsed), profile_texts(parsed), page_cap)
-    unreadable = parsed.select(
-        "fetch_id", "run_id", "kind", "url", page_problem(PORTAL_KINDS).alias("problem")
-    ).where("problem IS NOT NULL")
-    rooms, unreadable_count = run_together(
-        spark,
-        lambda: _discover(crawls, rules, listing_threshold, output_dir),
-        lambda: write_table(unreadable, f"{output_dir}/unreadable_pages", "csv"),
+    rooms = process_portal_pages(
+        read_table(spark, data_dir, "page_snapshots"),
+        chosen(read_runs(spark, data_dir, "portal", "html"), run_id=runs),
+        read_rules(spark, data_dir, RULE_KINDS, rule_csv, rule_titles),
+        output_dir or scratch_folder(spark),
+        page_cap,
+        listing_threshold,
     )
-    log.info("%d pages could not be read", unreadable_count)
-    return rooms
+    return _from_page(rooms)
 
 
-def _discover(crawls: Crawls, rules: Rules, threshold: int, output_dir: str) -> DataFrame:
-    listings = with_room_record(classify_listings(crawls, rules, threshold))
-    visits = crawls.visits_to(listings).select(*VISIT, *ROOM_COLUMNS, "listing_count", "owner_class")
-    rooms = store(visits, output_dir, "rooms")
-    export_rooms(rooms, output_dir)
+def _from_page(rooms: DataFrame) -> DataFrame:
     from_page = [column for column in ROOM_COLUMNS if column not in ("url", *FILLED_IN_BY_HAND)]
     return rooms.select(*VISIT, "url", *from_page, "listing_count", "owner_class")
 
@@ -119,6 +112,12 @@ def listing_agent_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
     return screened.where("has_detail").select(*LISTING, "fetch_id", "owner", "outcome")
 
 
+def listing_broker_cascade(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every listing's deciding check, and whether that check ``kept`` it."""
+    outcomes = listing_agent_cascade(spark, data_dir)
+    return outcomes.withColumn("kept", outcomes.outcome.isin(*KEPT))
+
+
 def listing_project(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every listing of every run as the thirteen-column room record."""
     listings = current_listings(read_table(spark, data_dir, "listing_details"))

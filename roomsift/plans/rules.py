@@ -8,20 +8,25 @@ from pyspark.sql import functions as F
 
 from roomsift.functions.rules import FEED_OVERRIDES, RULE_KINDS, SINGLE_OVERRIDE
 from roomsift.operators.rule_audit import term_hits
+from roomsift.operators.rule_hints import name_lookalikes, telling_phrases
 from roomsift.operators.triage import confusion_matrix, override_changes
-from roomsift.sources.rule_sheet import read_rule_sheet, read_rules, rule_cells
+from roomsift.sources.rule_sheet import read_rule_sheet, read_rules, require_stored_lists, rule_cells
 from roomsift.sources.tables import read_table
 
 log = logging.getLogger(__name__)
 
 
-def rule_sheet_load(spark: SparkSession, data_dir: str) -> DataFrame:
+def rule_sheet_load(
+    spark: SparkSession, data_dir: str, *, rule_csv: str | None = None, rule_titles: Sequence[str] = ()
+) -> DataFrame:
     """The sheet's five lists as one table of lowercased terms, with the cells behind each."""
-    rules = read_rules(spark, data_dir, RULE_KINDS)
+    cells = rule_cells(read_rule_sheet(spark, data_dir, rule_csv, rule_titles))
+    terms = cells.groupBy("kind", "term").agg(F.expr("count(*) AS cells"))
+    sizes = dict(terms.groupBy("kind").count().collect())
+    require_stored_lists(spark, data_dir, [kind for kind in RULE_KINDS if kind not in sizes], rule_csv)
     for kind in RULE_KINDS:
-        log.info("%s: %d terms", kind, len(getattr(rules, kind)))
-    cells = rule_cells(read_rule_sheet(spark, data_dir))
-    return cells.groupBy("kind", "term").agg(F.expr("count(*) AS cells"))
+        log.info("%s: %d terms", kind, sizes.get(kind, 0))
+    return terms
 
 
 def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -34,6 +39,24 @@ def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def listed_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Listed agents who slip past the blocklist under a retyped name, in the groups and on the portal."""
+    post_names = ("explode(array(author, shared_author)) AS name", "post_link AS link")
+    uses = (
+        read_table(spark, data_dir, "feed_sightings")
+        .selectExpr(*post_names)
+        .union(read_table(spark, data_dir, "saved_posts").selectExpr(*post_names))
+        .union(read_table(spark, data_dir, "listing_details").select("owner", "url"))
+    )
+    terms = rule_cells(read_rule_sheet(spark, data_dir), ["agent_name"])
+    return name_lookalikes(uses, terms, read_rules(spark, data_dir))
+
+
+def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Owner and agent phrases that reviewed offers suggest, with the undecided offers each would settle."""
+    return telling_phrases(read_table(spark, data_dir, "saved_posts"), read_rules(spark, data_dir))
+
+
 def override_list_impact(
     spark: SparkSession,
     data_dir: str,

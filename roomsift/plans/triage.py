@@ -1,6 +1,7 @@
 """Triage of saved and exported posts, and the reports on it."""
 
 import logging
+from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -15,7 +16,7 @@ from roomsift.operators.triage import (
 )
 from roomsift.plans.exports import export_triage
 from roomsift.sources.post_csv import parse_post_csv_texts, read_post_csv_folder
-from roomsift.sources.rule_sheet import read_rules
+from roomsift.sources.rule_sheet import read_overrides, read_rules
 from roomsift.sources.scratch import scratch_folder, store
 from roomsift.sources.sinks import write_table
 from roomsift.sources.tables import POST_COLUMNS, read_table
@@ -24,12 +25,20 @@ log = logging.getLogger(__name__)
 
 
 def post_triage(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, file_format: str = "parquet"
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    file_format: str = "parquet",
+    overrides_file: str | None = None,
+    rule_csv: str | None = None,
+    rule_titles: Sequence[str] = (),
 ) -> DataFrame:
     """Split saved posts into seekers and offers, label the offers, and export the results."""
     posts = read_table(spark, data_dir, "saved_posts").select("row_id", "run_id", *POST_COLUMNS)
     output_dir = output_dir or scratch_folder(spark)
-    return export_triage(posts, read_rules(spark, data_dir), output_dir, file_format=file_format)
+    rules = read_rules(spark, data_dir, rule_csv=rule_csv, rule_titles=rule_titles)
+    return export_triage(posts, rules, output_dir, read_overrides(spark, overrides_file), file_format)
 
 
 def posts_csv_scan(
@@ -45,9 +54,9 @@ def posts_csv_scan(
         parsed = parse_post_csv_texts(read_table(spark, data_dir, "post_csv_files"))
     output_dir = output_dir or scratch_folder(spark)
     records = store(parsed, output_dir, "csv_records")
-    invalid = records.where("NOT valid").select("file_id", "record")
+    invalid = records.where("NOT valid").select("file_id", "file", "record")
     log.info("%d invalid records set aside", write_table(invalid, f"{output_dir}/invalid_records"))
-    return records.drop("record")
+    return records.drop("file", "record")
 
 
 def csv_post_triage(

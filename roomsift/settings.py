@@ -14,9 +14,8 @@ STALE_TOLERANCE = 5
 PAGE_CAP = 50
 LISTING_THRESHOLD = 4
 
-# How long a sighting may take to arrive and still be counted, and how far out of order files may come.
+# How long a sighting may take to arrive and still be counted.
 LATE_ALLOWANCE = "1 hour"
-DISORDER = "1 day"
 
 
 @dataclass(frozen=True)

@@ -1,6 +1,7 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can read."""
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable
+from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
 
@@ -16,11 +17,10 @@ def exists(spark: SparkSession, path: str) -> bool:
     return file_system.exists(location)
 
 
-def child_names(spark: SparkSession, path: str) -> Iterator[str]:
-    """The names in a folder; none if the folder does not exist."""
-    file_system, location = _locate(spark, path)
-    if file_system.exists(location):
-        yield from (status.getPath().getName() for status in file_system.listStatus(location))
+def file_size(spark: SparkSession, uri: str) -> int:
+    """The bytes of a file, named as in ``DataFrame.inputFiles``."""
+    file_system, location = _locate(spark, unquote(uri))
+    return file_system.getFileStatus(location).getLen()
 
 
 def make_folder(spark: SparkSession, path: str) -> str:

@@ -1,14 +1,15 @@
 """Parquet tables that grow load by load and stay readable if a load is stopped halfway."""
 
+from bisect import bisect_left
 from collections.abc import Callable
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsift.operators.joins import lookup
-from roomsift.sources.files import child_names, exists
-from roomsift.sources.sinks import write_table
+from roomsift.operators.joins import lookup, narrowed_to
+from roomsift.sources.files import exists
+from roomsift.sources.scratch import materialize
 from roomsift.sources.tables import empty_table
 
 Transform = Callable[[DataFrame], DataFrame]
@@ -22,8 +23,12 @@ class LayeredTable:
     again. Adding a layer is therefore all or nothing, and leaves the other rows where they are.
 
     With ``fold``, which merges the rows that share a key, the table is an upserted one: reading
-    folds the layers. To keep them few, every 16th layer takes in the 15 before it, every 256th the
-    255 before it, and so on. ``fan_in`` is that 16 and must stay the same for the table's life.
+    folds the layers. With ``sorted_by``, every layer is stored in the order of that column, so
+    that ``narrowed_to`` finds a few keys without reading the rest.
+
+    Both kinds are read at every load. To keep their folders few, every 16th layer takes in the 15
+    before it, every 256th the 255 before it, and so on. ``fan_in`` is that 16. It and the kind
+    must stay the same for the table's life.
     """
 
     spark: SparkSession
@@ -31,12 +36,14 @@ class LayeredTable:
     schema: str
     fold: Transform | None = None
     fan_in: int = 16
+    sorted_by: str | None = None
 
     def next_number(self) -> int:
-        """The number of complete layers."""
-        names = [name for name in child_names(self.spark, self.path) if name.startswith("layer=")]
-        numbers = sorted((int(name.removeprefix("layer=")) for name in names), reverse=True)
-        return next((number + 1 for number in numbers if self._is_complete(number)), 0)
+        """The number of complete layers. They have no gaps, so a few probes find it without a listing."""
+        beyond = 1
+        while self._is_complete(beyond - 1):
+            beyond *= 2
+        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self._is_complete(n))
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it was before layer ``before`` was added."""
@@ -55,10 +62,17 @@ class LayeredTable:
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store the rows as layer ``number``, unless an earlier attempt has completed it."""
-        if self._is_complete(number):
-            return
+        if not self._is_complete(number):
+            self.put(number, rows)
+
+    def put(self, number: int, rows: DataFrame) -> None:
+        """Store a layer even if it is complete, in a ledger that counts only as far as another table."""
         if (span := self._span(number)) > 1:
-            rows = self.fold(self.read_unfolded(number, since=number + 1 - span).unionByName(rows))
+            rows = self.read_unfolded(number, since=number + 1 - span).unionByName(rows)
+            rows = self.fold(rows) if self.fold else rows
+            rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
+        if self.sorted_by:
+            rows = rows.sortWithinPartitions(self.sorted_by)
         writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
         writer.parquet(self.folder(number), mode="overwrite")
 
@@ -72,7 +86,7 @@ class LayeredTable:
     def _span(self, number: int) -> int:
         """How many layers a folder stands for, its own included."""
         span = 1
-        while self.fold and (number + 1) % (span * self.fan_in) == 0:
+        while (self.fold or self.sorted_by) and (number + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         return span
 
@@ -80,28 +94,39 @@ class LayeredTable:
 class RunTable:
     """A layered table that is loaded in whole runs and takes each run only once.
 
-    A ledger beside the rows lists the runs of each layer. It is written first and counts only
-    when the rows are complete too, so a load that was stopped is simply done again.
+    A ledger beside the rows lists each run with a checksum of its rows. It is written first and
+    counts only when the rows are complete too, so a load that was stopped is simply done again.
     """
 
-    def __init__(self, spark: SparkSession, path: str, schema: str, fold: Transform | None = None) -> None:
-        self.rows = LayeredTable(spark, f"{path}/rows", schema, fold)
-        self._ledger = LayeredTable(spark, f"{path}/runs", "run_id bigint, source string")
+    def __init__(
+        self, spark: SparkSession, path: str, schema: str, fold: Transform | None = None, **layout: str
+    ) -> None:
+        self.rows = LayeredTable(spark, f"{path}/rows", schema, fold, **layout)
+        entry = "run_id bigint, checksum decimal(38, 0)"
+        self._ledger = LayeredTable(spark, f"{path}/runs", entry, sorted_by="run_id")
 
     def read(self) -> DataFrame:
         """The table after the last complete load."""
         return self.rows.read()
 
-    def load(self, rows: DataFrame, shape: Transform, source: str = "") -> int:
+    def load(self, rows: DataFrame, shape: Transform) -> int:
         """Add ``shape`` of the rows of the runs that are new, and return how many those are.
 
-        Run ids are told apart by ``source``. The rows are read twice, so pass a stored table.
+        A known run with other rows than before was not whole then, or is not now. It cannot be
+        merged a second time, so the load is refused. The rows are read twice; pass a stored table.
         """
         number = self.rows.next_number()
-        runs = rows.select("run_id", F.lit(source).alias("source")).distinct()
-        unknown = runs.join(self._ledger.read(before=number), ["run_id", "source"], "left_anti")
-        count = write_table(unknown, self._ledger.folder(number))
+        checksum = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)"))
+        runs = materialize(rows.groupBy("run_id").agg(checksum.alias("checksum")))
+        known = narrowed_to(runs, ["run_id"])(self._ledger.read(before=number))
+        compared = runs.join(known.withColumnRenamed("checksum", "earlier"), "run_id", "left")
+        count, changed = compared.selectExpr(
+            "count_if(earlier IS NULL)", "min(run_id) FILTER (WHERE earlier != checksum)"
+        ).first()
+        if changed is not None:
+            raise ValueError(f"run {changed} was loaded before with other rows; load only finished runs")
         if count:
-            new_runs = self._ledger.read_unfolded(number + 1, since=number)
+            new_runs = compared.where("earlier IS NULL").drop("earlier")
+            self._ledger.put(number, new_runs)
             self.rows.add(number, shape(lookup(rows, new_runs, ["run_id"], "left_semi")))
         return count

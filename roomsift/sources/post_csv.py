@@ -1,60 +1,56 @@
 """Exported CSV files of posts: an unnamed index followed by the six post columns.
 
-Both readers give one row per record: the file, ``row_index``, ``valid``, the post columns and
-``record``. A record is valid if it has exactly seven fields and a numeric index. An invalid one
-has nulls in their place and its text in ``record``, ready for quarantine.
+Files in a folder and files stored in a table go through one parser. It is made of patterns, because
+Spark's own aborts the job on a record with too many fields and drops some characters.
 """
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named, with_computed_once
-from roomsift.functions.text import empty_to_null
 from roomsift.operators.groups import spread
-from roomsift.sources.sinks import CSV_DIALECT, FORMAT_OPTIONS
-from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
+from roomsift.sources.tables import POST_COLUMNS
 
-RECORD_SCHEMA = f"row_index string, {POST_FIELDS}, malformed string"
-_KEEP_MALFORMED = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": "malformed"}
+RECORD_COLUMNS = ("row_index", *POST_COLUMNS)
 
 _FIELD = r'(?:"[^"]*+")*+(?:[^,\r\n]++|\r(?!\n))*+'
 _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
+_UNQUOTED = """if({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 
 
 def read_post_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all CSV files in a folder. ``file_id`` is the file's path."""
-    fields = spark.read.load(
-        folder, "csv", RECORD_SCHEMA, **FORMAT_OPTIONS["csv"], **_KEEP_MALFORMED
-    ).selectExpr("_metadata.file_path AS file_id", "*")
-    # Splitting at LF keeps quoted line breaks as they are, but leaves the CR of a CRLF behind.
-    fields = fields.where("NOT (row_index <=> '\\r' AND malformed <=> '')").withColumn(
-        "post_id", empty_to_null(F.regexp_replace("post_id", r"\r\z", ""))
-    )
-    as_text = F.to_csv(F.struct("row_index", *POST_COLUMNS), CSV_DIALECT)
-    return _validate(fields.withColumn("record", F.coalesce("malformed", as_text)))
+    """The records of all CSV files in a folder. ``file`` is a file's path, and ``file_id`` a hash of it."""
+    files = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file", "value")
+    return _records(files.selectExpr("xxhash64(file) AS file_id", "file", "value AS csv_text"))
 
 
 def parse_post_csv_texts(files: DataFrame) -> DataFrame:
-    """The records of CSV files that are stored whole, as rows of (file_id, csv_text).
+    """The records of CSV files that are stored whole, as rows of (file_id, csv_text). ``file`` is null."""
+    return _records(files.selectExpr("file_id", "string(NULL) AS file", "csv_text"))
+
+
+def _records(files: DataFrame) -> DataFrame:
+    """One row per record: ``file_id``, ``row_index``, ``valid``, the post columns, ``file`` and ``record``.
 
-    Records rather than files are dealt out to the cores, so one large file does not hold up the rest.
+    A record is valid if it has exactly seven fields and a numeric index. An invalid one has nulls
+    in their place and its text in ``record``, ready for quarantine. Records rather than files are
+    dealt out to the cores, so one large file does not hold up the rest.
     """
-    records = files.select(
-        "file_id",
-        F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("line", "record"),
-    ).where("line > 0")
-    fields = F.from_csv("record", RECORD_SCHEMA, {**CSV_DIALECT, **_KEEP_MALFORMED})
-    parsed = with_computed_once(spread(records), fields=fields)
-    return _validate(parsed.select("file_id", "record", "fields.*"))
-
-
-def _validate(fields: DataFrame) -> DataFrame:
-    numbered = F.rlike("row_index", F.lit(r"\A[0-9]{1,18}\z"))
-    valid = F.isnull("malformed") & F.coalesce(numbered, F.lit(False))
-    return fields.withColumn("valid", valid).select(
-        "file_id",
-        F.expr("if(valid, try_cast(row_index AS bigint), NULL) AS row_index"),
-        "valid",
-        *named(**{column: f"if(valid, {column}, NULL)" for column in POST_COLUMNS}),
-        F.expr("if(valid, NULL, record) AS record"),
+    lines = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("line", "record")
+    records = files.select("file_id", "file", lines).where("line > 0")
+    fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
+    texts = {name: F.expr(_UNQUOTED.format(f"get(fields, {n})")) for n, name in enumerate(RECORD_COLUMNS)}
+    valid = (F.size("fields") == len(RECORD_COLUMNS)) & F.rlike("row_index", F.lit(r"\A[0-9]{1,18}\z"))
+    return (
+        with_computed_once(spread(records), fields=fields)
+        .withColumns(texts)
+        .withColumn("valid", valid)
+        .select(
+            "file_id",
+            F.expr("if(valid, try_cast(row_index AS bigint), NULL) AS row_index"),
+            "valid",
+            *named(**{column: f"if(valid, nullif({column}, ''), NULL)" for column in POST_COLUMNS}),
+            "file",
+            F.expr("if(valid, NULL, record) AS record"),
+        )
     )

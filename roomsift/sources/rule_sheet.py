@@ -2,16 +2,16 @@
 
 from collections.abc import Mapping, Sequence
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 
-from roomsift.functions.rules import RULE_KINDS, Rules
+from roomsift.functions.rules import FEED_OVERRIDES, RULE_KINDS, Rules
 from roomsift.sources.files import exists
 from roomsift.sources.sinks import CSV_DIALECT
 from roomsift.sources.tables import read_table
 
-# The terms travel inside every plan, so no more than this is ever fetched.
-MAX_TERMS = 50_000
-MAX_TERM_LENGTH = 1_000
+# The distinct terms travel inside every plan. This setting is the most bytes that they may add up to.
+MAX_BYTES_SETTING = "spark.roomsift.maxRuleBytes"
+DEFAULT_MAX_BYTES = 16 << 20
 
 POST_RULE_KINDS = tuple(kind for kind in RULE_KINDS if kind != "profile_phrase")
 
@@ -21,14 +21,18 @@ def read_rule_sheet_csv(
 ) -> DataFrame:
     """A sheet exported as CSV, every column as text. ``headers`` maps other titles to list names."""
     sheet = spark.read.csv(path, header=True, multiLine=True, **CSV_DIALECT)
-    return sheet.withColumnsRenamed(dict(headers or {}))
+    return sheet.toDF(*((headers or {}).get(title, title) for title in sheet.columns))
 
 
-def read_rule_sheet(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The folder's ``rule_sheet.csv`` if there is one, else its table ``rule_sheet``."""
-    csv_path = f"{data_dir}/rule_sheet.csv"
-    if exists(spark, csv_path):
-        return read_rule_sheet_csv(spark, csv_path)
+def read_rule_sheet(
+    spark: SparkSession, data_dir: str, rule_csv: str | None = None, rule_titles: Sequence[str] = ()
+) -> DataFrame:
+    """The file ``rule_csv``, or else the folder's ``rule_sheet.csv``, or else its table ``rule_sheet``.
+
+    ``rule_titles`` are a CSV file's own titles for the lists, in the order of ``RULE_KINDS``.
+    """
+    if path := _csv_path(spark, data_dir, rule_csv):
+        return read_rule_sheet_csv(spark, path, dict(zip(rule_titles, RULE_KINDS)))
     return read_table(spark, data_dir, "rule_sheet")
 
 
@@ -43,27 +47,54 @@ def rule_cells(sheet: DataFrame, kinds: Sequence[str] = RULE_KINDS) -> DataFrame
 
 
 def collect_rules(sheet: DataFrame, kinds: Sequence[str] = RULE_KINDS) -> Rules:
-    """The sheet's lists as ``Rules``. A sheet too large to be hand-kept is rejected."""
-    bounded = rule_cells(sheet, kinds).selectExpr(
-        "kind", f"if(length(term) <= {MAX_TERM_LENGTH}, term, NULL) AS term"
-    )
-    cells = bounded.limit(MAX_TERMS + 1).collect()
-    if len(cells) > MAX_TERMS or any(cell.term is None for cell in cells):
-        raise ValueError(f"a rule sheet may hold {MAX_TERMS} terms of up to {MAX_TERM_LENGTH} characters")
-    terms = {kind: {cell.term for cell in cells if cell.kind == kind} for kind in kinds}
-    return Rules(**{kind: tuple(sorted(terms[kind])) for kind in kinds})
-
-
-def read_rules(spark: SparkSession, data_dir: str, kinds: Sequence[str] = POST_RULE_KINDS) -> Rules:
-    """The rules of a data folder, which must have all lists in ``kinds``, even if they are empty."""
-    rules = collect_rules(read_rule_sheet(spark, data_dir), kinds)
-    has_empty_list = not all(getattr(rules, kind) for kind in kinds)
-    if has_empty_list and not exists(spark, f"{data_dir}/rule_sheet.csv"):
-        # Under the declared schema a missing list looks empty; only the file itself can tell.
-        _require_lists(spark.read.parquet(f"{data_dir}/rule_sheet.parquet"), kinds)
+    """The sheet's lists as ``Rules``. A sheet beyond ``MAX_BYTES_SETTING`` is rejected, never cut."""
+    cells = _collect_terms(rule_cells(sheet, kinds))
+    return Rules(**{kind: tuple(cell.term for cell in cells if cell.kind == kind) for kind in kinds})
+
+
+def read_rules(
+    spark: SparkSession,
+    data_dir: str,
+    kinds: Sequence[str] = POST_RULE_KINDS,
+    rule_csv: str | None = None,
+    rule_titles: Sequence[str] = (),
+) -> Rules:
+    """The rules of ``read_rule_sheet``, which must have all lists in ``kinds``, even if they are empty."""
+    rules = collect_rules(read_rule_sheet(spark, data_dir, rule_csv, rule_titles), kinds)
+    require_stored_lists(spark, data_dir, [kind for kind in kinds if not getattr(rules, kind)], rule_csv)
     return rules
 
 
+def require_stored_lists(
+    spark: SparkSession, data_dir: str, kinds: Sequence[str], rule_csv: str | None = None
+) -> None:
+    """Under the table's declared schema a missing list looks empty; only the file itself can tell."""
+    if kinds and not _csv_path(spark, data_dir, rule_csv):
+        _require_lists(spark.read.parquet(f"{data_dir}/rule_sheet.parquet"), kinds)
+
+
+def read_overrides(spark: SparkSession, path: str | None) -> tuple[str, ...]:
+    """The override phrases of a text file, one on each line that is not blank; the usual ones for None."""
+    if path is None:
+        return FEED_OVERRIDES
+    lines = spark.read.text(path).selectExpr(r"lower(ltrim('﻿', value)) AS term")
+    return tuple(line.term for line in _collect_terms(lines.where("trim(term) != ''")))
+
+
+def _collect_terms(cells: DataFrame) -> list[Row]:
+    terms = cells.coalesce(1).distinct()
+    limit = int(cells.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
+    size = terms.selectExpr("nvl(sum(octet_length(term)), 0)").collect()[0][0]
+    if size > limit:
+        raise ValueError(f"the distinct terms have {size} bytes; raise {MAX_BYTES_SETTING} from {limit}")
+    return sorted(terms.collect())
+
+
+def _csv_path(spark: SparkSession, data_dir: str, rule_csv: str | None) -> str | None:
+    usual = f"{data_dir}/rule_sheet.csv"
+    return rule_csv or (usual if exists(spark, usual) else None)
+
+
 def _require_lists(sheet: DataFrame, kinds: Sequence[str]) -> None:
     missing = [kind for kind in kinds if kind not in sheet.columns]
     if missing:

@@ -1,50 +1,56 @@
 """Exports in which each run's rows can be replaced without touching those of other runs."""
 
-from collections.abc import Sequence
+from collections.abc import Mapping
+from functools import partial
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsift.operators.joins import having_keys, lookup
-from roomsift.sources.files import child_names
-from roomsift.sources.scratch import materialize
-from roomsift.sources.sinks import overwriting, read_written, write_table
+from roomsift.operators.joins import lookup
+from roomsift.sources.layered import LayeredTable
+from roomsift.sources.sinks import read_written, run_together, write_table
+from roomsift.sources.tables import empty_table
 
-# A run has a few hundred posts, so a folder for each would make a long history all tiny files.
-RUNS_PER_FOLDER = 1_000
 
-_FOLDER = "runs_from"
+class RunExports:
+    """Outputs with the given ``schemas``, each led by ``run_id``, in one ``file_format`` for their life.
 
-
-def overwrite_runs(
-    rows: DataFrame,
-    runs: DataFrame,
-    path: str,
-    order: Sequence[Column | str],
-    file_format: str = "parquet",
-    runs_per_folder: int = RUNS_PER_FOLDER,
-) -> None:
-    """Make ``rows`` all that the export holds of the runs in ``runs``, sorted by run and ``order``.
-
-    Runs with neighbouring ids share a folder ``runs_from=<id>``, and only the folders of these runs
-    are rewritten. ``runs_per_folder`` must stay the same for an export's life; 1 gives each run its
-    own folder. An export without rows keeps an empty file, so that readers find its columns.
+    A call writes its runs' rows to ``<path>/<output>/layer=<n>`` and then enters the runs in a
+    ledger, which makes all its outputs count at once. No earlier file is changed, so a call that
+    fails leaves every run as it was, and its cost does not depend on the history.
     """
-    spark = rows.sparkSession
-    folder = F.expr(f"run_id - pmod(run_id, {runs_per_folder}) AS {_FOLDER}")
-    contents = rows.select("*", folder)
-    if _has_folders(spark, path):
-        touched = runs.select(folder).distinct()
-        stored = having_keys(read_written(spark, path, contents.schema, file_format), touched, [_FOLDER])
-        contents = materialize(contents.unionByName(lookup(stored, runs, ["run_id"], "left_anti")))
-        # A dynamic overwrite would skip the folders that have no rows left.
-        for (emptied,) in touched.subtract(contents.select(_FOLDER).distinct()).toLocalIterator():
-            write_table(rows.limit(0), f"{path}/{_FOLDER}={emptied}", file_format)
-    writer = overwriting(contents.orderBy(_FOLDER, "run_id", *order), file_format)
-    writer.partitionBy(_FOLDER).option("partitionOverwriteMode", "dynamic").save(path)
-    if not _has_folders(spark, path):
-        write_table(rows.limit(0), f"{path}/{_FOLDER}=0", file_format)
-
-
-def _has_folders(spark: SparkSession, path: str) -> bool:
-    return any(name.startswith(_FOLDER) for name in child_names(spark, path))
+
+    def __init__(
+        self, spark: SparkSession, path: str, schemas: Mapping[str, str], file_format: str = "parquet"
+    ) -> None:
+        self.spark, self.path, self.schemas, self.file_format = spark, path, schemas, file_format
+        self._ledger = LayeredTable(spark, f"{path}/exported_runs", "run_id bigint, layer int", _last_layers)
+
+    def replace(self, runs: DataFrame, **outputs: DataFrame) -> dict[str, int]:
+        """Make ``outputs`` all that the exports hold of ``runs``, and return their numbers of rows."""
+        number = self._ledger.next_number()
+        writes = (
+            partial(write_table, outputs[name], f"{self.path}/{name}/layer={number}", self.file_format)
+            for name in self.schemas
+        )
+        counts = run_together(self.spark, *writes)
+        self._ledger.add(number, runs.select("run_id", F.lit(number).alias("layer")).distinct())
+        return dict(zip(self.schemas, counts))
+
+    def runs(self) -> DataFrame:
+        """The exported runs, each with the ``layer`` that holds its rows."""
+        return self._ledger.read()
+
+    def read(self, name: str) -> DataFrame:
+        """The current rows of one output, over all runs."""
+        layers = self._ledger.next_number()
+        if not layers:
+            return empty_table(self.spark, self.schemas[name])
+        schema = f"{self.schemas[name]}, layer int"
+        stored = read_written(self.spark, f"{self.path}/{name}", schema, self.file_format)
+        complete = stored.where(f"layer < {layers}")
+        return lookup(complete, self._ledger.read(layers), ["run_id", "layer"], "left_semi").drop("layer")
+
+
+def _last_layers(entries: DataFrame) -> DataFrame:
+    return entries.groupBy("run_id").agg(F.max("layer").alias("layer"))

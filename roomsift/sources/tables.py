@@ -57,8 +57,9 @@ def read_runs(spark: SparkSession, data_dir: str, job: str, stored_as: str) -> D
 
 
 def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: int | None = None) -> DataFrame:
-    """The Parquet files that arrive in ``inbox``, as a stream of rows of the table ``name``."""
-    reader = spark.readStream.schema(SCHEMAS[name])
+    """The Parquet files that arrive in ``inbox``, however old, as a stream of the table ``name``."""
+    # Spark would skip a file that is a week older than the newest, as those of a backfill are.
+    reader = spark.readStream.schema(SCHEMAS[name]).option("maxFileAge", "1000000d")
     if files_per_batch is not None:
         reader = reader.option("maxFilesPerTrigger", files_per_batch)
     return reader.parquet(inbox)

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.functions.columns import named
 from roomsift.operators.delivery import POST, summarize_attempts
-from roomsift.streaming.copies import drop_copies
 from roomsift.streaming.job import StreamJob
 
 POST_STATUS = """
@@ -15,20 +14,16 @@ POST_STATUS = """
 class DeliveryStatus(StreamJob):
     """Keeps each post's latest attempt in ``posts`` and reports the progress of every campaign.
 
-    A batch writes only the posts that it touches. By default attempts may arrive in any order and
-    any number of times. Give ``disorder`` to bound the state; see ``drop_copies``.
+    A batch writes only the posts that it touches. Attempts may arrive in any order and any number of times.
     """
 
     source_table = "delivery_attempts"
+    row_key = "run_id bigint, seq bigint"
 
-    def __init__(self, spark: SparkSession, output_dir: str, disorder: str | None = None) -> None:
+    def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
-        self.disorder = disorder
         self.posts = self.table("post_status", POST_STATUS, _merge_statuses)
 
-    def prepare(self, arrivals: DataFrame) -> DataFrame:
-        return drop_copies(arrivals, "attempted_at", self.disorder)
-
     def store(self, batch: DataFrame, number: int) -> None:
         self.posts.add(number, summarize_attempts(batch, POST))
 

@@ -14,10 +14,9 @@ from roomsift.operators.feed import (
     with_stale,
 )
 from roomsift.operators.groups import last_per_key
-from roomsift.operators.joins import lookup
+from roomsift.operators.joins import lookup, narrowed_to
 from roomsift.settings import GateLimits
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
-from roomsift.streaming.history import same_feeds_as
 from roomsift.streaming.job import StreamJob, cached
 from roomsift.streaming.sightings import SIGHTING_FIELDS
 
@@ -49,14 +48,14 @@ class LiveGate(StreamJob):
         super().__init__(spark, output_dir)
         self.rules, self.limits = rules, limits
         self.posts = self.table("accepted_posts", ACCEPTED_POST)
-        self.feeds = self.table("feed_state", FEED_STATE, _latest_states)
+        self.feeds = self.table("feed_state", FEED_STATE, _latest_states, sorted_by="run_id")
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         dated = with_stale(screen(arrivals, self.rules), self.limits.days_limit)
         return dated.select(*SIGHTING, "stale", *POST_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        stored = self.feeds.read_unfolded(number).transform(same_feeds_as(batch))
+        stored = self.feeds.read_unfolded(number).transform(narrowed_to(batch, FEED))
         with cached(_latest_states(stored)) as states:
             remembered = states.selectExpr(*FEED, "last_seq", "inline(memory)")
             arrivals = lookup(batch, states.drop("memory"), FEED, "left").where(_IS_NEW)

@@ -7,11 +7,14 @@ from typing import ClassVar
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StructType
 
+from roomsift.operators.joins import unseen
 from roomsift.session import changed_settings
 from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable, Transform
 from roomsift.sources.scratch import short_lived_scratch
+from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import stream_table
 
 
@@ -30,15 +33,22 @@ class StreamJob(ABC):
 
     Each micro-batch adds the layer of its own number to every table. Spark repeats a batch that was
     cut short with the same rows and number, and a layer is stored only once, so a restart neither
-    loses nor doubles rows.
+    loses nor doubles rows. All that a job remembers is in those tables, and nothing in Spark's state.
+
+    With ``row_key``, a row is stored only the first time that its key arrives, however late the
+    copy. The keys are kept in the order of their first column, so a batch reads only its own part.
     """
 
     source_table: ClassVar[str]
+    row_key: ClassVar[str | None] = None
 
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         self.spark = spark
         self.output_dir = output_dir
         self._tables: list[LayeredTable] = []
+        if self.row_key:
+            self._key = StructType.fromDDL(self.row_key).names
+            self.seen = self.table("seen", self.row_key, sorted_by=self._key[0])
 
     def start(
         self,
@@ -50,8 +60,7 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume. With ``every``, such as "1 minute", keep going; else stop when caught up.
 
-        ``partitions`` replaces the session's number of shuffle partitions for this job. Every batch
-        pays for each partition of state, and their number is fixed at the first start.
+        ``partitions`` replaces the session's number of shuffle partitions for this job.
         """
         checkpoint = f"{self.output_dir}/checkpoint"
         if not exists(self.spark, checkpoint) and any(table.next_number() for table in self._tables):
@@ -62,19 +71,15 @@ class StreamJob(ABC):
         writer = (
             self.prepare(arrivals)
             .writeStream.foreachBatch(self._store_batch)
-            .outputMode("update")
             .option("checkpointLocation", checkpoint)
             .trigger(**trigger)
         )
-        # No job emits rows when the watermark moves, so batches without new files are of no use.
-        settings = {"spark.sql.streaming.noDataMicroBatches.enabled": "false"}
-        if partitions is not None:
-            settings["spark.sql.shuffle.partitions"] = str(partitions)
+        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
         with changed_settings(self.spark, settings):
             return writer.start()
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
-        """The part of the job that runs on the stream, with any state that Spark keeps for it."""
+        """The part of the job that looks at one row at a time."""
         return arrivals
 
     @abstractmethod
@@ -85,14 +90,20 @@ class StreamJob(ABC):
     def result(self) -> DataFrame:
         """The job's main table as it stands."""
 
-    def table(self, name: str, schema: str, fold: Transform | None = None) -> LayeredTable:
+    def table(self, name: str, schema: str, fold: Transform | None = None, **layout: str) -> LayeredTable:
         """Declare one of the job's tables."""
-        table = LayeredTable(self.spark, f"{self.output_dir}/{name}", schema, fold)
+        table = LayeredTable(self.spark, f"{self.output_dir}/{name}", schema, fold, **layout)
         self._tables.append(table)
         return table
 
     def _store_batch(self, batch: DataFrame, number: int) -> None:
-        # Spark commits a batch's state only as the batch is read to its end. That must happen
-        # exactly once, however many tables read it, and also if they all hold its layer already.
         with short_lived_scratch(), cached(batch):
-            self.store(batch, number)
+            if not self.row_key:
+                self.store(batch, number)
+                return
+            with cached(unseen(batch, self.seen.read(number), self._key).dropDuplicates(self._key)) as new:
+                run_together(
+                    self.spark,
+                    lambda: self.store(new.select(*batch.columns), number),
+                    lambda: self.seen.add(number, new.select(*self._key)),
+                )

@@ -8,32 +8,25 @@ from roomsift.functions.dates import seconds_between
 from roomsift.functions.rules import Rules
 from roomsift.operators.feed import FEED, HAS_LINK, SIGHTING, screen, with_stale
 from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key
-from roomsift.operators.joins import unseen
+from roomsift.operators.joins import narrowed_to, unseen
 from roomsift.operators.triage import IS_OFFER, is_owner_offer
-from roomsift.settings import DAYS_LIMIT, DISORDER, LATE_ALLOWANCE
-from roomsift.sources.layered import LayeredTable
+from roomsift.settings import DAYS_LIMIT, LATE_ALLOWANCE
+from roomsift.sources.scratch import materialize
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS, SCHEMAS
-from roomsift.streaming.copies import drop_copies
-from roomsift.streaming.history import same_feeds_as
 from roomsift.streaming.job import StreamJob
 
 SIGHTING_FIELDS = "run_id bigint, group_id string, seq bigint"
 
 
-def _into_few_files(rows: DataFrame) -> DataFrame:
-    """The fold of an append-only table that every batch has to read."""
-    return rows.hint("rebalance")
-
-
 class SightingIngest(StreamJob):
     """Screens and saves sightings as they arrive. Those that carry an error go to quarantine.
 
-    Files may come in any order and a copy at any time. Copies are looked for in the tables
-    themselves, among the rows of the same feeds.
+    Files may come in any order and a copy at any time.
     """
 
     source_table = "feed_sightings"
+    row_key = SIGHTING_FIELDS
 
     def __init__(
         self, spark: SparkSession, output_dir: str, rules: Rules, days_limit: int = DAYS_LIMIT
@@ -48,17 +41,11 @@ class SightingIngest(StreamJob):
         return arrivals.where(wanted)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        of_these_feeds = same_feeds_as(batch)
-
-        def add_new(table: LayeredTable, rows: DataFrame) -> None:
-            stored = of_these_feeds(table.read(number))
-            table.add(number, rows.dropDuplicates(list(SIGHTING)).join(stored, list(SIGHTING), "left_anti"))
-
         passed = with_stale(batch.where("error IS NULL"), self.days_limit)
         run_together(
             self.spark,
-            lambda: add_new(self.posts, passed.select(*SIGHTING, *POST_COLUMNS, "stale")),
-            lambda: add_new(self.quarantine, batch.where("error IS NOT NULL")),
+            lambda: self.posts.add(number, passed.select(*SIGHTING, *POST_COLUMNS, "stale")),
+            lambda: self.quarantine.add(number, batch.where("error IS NOT NULL")),
         )
 
     def result(self) -> DataFrame:
@@ -69,23 +56,18 @@ class HourlyCounts(StreamJob):
     """Counts sightings, failures, agent rejections and offers per group and hour of fetching.
 
     A sighting that took longer than ``allowance`` to arrive is set aside instead. That is judged
-    row by row, so it does not depend on where batches are cut. Files must come in ``received_at``
-    order, give or take ``disorder``; for that long a sighting is remembered to recognise copies.
+    row by row, so it does not depend on where batches are cut or in what order files come.
     """
 
     source_table = "feed_sightings"
+    row_key = SIGHTING_FIELDS
     COUNTS = ("sightings", "failed", "blocked", "offers")
 
     def __init__(
-        self,
-        spark: SparkSession,
-        output_dir: str,
-        rules: Rules,
-        allowance: str = LATE_ALLOWANCE,
-        disorder: str = DISORDER,
+        self, spark: SparkSession, output_dir: str, rules: Rules, allowance: str = LATE_ALLOWANCE
     ) -> None:
         super().__init__(spark, output_dir)
-        self.rules, self.allowance, self.disorder = rules, allowance, disorder
+        self.rules, self.allowance = rules, allowance
         counts = ", ".join(f"{name} bigint" for name in self.COUNTS)
         self.counts = self.table(
             "hourly_counts", f"group_id string, hour_start timestamp_ntz, {counts}", self._add_up
@@ -100,8 +82,7 @@ class HourlyCounts(StreamJob):
             .when(self.rules.blocks_post(), "blocked")
             .when(F.expr(IS_OFFER), "offers")
         )
-        facts = arrivals.select(*SIGHTING, "fetched_at", "received_at", counted_as.alias("counted_as"))
-        return drop_copies(facts, "received_at", self.disorder)
+        return arrivals.select(*SIGHTING, "fetched_at", "received_at", counted_as.alias("counted_as"))
 
     def store(self, batch: DataFrame, number: int) -> None:
         in_time = f"received_at <= fetched_at + INTERVAL {self.allowance}"
@@ -140,9 +121,9 @@ class LateSightings(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str) -> None:
         super().__init__(spark, output_dir)
         arrival = f"{SIGHTING_FIELDS}, received_at timestamp_ntz"
-        self.marks = self.table("feed_marks", arrival, _best_marks)
+        self.marks = self.table("feed_marks", arrival, _best_marks, sorted_by="run_id")
         self.late = self.table(
-            "late_sightings", f"{arrival}, highest_seq bigint, delay_seconds bigint", _into_few_files
+            "late_sightings", f"{arrival}, highest_seq bigint, delay_seconds bigint", sorted_by="run_id"
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -150,7 +131,7 @@ class LateSightings(StreamJob):
         return arrivals.select(*SIGHTING, "received_at", delay.alias("delay_seconds"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        feeds, of_these_feeds = Groups.measure(batch, FEED), same_feeds_as(batch)
+        feeds, of_these_feeds = Groups.measure(batch, FEED), narrowed_to(batch, FEED)
         marks = of_these_feeds(self.marks.read_unfolded(number))
         arrivals = feeds.gather(batch.unionByName(marks, allowMissingColumns=True)).distinct()
         # Rows of one moment are ordered by seq, so none of them can make another look late.
@@ -176,19 +157,21 @@ def _best_marks(arrivals: DataFrame) -> DataFrame:
 class NewOwnerPosts(StreamJob):
     """Raises one alert for each owner's offer that was never saved or announced before.
 
-    Files must come in ``received_at`` order. The table of alerts is also the job's memory.
+    Files must come in ``received_at`` order. The table of alerts is also the job's memory. It and
+    a copy of the saved links are kept in link order, so a batch reads only its own part of them.
     """
 
     source_table = "feed_sightings"
 
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules, saved_posts: DataFrame) -> None:
         super().__init__(spark, output_dir)
-        self.rules, self.saved_posts = rules, saved_posts
+        self.rules = rules
+        self.saved_links = materialize(saved_posts.select("post_link").distinct().orderBy("post_link"))
         self.alerts = self.table(
             "alerts",
             f"post_link string, {SIGHTING_FIELDS}, received_at timestamp_ntz, "
             "author string, content string",
-            _into_few_files,
+            sorted_by="post_link",
         )
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
@@ -197,7 +180,7 @@ class NewOwnerPosts(StreamJob):
 
     def store(self, batch: DataFrame, number: int) -> None:
         announced = self.alerts.read_unfolded(number).select("post_link")
-        fresh = unseen(batch, self.saved_posts.select("post_link").union(announced), ["post_link"])
+        fresh = unseen(batch, self.saved_links.union(announced), ["post_link"])
         self.alerts.add(number, first_per_key(fresh, ["post_link"], ["received_at", *SIGHTING]))
 
     def result(self) -> DataFrame:

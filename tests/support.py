@@ -56,6 +56,8 @@ DUCKDB_TYPES = {
 
 def given_tables(scale: str) -> str:
     """The folder of one scale of the shared test tables."""
+    if "TEST_DATA_DIR" not in os.environ:
+        raise RuntimeError("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return str(Path(os.environ["TEST_DATA_DIR"]) / scale)
 
 

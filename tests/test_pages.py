@@ -9,9 +9,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from roomsift.functions.rules import RULE_KINDS, Rules
-from roomsift.operators.pages import parse_pages
-from roomsift.plans import pages, steps
+from roomsift.operators.pages import feed_articles, parse_pages
+from roomsift.plans import from_pages, pages, steps
+from roomsift.plans.backfill import run_backfill
 from roomsift.plans.catalogs import RawPostLog
+from roomsift.plans.exports import feed_exports, portal_exports
 from roomsift.plans.feed import feed_collect_and_triage
 from roomsift.plans.feed_sql import ACCEPTED_POSTS_SQL
 from roomsift.plans.portal import owner_discovery_from_pages
@@ -28,7 +30,9 @@ from tests.support import (
     csv_rows,
     given_tables,
     offer,
+    physical_plan,
     records,
+    session_with,
     values,
     write_tables,
 )
@@ -173,21 +177,79 @@ def test_feed_job_logs_each_run_once_and_replaces_only_its_exports(spark, tmp_pa
 
     logged = RawPostLog(spark, f"{out}/raw_posts").read()
     assert values(logged, "run_id", "author") == [(1, "ann"), (1, "bo"), (2, "bo"), (2, "cy"), (3, "di")]
-    assert values(spark.read.parquet(f"{out}/seekers"), "run_id", "author") == [(1, "ann")]
-    renters = spark.read.parquet(f"{out}/renters")
+    exports = feed_exports(spark, out)
+    assert values(exports.read("seekers"), "run_id", "author") == [(1, "ann")]
+    renters = exports.read("renters")
     assert values(renters, "run_id", "status") == [(1, "agent"), (2, "owner"), (3, "owner")]
-    assert values(spark.read.parquet(f"{out}/agent_authors"), "run_id", "author", "count") == [(1, "bo", 1)]
+    assert values(exports.read("agent_authors"), "run_id", "author", "count") == [(1, "bo", 1)]
 
 
 def test_feed_job_can_give_each_run_its_own_csv_files(spark, tmp_path):
     html = "".join(article(author, n, offer("agent")) for n, author in enumerate(["bo", "cy", "cy", "ann"]))
     stored = [{"kind": "feed", "run_id": run_id, "html": html} for run_id in (1, 2)]
     data_dir = write_tables(tmp_path / "in", page_snapshots=stored)
-    feed_collect_and_triage(spark, data_dir, str(tmp_path), file_format="csv", runs_per_folder=1)
-    counts = [tuple(row.values()) for row in csv_rows(tmp_path / "agent_authors" / "runs_from=2")]
+    feed_collect_and_triage(spark, data_dir, str(tmp_path), file_format="csv", runs=[2])
+    counts = [tuple(row.values()) for row in csv_rows(tmp_path / "agent_authors" / "layer=0")]
     assert counts == [("2", "cy", "2"), ("2", "ann", "1"), ("2", "bo", "1")]
 
 
+def test_chosen_pages_are_picked_in_the_scan_and_a_run_can_be_completed(spark, tmp_path, monkeypatch):
+    def recording(rows):
+        scans.append(physical_plan(rows))
+        return feed_articles(rows)
+
+    scans, out = [], str(tmp_path)
+    stored = [
+        {"kind": "feed", "run_id": run_id, "group_id": group, "html": article("ann", "1", "short")}
+        for run_id in (1, 2)
+        for group in "gh"
+    ]
+    data_dir = write_tables(tmp_path / "in", page_snapshots=stored)
+    monkeypatch.setattr(from_pages, "feed_articles", recording)
+    session = session_with(spark, {"spark.sql.maxMetadataStringLength": "999"})
+    chosen = feed_collect_and_triage(session, data_dir, out, runs=[1], groups=["h"])
+    assert values(chosen, "run_id", "group_id") == [(1, "h")]
+    assert re.search(r"PushedFilters: .*EqualTo\(run_id,1\).*EqualTo\(group_id,h\)", scans[0])
+
+    feed_collect_and_triage(spark, data_dir, out, runs=[1])
+    assert values(RawPostLog(spark, f"{out}/raw_posts").read(), "run_id", "group_id") == [(1, "g"), (1, "h")]
+
+
+def test_backfill_lists_each_runs_exports(spark, tmp_path):
+    card = '<div class="col-md-3 col-sm-4 col-xs-6 padding_topic margin_top_topic">'
+    search = "".join(f'{card}<a class="image-ratio-4-3" href="{url}"></a></div>' for url in "abbbb")
+    detail = '<div class="detail-content col-sm-12 main-detail-content"><label>'
+    posts = [article("", "1", "short"), article("bo", "2", offer("agent")), article("bo", "3", offer("nice"))]
+    data_dir = write_tables(
+        tmp_path / "in",
+        crawl_runs=[
+            {"run_id": 1, "stored_as": "html", "job": "feed", "targets": ["g", None, "g"]},
+            {"run_id": 2, "stored_as": "html", "job": "feed", "started_at": NOON + timedelta(days=40)},
+            {"run_id": 3, "stored_as": "html", "targets": ["s"]},
+            {"run_id": 4, "job": "feed", "targets": ["g"]},
+        ],
+        page_snapshots=[
+            *({"kind": "feed", "run_id": run_id, "html": "".join(posts)} for run_id in (1, 2, 4)),
+            {"kind": "feed", "group_id": "no target", "html": posts[0]},
+            {"kind": "search", "run_id": 3, "url": "s", "html": search},
+            *({"kind": "detail", "run_id": 3, "url": url, "html": f"{detail}by {url}"} for url in "ab"),
+        ],
+    )
+    assert_same_rows(
+        run_backfill(spark, data_dir, str(tmp_path)).collect(),
+        [
+            (1, "seekers", "feed", 1, 0, 1),
+            (1, "renters", "feed", 2, 1, 2),
+            (1, "author_counts", "feed", 1, 1, 0),
+            *((2, output, "feed", 0, 0, 0) for output in ("seekers", "renters", "author_counts")),
+            (3, "owner_rooms", "portal", 1, 1, 1),
+            (3, "suspected_rooms", "portal", 4, 1, 1),
+            (3, "suspected_counts", "portal", 1, 1, 0),
+        ],
+    )
+    assert RawPostLog(spark, f"{tmp_path}/feed/raw_posts").read().count() == 3
+
+
 def test_feed_job_gives_typed_outputs_when_nothing_is_accepted(spark, empty_dir, tmp_path):
     result = feed_collect_and_triage(spark, empty_dir, str(tmp_path))
     assert result.collect() == [] and "status" in result.columns
@@ -209,8 +271,9 @@ def test_portal_job_discovers_owners_and_reports_unreadable_pages(spark, data_di
         listing_details=arrow_table("listing_details", read_slowly["detail"]),
         member_profiles=arrow_table("member_profiles", read_slowly["profile"]),
     )
-    unreadable = spark.read.csv(f"{tmp_path}/unreadable_pages", header=True).where("kind = 'detail'")
-    blank = [str(row["fetch_id"]) for row in read_slowly["detail"] if not row["has_detail"]]
+    unreadable = portal_exports(spark, str(tmp_path)).read("unreadable_pages").where("kind = 'detail'")
+    crawled = [row for row in read_slowly["detail"] if row["run_id"] in {run["run_id"] for run in runs}]
+    blank = [row["fetch_id"] for row in crawled if not row["has_detail"]]
     assert values(unreadable, "fetch_id") == sorted(blank)
 
 

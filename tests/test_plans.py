@@ -1,11 +1,16 @@
 """Properties of the physical plans that matter once the tables are large."""
 
 import re
+from contextlib import redirect_stdout
+from io import StringIO
 
 import pytest
 
+from roomsift.operators.campaigns import plan_reposts
 from roomsift.operators.feed import gate
+from roomsift.operators.portal import visited_rooms
 from roomsift.plans import estimates, feed, pages, portal, publishing, rules, steps, triage
+from roomsift.plans.inputs import read_crawls
 from roomsift.sources.tables import read_table
 from tests.support import RULES, given_tables, physical_plan, session_with
 
@@ -68,6 +73,32 @@ def test_only_pages_of_the_wanted_kind_are_parsed_and_only_once(plan_of, job):
     assert re.search(r"PushedFilters: .*EqualTo\(kind,", plan)
 
 
-def test_every_window_of_the_gate_is_limited_before_its_shuffle(plan_of):
-    plan = plan_of(lambda spark, data_dir: gate(read_table(spark, data_dir, "feed_sightings"), RULES))
-    assert plan.count("Window [") == len(re.findall("WindowGroupLimit .*Partial", plan)) == 3
+def shuffles_of(column: str, result) -> int:
+    with redirect_stdout(StringIO()) as printed:
+        result.explain("formatted")
+    return len(re.findall(rf"\) Exchange\nInput .*\b{column}#", printed.getvalue()))
+
+
+def test_the_gate_scans_screens_and_shuffles_once(spark):
+    accepted = gate(read_table(spark, given_tables("sf0.001"), "feed_sightings"), RULES)
+    plan = physical_plan(accepted)
+    assert plan.count("FileScan") == plan.count("Exchange") == shuffles_of("content", accepted) == 1
+
+
+def test_hot_feeds_are_limited_before_every_shuffle_and_move_their_texts_once(crowded_spark):
+    accepted = gate(read_table(crowded_spark, given_tables("sf0.001"), "feed_sightings"), RULES)
+    plan = physical_plan(accepted)
+    assert plan.count("Window [") == len(re.findall("WindowGroupLimit .*Partial", plan)) == 4
+    assert shuffles_of("content", accepted) == 1
+
+
+def test_reposts_shuffle_no_markup(crowded_spark):
+    reposts = plan_reposts(
+        *(read_table(crowded_spark, given_tables("sf0.001"), name) for name in ("campaigns", "page_snapshots"))
+    )
+    assert shuffles_of("html", reposts) == 0 < shuffles_of("fetch_id", reposts)
+
+
+def test_rooms_come_from_one_walk(plan_of):
+    plan = plan_of(lambda spark, data_dir: visited_rooms(read_crawls(spark, data_dir), RULES))
+    assert plan.count("posexplode(path") == plan.count("posexplode(links") == 1

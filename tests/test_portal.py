@@ -3,6 +3,7 @@
 from random import Random
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomsift.operators.listings import ROOM_COLUMNS, screen_listings
 from roomsift.operators.pagination import NEXT_TEXT, page_visits
@@ -14,8 +15,8 @@ def pager(run_id: int, url: int, next_url: int | None, text: str = NEXT_TEXT) ->
     return {"run_id": run_id, "url": f"s{url}", "next_text": text, "next_url": next_url and f"s{next_url}"}
 
 
-@pytest.mark.parametrize(("page_cap", "one_row_pages"), [(50, 2_000), (50, 11), (4, 0), (1, 11)])
-def test_walks_match_following_the_links_one_by_one(spark, page_cap, one_row_pages):
+@pytest.mark.parametrize("page_cap", [50, 17, 4, 1])
+def test_walks_match_following_the_links_one_by_one(spark, page_cap):
     random = Random(2)
     pages = [pager(1, n, n + 1) for n in range(1, 61)] + [pager(2, 1, 2), pager(2, 2, 1)]
     pages += [
@@ -36,10 +37,17 @@ def test_walks_match_following_the_links_one_by_one(spark, page_cap, one_row_pag
                 expected.append((run_id, start_no, hop, page["url"], unfinished if url else "last_page"))
 
     runs = frame(spark, "crawl_runs", [{"run_id": run_id, "targets": starts} for run_id in range(1, 21)])
-    visits = page_visits(runs, frame(spark, "search_pages", pages), page_cap, one_row_pages)
+    visits = page_visits(runs, frame(spark, "search_pages", pages), page_cap)
     assert values(visits, "run_id", "start_no", "hop", "url", "stop_reason") == expected
 
 
+def test_one_run_with_many_start_urls_is_shared_among_tasks(spark):
+    runs = frame(spark, "crawl_runs", [{"targets": [f"s{n % 2_000 + 1}" for n in range(10_000)]}])
+    ring = frame(spark, "search_pages", [pager(1, n, n % 2_000 + 1) for n in range(1, 2_001)])
+    per_task = values(page_visits(runs, ring).groupBy(F.spark_partition_id()).count(), "count")
+    assert sum(per_task) == 500_000 and max(per_task) <= 300_000
+
+
 def test_agent_checks_apply_in_order(spark):
     cases = [
         ("owner post 1BR", "Acme Homes", "agent", "brokerage", "kept_by_title"),

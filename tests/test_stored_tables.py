@@ -9,12 +9,12 @@ from pyspark.errors import SparkRuntimeException
 from pyspark.sql import functions as F
 
 from roomsift.plans import catalogs
-from roomsift.plans.catalogs import ListingCatalog, PostCatalog, PriceHistory, RawPostLog
+from roomsift.plans.catalogs import FeedLog, ListingCatalog, PostCatalog, PriceHistory, RawPostLog
+from roomsift.settings import GateLimits
 from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable
-from roomsift.sources.run_exports import overwrite_runs
+from roomsift.sources.run_exports import RunExports
 from roomsift.sources.scratch import materialize, shared_folder, short_lived_scratch
-from roomsift.sources.sinks import read_written
 from roomsift.sources.tables import read_table
 from tests.support import NOON, RULES, assert_same_rows, frame, offer, values
 
@@ -42,7 +42,7 @@ def test_raw_log_survives_half_written_and_repeated_loads(spark, tmp_path):
         return frame(spark, "saved_posts", [{"run_id": run_id, "post_link": "a"} for run_id in run_ids])
 
     log = RawPostLog(spark, str(tmp_path))
-    assert log.append(posts(1, 1), source="saved") == 1
+    assert log.append(posts(1, 1), key="row_id") == 2
     assert log.append(posts(1, 2)) == 2
     (tmp_path / "rows" / "layer=1" / "_SUCCESS").unlink()
     assert values(log.read(), "run_id") == [1, 1]
@@ -52,6 +52,44 @@ def test_raw_log_survives_half_written_and_repeated_loads(spark, tmp_path):
     assert values(log.summary(), "run_id", "posts", "links") == [(1, 3, 1), (2, 1, 1), (3, 1, 1)]
 
 
+def test_a_run_logged_in_part_and_then_in_full_has_each_post_once(spark, tmp_path):
+    log, posts = RawPostLog(spark, str(tmp_path)), [{"post_link": link} for link in "abc"]
+    assert [log.append(frame(spark, "saved_posts", posts[:count])) for count in (1, 3, 3, 2)] == [1, 2, 0, 0]
+    assert values(log.read(), "post_link") == ["a", "b", "c"]
+
+
+def test_late_sightings_withdraw_the_posts_they_displace(spark, tmp_path):
+    def load(*sightings):
+        fields = ("run_id", "seq", "post_link", "date_label")
+        rows = frame(spark, "feed_sightings", [dict(zip(fields, sighting)) for sighting in sightings])
+        log.load(rows, RULES, GateLimits(post_cap=3, stale_tolerance=1))
+
+    log, early = FeedLog(spark, str(tmp_path)), [(1, 4, "a"), (1, 6, "b"), (1, 8, "c")]
+    load(*early, (2, 1, "other run"))
+    load(*early, (1, 1, "a"), (1, 2, "d"))
+    whole = [*early, (1, 1, "a"), (1, 2, "d"), (1, 5, "e", "9วัน")]
+    load(*whole)
+    (tmp_path / "layer=2" / "_SUCCESS").unlink()
+    load(*whole)
+    load(*whole)
+    assert values(log.read(), "run_id", "seq", "post_link", "logged_load", "withdrawn_load") == [
+        (1, 1, "a", 2, None),
+        (1, 2, "d", 2, None),
+        (1, 4, "a", 1, 2),
+        (1, 6, "b", 1, 3),
+        (1, 8, "c", 1, 2),
+        (2, 1, "other run", 1, None),
+    ]
+
+
+def test_a_catalogue_refuses_a_run_that_has_changed(spark, tmp_path):
+    catalog, fetches = ListingCatalog(spark, str(tmp_path)), [{"url": "a"}, {"url": "b"}, {"run_id": 2}]
+    catalog.merge(frame(spark, "listing_details", fetches[:1]))
+    with pytest.raises(ValueError, match="run 1 was loaded before with other rows"):
+        catalog.merge(frame(spark, "listing_details", fetches))
+    assert values(catalog.read(), "url") == ["a"]
+
+
 def test_post_catalog_keeps_the_newest_row_and_outlives_a_failed_merge(spark, tmp_path):
     newer = [{"run_id": 2, "row_id": 5, "post_link": "a", "saved_at": day(2), "content": offer("no agent")}]
     older = [{"post_link": link, "author": "ann", "saved_at": day(1)} for link in ("a", "b", "", None)]
@@ -102,8 +140,9 @@ def test_late_runs_split_and_join_price_versions(spark, tmp_path):
     ]
 
     history.merge(run(3, ("a", 2, "100")))
-    (tmp_path / "versions" / "layer=2" / "_SUCCESS").unlink()
-    assert history.merge(run(3, ("a", 2, "100"))) == 0
+    (tmp_path / "readings" / "rows" / "layer=2" / "_SUCCESS").unlink()
+    assert history.read().count() == 4
+    assert [history.merge(run(3, ("a", 2, "100"))) for _ in range(2)] == [1, 0]
     assert values(history.read(), *history.read().columns) == [("a", 1, 100, day(1), None, None), untouched]
 
 
@@ -121,19 +160,24 @@ def test_the_split_and_order_of_loads_do_not_matter(
     assert_same_rows(piecewise.read().collect(), in_one_load(crowded_spark, odd_dir, str(tmp_path)).collect())
 
 
-@pytest.mark.parametrize(("file_format", "runs_per_folder"), [("parquet", 10), ("csv", 1)])
-def test_overwriting_runs_spares_their_neighbours(spark, tmp_path, file_format, runs_per_folder):
+@pytest.mark.parametrize("file_format", ["parquet", "csv"])
+def test_replacing_runs_spares_the_others_even_if_it_fails(spark, tmp_path, file_format):
     schema = "run_id bigint, text string"
+    exports = RunExports(spark, str(tmp_path), {"first": schema, "second": schema}, file_format)
 
-    def overwrite(rows, *run_ids):
-        runs = frame(spark, "crawl_runs", [{"run_id": run_id} for run_id in run_ids]).select("run_id")
-        rows = spark.createDataFrame(rows, schema)
-        overwrite_runs(rows, runs, str(tmp_path), ["text"], file_format, runs_per_folder)
+    def replace(rows, *run_ids, second_text="text"):
+        runs = frame(spark, "crawl_runs", [{"run_id": run_id} for run_id in run_ids])
+        rows = materialize(spark.createDataFrame(rows, schema))
+        exports.replace(runs, first=rows, second=rows.withColumn("text", F.expr(second_text)))
 
-    overwrite([(1, "old"), (2, "neighbour"), (11, "emptied"), (21, "elsewhere")], 1, 2, 11, 21)
-    overwrite([(1, "new"), (31, "added")], 1, 11, 31)
-    export = values(read_written(spark, str(tmp_path), schema, file_format), "run_id", "text")
-    assert export == [(1, "new"), (2, "neighbour"), (21, "elsewhere"), (31, "added")]
+    before = [(1, "old"), (2, "neighbour"), (11, "emptied")]
+    replace(before, 1, 2, 11)
+    with pytest.raises(SparkRuntimeException, match="disk lost"):
+        replace([(1, "lost"), (5, "lost")], 1, 5, second_text="string(raise_error('disk lost'))")
+    assert values(exports.read("first"), "run_id", "text") == before
+    replace([(1, "new"), (31, "added")], 1, 11, 31)
+    for name in exports.schemas:
+        assert values(exports.read(name), "run_id", "text") == [(1, "new"), (2, "neighbour"), (31, "added")]
 
 
 def test_intermediate_tables_go_to_the_shared_folder(spark):

@@ -12,10 +12,8 @@ import pytest
 
 from roomsift.operators.feed import SIGHTING
 from roomsift.settings import GateLimits
-from roomsift.sources.scratch import materialize
 from roomsift.streaming.delivery import DeliveryStatus
 from roomsift.streaming.gate import LiveGate
-from roomsift.streaming.history import same_feeds_as
 from roomsift.streaming.job import StreamJob
 from roomsift.streaming.pages import PageIngest
 from roomsift.streaming.sightings import HourlyCounts, LateSightings, NewOwnerPosts, SightingIngest
@@ -29,8 +27,8 @@ from tests.support import (
     frame,
     given_tables,
     offer,
-    physical_plan,
     records,
+    session_with,
     values,
 )
 
@@ -38,7 +36,7 @@ POSITION = itemgetter(*SIGHTING)
 
 
 def deliver(job: StreamJob, batches: list[list[dict]], unfinished: str) -> None:
-    """Run the job on each batch in turn.
+    """Run the job on each batch in turn. Each batch's files are a month older than those before.
 
     After the second batch the files are put back as a crash would have left them: the batch is not
     committed, and the layer of the table ``unfinished`` is written but not complete.
@@ -48,7 +46,9 @@ def deliver(job: StreamJob, batches: list[list[dict]], unfinished: str) -> None:
     inbox.mkdir()
     for number, rows in enumerate(batches):
         for half in (0, 1):
-            pq.write_table(arrow_table(job.source_table, rows[half::2]), inbox / f"{number}-{half}.parquet")
+            file, written = inbox / f"{number}-{half}.parquet", NOON - timedelta(days=30 * number)
+            pq.write_table(arrow_table(job.source_table, rows[half::2]), file)
+            os.utime(file, (written.timestamp(), written.timestamp()))
         job.start(str(inbox), partitions=3).awaitTermination()
         if number == 1:
             commits = out / "checkpoint" / "commits"
@@ -70,17 +70,6 @@ def distinct(sightings: list[dict]) -> list[dict]:
     return list({POSITION(row): row for row in sightings}.values())
 
 
-@pytest.mark.parametrize("max_listed_runs", [1, 2])
-def test_history_is_cut_down_to_the_feeds_of_a_batch(spark, max_listed_runs):
-    def feeds(*keys):
-        return frame(spark, "feed_sightings", [{"run_id": run, "group_id": group} for run, group in keys])
-
-    history = materialize(feeds((1, "a"), (1, "b"), (2, "b"), (3, "a")))
-    needed = history.transform(same_feeds_as(feeds((1, "a"), (1, "a"), (2, "b")), max_listed_runs))
-    assert values(needed, "run_id", "group_id") == [(1, "a"), (2, "b")]
-    assert ("In(run_id" in physical_plan(needed)) == (max_listed_runs == 2)
-
-
 def test_ingest_stores_each_passing_sighting_once(spark, tmp_path):
     fresh, old = {"seq": 1, "post_link": "a"}, {"seq": 2, "post_link": "a", "date_label": "9วัน"}
     failed = {"seq": 3, "error": "timeout"}
@@ -143,6 +132,14 @@ def test_hourly_counts_allow_exactly_one_hour(spark, tmp_path, arrivals):
     assert values(job.too_late.read(), *SIGHTING) == sorted(too_late)
 
 
+def test_a_sighting_three_days_out_of_order_is_counted_once(spark, tmp_path):
+    later = NOON + timedelta(days=3)
+    job = HourlyCounts(spark, str(tmp_path), RULES)
+    batches = [[{"seq": 2, "fetched_at": later, "received_at": later}], [{"seq": 1}], [{"seq": 1}]]
+    deliver(job, batches, "seen")
+    assert values(job.result(), "hour_start", "sightings") == [(NOON, 1), (later, 1)]
+
+
 def test_each_new_owner_offer_is_announced_once(spark, tmp_path):
     def seen(seq, link, text="owner post", **fields):
         return {"seq": seq, "post_link": link, "content": offer(text), **fields}
@@ -189,23 +186,26 @@ def test_an_older_attempt_that_arrives_later_replaces_nothing(spark, tmp_path):
     assert job.result().collect() == [(1, 2, 1, 1, 4, NOON + timedelta(days=9))]
 
 
-def test_a_job_that_keeps_going_drops_copies_and_forgets_old_rows(spark, tmp_path):
+def test_a_job_that_keeps_going_opens_few_folders_and_holds_no_state(spark, tmp_path):
     inbox = tmp_path / "inbox"
     inbox.mkdir()
-    attempts = [{"seq": day, "attempted_at": NOON + timedelta(days=day)} for day in (0, 0, 5, 10, 10)]
-    for number, attempt in enumerate(attempts):
-        pq.write_table(arrow_table("delivery_attempts", [attempt]), inbox / f"{number}.parquet")
+    for number in range(40):
+        attempts = [{"run_id": run_id, "seq": 1} for run_id in (number, number // 2)]
+        pq.write_table(arrow_table("delivery_attempts", attempts), inbox / f"{number}.parquet")
         os.utime(inbox / f"{number}.parquet", (number, number))
-    job = DeliveryStatus(spark, str(tmp_path), disorder="1 day")
+    quick = {"spark.sql.adaptive.enabled": "false", "spark.sql.codegen.wholeStage": "false"}
+    job = DeliveryStatus(session_with(spark, quick), str(tmp_path))
     query = job.start(str(inbox), every="0 seconds", files_per_batch=1, partitions=1)
     try:
         query.processAllAvailable()
     finally:
         query.stop()
-    assert values(job.result(), "attempts") == [3]
-    state = spark.read.format("statestore").load(f"{tmp_path}/checkpoint")
-    assert values(state.select("key.*"), "seq") == [10]
-    assert spark.conf.get("spark.sql.shuffle.partitions") == "8"
+    assert values(job.result(), "attempts") == [40]
+    for table in (job.seen, job.posts):
+        opened = [len({Path(file).parent for file in table.read(n).inputFiles()}) for n in (16, 32, 40)]
+        assert table.next_number() == 40 and opened == [1, 2, 10]
+    assert not (tmp_path / "checkpoint" / "state").exists()
+    assert job.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
 def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):

@@ -13,9 +13,9 @@ import pytest
 from roomsift.functions.rules import RULE_KINDS, Rules
 from roomsift.plans.rules import override_list_impact, rule_sheet_load
 from roomsift.plans.triage import csv_post_triage, post_triage, posts_csv_scan
-from roomsift.sources.rule_sheet import MAX_TERMS, collect_rules, read_rule_sheet_csv, read_rules
+from roomsift.sources.rule_sheet import MAX_BYTES_SETTING, collect_rules, read_rule_sheet_csv, read_rules
 from tests.odd_rows import OddRows
-from tests.support import assert_same_rows, csv_rows, offer, values, write_tables
+from tests.support import assert_same_rows, csv_rows, offer, session_with, values, write_tables
 
 HEADER = ",date,author,shared_author,content,post_link,post_id\n"
 
@@ -51,16 +51,40 @@ def test_a_sheet_is_rejected_only_by_jobs_that_need_the_missing_list(spark, tmp_
 
 
 def test_an_oversized_sheet_is_rejected_rather_than_cut(spark):
-    sheet = spark.range(MAX_TERMS + 1).selectExpr("string(id) AS agent_name")
-    with pytest.raises(ValueError, match="may hold"):
+    sheet = session_with(spark, {MAX_BYTES_SETTING: "9"}).range(10).selectExpr("string(id) AS agent_name")
+    with pytest.raises(ValueError, match=MAX_BYTES_SETTING):
         collect_rules(sheet, ["agent_name"])
 
 
+def test_long_terms_long_lists_and_repeated_cells_all_count(spark, tmp_path):
+    long, phrases = "x" * 5_000, tuple(f"unit {n}." for n in range(1_000))
+    sheet = Rules(name_fragment=(long,), owner_phrase=(long, *["mine"] * 60_000), agent_phrase=phrases)
+    texts = (long, long[1:], "UNIT 731.", "unit 1000.", "mine, unit 7.")
+    data_dir = write_tables(tmp_path, sheet, saved_posts=[{"post_link": "", "content": offer(t)} for t in texts])
+    assert values(rule_sheet_load(spark, data_dir).where("term = 'mine'"), "cells") == [60_000]
+    statuses = [status for _, status in values(post_triage(spark, data_dir), "row_id", "status")]
+    assert statuses == ["owner", "not sure", "agent", "not sure", "owner"]
+
+
+def test_triage_takes_the_users_own_files(spark, tmp_path):
+    (tmp_path / "sheet.csv").write_text("Own,Names,Bits,Brokers\nmine,,,fee\n")
+    (tmp_path / "overrides.txt").write_bytes("﻿Brokers OK\r\n\r\n".encode())
+    texts = ("mine, brokers ok", "mine, agent welcome", "fee")
+    labelled = post_triage(
+        spark,
+        write_tables(tmp_path / "in", saved_posts=[{"post_link": "", "content": offer(t)} for t in texts]),
+        overrides_file=f"{tmp_path}/overrides.txt",
+        rule_csv=f"{tmp_path}/sheet.csv",
+        rule_titles=["Names", "Bits", "Own", "Brokers"],
+    )
+    assert values(labelled, "row_id", "status") == [(1, "agent"), (2, "owner"), (3, "agent")]
+
+
 @pytest.mark.parametrize("from_folder", [False, True])
 def test_csv_records_match_the_standard_library(spark, tmp_path, from_folder):
     odd = OddRows(seed=3)
     texts = ["", HEADER, HEADER + '0,,"",\t, a\t,"x\r\ny",z\r\n\n1,,,,"' + "long\n" * 40_000 + '",,']
-    texts += [odd.csv_text() for _ in range(12)]
+    texts += [HEADER + "," * 30_000 + '\n2,,"a\0b",,,,"p\r"\n', *(odd.csv_text() for _ in range(12))]
     csv.field_size_limit(1 << 20)
     expected = []
     for number, text in enumerate(texts, 1):
@@ -76,8 +100,10 @@ def test_csv_records_match_the_standard_library(spark, tmp_path, from_folder):
     (tmp_path / "csv").mkdir()
     for number, text in enumerate(texts, 1):
         (tmp_path / "csv" / f"{number}.csv").write_bytes(text.encode())
-    rows = posts_csv_scan(spark, data_dir, csv_dir=f"{tmp_path}/csv" if from_folder else None).collect()
-    found = [(int(Path(str(file_id)).stem), *fields) for file_id, *fields in rows]
+    rows = posts_csv_scan(spark, data_dir, str(tmp_path), csv_dir=f"{tmp_path}/csv" if from_folder else None)
+    files = dict(values(spark.read.parquet(f"{tmp_path}/csv_records"), "file_id", "file"))
+    found = [(int(Path(files[key] or str(key)).stem), *fields) for key, *fields in rows.collect()]
+    assert [kind for _, kind in rows.dtypes] == ["bigint", "bigint", "boolean", *["string"] * 6]
     assert_same_rows([row for row in found if row[0] < len(texts)], expected)
 
 
@@ -97,8 +123,8 @@ def test_csv_triage_keeps_texts_intact_and_sets_bad_records_aside(spark, tmp_pat
     assert [(row["content"], row["status"]) for row in csv_rows(out / "renters")] == [(ad, "agent")] * 3
     authors = csv_rows(out / "agent_authors")
     assert authors == [{"author": "zed", "count": "2"}, {"author": "ann", "count": "1"}]
-    [(file_id, record)] = spark.read.parquet(f"{out}/invalid_records").collect()
-    assert file_id.endswith("monday.csv") and record == "x,not,a,post"
+    [(_, file, record)] = spark.read.parquet(f"{out}/invalid_records").collect()
+    assert file.endswith("monday.csv") and record == "x,not,a,post"
     assert "5 read, 1 without a link, 4 remaining" in caplog.text and "1 seekers, 3 renters" in caplog.text
 
 
