@@ -1,6 +1,6 @@
 """Read-only tables from 64-bit hashes to rows of counts, stored as sorted arrays and memory-mapped.
 
-A table is cut into shards by hash, and each shard is an Arrow file written by one task. It holds:
+Its user cuts a table into shards, and each shard is an Arrow file written by one task. It holds:
 
 - ``starts``: for every value of a hash's leading bits, where those hashes start in the sorted order;
 - ``tails``: the bits that follow, in sorted order;
@@ -41,10 +41,6 @@ class HashTable:
     tail_bytes: int = 4
     _mapped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
-    def shard_of(self, hashes: np.ndarray) -> np.ndarray:
-        """The shard that each hash belongs to."""
-        return (hashes % self.shards).view(np.int64)
-
     def write(self, shard: int, hashes: np.ndarray, counts: Sequence[np.ndarray]) -> None:
         """Store sorted, distinct hashes and the columns of their counts.
 
@@ -75,16 +71,15 @@ class HashTable:
         if self.copied:
             spark.sparkContext.addFile(self.folder, recursive=True)
 
-    def lookup(self, hashes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    def lookup(self, hashes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Some rows of counts, and the place of each hash's row among them. An absent hash gets zeros.
 
         The hashes are sorted first, so each is searched once and each file is read front to back.
         """
-        order = sort_order(self.shard_of(hashes) << 32 | (hashes >> 32).view(np.int64))
+        order = sort_order(shards << 32 | (hashes >> 32).view(np.int64))
         in_order = hashes.take(order)
         first, repeats = runs(in_order)
-        wanted = in_order[first]
-        shards = self.shard_of(wanted)
+        wanted, shards = in_order[first], shards[order[first]]
         found = [self._search(int(shards[at]), wanted[at : at + size]) for at, size in zip(*runs(shards))]
         skipped = bounds_of([len(rows) for rows, _ in found])
         places = np.empty(len(hashes), np.int32)

@@ -5,7 +5,7 @@ Start marks fill the context of a text's first tokens. The lowest order is inter
 uniform distribution over the known tokens and one unknown token.
 
 Counting takes one shuffle for the vocabulary and one per order, and no join. Every record is summed
-in its task first and then routed by the hash of all its words, so frequent words make no hot key.
+in its task first and then routed by all its words, so frequent words make no hot key.
 The task that gets the n-grams of a shard stores them and passes two sums on to the next lower order:
 for a suffix, the different words seen before it, and for a prefix, the counts of what follows it.
 Discounts are applied when scoring, so the model holds only whole numbers.
@@ -22,7 +22,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
-from roomsift.llm.arrays import bounds_of, gram_hashes, mix, narrow, owners, row_hashes, runs, sort_order
+from roomsift.llm.arrays import bounds_of, narrow, owners, row_hashes, runs, sort_order
 from roomsift.llm.blocks import BLOCK_FIELDS, batch_of, pack, unpack
 from roomsift.llm.hash_tables import HashTable
 from roomsift.llm.tasks import in_loads, on_texts, slices, task_count, text_slices, whole_text
@@ -87,13 +87,13 @@ class KneserNey:
     def _score(self, texts: pa.Array) -> dict:
         seen, ids, bounds = _in_vocabulary(texts, self.vocabulary)
         padded, places = _with_start_marks(ids, bounds, len(self.orders))
-        words = mix(padded.astype(np.uint64))
 
         # An order's rows hold its own counts, and also those of the next order's contexts.
         probability = np.full(len(places), 1 / (self.distinct_tokens + 1))
         contexts, context = np.array([[*self.tallies[0, :3], self.tallies[0, 3:].sum()]]), 0
         for size, (table, tally) in enumerate(zip(self.orders, self.tallies), 1):
-            (rows, row), discounts = table.lookup(gram_hashes(words, size)), _discounts(tally)
+            ngrams = [padded[skip : len(padded) - size + 1 + skip] for skip in range(size)]
+            (rows, row), discounts = _look_up(table, ngrams), _discounts(tally)
             kept = rows[:, 0] - discounts.take(rows[:, 0], mode="clip")
             total, spare = contexts[:, 0].take(context), (contexts[:, 1:] @ discounts[1:]).take(context)
             mass = kept.take(row[places - size + 1]) + spare * probability
@@ -175,7 +175,7 @@ def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 def _in_vocabulary(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, ...]:
     """The training count and the id of the texts' tokens, and the bounds of each text among them."""
     hashes, bounds = _tokens(texts)
-    rows, row = vocabulary.lookup(row_hashes([hashes]))
+    rows, row = _look_up(vocabulary, [hashes])
     return *(narrow(column).take(row) for column in rows.T), bounds
 
 
@@ -187,6 +187,25 @@ def _with_start_marks(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[
     return padded, places
 
 
+def _shards_of(words: Records, shards: int) -> np.ndarray:
+    """The last word plus a hash of the others, modulo the number of shards.
+
+    A shard can thus work out the last word's remainder, and only the quotient has to travel.
+    """
+    start = row_hashes(words[:-1]) >> 1 if len(words) > 1 else 0
+    return ((words[-1].astype(np.uint64) + start) % shards).view(np.int64)
+
+
+def _with_whole_last_word(records: Records, size: int, shard: int, shards: int) -> Records:
+    rounded = records[size - 1].astype(np.uint64) * shards
+    remainder = (shard - _shards_of([*records[: size - 1], rounded], shards)) % shards
+    return [*records[: size - 1], narrow(rounded + remainder.view(np.uint64)), *records[size:]]
+
+
+def _look_up(table: HashTable, words: Records) -> tuple[np.ndarray, np.ndarray]:
+    return table.lookup(row_hashes(words), _shards_of(words, table.shards))
+
+
 def _joined(parts: list[Records]) -> Records:
     """All records of the parts, whose list is emptied to free them."""
     records = [np.concatenate(columns) for columns in zip(*parts)]
@@ -220,9 +239,11 @@ def _blocks(records: Records, size: int, table: HashTable) -> dict:
     """
     hashes = row_hashes(records[:size])
     first_word = records[0] >> max(int(records[0].max(initial=0)).bit_length() - 24, 0)
-    keys = (table.shard_of(hashes).view(np.uint64) << 24 | first_word) << 11 | hashes >> 53
-    hashes, sums = _summed(records, size, hashes, keys)
-    return pack(table.shard_of(hashes), sums)
+    keys = (_shards_of(records[:size], table.shards).view(np.uint64) << 24 | first_word) << 11 | hashes >> 53
+    _, sums = _summed(records, size, hashes, keys)
+    shards = _shards_of(sums[:size], table.shards)
+    sums[size - 1] = narrow(sums[size - 1].astype(np.uint64) // table.shards)
+    return pack(shards, sums)
 
 
 def _send(
@@ -258,7 +279,8 @@ def _store(
         def blocks() -> Iterable[Records]:
             for batch in batches:
                 carriers.extend(batch.select(["bucket", "tallies"]).drop_null().to_pylist())
-                yield from (numbers for numbers, _ in unpack(batch))
+                for records, _ in unpack(batch):
+                    yield _with_whole_last_word(records, size, batch["bucket"][0].as_py(), table.shards)
 
         hashes, sums = np.zeros(0, np.uint64), [np.zeros(0, np.uint8)] * (size + table.columns)
         for load in in_loads(blocks(), lambda block: len(block[0]), 2 * task_tokens):

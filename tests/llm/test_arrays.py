@@ -77,9 +77,9 @@ def test_hash_tables_find_what_was_stored_and_nothing_else(tmp_path):
     stored = np.unique(np.append(random.integers(0, 2**62, 20_000, np.uint64) * 4, np.uint64([0, 2**64 - 1])))
     counts = np.stack([random.integers(1, 4, len(stored)), random.integers(0, 2**40, len(stored))])
     table = HashTable(tmp_path.as_uri(), shards=4, columns=2, copied=False)
+    shards = random.integers(0, 3, len(stored))
     for shard in range(4):
-        own = table.shard_of(stored) == shard
-        table.write(shard, stored[own], counts[:, own])
-    rows, places = table.lookup(np.tile(stored[::-1], 2))
+        table.write(shard, stored[shards == shard], counts[:, shards == shard])
+    rows, places = table.lookup(np.tile(stored[::-1], 2), np.tile(shards[::-1], 2))
     assert (rows[places] == np.tile(counts, 2).T[::-1]).all()
-    assert not table.lookup(random.integers(0, 2**64, 20_000, np.uint64))[0].any()
+    assert not table.lookup(random.integers(0, 2**64, 20_000, np.uint64), np.arange(20_000) % 4)[0].any()
