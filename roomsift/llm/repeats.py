@@ -28,6 +28,7 @@ from roomsift.llm.documents import KEY, keyed_texts
 from roomsift.llm.tasks import in_loads, slices, task_count, text_slices
 from roomsift.llm.words import AS_WRITTEN, Words
 from roomsift.operators.joins import lookup
+from roomsift.sources.scratch import materialize
 
 WINDOW_WORDS = 20
 MINIMISER_WORDS = 4
@@ -35,7 +36,7 @@ MINIMISER_WORDS = 4
 # The super-k-mer text that a task holds at a time. It needs about eight times as much memory.
 TASK_BYTES = 24 << 20
 
-# How many of the most frequent grams rank last, and how many texts of a slice make a gram count.
+# At most so many frequent grams rank last. A gram counts where so many texts of a slice have it.
 FREQUENT_GRAMS = 1 << 15
 FREQUENT_IN_SLICE = 3
 
@@ -225,5 +226,6 @@ def _frequent_grams(texts: DataFrame, size: int) -> np.ndarray:
             yield pa.record_batch({"gram": grams[first[common]].view(np.int64), "texts": counts[common]})
 
     counts = texts.select("text").mapInArrow(count, "gram bigint, texts bigint")
-    top = counts.groupBy("gram").agg(F.sum("texts").alias("texts")).orderBy(F.desc("texts"), "gram")
-    return np.array([row.gram for row in top.take(FREQUENT_GRAMS)], np.int64).view(np.uint64)
+    totals = materialize(counts.groupBy("gram").agg(F.sum("texts").alias("texts")))
+    fair_share = (totals.agg(F.sum("texts")).first()[0] or 0) / FREQUENT_GRAMS
+    return totals.where(totals.texts > fair_share).toArrow()["gram"].to_numpy().view(np.uint64)
