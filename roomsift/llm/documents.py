@@ -41,6 +41,16 @@ def in_fold(folds: int, fold: int) -> Column:
     return F.expr(f"crc32(binary(string(doc_id))) % {folds} <=> {fold}")
 
 
+def drawn(rows: DataFrame, limit: int) -> DataFrame:
+    """About twice ``limit`` of the rows, or all, chosen by a hash of their id, which is added as ``draw``.
+
+    Taking the ``limit`` least draws of these gives a bounded sample without gathering all rows.
+    """
+    scale = 1 << 52
+    share = min(2 * limit / max(rows.count(), 1), 1)
+    return rows.withColumn("draw", F.pmod(F.xxhash64("doc_id"), scale)).where(F.col("draw") < share * scale)
+
+
 def with_text(documents: DataFrame, text: Column) -> DataFrame:
     """The documents with another text. Where it differs, ``n_chars`` follows, if there is such a column."""
     rows = documents.select(F.struct("*").alias("row"), text.alias("text"))

@@ -21,6 +21,7 @@ from roomsift.llm.candidates import (
     iban_remainder,
     luhn_remainder,
 )
+from roomsift.llm.documents import drawn
 from roomsift.llm.tasks import whole_text
 
 EXAMPLE_FIELDS = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
@@ -64,11 +65,11 @@ def planted_examples(documents: DataFrame, count: int = EXAMPLES) -> DataFrame:
     Excerpts lose their digits and at-signs, so that they hold no personal data of their own.
     Without any text, the values stand between a few English words.
     """
-    texts = documents.select(whole_text().alias("text")).withColumn("draw", F.xxhash64("text"))
+    texts = drawn(documents.select("doc_id", whole_text().alias("text")), count)
     start = F.pmod("draw", F.greatest(F.length("text") - _PROSE_LENGTH, F.lit(1))).cast("int") + 1
     excerpt = F.regexp_replace(F.substring("text", start, _PROSE_LENGTH), r"[\p{Nd}@]", "")
-    drawn = texts.select("draw", excerpt.alias("prose")).distinct().orderBy("draw").take(count)
-    excerpts = [row.prose for row in drawn if row.prose.strip()] or ["a few plain words to stand between"]
+    sample = texts.select("draw", excerpt.alias("prose")).orderBy("draw", "prose").take(count)
+    excerpts = [row.prose for row in sample if row.prose.strip()] or ["a few plain words to stand between"]
     schema = to_arrow_schema(StructType.fromDDL(EXAMPLE_FIELDS))
 
     def plant(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
