@@ -54,6 +54,8 @@ class Encoder:
             probe = pa.array([_PROBE])
             by_word = _encode_words(tokenizer, probe, []).equals(_encode_whole(tokenizer, probe))
             state.update(tokenizer=tokenizer, memo=[], by_word=by_word)
+        # The pool would hold on to the last call's hash tables, which are larger than the memo.
+        pa.default_memory_pool().release_unused()
         if state["by_word"]:
             return _encode_words(state["tokenizer"], texts, state["memo"])
         return _encode_whole(state["tokenizer"], texts)
@@ -68,27 +70,32 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array, memo: list[pa.RecordBatch]) -> pa.Array:
-    """Encode word by word. A stop after a word is encoded apart, so that "end." and "end" are one entry."""
+def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+    """The words, each led by a space, and their number per text. A stop after a word is one of its own."""
     words = Words.split(texts, AS_WRITTEN)
     data = np.roll(words.data, 1)
     is_edge = np.append(data == SPACE, True)
     last = words.edges[1:] - 1
     is_edge[last[_IS_STOP[data[last]] & _IS_LETTER[data[last - 1]]]] = True
     edges = np.flatnonzero(is_edge)
-    parts = binary_array(data, edges).dictionary_encode()
+    return binary_array(data, edges).cast(pa.binary()), np.diff(edges.searchsorted(words.edges[words.bounds]))
+
+
+def _encode_words(tokenizer: Tokenizer, texts: pa.Array, memo: list[pa.RecordBatch]) -> pa.Array:
+    words, counts = zip(*(_cut(texts[part]) for part in slices(texts)))
+    words = pa.concat_arrays(words).dictionary_encode()
 
     if sum(batch.nbytes for batch in memo) > MEMO_BYTES:
         memo.clear()
-    known = pa.Table.from_batches(memo, pa.schema({"word": pa.large_binary(), "ids": pa.large_binary()}))
-    places = pc.index_in(known["word"], parts.dictionary)
+    known = pa.Table.from_batches(memo, pa.schema({"word": pa.binary(), "ids": pa.binary()}))
+    places = pc.index_in(known["word"], words.dictionary)
     old = places.drop_null().to_numpy()
-    new = np.setdiff1d(np.arange(len(parts.dictionary)), old, assume_unique=True)
-    new_words = parts.dictionary.take(new)
-    new_ids = _encode_whole(tokenizer, new_words.cast(pa.large_string()))
+    new = np.setdiff1d(np.arange(len(words.dictionary)), old, assume_unique=True)
+    new_words = words.dictionary.take(new)
+    new_ids = _encode_whole(tokenizer, new_words.cast(pa.string())).cast(pa.binary())
     if len(new):
         memo.append(pa.record_batch({"word": new_words, "ids": new_ids}))
 
     distinct_ids = pa.concat_arrays([*known["ids"].filter(places.is_valid()).chunks, new_ids])
-    ids, bounds = bytes_of(distinct_ids.take(np.argsort(np.concatenate([old, new]))).take(parts.indices))
-    return binary_array(ids, bounds[edges.searchsorted(words.edges[words.bounds])])
+    ids, bounds = bytes_of(distinct_ids.take(np.argsort(np.concatenate([old, new]))).take(words.indices))
+    return binary_array(ids, bounds[bounds_of(np.concatenate(counts))])
