@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 
 from roomsift.llm.arrays import numbered, owners, ranges, struct_lists
 from roomsift.llm.boosting import sigmoid
+from roomsift.llm.documents import drawn
 from roomsift.llm.tasks import on_texts, text_slices, whole_text
 from roomsift.llm.words import ALPHANUMERIC, Words
 from roomsift.sources.scratch import materialize
@@ -36,8 +37,10 @@ MAX_FEATURES = 1 << 12
 STEMS = (4, 5, 6, 7)
 
 # A feature is so many times as common in confirmed texts as in all, with this log-likelihood ratio.
+# Only a few uses per text count, since they are not independent.
 MIN_LIFT = 3
-MIN_EVIDENCE = 5
+MIN_EVIDENCE = 9
+USES_PER_TEXT = 3
 
 STEPS = 300
 LEARNING_RATE = 0.1
@@ -95,8 +98,8 @@ def learn_toxicity(
         raise ValueError(f"prior must be a share from 0 to 1, not {prior}")
     texts = documents.select("doc_id", whole_text().alias("text"))
     known = confirmed.select("doc_id").distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = materialize(known.orderBy(F.xxhash64("doc_id")).limit(max_examples))
-    positives = texts.join(F.broadcast(chosen), "doc_id", "left_semi")
+    chosen = materialize(drawn(known, max_examples).orderBy("draw").limit(max_examples))
+    positives = materialize(texts.join(F.broadcast(chosen), "doc_id", "left_semi"))
 
     terms = _telling_terms(texts, positives)
     if not len(terms):
@@ -153,26 +156,30 @@ def _features(texts: pa.Array, terms: np.ndarray) -> Examples:
     return Examples(len(texts), text, term, np.sqrt(100 * counts / np.maximum(words[text], 100)))
 
 
-def _texts_per_term(texts: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
+def _usage(texts: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
+    """Each ``term`` with the ``texts`` that have it and its ``uses``."""
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, max_bytes=1 << 22):
-            found, _, term, *_ = _term_counts(rows["text"], terms)
-            counts = np.bincount(term, minlength=len(found))
-            yield pa.record_batch({"term": found[counts > 0].view(np.int64), "texts": counts[counts > 0]})
+            found, _, term, counts, _ = _term_counts(rows["text"], terms)
+            having, uses = np.bincount(term), np.bincount(term, np.minimum(counts, USES_PER_TEXT))
+            used = np.flatnonzero(having)
+            columns = [found[used].view(np.int64), having[used], uses[used].astype(np.int64)]
+            yield pa.record_batch(columns, ["term", "texts", "uses"])
 
-    counts = texts.select("text").mapInArrow(count, "term bigint, texts bigint")
-    return counts.groupBy("term").agg(F.sum("texts").alias("texts"))
+    counts = texts.select("text").mapInArrow(count, "term bigint, texts bigint, uses bigint")
+    return counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
 
 
 def _telling_terms(texts: DataFrame, positives: DataFrame) -> np.ndarray:
     """The terms whose texts are confirmed far more often than chance would have it."""
-    repeated = _texts_per_term(positives).where("texts > 1").orderBy(F.desc("texts"), "term")
+    repeated = _usage(positives).where("texts > 1").orderBy(F.desc("texts"), "term")
     candidates = repeated.limit(MAX_CANDIDATES).toArrow().sort_by("term")
-    terms, hits = candidates["term"].to_numpy().view(np.uint64), candidates["texts"].to_numpy()
+    terms, hits = candidates["term"].to_numpy().view(np.uint64), candidates["uses"].to_numpy()
     if not len(terms):
         return terms
-    having = _texts_per_term(texts, terms).toArrow().sort_by("term")["texts"].to_numpy()
-    expected = having * positives.count() / texts.count()
+    uses = _usage(texts, terms).toArrow().sort_by("term")["uses"].to_numpy()
+    expected = uses * positives.count() / texts.count()
     evidence = np.where(hits >= MIN_LIFT * expected, hits * np.log(hits / expected) - hits + expected, 0)
     best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
     return np.sort(terms[best[evidence[best] >= MIN_EVIDENCE]])
@@ -184,7 +191,7 @@ def _sample(texts: DataFrame, terms: np.ndarray, limit: int) -> Examples:
         return {"entries": struct_lists(row.searchsorted(np.arange(rows + 1)), column=column, value=value)}
 
     found = on_texts(entries, "entries array<struct<column: int, value: double>>", "text")["entries"]
-    drawn = texts.select(F.xxhash64("doc_id", "text").alias("draw"), found.alias("entries"))
-    lists = drawn.orderBy("draw").limit(limit).toArrow()["entries"].combine_chunks()
+    sample = drawn(texts, limit).select("draw", found.alias("entries")).orderBy("draw", "entries")
+    lists = sample.limit(limit).toArrow()["entries"].combine_chunks()
     column, value = (field.to_numpy() for field in lists.flatten().flatten())
     return Examples(len(lists), lists.value_parent_indices().to_numpy(), column, value)
