@@ -13,6 +13,7 @@ from roomsift.llm.language import keep_known_languages, learn_prototypes
 from roomsift.llm.near_copies import drop_near_copies
 from roomsift.llm.packing import pack_documents, pieces_of
 from roomsift.llm.secret_scan import redact_secrets
+from roomsift.operators.groups import spread
 from roomsift.sources.scratch import materialize
 
 
@@ -54,5 +55,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
     docs = read_corpus_table(spark, sf_dir)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, docs, sf_dir))
+        docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs

@@ -19,20 +19,21 @@ from roomsift.llm.planted_examples import planted_examples
 from roomsift.llm.repeats import remove_repeats
 from roomsift.llm.secret_scan import PATTERNS, secret_spans
 from roomsift.llm.toxicity import learn_toxicity
+from roomsift.operators.groups import spread
 
 TOXIC_FROM = 0.3
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words each document loses to passages that occurred before, and a digest of the rest."""
-    kept = remove_repeats(read_corpus_table(spark, data_dir))
+    kept = remove_repeats(_documents(spark, data_dir))
     return kept.selectExpr("doc_id", "n_words", "n_removed", "sha2(text, 256) AS kept_sha256")
 
 
 def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
     """How many words of each document are benchmark text, from how many items, and if that is too much."""
     benchmark = read_corpus_table(spark, data_dir, "benchmark")
-    overlap = benchmark_overlap(read_corpus_table(spark, data_dir), benchmark)
+    overlap = benchmark_overlap(_documents(spark, data_dir), benchmark)
     return overlap.selectExpr(
         "doc_id",
         "n_words",
@@ -45,7 +46,7 @@ def benchmark_contamination(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def document_languages(spark: SparkSession, data_dir: str) -> DataFrame:
     """The language of each document, learnt from two thirds of them. The rest are ``held_out``."""
-    documents, held_out = read_corpus_table(spark, data_dir), in_fold(3, 1)
+    documents, held_out = _documents(spark, data_dir), in_fold(3, 1)
     found = learn_prototypes(documents.where(~held_out)).identify()
     rows = documents.select("doc_id", held_out.alias("held_out"), found.alias("found"))
     return rows.selectExpr("doc_id", "held_out", "found.lang AS lang_pred", "found.score")
@@ -58,7 +59,7 @@ def packed_pieces(spark: SparkSession, data_dir: str, tokenizer_path: str | None
 
 def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document, learnt from nine tenths of them. The rest are ``held_out``."""
-    documents, held_out = read_corpus_table(spark, data_dir), in_fold(10, 0)
+    documents, held_out = _documents(spark, data_dir), in_fold(10, 0)
     model = ngram_model.train(documents.where(~held_out))
     return documents.select("doc_id", held_out.alias("held_out"), model.score().alias("found")).select(
         "doc_id",
@@ -74,19 +75,19 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each document's SimHash in hexadecimal, and the least id of its group of near copies."""
-    groups = near_copy_groups(read_corpus_table(spark, data_dir))
+    groups = near_copy_groups(_documents(spark, data_dir))
     return groups.withColumn("fingerprint", F.expr("lpad(lower(hex(fingerprint)), 16, '0')"))
 
 
 def secret_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The secrets of each document. Counts and digest cover those in plain sight; ``spans`` covers all."""
-    found = read_corpus_table(spark, data_dir).select("doc_id", secret_spans().alias("spans"))
+    found = _documents(spark, data_dir).select("doc_id", secret_spans().alias("spans"))
     return _span_report(found, F.filter("spans", lambda span: F.size(span.encodings) == 0), list(PATTERNS))
 
 
 def personal_data_findings(spark: SparkSession, data_dir: str) -> DataFrame:
     """The personal data of each document. Counts and digest cover the certain; ``spans`` covers all."""
-    documents = read_corpus_table(spark, data_dir)
+    documents = _documents(spark, data_dir)
     found = documents.select("doc_id", learn_detector(planted_examples(documents)).spans().alias("spans"))
     return _span_report(found, F.filter("spans", lambda span: span.certain), ["email", "ip", "card", "phone"])
 
@@ -96,7 +97,7 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
 
     Labels of clean texts serve only to estimate the share of toxic ones.
     """
-    documents, held_out = read_corpus_table(spark, data_dir), in_fold(4, 2)
+    documents, held_out = _documents(spark, data_dir), in_fold(4, 2)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
     prior = labels.agg(F.expr("avg(int(toxic = 1))")).first()[0] or 0
     model = learn_toxicity(documents.where(~held_out), labels.where("toxic = 1"), prior)
@@ -104,6 +105,10 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("predicted", (scores.score >= TOXIC_FROM).cast("int"))
 
 
+def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    return spread(read_corpus_table(spark, data_dir))
+
+
 def _span_report(found: DataFrame, base: Column, kinds: Sequence[str]) -> DataFrame:
     listed = "array_join(transform({}, span -> concat_ws(':', span.kind, span.start, span.end)), ',')"
     return found.withColumn("base", base).selectExpr(
