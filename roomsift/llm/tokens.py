@@ -2,6 +2,8 @@
 
 import os
 import string
+from collections.abc import Callable
+from functools import partial
 from itertools import chain
 from pathlib import Path
 
@@ -14,7 +16,7 @@ from tokenizers import Tokenizer
 
 from roomsift.llm.arrays import binary_array, bounds_of, bytes_of
 from roomsift.llm.tasks import slices
-from roomsift.llm.words import AS_WRITTEN, SPACE, Words
+from roomsift.llm.words import AS_WRITTEN, LOWER_CASE, SPACE, Words
 
 DEFAULT_TOKENIZER = "word_bpe_49k.json"
 ID_TYPE = np.dtype("<u4")
@@ -22,7 +24,7 @@ ID_TYPE = np.dtype("<u4")
 # A worker forgets the words that it has encoded once they take this much memory.
 MEMO_BYTES = 96 << 20
 
-# Shows whether a tokenizer gives a word the same ids wherever it stands.
+# Shows whether a tokenizer gives a word the same ids wherever it stands, and with a small initial.
 _PROBE = "One two,  three.\n\tIt's 4 o'clock: été... ไทย?! "
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
@@ -45,20 +47,26 @@ class Encoder:
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as one binary string of ``ID_TYPE`` values."""
         state = self._shared.value
-        if "by_word" not in state:
+        if "encode" not in state:
             # Spark already runs a task on every core.
             os.environ["TOKENIZERS_PARALLELISM"] = "false"
             tokenizer = Tokenizer.from_str(state["json"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            probe = pa.array([_PROBE])
-            by_word = _encode_words(tokenizer, probe, []).equals(_encode_whole(tokenizer, probe))
-            state.update(tokenizer=tokenizer, memo=[], by_word=by_word)
+            state["encode"] = _fastest_way(tokenizer)
         # The pool would hold on to the last call's hash tables, which are larger than the memo.
         pa.default_memory_pool().release_unused()
-        if state["by_word"]:
-            return _encode_words(state["tokenizer"], texts, state["memo"])
-        return _encode_whole(state["tokenizer"], texts)
+        return state["encode"](texts)
+
+
+def _fastest_way(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
+    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
+    probe = pa.array([_PROBE, *special, *map(str.capitalize, special)])
+    for lower_initials in (True, False):
+        by_word = partial(_encode_words, tokenizer, lower_initials=lower_initials, memo=[])
+        if by_word(probe).equals(_encode_whole(tokenizer, probe)):
+            return by_word
+    return partial(_encode_whole, tokenizer)
 
 
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
@@ -70,10 +78,14 @@ def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     return pa.chunked_array(parts, pa.large_binary()).combine_chunks()
 
 
-def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
+def _cut(texts: pa.Array, lower_initials: bool) -> tuple[pa.Array, np.ndarray]:
     """The words, each led by a space, and their number per text. A stop after a word is one of its own."""
     words = Words.split(texts, AS_WRITTEN)
     data = np.roll(words.data, 1)
+    if lower_initials:
+        # An accent that follows may combine with the small letter but not with the capital.
+        initials = words.edges[:-1][words.data[words.edges[:-1] + 1] < 128] + 1
+        data[initials] = np.frombuffer(LOWER_CASE, np.uint8)[data[initials]]
     is_edge = np.append(data == SPACE, True)
     last = words.edges[1:] - 1
     is_edge[last[_IS_STOP[data[last]] & _IS_LETTER[data[last - 1]]]] = True
@@ -81,8 +93,10 @@ def _cut(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     return binary_array(data, edges).cast(pa.binary()), np.diff(edges.searchsorted(words.edges[words.bounds]))
 
 
-def _encode_words(tokenizer: Tokenizer, texts: pa.Array, memo: list[pa.RecordBatch]) -> pa.Array:
-    words, counts = zip(*(_cut(texts[part]) for part in slices(texts)))
+def _encode_words(
+    tokenizer: Tokenizer, texts: pa.Array, lower_initials: bool, memo: list[pa.RecordBatch]
+) -> pa.Array:
+    words, counts = zip(*(_cut(texts[part], lower_initials) for part in slices(texts)))
     words = pa.concat_arrays(words).dictionary_encode()
 
     if sum(batch.nbytes for batch in memo) > MEMO_BYTES:
