@@ -48,7 +48,8 @@ def ask_language_model(texts: DataFrame, model: LanguageModel) -> DataFrame:
     @F.arrow_udf("string")
     def ask(prompts: pa.Array) -> pa.Array:
         calls = (prompts.slice(start, PROMPTS_PER_CALL) for start in range(0, len(prompts), PROMPTS_PER_CALL))
-        return pa.chunked_array([replies_to(call.to_pylist()) for call in calls], pa.string()).combine_chunks()
+        replies = [replies_to(call.to_pylist()) for call in calls]
+        return pa.chunked_array(replies, pa.string()).combine_chunks()
 
     replies = texts.withColumn("reply", ask.asNondeterministic()(F.concat(F.lit(PROMPT), "content")))
     first_object = F.regexp_extract(F.lower("reply"), r"\{[^{}]*\}", 0)

@@ -50,7 +50,7 @@ def name_lookalikes(uses: DataFrame, terms: DataFrame, rules: Rules) -> DataFram
 
 
 def telling_phrases(posts: DataFrame, rules: Rules) -> DataFrame:
-    """The phrases that reviewers' verdicts tie to one side and that would settle undecided offers.
+    """The phrases that people's verdicts tie to one side and that would settle undecided offers.
 
     Candidates are whole words, but they are counted like the sheet's terms, anywhere in a text.
     """

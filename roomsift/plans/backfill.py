@@ -86,7 +86,8 @@ def _contents(exports: RunExports, job: str, lines: dict[str, tuple[str, str, st
     )
     every_line = exports.runs().select(
         "run_id",
-        *named(output=F.explode(F.lit(list(lines))), stored="false", name="string(NULL)", link="string(NULL)"),
+        F.explode(F.lit(list(lines))).alias("output"),
+        *named(stored="false", name="string(NULL)", link="string(NULL)"),
     )
     counts = named(row_count="count_if(stored)", names="count(DISTINCT name)", links="count(DISTINCT link)")
     by_line = reduce(DataFrame.union, rows, every_line).groupBy("run_id", "output")

@@ -151,7 +151,8 @@ class PriceHistory:
         return self._readings.load(details, self._rebuild_versions)
 
     def _rebuild_versions(self, new_details: DataFrame) -> DataFrame:
-        load_no, readings = self._readings.rows.next_number(), materialize(history.price_readings(new_details))
+        load_no = self._readings.rows.next_number()
+        readings = materialize(history.price_readings(new_details))
         earlier = narrowed_to(readings, ["url"])(self._readings.rows.read(load_no))
         rebuilt = history.price_versions(readings.unionByName(earlier))
         self._versions.put(load_no, rebuilt.withColumn("load_no", F.lit(load_no)))

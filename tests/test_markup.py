@@ -54,7 +54,7 @@ def test_query_parameters_that_look_like_entities_are_kept():
 
 def test_overlong_entities_cost_no_articles():
     entities = (f"&#{'1' * 5_000};", f"&#{'0' * 5_000}65;", "&#66;")
-    html = "".join(f'<div role=article title="{e}"><div data-ad-preview=message>{e}</div></div>' for e in entities)
+    html = "".join(map('<div role=article id="{0}"><div data-ad-preview=message>{0}</div>'.format, entities))
     assert [article["preview"] for article in read_page("feed", html, Layout())["feed"]] == ["�", "A", "B"]
 
 

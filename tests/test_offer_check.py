@@ -54,7 +54,8 @@ def test_a_call_that_fails_or_falls_short_loses_only_its_own_texts(spark):
         return ['{"status": "owner"}'] * (len(prompts) - (call == 2))
 
     texts = spark.range(0, 4 * size, 1, 1).selectExpr("id AS digest", "string(id) AS content")
-    assert values(ask_language_model(texts, unreliable), "digest") == [*range(size), *range(3 * size, 4 * size)]
+    answered = values(ask_language_model(texts, unreliable), "digest")
+    assert answered == [*range(size), *range(3 * size, 4 * size)]
 
 
 def test_stand_in_model_marks_the_texts_it_learnt_from(spark, tmp_path):

@@ -94,7 +94,8 @@ def test_hot_feeds_are_limited_before_every_shuffle_and_move_their_texts_once(cr
 
 def test_reposts_shuffle_no_markup(crowded_spark):
     reposts = plan_reposts(
-        *(read_table(crowded_spark, given_tables("sf0.001"), name) for name in ("campaigns", "page_snapshots"))
+        read_table(crowded_spark, given_tables("sf0.001"), "campaigns"),
+        read_table(crowded_spark, given_tables("sf0.001"), "page_snapshots"),
     )
     assert shuffles_of("html", reposts) == 0 < shuffles_of("fetch_id", reposts)
 

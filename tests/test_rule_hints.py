@@ -17,7 +17,7 @@ def test_lookalikes_worked_out_by_hand(spark, tmp_path):
             *[{"author": "Acme-Homes 🏠", "post_link": "a"}] * 2,
             {"author": "ACME HOMES", "shared_author": "Acme-Homes 🏠", "post_link": "b"},
         ],
-        saved_posts=[{"author": name, "post_link": ""} for name in ("Acme Tomes", "B.O.", "Bob", "Lnea", "45")],
+        saved_posts=[{"author": n, "post_link": ""} for n in ("Acme Tomes", "B.O.", "Bob", "Lnea", "45")],
         listing_details=[{"owner": name, "url": "b"} for name in ("Acme-Homes 🏠", "Amce Homes", "Lenna")],
     )
     assert_same_rows(

@@ -60,7 +60,8 @@ def test_long_terms_long_lists_and_repeated_cells_all_count(spark, tmp_path):
     long, phrases = "x" * 5_000, tuple(f"unit {n}." for n in range(1_000))
     sheet = Rules(name_fragment=(long,), owner_phrase=(long, *["mine"] * 60_000), agent_phrase=phrases)
     texts = (long, long[1:], "UNIT 731.", "unit 1000.", "mine, unit 7.")
-    data_dir = write_tables(tmp_path, sheet, saved_posts=[{"post_link": "", "content": offer(t)} for t in texts])
+    posts = [{"post_link": "", "content": offer(text)} for text in texts]
+    data_dir = write_tables(tmp_path, sheet, saved_posts=posts)
     assert values(rule_sheet_load(spark, data_dir).where("term = 'mine'"), "cells") == [60_000]
     statuses = [status for _, status in values(post_triage(spark, data_dir), "row_id", "status")]
     assert statuses == ["owner", "not sure", "agent", "not sure", "owner"]
