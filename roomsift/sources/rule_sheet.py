@@ -77,7 +77,7 @@ def read_overrides(spark: SparkSession, path: str | None) -> tuple[str, ...]:
     """The override phrases of a text file, one on each line that is not blank; the usual ones for None."""
     if path is None:
         return FEED_OVERRIDES
-    lines = spark.read.text(path).selectExpr(r"lower(ltrim('﻿', value)) AS term")
+    lines = spark.read.text(path).selectExpr(r"lower(ltrim('\ufeff', value)) AS term")
     return tuple(line.term for line in _collect_terms(lines.where("trim(term) != ''")))
 
 

@@ -69,7 +69,7 @@ def test_long_terms_long_lists_and_repeated_cells_all_count(spark, tmp_path):
 
 def test_triage_takes_the_users_own_files(spark, tmp_path):
     (tmp_path / "sheet.csv").write_text("Own,Names,Bits,Brokers\nmine,,,fee\n")
-    (tmp_path / "overrides.txt").write_bytes("﻿Brokers OK\r\n\r\n".encode())
+    (tmp_path / "overrides.txt").write_bytes("\ufeffBrokers OK\r\n\r\n".encode())
     texts = ("mine, brokers ok", "mine, agent welcome", "fee")
     labelled = post_triage(
         spark,
