@@ -36,10 +36,10 @@ MAX_FEATURES = 1 << 12
 # The lengths of the word beginnings, which let inflected forms share their evidence.
 STEMS = (4, 5, 6, 7)
 
-# A feature is so many times as common in confirmed texts as in all, with this log-likelihood ratio.
-# Only a few uses per text count, since they are not independent.
+# A feature is so many times as common in confirmed texts as in all, with one of these log-likelihood
+# ratios. The uses within a text are not independent, so only a few count and they need a higher one.
 MIN_LIFT = 3
-MIN_EVIDENCE = 9
+MIN_EVIDENCE = {"texts": 5, "uses": 9}
 USES_PER_TEXT = 3
 
 STEPS = 300
@@ -48,6 +48,10 @@ LEARNING_RATE = 0.1
 # What a unit of weight costs, in missed confirmed texts.
 L1_PENALTY = 0.05
 
+# The share of features hidden at each step. Without it a beginning leans on the words that share
+# it, and is too weak on its own when a new form of the word turns up.
+DROPOUT = 0.2
+
 
 class Examples(NamedTuple):
     """A sparse matrix of so many ``rows``, as the ``row``, ``column`` and ``value`` of its entries."""
@@ -114,11 +118,14 @@ def minimise_risk(positive: Examples, unlabelled: Examples, features: int, prior
     weights = np.append(np.zeros(features), -2.0)
     penalty = np.append(np.full(features, L1_PENALTY * prior / positive.rows), 0)
     momentum, scale = np.zeros((2, features + 1))
+    random = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
-        caught, caught_slope = positive.mean_score(weights)
-        flagged, flagged_slope = unlabelled.mean_score(weights)
+        shown = np.append(random.random(features) >= DROPOUT, True)
+        caught, caught_slope = positive.mean_score(weights * shown)
+        flagged, flagged_slope = unlabelled.mean_score(weights * shown)
         clean_risk, clean_slope = flagged - prior * caught, flagged_slope - prior * caught_slope
         gradient = (clean_slope - prior * caught_slope if clean_risk >= 0 else -clean_slope) + penalty
+        gradient *= shown
         momentum = 0.9 * momentum + 0.1 * gradient
         scale = 0.99 * scale + 0.01 * gradient**2
         weights -= LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
@@ -175,14 +182,17 @@ def _telling_terms(texts: DataFrame, positives: DataFrame) -> np.ndarray:
     """The terms whose texts are confirmed far more often than chance would have it."""
     repeated = _usage(positives).where("texts > 1").orderBy(F.desc("texts"), "term")
     candidates = repeated.limit(MAX_CANDIDATES).toArrow().sort_by("term")
-    terms, hits = candidates["term"].to_numpy().view(np.uint64), candidates["uses"].to_numpy()
+    terms = candidates["term"].to_numpy().view(np.uint64)
     if not len(terms):
         return terms
-    uses = _usage(texts, terms).toArrow().sort_by("term")["uses"].to_numpy()
-    expected = uses * positives.count() / texts.count()
-    evidence = np.where(hits >= MIN_LIFT * expected, hits * np.log(hits / expected) - hits + expected, 0)
-    best = np.argsort(-evidence, kind="stable")[:MAX_FEATURES]
-    return np.sort(terms[best[evidence[best] >= MIN_EVIDENCE]])
+    overall, share = _usage(texts, terms).toArrow().sort_by("term"), positives.count() / texts.count()
+    strength = np.zeros(len(terms))
+    for measure, least in MIN_EVIDENCE.items():
+        hits, expected = candidates[measure].to_numpy(), share * overall[measure].to_numpy()
+        evidence = np.where(hits >= MIN_LIFT * expected, hits * np.log(hits / expected) - hits + expected, 0)
+        strength = np.maximum(strength, evidence / least)
+    best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
+    return np.sort(terms[best[strength[best] >= 1]])
 
 
 def _sample(texts: DataFrame, terms: np.ndarray, limit: int) -> Examples:

@@ -40,8 +40,8 @@ def lengths_packed(harmonic, lengths):
 def test_remembered_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
     monkeypatch.setattr(tokens, "MEMO_BYTES", 40_000)
     random, encoder = Random(1), Encoder(spark, tokenizer_path(name))
-    letters = "aaBsé1ΣİͅǺ\U0001f600ห้"
-    parts = [*letters, *".,!?'   \n\t\v\x00\x1c\x85\xa0 ", "<|endoftext|>", "'ll", "The", " J̌"]
+    letters = "aaBsé1Σİ\u0345Å\u0301\U0001f600ห้"
+    parts = [*letters, *".,!?'   \n\t\v\x00\x1c\x85\xa0\u2028", "<|endoftext|>", "'ll", "The", " J\u030c"]
     for count in (1, 300, 300, 300, 300):
         texts = ["", *("".join(random.choices(parts, k=random.randrange(25))) for _ in range(count - 1))]
         assert list(map(ids_in, encoder.encode(pa.array(texts)).to_pylist())) == plain_ids(texts, name)
