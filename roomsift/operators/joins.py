@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from roomsift.functions.text import sql_string
 
-# Rows with more keys than this are a backlog, beside which a full scan of a history is cheap.
+# A filter lists at most so many keys. More are given as their range.
 MAX_LISTED_KEYS = 2_000
 
 
@@ -31,13 +31,15 @@ def having_keys(rows: DataFrame, others: DataFrame, keys: Sequence[str]) -> Data
 
 
 def may_occur_in(rows: DataFrame, key: str, max_listed: int = MAX_LISTED_KEYS) -> Column:
-    """A filter that passes the values which a number or text column has in ``rows``; all, if they are many.
+    """A filter that passes the values which a number or text column has in ``rows``, or of many their range.
 
     It reaches the Parquet reader, which skips the row groups and pages that hold none of them.
     """
     found = [value for (value,) in rows.select(key).dropna().distinct().take(max_listed + 1)]
-    if not 0 < len(found) <= max_listed:
-        return F.lit(bool(found))
+    if not found:
+        return F.lit(False)
+    if len(found) > max_listed:
+        return F.col(key).between(*rows.agg(F.min(key), F.max(key)).first())
     literals = (sql_string(value) if isinstance(value, str) else f"{value}L" for value in found)
     return F.expr(f"{key} IN ({', '.join(literals)})")
 
