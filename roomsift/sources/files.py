@@ -23,11 +23,17 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def full_uri(spark: SparkSession, path: str) -> str:
+    """The path as a URI that names the kind of storage."""
+    file_system, location = _locate(spark, path)
+    return file_system.makeQualified(location).toUri().toASCIIString()
+
+
 def make_folder(spark: SparkSession, path: str) -> str:
-    """Create a folder if it is missing, and return its full URI, which names the kind of storage."""
+    """Create a folder if it is missing, and return its ``full_uri``."""
     file_system, location = _locate(spark, path)
     file_system.mkdirs(location)
-    return file_system.makeQualified(location).toUri().toASCIIString()
+    return full_uri(spark, path)
 
 
 def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:

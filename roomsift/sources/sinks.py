@@ -1,7 +1,8 @@
-"""Writers of job results. Each replaces what an earlier run wrote, so a job can be run again."""
+"""Writers of job results. Each replaces or reuses what an earlier run wrote, so a job can be run again."""
 
 from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
+from itertools import count
 from typing import Any
 
 from pyspark import inheritable_thread_target
@@ -9,6 +10,8 @@ from pyspark.sql import DataFrame, DataFrameWriter, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from roomsift.sources.files import exists
+
 # Standard CSV that leaves texts as they are: doubled quotes, outer spaces and line breaks.
 CSV_DIALECT = {
     "escape": '"',
@@ -35,6 +38,19 @@ def write_table(rows: DataFrame, path: str, file_format: str = "parquet") -> int
     return written.get["rows"]
 
 
+def write_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame]) -> DataFrame:
+    """The table in ``<folder>/attempt-<n>``, computed and written only if no attempt has completed it.
+
+    What a stopped attempt left behind stays where it is and is never read.
+    """
+    for path in (f"{folder}/attempt-{attempt}" for attempt in count()):
+        if not exists(spark, path):
+            compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+            return spark.read.parquet(path)
+        if exists(spark, f"{path}/_SUCCESS"):
+            return spark.read.parquet(path)
+
+
 def read_written(
     spark: SparkSession, path: str, schema: StructType | str, file_format: str = "parquet"
 ) -> DataFrame:

@@ -15,6 +15,7 @@ from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable
 from roomsift.sources.run_exports import RunExports
 from roomsift.sources.scratch import materialize, shared_folder, short_lived_scratch
+from roomsift.sources.sinks import write_once
 from roomsift.sources.tables import read_table
 from tests.support import NOON, RULES, assert_same_rows, frame, offer, values
 
@@ -27,6 +28,14 @@ def add_up(rows):
     return rows.groupBy("key").agg(F.sum("amount").alias("amount"))
 
 
+def test_a_table_is_written_once_and_a_stopped_attempt_is_never_read(spark, tmp_path):
+    unmarked = spark.range(7, 9).write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "false")
+    unmarked.parquet(f"{tmp_path}/attempt-0")
+    assert values(write_once(spark, str(tmp_path), lambda: spark.range(2)), "id") == [0, 1]
+    assert values(write_once(spark, str(tmp_path), lambda: pytest.fail("computed again")), "id") == [0, 1]
+    assert sorted(path.name for path in tmp_path.iterdir()) == ["attempt-0", "attempt-1"]
+
+
 def test_layers_are_merged_without_changing_the_table(spark, tmp_path):
     table = LayeredTable(spark, str(tmp_path), "key bigint, amount bigint", add_up, fan_in=2)
     assert table.read().collect() == []
