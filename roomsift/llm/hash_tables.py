@@ -12,7 +12,8 @@ about once in 500 million lookups, whatever the size of the table. With 64-bit t
 """
 
 import uuid
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
+from contextlib import contextmanager
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -30,6 +31,21 @@ MAX_MAPPED = 8192
 _SHARED_BITS = 3
 
 
+def locate(uri: str) -> tuple[FileSystem, str]:
+    """The storage and the path of a URI as Spark writes it."""
+    return FileSystem.from_uri(uri.replace("s3a://", "s3://"))
+
+
+@contextmanager
+def whole_file(uri: str) -> Iterator[pa.NativeFile]:
+    """A file to write, which appears under its name only when it is whole."""
+    storage, path = locate(uri)
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    with storage.open_output_stream(unfinished) as sink:
+        yield sink
+    storage.move(unfinished, path)
+
+
 @dataclass(frozen=True)
 class HashTable:
     """A table in ``folder``, a URI. If ``copied``, it is read from the executor's copy of that folder."""
@@ -60,11 +76,8 @@ class HashTable:
             "rows": narrow(rows.ravel()),
         }
         batch = pa.record_batch({k: pa.LargeListArray.from_arrays([0, len(v)], v) for k, v in arrays.items()})
-        storage, path = self._locate(shard)
-        unfinished = f"{path}.{uuid.uuid4().hex}"
-        with storage.open_output_stream(unfinished) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
+        with whole_file(self._uri(shard)) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write(batch)
-        storage.move(unfinished, path)
 
     def publish(self, spark: SparkSession) -> None:
         """Make the table readable by tasks, once all its shards are written."""
@@ -105,7 +118,7 @@ class HashTable:
         if shard not in self._mapped:
             if len(self._mapped) >= MAX_MAPPED:
                 self._mapped.popitem()
-            path = self._locate(shard)[1]
+            path = locate(self._uri(shard))[1]
             if self.copied:
                 path = SparkFiles.get("/".join(path.split("/")[-2:]))
             with pa.memory_map(path) as file:
@@ -113,5 +126,5 @@ class HashTable:
             self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
         return self._mapped[shard]
 
-    def _locate(self, shard: int) -> tuple[FileSystem, str]:
-        return FileSystem.from_uri(f"{self.folder.replace('s3a://', 's3://')}/shard-{shard}.arrow")
+    def _uri(self, shard: int) -> str:
+        return f"{self.folder}/shard-{shard}.arrow"

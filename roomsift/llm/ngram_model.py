@@ -11,24 +11,26 @@ for a suffix, the different words seen before it, and for a prefix, the counts o
 Discounts are applied when scoring, so the model holds only whole numbers.
 """
 
+import itertools
+import json
 import uuid
 from collections.abc import Callable, Iterable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomsift.llm.arrays import bounds_of, narrow, owners, row_hashes, runs, sort_order
 from roomsift.llm.blocks import BLOCK_FIELDS, batch_of, pack, unpack
-from roomsift.llm.hash_tables import HashTable
+from roomsift.llm.hash_tables import HashTable, locate, whole_file
 from roomsift.llm.tasks import in_loads, on_texts, slices, task_count, text_slices, whole_text
 from roomsift.llm.words import LOWER_CASE, Words
 from roomsift.session import changed_settings
-from roomsift.sources.files import make_folder
+from roomsift.sources.files import exists, full_uri, make_folder
 from roomsift.sources.scratch import scratch_folder
 
 ORDER = 3
@@ -56,6 +58,9 @@ _COUNT_COLUMNS = 5
 _SENT_FIELDS = f"{BLOCK_FIELDS}, tallies array<bigint>"
 _TALLY_SIZE = 6
 
+# The file that describes a version of the model. It is written last.
+_MANIFEST = "model-{}.json"
+
 _SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 # Columns of words and then of counts. Small types keep them in the processor's cache.
@@ -123,15 +128,17 @@ def train(
     Tasks map the files in place if the folder is mounted everywhere. From any other storage, or
     with ``copy_to_executors``, Spark copies them to each executor once. A null text is an empty
     one, and a repeated row counts each time. Without rows, every text has probability 1.
+
+    Each call adds a version to ``folder``, for ``load``. The folder has one writer at a time.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
     spark = documents.sparkSession
-    folder, texts = folder or scratch_folder(spark), documents.select(whole_text().alias("text"))
+    root, texts = folder or scratch_folder(spark), documents.select(whole_text().alias("text"))
 
     def new_table(name: str, shards: int, columns: int, tail_bytes: int = 4) -> HashTable:
-        uri = make_folder(spark, f"{folder}/{name}-{uuid.uuid4().hex}")
-        return HashTable(uri, shards, columns, copy_to_executors or not uri.startswith("file:"), tail_bytes)
+        uri = make_folder(spark, f"{root}/{name}-{uuid.uuid4().hex}")
+        return _table(uri, copy_to_executors, shards, columns, tail_bytes)
 
     vocabulary = new_table("words", task_count(texts), 2, tail_bytes=8)
     words = _send(texts, lambda part: [_tokens(part)[0]], vocabulary, task_tokens)
@@ -152,7 +159,55 @@ def train(
     tallies = _total_tallies(sent)[::-1]
     for table in tables.values():
         table.publish(spark)
-    return KneserNey(vocabulary, tuple(tables.values()), tallies, tokens, sum(by_count))
+    model = KneserNey(vocabulary, tuple(tables.values()), tallies, tokens, sum(by_count))
+    if folder:
+        _add_version(spark, folder, model)
+    return model
+
+
+def load(
+    spark: SparkSession, folder: str, version: int | None = None, copy_to_executors: bool = False
+) -> KneserNey:
+    """A model that ``train`` stored in ``folder``, or in the folder that it is a copy of.
+
+    Versions count from 0, and the default is the last. A training that was stopped left none.
+    """
+    versions = _count_versions(spark, folder)
+    version = versions - 1 if version is None else version
+    if not 0 <= version < versions:
+        raise FileNotFoundError(f"no such model among the {versions} in {folder}")
+    root = full_uri(spark, folder)
+    storage, path = locate(f"{root}/{_MANIFEST.format(version)}")
+    with storage.open_input_stream(path) as file:
+        manifest = json.load(file)
+    tables = [_table(f"{root}/{name}", copy_to_executors, **shape) for name, shape in manifest["tables"]]
+    for table in tables:
+        table.publish(spark)
+    sizes = manifest["train_tokens"], manifest["distinct_tokens"]
+    return KneserNey(tables[0], tuple(tables[1:]), np.array(manifest["tallies"]), *sizes)
+
+
+def _table(uri: str, copy_to_executors: bool, shards: int, columns: int, tail_bytes: int) -> HashTable:
+    return HashTable(uri, shards, columns, copy_to_executors or not uri.startswith("file:"), tail_bytes)
+
+
+def _count_versions(spark: SparkSession, folder: str) -> int:
+    return next(n for n in itertools.count() if not exists(spark, f"{folder}/{_MANIFEST.format(n)}"))
+
+
+def _add_version(spark: SparkSession, folder: str, model: KneserNey) -> None:
+    def entry(table: HashTable) -> tuple[str, dict]:
+        shape = {"shards": table.shards, "columns": table.columns, "tail_bytes": table.tail_bytes}
+        return table.folder.rpartition("/")[2], shape
+
+    manifest = {
+        "tables": [entry(table) for table in (model.vocabulary, *model.orders)],
+        "tallies": model.tallies.tolist(),
+        "train_tokens": model.train_tokens,
+        "distinct_tokens": model.distinct_tokens,
+    }
+    with whole_file(f"{full_uri(spark, folder)}/{_MANIFEST.format(_count_versions(spark, folder))}") as sink:
+        sink.write(json.dumps(manifest).encode())
 
 
 def _discounts(tally: np.ndarray) -> np.ndarray:

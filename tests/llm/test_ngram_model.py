@@ -1,11 +1,12 @@
 """The Kneser-Ney model, against the textbook recursion on dictionaries."""
 
+import shutil
 from collections import Counter, defaultdict
 from math import log10
 
 import pytest
 
-from roomsift.llm.ngram_model import FALLBACK_DISCOUNTS, train
+from roomsift.llm.ngram_model import FALLBACK_DISCOUNTS, load, train
 from roomsift.llm.queries import language_model_scores
 from tests.llm.corpus import corpus, given_documents, odd_documents, prose
 from tests.support import evaluate, given_tables
@@ -86,6 +87,24 @@ def test_executors_can_map_copies_of_a_stored_model(spark, tmp_path):
     assert {path.suffix for path in folder.glob("*/*")} == {".arrow"}
 
 
+def test_every_stored_version_is_loaded_from_a_copy_of_its_folder(spark, tmp_path):
+    texts, copy = [prose(1, 300), prose(2, 200)], f"{tmp_path}/a copy"
+    for text in texts:
+        train(corpus(spark, [(1, text)]), f"{tmp_path}/models", order=2)
+    shutil.copytree(tmp_path / "models", copy)
+    for model, text in zip([load(spark, copy, 0), load(spark, copy)], texts):
+        assert "copy" in model.vocabulary.folder
+        for scored, found in evaluate(spark, model.score(), [*texts, None]).items():
+            assert tuple(found) == pytest.approx(PlainModel([text], 2).score(scored))
+
+
+def test_a_training_that_was_stopped_leaves_no_version(spark, tmp_path):
+    with pytest.raises(Exception, match="stopped"):
+        train(spark.range(1).selectExpr("string(raise_error('stopped')) AS text"), str(tmp_path))
+    with pytest.raises(FileNotFoundError):
+        load(spark, str(tmp_path))
+
+
 def test_the_textbook_model_is_a_distribution():
     plain = PlainModel([text for _, text in given_documents()[:100]], 3)
     assert FALLBACK_DISCOUNTS not in plain.discounts.values()
