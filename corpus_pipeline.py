@@ -5,6 +5,11 @@ but the last return the columns that they were given, extra ones included, and a
 an empty result. Rows with a null id or language are treated like any other.
 """
 
+import argparse
+import logging
+from collections.abc import Sequence
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.llm.contamination import drop_contaminated
@@ -14,7 +19,11 @@ from roomsift.llm.near_copies import drop_near_copies
 from roomsift.llm.packing import pack_documents, pieces_of
 from roomsift.llm.secret_scan import redact_secrets
 from roomsift.operators.groups import spread
-from roomsift.sources.scratch import materialize
+from roomsift.session import build_session
+from roomsift.sources.scratch import materialize, short_lived_scratch
+from roomsift.sources.sinks import write_once
+
+log = logging.getLogger("roomsift.llm.pipeline")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -57,3 +66,32 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     for _, stage in STAGES:
         docs = materialize(stage(spark, spread(docs), sf_dir))
     return docs
+
+
+def run_to_folder(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
+    """As ``run``, but each result is kept in ``output_dir`` under its stage's name, and its rows are logged.
+
+    Called again after a stop, it goes on with the first stage that has no complete result. Other
+    documents therefore need another output folder.
+    """
+    docs = read_corpus_table(spark, sf_dir)
+    for name, stage in STAGES:
+        with short_lived_scratch():
+            docs = write_once(spark, f"{output_dir}/{name}", partial(stage, spark, spread(docs), sf_dir))
+        log.info("%s: %d rows", name, docs.count())
+    return docs
+
+
+def main(argv: Sequence[str] | None = None) -> None:
+    """Prepare a corpus for training, or go on with a preparation that was stopped."""
+    parser = argparse.ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
+    parser.add_argument("data_dir", help="folder of documents.parquet and benchmark.parquet")
+    parser.add_argument("output_dir", help="folder for the result of every stage")
+    arguments = parser.parse_args(argv)
+    logging.basicConfig(format="%(asctime)s %(name)s: %(message)s")
+    log.setLevel(logging.INFO)
+    run_to_folder(build_session("corpus pipeline"), arguments.data_dir, arguments.output_dir)
+
+
+if __name__ == "__main__":
+    main()

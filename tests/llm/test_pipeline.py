@@ -1,6 +1,7 @@
 """The stages together, and the reports' digests."""
 
 import base64
+import logging
 from hashlib import sha256
 
 import pytest
@@ -70,6 +71,23 @@ def test_the_sequences_hold_the_redacted_texts(spark, data_dir):
     assert ids_in(ids) == [*plain_ids([f"{prose(3, 50)} [REDACTED]"])[0], 1]
 
 
+def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, data_dir, tmp_path, monkeypatch, caplog):
+    def stop(*_):
+        raise RuntimeError("stopped")
+
+    stages = corpus_pipeline.STAGES
+    stopping = [(name, stop) for name, _ in stages]
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stages[:2] + stopping[2:])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.main([data_dir, str(tmp_path)])
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", stopping[:2] + stages[2:])
+    with caplog.at_level(logging.INFO, "roomsift"):
+        pieces = corpus_pipeline.run_to_folder(spark, data_dir, str(tmp_path))
+    assert values(pieces.where("start = 0"), "doc_id") == [1, 6, 7]
+    assert "benchmark_decontamination: 3 rows" in caplog.text
+
+
 @pytest.mark.parametrize("documents", [odd_documents, list])
 def test_odd_and_empty_tables_pass_through_everything(spark, tmp_path, documents):
     folder = data_folder(spark, tmp_path, documents())
