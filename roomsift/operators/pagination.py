@@ -18,7 +18,7 @@ from roomsift.sources.scratch import materialize
 NEXT_TEXT = " Next ›"
 
 # How many times as long the paths get between two stored tables.
-GROWTH = 4
+GROWTH = 7
 
 FETCH_ORDER = ("fetched_at", "fetch_id")
 WALK = ("run_id", "start_no", "start_url")
@@ -74,31 +74,38 @@ def visited_links(visits: DataFrame) -> DataFrame:
 
 
 def _walks(runs: DataFrame, search_pages: DataFrame, page_cap: int) -> DataFrame:
-    """Each walk's ``path`` of fetch ids.
+    """The ``path`` of fetch ids of each walk whose first page is stored.
 
-    Every page holds the path that starts at it, and joining a path to the one at its end adds up
-    their lengths. So fifty hops take ten joins, all keyed by page and none by run.
+    Every page that leads on holds the path that follows it, and joining a path to the one at its
+    end adds up their lengths. So fifty hops take thirteen joins, all keyed by a fetch id.
     """
-    steps = latest_fetches(search_pages).selectExpr("run_id", "url", "array(fetch_id) AS path", _ONWARD)
-    paths, length = materialize(steps), 1
-    while length * GROWTH < page_cap:
+    steps = materialize(_first_steps(runs, search_pages))
+    paths, length, hops = steps.where("origin IS NOT NULL").select("origin", "path"), 1, page_cap - 1
+    while length * GROWTH < hops:
         paths, length = materialize(_extended(paths, paths, GROWTH - 1)), length * GROWTH
-    starts = start_urls(runs).repartition(runs.sparkSession.sparkContext.defaultParallelism, *WALK)
-    setting_out = starts.selectExpr(*WALK, "start_url AS url", "array() AS path", "start_url AS onward_url")
-    walks = _extended(setting_out, paths, math.ceil(page_cap / length))
+    starts = steps.where("origin IS NULL").select(*WALK, "path")
+    dealt_out = starts.repartition(runs.sparkSession.sparkContext.defaultParallelism, *WALK)
+    walks = _extended(dealt_out, paths, math.ceil(hops / length))
     return walks.withColumn("path", F.slice("path", 1, page_cap))
 
 
+def _first_steps(runs: DataFrame, search_pages: DataFrame) -> DataFrame:
+    """The stored page to which each start URL and each ``origin`` page leads, as a ``path`` of one id.
+
+    This is the only join that compares URLs.
+    """
+    pagers = search_pages.selectExpr("run_id", "fetch_id AS origin", _ONWARD).where("onward_url IS NOT NULL")
+    starts = start_urls(runs).selectExpr(*WALK, "start_url AS onward_url")
+    stored = latest_fetches(search_pages).selectExpr("run_id", "url AS onward_url", "array(fetch_id) AS path")
+    links = pagers.unionByName(starts, allowMissingColumns=True)
+    return lookup(links, stored, ["run_id", "onward_url"]).drop("onward_url")
+
+
 def _extended(walks: DataFrame, paths: DataFrame, times: int) -> DataFrame:
-    """Append to each walk, so many times, the path that starts where it leads."""
-    kept = [column for column in walks.columns if column not in ("path", "onward_url")]
-    tails = paths.selectExpr("run_id", "url AS reached", "path AS tail", "onward_url AS beyond")
+    """Append to each walk, so many times, the path that follows its last page, if there is one."""
+    kept = [column for column in walks.columns if column != "path"]
+    tails = paths.selectExpr("origin AS reached", "path AS tail")
     for _ in range(times):
-        # A walk that has ended looks up its own start, since null would be one hot key for them all.
-        asking = walks.selectExpr("*", "nvl(onward_url, url) AS reached")
-        walks = lookup(asking, tails, ["run_id", "reached"], "left").selectExpr(
-            *kept,
-            "if(onward_url IS NULL OR tail IS NULL, path, concat(path, tail)) AS path",
-            "nvl2(onward_url, beyond, NULL) AS onward_url",
-        )
+        asking = walks.selectExpr("*", "element_at(path, -1) AS reached")
+        walks = asking.join(tails, "reached", "left").selectExpr(*kept, "nvl(path || tail, path) AS path")
     return walks

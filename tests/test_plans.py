@@ -103,3 +103,8 @@ def test_reposts_shuffle_no_markup(crowded_spark):
 def test_rooms_come_from_one_walk(plan_of):
     plan = plan_of(lambda spark, data_dir: visited_rooms(read_crawls(spark, data_dir), RULES))
     assert plan.count("posexplode(path") == plan.count("posexplode(links") == 1
+
+
+def test_walks_are_joined_on_fetch_ids_and_not_on_urls(plan_of):
+    join_keys = re.findall(r"Join \[(.*?)\]", plan_of(portal.pagination_chain))
+    assert join_keys and not any("url" in keys or "run_id" in keys for keys in join_keys)

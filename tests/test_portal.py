@@ -15,7 +15,7 @@ def pager(run_id: int, url: int, next_url: int | None, text: str = NEXT_TEXT) ->
     return {"run_id": run_id, "url": f"s{url}", "next_text": text, "next_url": next_url and f"s{next_url}"}
 
 
-@pytest.mark.parametrize("page_cap", [50, 17, 4, 1])
+@pytest.mark.parametrize("page_cap", [51, 50, 17, 4, 1])
 def test_walks_match_following_the_links_one_by_one(spark, page_cap):
     random = Random(2)
     pages = [pager(1, n, n + 1) for n in range(1, 61)] + [pager(2, 1, 2), pager(2, 2, 1)]
