@@ -13,6 +13,7 @@ from roomsift.operators.groups import Groups, last_per_key, ordinal
 from roomsift.operators.joins import having_keys, lookup, may_occur_in
 from roomsift.operators.pages import parse_pages, permalink_posts
 from roomsift.operators.pagination import FETCH_ORDER
+from roomsift.sources.scratch import materialize
 
 ROOM = ("campaign_id", "room")
 
@@ -120,8 +121,9 @@ def plan_reposts(
     """
     sharing = campaigns.where("source_url IS NOT NULL")
     permalinks = pages.where("kind = 'permalink'")
-    latest = last_per_key(permalinks.select("url", *FETCH_ORDER), ["url"], FETCH_ORDER)
-    needed = having_keys(latest, sharing.selectExpr("source_url AS url"), ["url"]).select("fetch_id")
+    shared_urls = sharing.selectExpr("source_url AS url")
+    fetches = having_keys(permalinks.select("url", *FETCH_ORDER), shared_urls, ["url"])
+    needed = materialize(last_per_key(fetches, ["url"], FETCH_ORDER).select("fetch_id"))
     parsed = parse_pages(permalinks.where(may_occur_in(needed, "fetch_id")), ["permalink"], layout)
     sources = permalink_posts(parsed).join(needed, "fetch_id")
     return (
