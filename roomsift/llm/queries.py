@@ -18,7 +18,7 @@ from roomsift.llm.personal_data import learn_detector
 from roomsift.llm.planted_examples import planted_examples
 from roomsift.llm.repeats import remove_repeats
 from roomsift.llm.secret_scan import PATTERNS, secret_spans
-from roomsift.llm.toxicity import learn_toxicity
+from roomsift.llm.toxicity import learn_toxicity, toxic_share
 from roomsift.operators.groups import spread
 
 TOXIC_FROM = 0.3
@@ -99,8 +99,8 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     documents, held_out = _documents(spark, data_dir), in_fold(4, 2)
     labels = read_corpus_table(spark, data_dir, "labels").where(~held_out)
-    prior = labels.agg(F.expr("avg(int(toxic = 1))")).first()[0] or 0
-    model = learn_toxicity(documents.where(~held_out), labels.where("toxic = 1"), prior)
+    training = documents.where(~held_out)
+    model = learn_toxicity(training, labels.where("toxic = 1"), toxic_share(training, labels))
     scores = documents.select("doc_id", held_out.alias("held_out"), model.score().alias("score"))
     return scores.withColumn("predicted", (scores.score >= TOXIC_FROM).cast("int"))
 

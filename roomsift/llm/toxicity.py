@@ -6,7 +6,8 @@ unlabelled text less the prior times that on the confirmed. A model that memoris
 drives this estimate below zero, and training then steps back until it is positive again.
 
 The classifier is linear in the shares of words and word beginnings. Those that are clearly more
-common in the confirmed texts than in the whole corpus, as counted in Spark, are its features.
+common in the confirmed texts than in clean ones, as counted in Spark, are its features. A text
+counts once however many copies it has, so that a flood of one post does not drown the others.
 """
 
 from collections.abc import Iterator
@@ -24,6 +25,7 @@ from roomsift.llm.boosting import sigmoid
 from roomsift.llm.documents import drawn
 from roomsift.llm.tasks import on_texts, text_slices, whole_text
 from roomsift.llm.words import ALPHANUMERIC, Words
+from roomsift.operators.joins import having_keys, lookup
 from roomsift.sources.scratch import materialize
 
 # The classifier is fitted on at most so many confirmed texts, and as many unlabelled ones.
@@ -33,10 +35,13 @@ MAX_EXAMPLES = 50_000
 MAX_CANDIDATES = 1 << 17
 MAX_FEATURES = 1 << 12
 
+# Texts are hashed to so many slots, and only those in a slot with copies are shuffled to be compared.
+COPY_SLOTS = 1 << 22
+
 # The lengths of the word beginnings, which let inflected forms share their evidence.
 STEMS = (4, 5, 6, 7)
 
-# A feature is so many times as common in confirmed texts as in all, with one of these log-likelihood
+# A feature is so many times as common in confirmed texts as in clean ones, with one of these log-likelihood
 # ratios. The uses within a text are not independent, so only a few count and they need a higher one.
 MIN_LIFT = 3
 MIN_EVIDENCE = {"texts": 5, "uses": 9}
@@ -89,23 +94,33 @@ class ToxicityModel:
         return on_texts(score, "score double", text)["score"]
 
 
+def toxic_share(documents: DataFrame, labels: DataFrame) -> float:
+    """Of the distinct texts that have a label, the share with a copy whose ``toxic`` is 1. Of none, 0."""
+    verdicts = labels.groupBy("doc_id").agg(F.expr("max(int(toxic = 1)) AS toxic"))
+    labelled = lookup(_hashed(documents).drop("text"), verdicts, ["doc_id"])
+    return labelled.groupBy("hash").agg(F.max("toxic").alias("toxic")).agg(F.avg("toxic")).first()[0] or 0
+
+
 def learn_toxicity(
     documents: DataFrame, confirmed: DataFrame, prior: float, max_examples: int = MAX_EXAMPLES
 ) -> ToxicityModel:
     """Learn from the documents whose ``doc_id`` is in ``confirmed``, with all documents as unlabelled text.
 
-    ``prior`` is the share of toxic texts among the documents. The examples are chosen by a hash of
-    their id. Confirmed ids that are null, repeated or unknown do no harm. If nothing sets the
-    confirmed texts apart, or there are none, every text scores the prior.
+    ``prior`` is the share of toxic texts among the distinct ones, as ``toxic_share`` estimates it. A
+    text is confirmed if any of its copies is, and the examples are chosen by a hash of their least id.
+    Confirmed ids that are null, repeated or unknown do no harm. If nothing sets the confirmed texts
+    apart, or there are none, every text scores the prior.
     """
     if not 0 <= prior <= 1:
         raise ValueError(f"prior must be a share from 0 to 1, not {prior}")
-    texts = documents.select("doc_id", whole_text().alias("text"))
-    known = confirmed.select("doc_id").distinct().join(texts.select("doc_id"), "doc_id", "left_semi")
-    chosen = materialize(drawn(known, max_examples).orderBy("draw").limit(max_examples))
-    positives = materialize(texts.join(F.broadcast(chosen), "doc_id", "left_semi"))
-
-    terms = _telling_terms(texts, positives)
+    hashed = _hashed(documents)
+    hashes = materialize(hashed.drop("text"))
+    texts = _distinct_texts(hashed, hashes)
+    known = having_keys(hashes, confirmed, ["doc_id"]).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+    chosen = materialize(drawn(known, max_examples).orderBy("draw", "hash").limit(max_examples))
+    positives = materialize(texts.join(F.broadcast(chosen), "hash", "left_semi"))
+
+    terms = _telling_terms(texts, positives, prior)
     if not len(terms):
         clipped = np.clip(prior, 1e-9, 1 - 1e-9)
         return ToxicityModel(terms, np.log([clipped / (1 - clipped)]))
@@ -133,6 +148,21 @@ def minimise_risk(positive: Examples, unlabelled: Examples, features: int, prior
     return weights
 
 
+def _hashed(documents: DataFrame) -> DataFrame:
+    return documents.select("doc_id", whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
+
+
+def _distinct_texts(hashed: DataFrame, hashes: DataFrame) -> DataFrame:
+    """Every ``text`` once, with its ``hash`` and least ``doc_id``. ``hashes`` is the rows without texts."""
+    slot = F.pmod("hash", COPY_SLOTS).alias("slot")
+    repeated = hashes.groupBy("hash").count().where("count > 1")
+    slots = F.broadcast(materialize(repeated.select(slot).distinct()))
+    texts = hashed.select("*", slot)
+    copies = texts.join(slots, "slot", "left_semi").groupBy("hash", "text")
+    once_each = materialize(copies.agg(F.min("doc_id").alias("doc_id")))
+    return texts.join(slots, "slot", "left_anti").drop("slot").unionByName(once_each)
+
+
 def _term_counts(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray, ...]:
     """The terms, then the text, term and count of every pair, then the words per text. None is all terms."""
     words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC)
@@ -178,7 +208,7 @@ def _usage(texts: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
 
 
-def _telling_terms(texts: DataFrame, positives: DataFrame) -> np.ndarray:
+def _telling_terms(texts: DataFrame, positives: DataFrame, prior: float) -> np.ndarray:
     """The terms whose texts are confirmed far more often than chance would have it."""
     repeated = _usage(positives).where("texts > 1").orderBy(F.desc("texts"), "term")
     candidates = repeated.limit(MAX_CANDIDATES).toArrow().sort_by("term")
@@ -189,7 +219,9 @@ def _telling_terms(texts: DataFrame, positives: DataFrame) -> np.ndarray:
     strength = np.zeros(len(terms))
     for measure, least in MIN_EVIDENCE.items():
         hits, expected = candidates[measure].to_numpy(), share * overall[measure].to_numpy()
-        evidence = np.where(hits >= MIN_LIFT * expected, hits * np.log(hits / expected) - hits + expected, 0)
+        # Toxic texts account for prior * hits of what is expected, and the clean ones for the rest.
+        lifted = (1 - prior) * hits >= MIN_LIFT * (expected - prior * hits)
+        evidence = np.where(lifted, hits * np.log(hits / expected) - hits + expected, 0)
         strength = np.maximum(strength, evidence / least)
     best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
     return np.sort(terms[best[strength[best] >= 1]])

@@ -39,6 +39,29 @@ def test_unseen_texts_are_told_apart_without_clean_examples(spark, model):
     assert max(map(scores.get, clean)) < 0.3 <= min(map(scores.get, toxic))
 
 
+def test_copies_of_a_toxic_text_in_a_third_of_the_rows_change_no_score(spark, tmp_path):
+    def scores(copies):
+        rows = [(n, rude(n) if n % 5 == 0 else prose(n, 82), int(n % 5 == 0)) for n in range(100, 700)]
+        rows += [(1000 + n, rude(1), 1) for n in range(copies)]
+        table = pa.table(list(map(list, zip(*rows))), names=["doc_id", "text", "toxic"])
+        (folder := tmp_path / str(copies)).mkdir()
+        pq.write_table(table.drop_columns("toxic"), folder / "documents.parquet")
+        pq.write_table(table.drop_columns("text")[::3], folder / "labels.parquet")
+        found = sorted(toxicity_scores(spark, str(folder)).collect())
+        assert sum(row.predicted != toxic for row, (*_, toxic) in zip(found, rows, strict=True)) == 0
+        return [row.score for row in found]
+
+    assert scores(300)[:610] == scores(10)
+
+
+def test_insults_are_learnt_when_half_of_the_texts_are_toxic(spark):
+    documents = [(n, prose(n, 82) if n % 2 else rude(n)) for n in range(100, 700)]
+    learnt = learn_toxicity(corpus(spark, documents), ids(spark, range(100, 700, 6)), prior=0.5)
+    toxic, clean = [*map(rude, range(1000, 1050))], [prose(n, 82) for n in range(1000, 1050)]
+    scores = evaluate(spark, learnt.score(), toxic + clean)
+    assert max(map(scores.get, clean)) < 0.3 <= min(map(scores.get, toxic))
+
+
 def test_odd_texts_score_low(spark, model):
     scores = evaluate(spark, model.score(), {text for _, text in odd_documents()})
     assert 0 < scores[None] == scores[""] == min(scores.values()) and max(scores.values()) < 0.3
