@@ -31,10 +31,6 @@ from roomsift.sources.scratch import materialize
 # The classifier is fitted on at most so many confirmed texts, and as many unlabelled ones.
 MAX_EXAMPLES = 50_000
 
-# The terms of the confirmed texts that are counted in the corpus, and those of them that are used.
-MAX_CANDIDATES = 1 << 17
-MAX_FEATURES = 1 << 12
-
 # Texts are hashed to so many slots, and only those in a slot with copies are shuffled to be compared.
 COPY_SLOTS = 1 << 22
 
@@ -193,12 +189,12 @@ def _features(texts: pa.Array, terms: np.ndarray) -> Examples:
     return Examples(len(texts), text, term, np.sqrt(100 * counts / np.maximum(words[text], 100)))
 
 
-def _usage(texts: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
+def _usage(texts: DataFrame) -> DataFrame:
     """Each ``term`` with the ``texts`` that have it and its ``uses``."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for rows in text_slices(batches, max_bytes=1 << 22):
-            found, _, term, counts, _ = _term_counts(rows["text"], terms)
+            found, _, term, counts, _ = _term_counts(rows["text"], None)
             having, uses = np.bincount(term), np.bincount(term, np.minimum(counts, USES_PER_TEXT))
             used = np.flatnonzero(having)
             columns = [found[used].view(np.int64), having[used], uses[used].astype(np.int64)]
@@ -210,21 +206,18 @@ def _usage(texts: DataFrame, terms: np.ndarray | None = None) -> DataFrame:
 
 def _telling_terms(texts: DataFrame, positives: DataFrame, prior: float) -> np.ndarray:
     """The terms whose texts are confirmed far more often than chance would have it."""
-    repeated = _usage(positives).where("texts > 1").orderBy(F.desc("texts"), "term")
-    candidates = repeated.limit(MAX_CANDIDATES).toArrow().sort_by("term")
-    terms = candidates["term"].to_numpy().view(np.uint64)
-    if not len(terms):
-        return terms
-    overall, share = _usage(texts, terms).toArrow().sort_by("term"), positives.count() / texts.count()
-    strength = np.zeros(len(terms))
+    share = positives.count() / max(texts.count(), 1)
+    if not share:
+        return np.zeros(0, np.uint64)
+    repeated = _usage(positives).where("texts > 1")
+    counts = repeated.alias("confirmed").join(_usage(texts).alias("overall"), "term")
+    telling = F.lit(False)
     for measure, least in MIN_EVIDENCE.items():
-        hits, expected = candidates[measure].to_numpy(), share * overall[measure].to_numpy()
+        hits, expected = F.col(f"confirmed.{measure}"), share * F.col(f"overall.{measure}")
         # Toxic texts account for prior * hits of what is expected, and the clean ones for the rest.
         lifted = (1 - prior) * hits >= MIN_LIFT * (expected - prior * hits)
-        evidence = np.where(lifted, hits * np.log(hits / expected) - hits + expected, 0)
-        strength = np.maximum(strength, evidence / least)
-    best = np.argsort(-strength, kind="stable")[:MAX_FEATURES]
-    return np.sort(terms[best[strength[best] >= 1]])
+        telling |= lifted & (hits * F.log(hits / expected) - hits + expected >= least)
+    return np.sort(counts.where(telling).select("term").toArrow()["term"].to_numpy().view(np.uint64))
 
 
 def _sample(texts: DataFrame, terms: np.ndarray, limit: int) -> Examples:

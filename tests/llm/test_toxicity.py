@@ -1,5 +1,6 @@
 """Positive-unlabelled learning, on held-out texts."""
 
+import string
 import zlib
 from random import Random
 
@@ -62,6 +63,18 @@ def test_insults_are_learnt_when_half_of_the_texts_are_toxic(spark):
     assert max(map(scores.get, clean)) < 0.3 <= min(map(scores.get, toxic))
 
 
+def test_a_rare_insult_is_learnt_among_very_many_commoner_terms(spark):
+    random = Random(0)
+    jargon = " ".join("".join(random.choices(string.ascii_lowercase, k=8)) for _ in range(28_000))
+    toxic = [*(f"{jargon} {n}" for n in range(5)), *(f"{prose(n, 40)} {INSULTS[0]}" for n in range(4))]
+    clean = [prose(n, 40) for n in range(100, 300)]
+    learnt = learn_toxicity(corpus(spark, enumerate(toxic + clean)), ids(spark, range(9)), prior=9 / 209)
+    harmless, insulting = prose(1000, 40), f"{prose(1000, 40)} {INSULTS[0]}"
+    scores = evaluate(spark, learnt.score(), [harmless, insulting])
+    assert scores[harmless] < 0.3 <= scores[insulting]
+    assert len(learnt.terms) > 135_000
+
+
 def test_odd_texts_score_low(spark, model):
     scores = evaluate(spark, model.score(), {text for _, text in odd_documents()})
     assert 0 < scores[None] == scores[""] == min(scores.values()) and max(scores.values()) < 0.3
