@@ -28,11 +28,12 @@ def connected_components(edges: DataFrame, nodes_in_memory: int = NODES_IN_MEMOR
     """
     links = edges.toDF("a", "b").where("a != b")
     links = links.selectExpr("greatest(a, b) AS node", "least(a, b) AS root")
+    cores = edges.sparkSession.sparkContext.defaultParallelism
     while True:
         links = materialize(links.distinct())
-        # The more edges a task holds, the more it merges, so each gets as many as it has room for.
-        tasks = links.count() // nodes_in_memory + 1
-        links = materialize(_merge_in_tasks(links.coalesce(tasks), nodes_in_memory))
+        tasks = max(links.count() // nodes_in_memory + 1, cores)
+        # Ranges keep the edges of a root together, where they merge, unless it has too many for a task.
+        links = materialize(_merge_in_tasks(links.repartitionByRange(tasks, "root", "node"), nodes_in_memory))
         if _is_settled(links):
             return links
         links = _small_star(materialize(_large_star(links)))

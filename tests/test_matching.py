@@ -5,9 +5,10 @@ from random import Random
 from statistics import mean
 
 import pytest
+from pyspark.sql import functions as F
 
 from roomsift.functions.offer_text import room_facts
-from roomsift.operators import mentions
+from roomsift.operators import components, mentions
 from roomsift.operators.components import connected_components
 from roomsift.operators.listings import with_numbers
 from roomsift.operators.mentions import find_mentions
@@ -28,6 +29,18 @@ def test_components_of_chains_stars_and_loops_spread_over_tasks(crowded_spark):
     assert_same_rows(found.collect(), expected)
 
 
+def test_a_small_graph_with_a_hub_is_merged_on_every_core(spark, monkeypatch):
+    merge, given = components._merge_in_tasks, []
+    monkeypatch.setattr(components, "_merge_in_tasks", lambda *args: given.append(args[0]) or merge(*args))
+    cores = spark.sparkContext.defaultParallelism
+    spokes = range(1, 100 * cores, 2)
+    edges = [*((0, node) for node in spokes), *((node, node + 1) for node in spokes)]
+    found = connected_components(spark.createDataFrame(edges))
+    assert_same_rows(found.collect(), [(node, 0) for node in range(1, len(edges) + 1)])
+    loads = values(given[0].groupBy(F.spark_partition_id()).count(), "count")
+    assert len(loads) == cores and max(loads) <= 1.5 * len(edges) / cores
+
+
 def test_mentions_match_trying_every_name(spark):
     random = Random(8)
 
