@@ -14,7 +14,7 @@ from roomsift.llm.boosting import LEVELS
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban")
 
 # What a text must have to hold a candidate, in RE2 syntax.
-PROMISING = r"(?i)[0-9@]|[\[({]at[\])}]| dot |\[dot\]|\(dot\)|[a-f:]:[a-f:]"
+PROMISING = r"(?i)[\p{Nd}@]|[\[({](?:at|dot)[\])}]| dot | at [^ .]+\.[^ ]|[a-f:]:[a-f:]"
 
 # Words before a value that speak for each kind, in the order of KINDS, and last those against all.
 CUES = (

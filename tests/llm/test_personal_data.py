@@ -1,16 +1,19 @@
 """Well-formed personal data against its patterns, and the trees against examples they never saw."""
 
 import re
+import sys
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
 
+from roomsift.llm import personal_data
 from roomsift.llm.boosting import best_threshold, boost, platt_scaling, sigmoid
-from roomsift.llm.candidates import certain_spans, proposed_spans
+from roomsift.llm.candidates import PROMISING, certain_spans, proposed_spans
 from roomsift.llm.personal_data import learn_detector
 from roomsift.llm.planted_examples import EXAMPLE_FIELDS, example, planted_examples
+from roomsift.llm.spans import texts_matching
 from tests.llm.corpus import corpus, given_documents, odd_documents, prose
 from tests.support import assert_same_rows, evaluate
 
@@ -80,6 +83,21 @@ def test_written_examples_are_found(detector, kind, marked):
     assert [span[:4] for span in found] == [(kind, marked.index("<"), marked.index(">") - 1, False)]
 
 
+def test_findings_are_the_same_without_the_shortcut(detector, monkeypatch):
+    zeros = [point for point in range(sys.maxunicode) if chr(point).isdecimal() and int(chr(point)) == 0]
+    scripts = [{ord("0") + digit: zero + digit for digit in range(10)} for zero in zeros]
+    numbers = ["โทร 081-234-5678", "card 3782 822463 10005", "His SSN is 123-45-6789."]
+    texts = [number.translate(script) for number in numbers for script in scripts]
+    ats, dots = [" at ", " AT ", "{at}", "@"], [".", " dot ", " {dot} ", "[dot]", "(DOT)", "[dot)"]
+    texts += [f"mail jo{at}{host}{dot}com" for at in ats for host in ("post", "büro") for dot in dots]
+    texts.append("host fe::ab:cd")
+    found = detector.find(pa.array(texts))
+    monkeypatch.setattr(personal_data, "PROMISING", "")
+    assert found == detector.find(pa.array(texts))
+    assert all(any(proposed_spans(text)) for text in texts)
+    assert [text for _, text in texts_matching(pa.array(texts), PROMISING)] == texts
+
+
 def test_look_alikes_are_left_alone(detector):
     assert detector.find(pa.array(HARMLESS)) == [[]] * len(HARMLESS)
 
