@@ -16,12 +16,14 @@ from roomsift.llm.near_copies import near_copy_groups
 from roomsift.llm.packing import pack_documents, pieces_of
 from roomsift.llm.personal_data import learn_detector
 from roomsift.llm.planted_examples import planted_examples
+from roomsift.llm.prefix_counts import count_prefixes, longest_within, tokens_up_to
 from roomsift.llm.repeats import remove_repeats
 from roomsift.llm.secret_scan import PATTERNS, secret_spans
 from roomsift.llm.toxicity import learn_toxicity, toxic_share
 from roomsift.operators.groups import spread
 
 TOXIC_FROM = 0.3
+TOKEN_LIMIT = 4096
 
 
 def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -105,6 +107,17 @@ def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     return scores.withColumn("predicted", (scores.score >= TOXIC_FROM).cast("int"))
 
 
+def token_counts(spark: SparkSession, data_dir: str, model_path: str | None = None) -> DataFrame:
+    """Each document's bytes and tokens, whether it exceeds the limit, and how much of it fits."""
+    return count_prefixes(_documents(spark, data_dir), model_path).select(
+        "doc_id",
+        F.octet_length("text").cast("long").alias("n_bytes"),
+        tokens_up_to().alias("n_tokens"),
+        (tokens_up_to() > TOKEN_LIMIT).alias("over_limit"),
+        longest_within(TOKEN_LIMIT).alias("fitting_chars"),
+    )
+
+
 def _documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return spread(read_corpus_table(spark, data_dir))
 
