@@ -12,7 +12,11 @@ LAST_ID = (1 << 63) - 1
 
 
 def read_corpus_table(spark: SparkSession, data_dir: str, name: str = "documents") -> DataFrame:
-    """``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text) or ``labels`` (doc_id, toxic)."""
+    """One table of a corpus folder.
+
+    They are ``documents`` (doc_id, text, lang), ``benchmark`` (item_id, text), ``labels`` (doc_id,
+    toxic) and ``conversations`` (conv_id, turn, role, text).
+    """
     return spark.read.parquet(f"{data_dir}/{name}.parquet")
 
 
