@@ -15,6 +15,7 @@ from roomsift.operators.triage import (
     triage,
 )
 from roomsift.plans.exports import export_triage
+from roomsift.sources.csv_splits import RECORD_BYTES, SPLIT_BYTES
 from roomsift.sources.post_csv import parse_post_csv_texts, read_post_csv_folder
 from roomsift.sources.rule_sheet import read_overrides, read_rules
 from roomsift.sources.scratch import scratch_folder, store
@@ -42,14 +43,21 @@ def post_triage(
 
 
 def posts_csv_scan(
-    spark: SparkSession, data_dir: str, output_dir: str | None = None, *, csv_dir: str | None = None
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    csv_dir: str | None = None,
+    split_bytes: int = SPLIT_BYTES,
+    record_bytes: int = RECORD_BYTES,
 ) -> DataFrame:
     """Load exported CSV files of posts into typed rows and quarantine the malformed records.
 
-    The files are those in ``csv_dir``, or else the ones stored in ``post_csv_files``.
+    The files are those in ``csv_dir``, or else the ones stored in ``post_csv_files``. A task reads
+    ``split_bytes`` of a file. A quoted field of more than ``record_bytes`` may be taken for broken.
     """
     if csv_dir:
-        parsed = read_post_csv_folder(spark, csv_dir)
+        parsed = read_post_csv_folder(spark, csv_dir, split_bytes, record_bytes)
     else:
         parsed = parse_post_csv_texts(read_table(spark, data_dir, "post_csv_files"))
     output_dir = output_dir or scratch_folder(spark)

@@ -1,8 +1,9 @@
 """A Spark session set up for these jobs. Any other session gives the same results."""
 
 from collections.abc import Iterator, Mapping
-from contextlib import contextmanager
+from contextlib import contextmanager, suppress
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import SparkSession
 
 SESSION_OPTIONS = {
@@ -22,6 +23,20 @@ def build_session(name: str = "roomsift", options: Mapping[str, str] | None = No
     return SparkSession.builder.appName(name).config(map=settings).getOrCreate()
 
 
+def session_with_splits(spark: SparkSession, split_bytes: int) -> SparkSession:
+    """A session like ``spark`` whose scans give each task ``split_bytes``, whatever the cluster's size."""
+    session = spark.newSession()
+    for name, value in spark.conf.getAll.items() - session.conf.getAll.items():
+        # Some settings are fixed for the application.
+        with suppress(AnalysisException):
+            session.conf.set(name, value)
+    # A file counts as so many bytes at least, which keeps the files of one task to about a thousand.
+    sizes = {"maxPartitionBytes": split_bytes, "openCostInBytes": split_bytes // 1000, "minPartitionNum": 1}
+    for name, value in sizes.items():
+        session.conf.set(f"spark.sql.files.{name}", value)
+    return session
+
+
 @contextmanager
 def changed_settings(spark: SparkSession, settings: Mapping[str, str]) -> Iterator[None]:
     """Change settings of the session for the queries that a ``with`` block starts."""

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named, with_computed_once
 from roomsift.operators.groups import spread
+from roomsift.sources.csv_splits import RECORD_BYTES, SPLIT_BYTES, split_records
 from roomsift.sources.tables import POST_COLUMNS
 
 RECORD_COLUMNS = ("row_index", *POST_COLUMNS)
@@ -18,18 +19,22 @@ _RECORD = rf"(?!\r?\n|\z){_FIELD}(?:,{_FIELD})*+"
 _UNQUOTED = """if({0} LIKE '"%"', replace(substr({0}, 2, length({0}) - 2), '""', '"'), {0})"""
 
 
-def read_post_csv_folder(spark: SparkSession, folder: str) -> DataFrame:
-    """The records of all CSV files in a folder. ``file`` is a file's path, and ``file_id`` a hash of it."""
-    files = spark.read.text(folder, wholetext=True).selectExpr("_metadata.file_path AS file", "value")
-    return _records(files.selectExpr("xxhash64(file) AS file_id", "file", "value AS csv_text"))
+def read_post_csv_folder(
+    spark: SparkSession, folder: str, split_bytes: int = SPLIT_BYTES, record_bytes: int = RECORD_BYTES
+) -> DataFrame:
+    """The records of all CSV files in a folder. ``file`` is a file's path, and ``file_id`` a hash of it.
+
+    A task reads ``split_bytes`` of a file, so no file has to fit in memory.
+    """
+    return _records(split_records(spark, folder, split_bytes, record_bytes))
 
 
 def parse_post_csv_texts(files: DataFrame) -> DataFrame:
     """The records of CSV files that are stored whole, as rows of (file_id, csv_text). ``file`` is null."""
-    return _records(files.selectExpr("file_id", "string(NULL) AS file", "csv_text"))
+    return _records(files.selectExpr("file_id", "string(NULL) AS file", "true AS has_header", "csv_text"))
 
 
-def _records(files: DataFrame) -> DataFrame:
+def _records(texts: DataFrame) -> DataFrame:
     """One row per record: ``file_id``, ``row_index``, ``valid``, the post columns, ``file`` and ``record``.
 
     A record is valid if it has exactly seven fields and a numeric index. An invalid one has nulls
@@ -37,13 +42,13 @@ def _records(files: DataFrame) -> DataFrame:
     dealt out to the cores, so one large file does not hold up the rest.
     """
     lines = F.posexplode(F.regexp_extract_all("csv_text", F.lit(_RECORD), 0)).alias("line", "record")
-    records = files.select("file_id", "file", lines).where("line > 0")
+    records = texts.select("file_id", "file", "has_header", lines).where("line > 0 OR NOT has_header")
     fields = F.regexp_extract_all(F.concat("record", F.lit(",")), F.lit(rf"\G({_FIELD}),"), 1)
-    texts = {name: F.expr(_UNQUOTED.format(f"get(fields, {n})")) for n, name in enumerate(RECORD_COLUMNS)}
+    values = {name: F.expr(_UNQUOTED.format(f"get(fields, {n})")) for n, name in enumerate(RECORD_COLUMNS)}
     valid = (F.size("fields") == len(RECORD_COLUMNS)) & F.rlike("row_index", F.lit(r"\A[0-9]{1,18}\z"))
     return (
         with_computed_once(spread(records), fields=fields)
-        .withColumns(texts)
+        .withColumns(values)
         .withColumn("valid", valid)
         .select(
             "file_id",
