@@ -15,6 +15,7 @@ from roomsift.plans import (
     feed,
     leads,
     live,
+    logs,
     pages,
     portal,
     publishing,
@@ -29,7 +30,7 @@ log = logging.getLogger(__name__)
 
 JOB_MODULES = (
     *(feed, triage, rules, pages, portal, backfill),
-    *(publishing, leads, estimates, catalogs, live, steps),
+    *(publishing, leads, estimates, catalogs, logs, live, steps),
 )
 
 

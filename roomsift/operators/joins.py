@@ -53,12 +53,3 @@ def narrowed_to(
     """
     is_listed = may_occur_in(rows, keys[0], max_listed)
     return lambda history: having_keys(history.where(is_listed), rows, keys)
-
-
-def unseen(rows: DataFrame, history: DataFrame, keys: Sequence[str]) -> DataFrame:
-    """The rows whose key is not in a much longer history. ``rows`` is read several times.
-
-    An anti join would shuffle the whole history, as only its right side can be broadcast, so the
-    history is cut down to the keys of the rows first.
-    """
-    return lookup(rows, narrowed_to(rows, keys)(history.select(*keys)), keys, "left_anti")

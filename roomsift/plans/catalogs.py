@@ -16,9 +16,10 @@ from roomsift.functions.rules import Rules
 from roomsift.operators import history
 from roomsift.operators.feed import FEED, SIGHTING, gate
 from roomsift.operators.groups import last_per_key
-from roomsift.operators.joins import lookup, narrowed_to, unseen
+from roomsift.operators.joins import lookup
 from roomsift.settings import GateLimits
 from roomsift.sources.layered import LayeredTable, RunTable
+from roomsift.sources.logs import KeyedLog
 from roomsift.sources.rule_sheet import read_rules
 from roomsift.sources.scratch import materialize
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS, read_table
@@ -31,25 +32,19 @@ class RawPostLog:
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         feed = "run_id bigint, group_id string"
-        self._posts = LayeredTable(spark, f"{path}/rows", f"{feed}, {POST_FIELDS}")
-        self._keys = LayeredTable(spark, f"{path}/keys", f"{feed}, post string", sorted_by="run_id")
+        self._log = KeyedLog(spark, path, f"{feed}, {POST_FIELDS}", f"{feed}, post string")
 
     def append(self, posts: DataFrame, key: str = "post_link") -> int:
         """Add the posts of a stored table that their feed has not logged yet, and return how many those are.
 
         ``key`` tells the posts of one feed apart. Saved posts may repeat a link, and need "row_id".
         """
-        number = self._posts.next_number()
-        keyed = posts.select(*FEED, *POST_COLUMNS, F.concat_ws("=", F.lit(key), key).alias("post"))
-        new = materialize(unseen(keyed, self._keys.read(number), [*FEED, "post"])) if number else keyed
-        if count := new.count():
-            self._keys.put(number, new.select(*FEED, "post"))
-            self._posts.add(number, new.drop("post"))
-        return count
+        post = F.concat_ws("=", F.lit(key), key).alias("post")
+        return self._log.append(posts.select(*FEED, *POST_COLUMNS, post))
 
     def read(self) -> DataFrame:
         """The logged posts."""
-        return self._posts.read()
+        return self._log.rows.read()
 
     def summary(self) -> DataFrame:
         """The posts, distinct links and characters logged per run and group."""
@@ -80,7 +75,7 @@ class FeedLog:
         A withdrawn post that is accepted again, which takes other rules, is current once more.
         """
         number = self._entries.next_number()
-        stored = narrowed_to(sightings, ["run_id"])(self._entries.read_unfolded(number))
+        stored = self._entries.matching(sightings, ["run_id"], number)
         logged = self._entries.fold(stored).selectExpr(*SIGHTING, "struct(*) AS old")
         accepted = gate(sightings, rules, limits).selectExpr(*SIGHTING, "struct(*) AS new")
         changes = (
@@ -153,7 +148,7 @@ class PriceHistory:
     def _rebuild_versions(self, new_details: DataFrame) -> DataFrame:
         load_no = self._readings.rows.next_number()
         readings = materialize(history.price_readings(new_details))
-        earlier = narrowed_to(readings, ["url"])(self._readings.rows.read(load_no))
+        earlier = self._readings.rows.matching(readings, ["url"], load_no)
         rebuilt = history.price_versions(readings.unionByName(earlier))
         self._versions.put(load_no, rebuilt.withColumn("load_no", F.lit(load_no)))
         return readings

@@ -51,5 +51,5 @@ def stream(
             job = DeliveryStatus(spark, folder)
         case _:
             raise ValueError(f"there is no streaming job named {name}")
-    job.start(inbox, every=every, files_per_batch=files_per_batch, partitions=partitions).awaitTermination()
+    job.run(inbox, every=every, files_per_batch=files_per_batch, partitions=partitions)
     return job.result()

@@ -1,6 +1,8 @@
 """The few file-system calls that the DataFrame API lacks, for any storage that Spark can read."""
 
+import uuid
 from collections.abc import Callable
+from contextlib import closing
 from urllib.parse import unquote
 
 from pyspark.sql import SparkSession
@@ -11,6 +13,13 @@ def _locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def _locate_plain(spark: SparkSession, path: str):
+    """As ``_locate``, but without checksum files beside local ones, which would not move at once."""
+    file_system, location = _locate(spark, path)
+    is_local = file_system.getUri().getScheme() == "file"
+    return file_system.getRawFileSystem() if is_local else file_system, location
+
+
 def exists(spark: SparkSession, path: str) -> bool:
     """Whether there is a file or folder at ``path``."""
     file_system, location = _locate(spark, path)
@@ -23,6 +32,52 @@ def file_size(spark: SparkSession, uri: str) -> int:
     return file_system.getFileStatus(location).getLen()
 
 
+def listing(spark: SparkSession, folder: str) -> dict[str, int]:
+    """The names and bytes of a folder's entries, but for those that Spark hides. It may be missing."""
+    file_system, location = _locate(spark, folder)
+    entries = file_system.listStatus(location) if file_system.exists(location) else []
+    by_name = {entry.getPath().getName(): entry for entry in entries}
+    return {name: by_name[name].getLen() for name in sorted(by_name) if name[0] not in "._"}
+
+
+def read_text(spark: SparkSession, path: str) -> str:
+    """The content of a small file."""
+    file_system, location = _locate_plain(spark, path)
+    with closing(file_system.open(location)) as stream:
+        return spark._jvm.org.apache.commons.io.IOUtils.toString(stream, "UTF-8")
+
+
+def write_text(spark: SparkSession, path: str, text: str) -> None:
+    """Write a small file, which appears under its name only when it is whole."""
+    unfinished = f"{path}.{uuid.uuid4().hex}"
+    file_system, location = _locate_plain(spark, unfinished)
+    with closing(file_system.create(location)) as stream:
+        stream.write(text.encode())
+    move(spark, unfinished, path)
+
+
+def copy(spark: SparkSession, source: str, target: str) -> None:
+    """Copy a small file."""
+    places = (*_locate_plain(spark, source), *_locate_plain(spark, target))
+    spark._jvm.org.apache.hadoop.fs.FileUtil.copy(*places, False, spark._jsc.hadoopConfiguration())
+
+
+def move(spark: SparkSession, source: str, target: str) -> None:
+    """Give a file its final name. On a mounted folder or HDFS, that overwrites an earlier one in one step."""
+    (file_system, origin), (_, destination) = _locate_plain(spark, source), _locate(spark, target)
+    if not file_system.exists(destination.getParent()):
+        file_system.mkdirs(destination.getParent())
+    if file_system.getUri().getScheme() == "file" or not file_system.exists(destination):
+        if not file_system.rename(origin, destination):
+            raise OSError(f"could not move {source} to {target}")
+    else:
+        hadoop = spark._jvm.org.apache.hadoop.fs
+        options = spark.sparkContext._gateway.new_array(hadoop.Options.Rename, 1)
+        options[0] = hadoop.Options.Rename.OVERWRITE
+        context = hadoop.FileContext.getFileContext(file_system.getUri(), file_system.getConf())
+        context.rename(origin, destination, options)
+
+
 def full_uri(spark: SparkSession, path: str) -> str:
     """The path as a URI that names the kind of storage."""
     file_system, location = _locate(spark, path)
@@ -36,13 +91,14 @@ def make_folder(spark: SparkSession, path: str) -> str:
     return full_uri(spark, path)
 
 
-def make_temporary_folder(spark: SparkSession, path: str) -> Callable[[], None]:
-    """Create a new folder that is removed when the application ends, or by the function returned."""
+def make_new_folder(spark: SparkSession, path: str, temporary: bool = False) -> Callable[[], None]:
+    """Create a folder, and return a function that removes it. A temporary one goes with the application."""
     file_system, location = _locate(spark, path)
     if file_system.exists(location):
         raise FileExistsError(path)
     file_system.mkdirs(location)
-    file_system.deleteOnExit(location)
+    if temporary:
+        file_system.deleteOnExit(location)
 
     def remove() -> None:
         file_system.cancelDeleteOnExit(location)

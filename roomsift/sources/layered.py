@@ -1,19 +1,27 @@
 """Parquet tables that grow load by load and stay readable if a load is stopped halfway."""
 
-from bisect import bisect_left
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from roomsift.operators.joins import lookup, narrowed_to
-from roomsift.sources.files import exists
+from roomsift.operators.joins import having_keys, lookup
+from roomsift.sources.files import exists, make_folder
+from roomsift.sources.journal import Journal, first_missing
+from roomsift.sources.key_index import build_index, paths_holding
 from roomsift.sources.scratch import materialize
-from roomsift.sources.tables import empty_table
+from roomsift.sources.sinks import MARK_SUCCESS
+from roomsift.sources.tables import read_files
 
 Transform = Callable[[DataFrame], DataFrame]
 
+# The rows of one file of a sorted table. A key that is found costs the reading of its file.
+SORTED_FILE_ROWS = 1 << 18
+
+# Marks a table in which some layers stand for several.
+SELF_MERGING = "_self_merging"
+
 
 @dataclass(frozen=True)
 class LayeredTable:
@@ -23,12 +31,12 @@ class LayeredTable:
     again. Adding a layer is therefore all or nothing, and leaves the other rows where they are.
 
     With ``fold``, which merges the rows that share a key, the table is an upserted one: reading
-    folds the layers. With ``sorted_by``, every layer is stored in the order of that column, so
-    that ``narrowed_to`` finds a few keys without reading the rest.
+    folds the layers. With ``sorted_by``, every layer is sorted and indexed by that column, so that
+    ``matching`` finds some keys without reading the rest.
 
     Both kinds are read at every load. To keep their folders few, every 16th layer takes in the 15
     before it, every 256th the 255 before it, and so on. ``fan_in`` is that 16. It and the kind
-    must stay the same for the table's life.
+    must stay the same for the table's life. A table of neither kind is a log; see ``logs.compact``.
     """
 
     spark: SparkSession
@@ -38,12 +46,24 @@ class LayeredTable:
     fan_in: int = 16
     sorted_by: str | None = None
 
+    @property
+    def is_log(self) -> bool:
+        """Whether rows are only ever appended."""
+        return not (self.fold or self.sorted_by)
+
+    @property
+    def compactions(self) -> Journal:
+        """The notes of a log's compactions."""
+        return Journal(self.spark, f"{self.path}/_compactions")
+
+    def compacted(self) -> tuple[int, dict[str, int]]:
+        """How many layers the last compaction covers, and the files that stand for them, with their bytes."""
+        note = self.is_log and self.compactions.last()
+        return (note["layers"], note["files"]) if note else (0, {})
+
     def next_number(self) -> int:
-        """The number of complete layers. They have no gaps, so a few probes find it without a listing."""
-        beyond = 1
-        while self._is_complete(beyond - 1):
-            beyond *= 2
-        return bisect_left(range(beyond - 1), True, beyond // 2, key=lambda n: not self._is_complete(n))
+        """The number of complete layers."""
+        return first_missing(self._is_complete, self.compacted()[0])
 
     def read(self, before: int | None = None) -> DataFrame:
         """The table, or the table as it was before layer ``before`` was added."""
@@ -52,41 +72,60 @@ class LayeredTable:
 
     def read_unfolded(self, before: int, since: int = 0) -> DataFrame:
         """The rows of a range of layers as stored, for callers that need only some of them."""
-        folders = []
-        while before > since:
-            folders.append(self.folder(before - 1))
-            before -= self._span(before - 1)
-        if not folders:
-            return empty_table(self.spark, self.schema)
-        return self.spark.read.schema(self.schema).parquet(*folders)
+        layers, files = self.compacted()
+        if since or before < layers:
+            layers, files = since, {}
+        return self._scan([*files, *self._layers(before, layers)])
+
+    def matching(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """The stored rows, unfolded, whose ``keys`` occur in ``rows``. ``sorted_by`` must be among them."""
+        paths = paths_holding(rows, self.sorted_by, self.path, self._layers(before))
+        return having_keys(self._scan(paths), rows, keys)
+
+    def unseen(self, rows: DataFrame, keys: Sequence[str], before: int) -> DataFrame:
+        """The rows whose ``keys`` are not stored. They are read several times."""
+        return lookup(rows, self.matching(rows, keys, before).select(*keys), keys, "left_anti")
 
     def add(self, number: int, rows: DataFrame) -> None:
         """Store the rows as layer ``number``, unless an earlier attempt has completed it."""
-        if not self._is_complete(number):
+        if not self._is_complete(number) and number >= self.compacted()[0]:
             self.put(number, rows)
 
     def put(self, number: int, rows: DataFrame) -> None:
         """Store a layer even if it is complete, in a ledger that counts only as far as another table."""
         if (span := self._span(number)) > 1:
+            make_folder(self.spark, f"{self.path}/{SELF_MERGING}")
             rows = self.read_unfolded(number, since=number + 1 - span).unionByName(rows)
             rows = self.fold(rows) if self.fold else rows
             rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
+        rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
+        writer = rows.write.option("maxRecordsPerFile", SORTED_FILE_ROWS if self.sorted_by else 0)
+        writer.options(**MARK_SUCCESS).parquet(f"{self.path}/{self.layer(number)}", mode="overwrite")
         if self.sorted_by:
-            rows = rows.sortWithinPartitions(self.sorted_by)
-        writer = rows.write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true")
-        writer.parquet(self.folder(number), mode="overwrite")
+            build_index(self.spark, self.path, self.layer(number), self.schema, self.sorted_by)
+
+    @staticmethod
+    def layer(number: int) -> str:
+        """The name of a layer's folder."""
+        return f"layer={number}"
+
+    def _layers(self, before: int, since: int = 0) -> list[str]:
+        names = []
+        while before > since:
+            names.append(self.layer(before - 1))
+            before -= self._span(before - 1)
+        return names
 
-    def folder(self, number: int) -> str:
-        """Where a layer is stored."""
-        return f"{self.path}/layer={number}"
+    def _scan(self, names: Sequence[str]) -> DataFrame:
+        return read_files(self.spark, self.schema, [f"{self.path}/{name}" for name in names])
 
     def _is_complete(self, number: int) -> bool:
-        return exists(self.spark, f"{self.folder(number)}/_SUCCESS")
+        return exists(self.spark, f"{self.path}/{self.layer(number)}/_SUCCESS")
 
     def _span(self, number: int) -> int:
         """How many layers a folder stands for, its own included."""
         span = 1
-        while (self.fold or self.sorted_by) and (number + 1) % (span * self.fan_in) == 0:
+        while not self.is_log and (number + 1) % (span * self.fan_in) == 0:
             span *= self.fan_in
         return span
 
@@ -118,7 +157,7 @@ class RunTable:
         number = self.rows.next_number()
         checksum = F.sum(F.xxhash64(*sorted(rows.columns)).cast("decimal(38, 0)"))
         runs = materialize(rows.groupBy("run_id").agg(checksum.alias("checksum")))
-        known = narrowed_to(runs, ["run_id"])(self._ledger.read(before=number))
+        known = self._ledger.matching(runs, ["run_id"], number)
         compared = runs.join(known.withColumnRenamed("checksum", "earlier"), "run_id", "left")
         count, changed = compared.selectExpr(
             "count_if(earlier IS NULL)", "min(run_id) FILTER (WHERE earlier != checksum)"

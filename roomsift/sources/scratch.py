@@ -9,7 +9,7 @@ from contextvars import ContextVar
 
 from pyspark.sql import DataFrame, SparkSession
 
-from roomsift.sources.files import make_temporary_folder
+from roomsift.sources.files import make_new_folder
 
 SHARED_FOLDER_SETTING = "spark.checkpoint.dir"
 
@@ -32,7 +32,7 @@ def shared_folder(spark: SparkSession) -> str:
 def scratch_folder(spark: SparkSession) -> str:
     """A new, empty folder in the shared folder. It is removed when the application ends."""
     path = f"{shared_folder(spark)}/roomsift-{uuid.uuid4().hex}"
-    remove = make_temporary_folder(spark, path)
+    remove = make_new_folder(spark, path, temporary=True)
     if (scope := _scope.get()) is not None:
         scope.callback(remove)
     return path

@@ -23,6 +23,9 @@ FORMAT_OPTIONS = {
     "csv": {**CSV_DIALECT, "header": "true", "multiLine": "true", "lineSep": "\n"},
 }
 
+# Has a writer leave the file _SUCCESS, whatever the cluster's default.
+MARK_SUCCESS = {"mapreduce.fileoutputcommitter.marksuccessfuljobs": "true"}
+
 
 def overwriting(rows: DataFrame, file_format: str) -> DataFrameWriter:
     """A writer of Parquet or CSV files that replaces what is there."""
@@ -45,7 +48,7 @@ def write_once(spark: SparkSession, folder: str, compute: Callable[[], DataFrame
     """
     for path in (f"{folder}/attempt-{attempt}" for attempt in count()):
         if not exists(spark, path):
-            compute().write.option("mapreduce.fileoutputcommitter.marksuccessfuljobs", "true").parquet(path)
+            compute().write.options(**MARK_SUCCESS).parquet(path)
             return spark.read.parquet(path)
         if exists(spark, f"{path}/_SUCCESS"):
             return spark.read.parquet(path)

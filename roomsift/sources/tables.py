@@ -1,5 +1,7 @@
 """The input tables and their declared schemas."""
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 
 POST_COLUMNS = ("date", "author", "shared_author", "content", "post_link", "post_id")
@@ -65,6 +67,11 @@ def stream_table(spark: SparkSession, inbox: str, name: str, files_per_batch: in
     return reader.parquet(inbox)
 
 
+def read_files(spark: SparkSession, schema: str, paths: Sequence[str]) -> DataFrame:
+    """The rows of some Parquet files or folders, which may be none."""
+    return spark.read.schema(schema).parquet(*paths) if paths else empty_table(spark, schema)
+
+
 def empty_table(spark: SparkSession, schema: str) -> DataFrame:
     """A typed frame that Catalyst knows to be empty, so that joins and unions with it vanish."""
     return spark.createDataFrame([], schema).limit(0)

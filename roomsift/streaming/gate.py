@@ -14,7 +14,7 @@ from roomsift.operators.feed import (
     with_stale,
 )
 from roomsift.operators.groups import last_per_key
-from roomsift.operators.joins import lookup, narrowed_to
+from roomsift.operators.joins import lookup
 from roomsift.settings import GateLimits
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
 from roomsift.streaming.job import StreamJob, cached
@@ -55,7 +55,7 @@ class LiveGate(StreamJob):
         return dated.select(*SIGHTING, "stale", *POST_COLUMNS)
 
     def store(self, batch: DataFrame, number: int) -> None:
-        stored = self.feeds.read_unfolded(number).transform(narrowed_to(batch, FEED))
+        stored = self.feeds.matching(batch, FEED, number)
         with cached(_latest_states(stored)) as states:
             remembered = states.selectExpr(*FEED, "last_seq", "inline(memory)")
             arrivals = lookup(batch, states.drop("memory"), FEED, "left").where(_IS_NEW)

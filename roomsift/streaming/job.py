@@ -9,13 +9,16 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import StreamingQuery
 from pyspark.sql.types import StructType
 
-from roomsift.operators.joins import unseen
 from roomsift.session import changed_settings
-from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable, Transform
+from roomsift.sources.logs import compact
 from roomsift.sources.scratch import short_lived_scratch
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import stream_table
+from roomsift.streaming.checkpoints import Checkpoint
+
+# How often a job that keeps going looks at the size of its checkpoint.
+REVIEW_SECONDS = 3600
 
 
 @contextmanager
@@ -34,9 +37,10 @@ class StreamJob(ABC):
     Each micro-batch adds the layer of its own number to every table. Spark repeats a batch that was
     cut short with the same rows and number, and a layer is stored only once, so a restart neither
     loses nor doubles rows. All that a job remembers is in those tables, and nothing in Spark's state.
+    Every 16th batch compacts the append-only tables, so that a reader needs few files at any age.
 
     With ``row_key``, a row is stored only the first time that its key arrives, however late the
-    copy. The keys are kept in the order of their first column, so a batch reads only its own part.
+    copy. The keys are indexed by their first column, so a batch reads only its own part.
     """
 
     source_table: ClassVar[str]
@@ -60,23 +64,39 @@ class StreamJob(ABC):
     ) -> StreamingQuery:
         """Start or resume. With ``every``, such as "1 minute", keep going; else stop when caught up.
 
-        ``partitions`` replaces the session's number of shuffle partitions for this job.
+        ``partitions`` replaces the session's number of shuffle partitions for this job. If the
+        checkpoint is overgrown, this first catches up on it and then changes to a new one.
         """
-        checkpoint = f"{self.output_dir}/checkpoint"
-        if not exists(self.spark, checkpoint) and any(table.next_number() for table in self._tables):
+        checkpoint = Checkpoint.current(self.spark, self.output_dir)
+        if not checkpoint.is_started() and self._layers() > checkpoint.first_layer:
             # Batches would be numbered from 0 again and be taken for ones that are already stored.
             raise RuntimeError(f"{self.output_dir} has tables but no checkpoint; use a new output folder")
-        arrivals = stream_table(self.spark, inbox, self.source_table, files_per_batch)
-        trigger = {"processingTime": every} if every else {"availableNow": True}
-        writer = (
-            self.prepare(arrivals)
-            .writeStream.foreachBatch(self._store_batch)
-            .option("checkpointLocation", checkpoint)
-            .trigger(**trigger)
-        )
-        settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
-        with changed_settings(self.spark, settings):
-            return writer.start()
+
+        def launch(checkpoint: Checkpoint, every: str | None) -> StreamingQuery:
+            arrivals = checkpoint.untaken(stream_table(self.spark, inbox, self.source_table, files_per_batch))
+            trigger = {"processingTime": every} if every else {"availableNow": True}
+            writer = (
+                self.prepare(arrivals)
+                .writeStream.foreachBatch(lambda rows, n: self._store_batch(rows, checkpoint.first_layer + n))
+                .option("checkpointLocation", checkpoint.folder)
+                .trigger(**trigger)
+            )
+            settings = {"spark.sql.shuffle.partitions": str(partitions)} if partitions else {}
+            with changed_settings(self.spark, settings):
+                return writer.start()
+
+        if checkpoint.is_overgrown(inbox):
+            launch(checkpoint, None).awaitTermination()
+            checkpoint = checkpoint.renewed(inbox, self._layers())
+        return launch(checkpoint, every)
+
+    def run(self, inbox: str, **settings: str | int | None) -> None:
+        """``start`` the job and wait for its end. Whenever its checkpoint is overgrown, start it again."""
+        query = self.start(inbox, **settings)
+        while not query.awaitTermination(REVIEW_SECONDS):
+            if Checkpoint.current(self.spark, self.output_dir).is_overgrown(inbox):
+                query.stop()
+                query = self.start(inbox, **settings)
 
     def prepare(self, arrivals: DataFrame) -> DataFrame:
         """The part of the job that looks at one row at a time."""
@@ -96,14 +116,20 @@ class StreamJob(ABC):
         self._tables.append(table)
         return table
 
+    def _layers(self) -> int:
+        return max(table.next_number() for table in self._tables)
+
     def _store_batch(self, batch: DataFrame, number: int) -> None:
         with short_lived_scratch(), cached(batch):
-            if not self.row_key:
-                self.store(batch, number)
-                return
-            with cached(unseen(batch, self.seen.read(number), self._key).dropDuplicates(self._key)) as new:
-                run_together(
-                    self.spark,
-                    lambda: self.store(new.select(*batch.columns), number),
-                    lambda: self.seen.add(number, new.select(*self._key)),
-                )
+            (self._store_new_rows if self.row_key else self.store)(batch, number)
+        for table in self._tables:
+            if table.is_log and (number + 1) % table.fan_in == 0:
+                compact(table)
+
+    def _store_new_rows(self, batch: DataFrame, number: int) -> None:
+        with cached(self.seen.unseen(batch, self._key, number).dropDuplicates(self._key)) as new:
+            run_together(
+                self.spark,
+                lambda: self.store(new.select(*batch.columns), number),
+                lambda: self.seen.add(number, new.select(*self._key)),
+            )

@@ -8,10 +8,11 @@ from roomsift.functions.dates import seconds_between
 from roomsift.functions.rules import Rules
 from roomsift.operators.feed import FEED, HAS_LINK, SIGHTING, screen, with_stale
 from roomsift.operators.groups import Groups, first_per_key, greatest_before, top_per_key
-from roomsift.operators.joins import narrowed_to, unseen
+from roomsift.operators.joins import lookup
 from roomsift.operators.triage import IS_OFFER, is_owner_offer
 from roomsift.settings import DAYS_LIMIT, LATE_ALLOWANCE
-from roomsift.sources.scratch import materialize
+from roomsift.sources.layered import LayeredTable
+from roomsift.sources.scratch import scratch_folder
 from roomsift.sources.sinks import run_together
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS, SCHEMAS
 from roomsift.streaming.job import StreamJob
@@ -131,13 +132,12 @@ class LateSightings(StreamJob):
         return arrivals.select(*SIGHTING, "received_at", delay.alias("delay_seconds"))
 
     def store(self, batch: DataFrame, number: int) -> None:
-        feeds, of_these_feeds = Groups.measure(batch, FEED), narrowed_to(batch, FEED)
-        marks = of_these_feeds(self.marks.read_unfolded(number))
+        feeds, marks = Groups.measure(batch, FEED), self.marks.matching(batch, FEED, number)
         arrivals = feeds.gather(batch.unionByName(marks, allowMissingColumns=True)).distinct()
         # Rows of one moment are ordered by seq, so none of them can make another look late.
         scanned = feeds.scan(arrivals, ["received_at", "seq"], highest_seq=greatest_before("seq"))
         late = scanned.where("highest_seq > seq AND delay_seconds IS NOT NULL")
-        listed = of_these_feeds(self.late.read_unfolded(number))
+        listed = self.late.matching(batch, FEED, number)
         unlisted = late.join(listed, list(SIGHTING), "left_anti")
         run_together(
             self.spark,
@@ -158,7 +158,7 @@ class NewOwnerPosts(StreamJob):
     """Raises one alert for each owner's offer that was never saved or announced before.
 
     Files must come in ``received_at`` order. The table of alerts is also the job's memory. It and
-    a copy of the saved links are kept in link order, so a batch reads only its own part of them.
+    a copy of the saved links are indexed by link, so a batch reads only its own part of them.
     """
 
     source_table = "feed_sightings"
@@ -166,7 +166,8 @@ class NewOwnerPosts(StreamJob):
     def __init__(self, spark: SparkSession, output_dir: str, rules: Rules, saved_posts: DataFrame) -> None:
         super().__init__(spark, output_dir)
         self.rules = rules
-        self.saved_links = materialize(saved_posts.select("post_link").distinct().orderBy("post_link"))
+        self.saved = LayeredTable(spark, scratch_folder(spark), "post_link string", sorted_by="post_link")
+        self.saved.add(0, saved_posts.select("post_link").distinct())
         self.alerts = self.table(
             "alerts",
             f"post_link string, {SIGHTING_FIELDS}, received_at timestamp_ntz, "
@@ -179,8 +180,9 @@ class NewOwnerPosts(StreamJob):
         return offers.select("post_link", *SIGHTING, "received_at", "author", "content")
 
     def store(self, batch: DataFrame, number: int) -> None:
-        announced = self.alerts.read_unfolded(number).select("post_link")
-        fresh = unseen(batch, self.saved_links.union(announced), ["post_link"])
+        announced = self.alerts.matching(batch, ["post_link"], number).select("post_link")
+        known = self.saved.matching(batch, ["post_link"], 1).union(announced)
+        fresh = lookup(batch, known, ["post_link"], "left_anti")
         self.alerts.add(number, first_per_key(fresh, ["post_link"], ["received_at", *SIGHTING]))
 
     def result(self) -> DataFrame:

@@ -12,6 +12,8 @@ import pytest
 
 from roomsift.operators.feed import SIGHTING
 from roomsift.settings import GateLimits
+from roomsift.streaming import checkpoints
+from roomsift.streaming.checkpoints import Checkpoint
 from roomsift.streaming.delivery import DeliveryStatus
 from roomsift.streaming.gate import LiveGate
 from roomsift.streaming.job import StreamJob
@@ -208,6 +210,40 @@ def test_a_job_that_keeps_going_opens_few_folders_and_holds_no_state(spark, tmp_
     assert job.spark.conf.get("spark.sql.shuffle.partitions") == "8"
 
 
+def arrive(inbox: Path, number: int, table: str, row: dict) -> None:
+    """Deliver a file of one row, dated as early in 1970 as its number says."""
+    inbox.mkdir(exist_ok=True)
+    pq.write_table(arrow_table(table, [row]), inbox / f"{number}.parquet")
+    os.utime(inbox / f"{number}.parquet", (number, number))
+
+
+def test_the_output_of_many_batches_is_compacted(spark, tmp_path):
+    for number in range(17):
+        arrive(tmp_path / "inbox", number, "feed_sightings", {"seq": number, "post_link": "a"})
+    job = SightingIngest(spark, str(tmp_path), RULES)
+    job.run(f"{tmp_path}/inbox", files_per_batch=1, partitions=1)
+    assert values(job.result(), "seq") == list(range(17)) and len(job.result().inputFiles()) == 2
+
+
+def test_files_that_left_the_inbox_are_forgotten_and_an_old_one_is_still_taken(spark, tmp_path, monkeypatch):
+    def deliver_pages(*numbers):
+        for number in numbers:
+            arrive(inbox, number, "page_snapshots", {"fetch_id": number})
+        job.run(str(inbox), partitions=1)
+        return Checkpoint.current(spark, job.output_dir)
+
+    monkeypatch.setattr(checkpoints, "SPARE_FILES", 2)
+    job, inbox, month = PageIngest(spark, str(tmp_path)), tmp_path / "in box", 30 * 86_400
+    first = deliver_pages(*range(month, month + 12))
+    assert not first.is_overgrown(str(inbox))
+    for number in range(month + 2, month + 12):
+        (inbox / f"{number}.parquet").unlink()
+    second = deliver_pages(month + 12)
+    assert first != second == deliver_pages(1)
+    assert values(job.result(), "fetch_id") == [1, *range(month, month + 13)]
+    assert sum(file.read_text().count("path") for file in Path(second.folder).glob("sources/0/[0-9]*")) == 4
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
     job = SightingIngest(spark, str(tmp_path), RULES)
     job.quarantine.add(0, frame(spark, "feed_sightings", [{"error": "timeout"}]))
