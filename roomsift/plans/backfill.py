@@ -11,7 +11,8 @@ from roomsift.functions.rules import RULE_KINDS
 from roomsift.operators.joins import narrowed_to
 from roomsift.plans.exports import feed_exports, portal_exports
 from roomsift.plans.from_pages import process_feed_pages, process_portal_pages
-from roomsift.plans.inputs import chosen
+from roomsift.plans.inputs import chosen, read_page_runs
+from roomsift.settings import DAYS_LIMIT, LISTING_THRESHOLD, PAGE_CAP, POST_CAP, STALE_TOLERANCE, GateLimits
 from roomsift.sources.rule_sheet import read_overrides, read_rules
 from roomsift.sources.run_exports import RunExports
 from roomsift.sources.scratch import materialize, scratch_folder
@@ -38,43 +39,47 @@ def run_backfill(
     *,
     runs: Sequence[int] = (),
     groups: Sequence[str] = (),
+    months: Sequence[str] = (),
+    post_cap: int = POST_CAP,
+    days_limit: int = DAYS_LIMIT,
+    stale_tolerance: int = STALE_TOLERANCE,
+    spaced_days: bool = False,
+    page_cap: int = PAGE_CAP,
+    listing_threshold: int = LISTING_THRESHOLD,
+    file_format: str = "parquet",
     overrides_file: str | None = None,
     rule_csv: str | None = None,
     rule_titles: Sequence[str] = (),
 ) -> DataFrame:
     """Redo the feed and portal jobs for the runs that stored pages, and list what each run's exports hold.
 
-    Runs are done a month at a time, into the folders ``feed`` and ``portal``, so a stop loses at
-    most that month's work. The first month is then repeated, as after such a stop, which changes
-    nothing. A feed run is limited to the groups that it had as targets.
+    Runs are done by the month of their start, written as in "2025-03", into the folders ``feed`` and
+    ``portal``, so a stop loses at most that month's work. A feed run is limited to the groups that it
+    had as targets. With ``groups``, only those are redone, and portal runs are left alone.
     """
     output_dir = output_dir or scratch_folder(spark)
     feed_dir, portal_dir = f"{output_dir}/feed", f"{output_dir}/portal"
     rules = read_rules(spark, data_dir, RULE_KINDS, rule_csv, rule_titles)
+    limits = GateLimits(post_cap, days_limit, stale_tolerance)
     overrides = read_overrides(spark, overrides_file)
     pages = read_table(spark, data_dir, "page_snapshots")
-    history = (
-        chosen(read_table(spark, data_dir, "crawl_runs"), run_id=runs)
-        .where("stored_as = 'html' AND job IN ('feed', 'portal')")
-        .withColumn("month", F.expr("year(started_at) * 12 + month(started_at)"))
-    )
+    history = chosen(read_page_runs(spark, data_dir), run_id=runs, month=months)
+    if groups:
+        history = history.where("job = 'feed'")
 
     def redo_feeds(of_month: DataFrame) -> None:
         targets = of_month.selectExpr("run_id", "explode(array_compact(targets)) AS group_id")
         wanted = narrowed_to(materialize(chosen(targets, group_id=groups)), ["run_id", "group_id"])
-        process_feed_pages(wanted(pages), of_month, rules, feed_dir, overrides=overrides)
+        settings = limits, overrides, spaced_days, file_format, groups
+        process_feed_pages(wanted(pages), of_month, rules, feed_dir, *settings)
 
     def redo_portal(of_month: DataFrame) -> None:
-        process_portal_pages(pages, of_month, rules, portal_dir)
+        process_portal_pages(pages, of_month, rules, portal_dir, page_cap, listing_threshold)
 
-    months = sorted(month for (month,) in history.select("month").distinct().collect())
-    for month in [*months, *months[:1]]:
-        run_together(
-            spark,
-            partial(redo_feeds, history.where(f"month = {month} AND job = 'feed'")),
-            partial(redo_portal, history.where(f"month = {month} AND job = 'portal'")),
-        )
-    return _contents(feed_exports(spark, feed_dir), "feed", FEED_LINES).unionByName(
+    redo = {"feed": redo_feeds, "portal": redo_portal}
+    for month, jobs in sorted(history.groupBy("month").agg(F.collect_set("job")).collect()):
+        run_together(spark, *(partial(redo[job], chosen(history, month=[month], job=[job])) for job in jobs))
+    return _contents(feed_exports(spark, feed_dir, file_format), "feed", FEED_LINES).unionByName(
         _contents(portal_exports(spark, portal_dir), "portal", PORTAL_LINES)
     )
 

@@ -1,21 +1,35 @@
 """The sets of files that the triage and portal jobs hand over."""
 
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Collection
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from roomsift.functions.rules import FEED_OVERRIDES, Rules
+from roomsift.operators.feed import FEED, gate
 from roomsift.operators.listings import ROOM_COLUMNS
-from roomsift.operators.triage import agent_authors, offers, seekers
-from roomsift.sources.run_exports import RunExports
+from roomsift.operators.triage import agent_authors, offers, seekers, triage
+from roomsift.settings import GateLimits
+from roomsift.sources.run_exports import FILE_ROWS, Export, RunExports
+from roomsift.sources.scratch import materialize
 from roomsift.sources.sinks import read_written, run_together, write_table
-from roomsift.sources.tables import POST_FIELDS
+from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
 
 log = logging.getLogger(__name__)
 
+_TRIAGED_POST = f"run_id bigint, group_id string, seq bigint, {POST_FIELDS}, status string"
+_AS_SEEN = ("group_id", "seq")
+_POSTS = {
+    "seekers": Export("status IS NULL", [*_AS_SEEN, *POST_COLUMNS], _AS_SEEN),
+    "renters": Export("status IS NOT NULL", [*_AS_SEEN, *POST_COLUMNS, "status"], _AS_SEEN),
+}
+
+_VISIT = ("start_no", "hop", "link_no")
+_UNREADABLE = ("fetch_id", "kind", "url", "problem")
+_SUSPECTED = "owner_class = 'expected_agent'"
+
 
 def export_triage(
     posts: DataFrame,
@@ -49,60 +63,53 @@ def export_triage(
 
 def feed_exports(spark: SparkSession, output_dir: str, file_format: str = "parquet") -> RunExports:
     """The exports that the whole feed job keeps for every run."""
-    post = f"run_id bigint, group_id string, seq bigint, {POST_FIELDS}"
-    schemas = {
-        "seekers": post,
-        "renters": f"{post}, status string",
-        "agent_authors": "run_id bigint, author string, count bigint",
-    }
-    return RunExports(spark, output_dir, schemas, file_format)
+    authors = Export("status = 'agent' AND author IS NOT NULL", ["author"], counted_as="count")
+    return RunExports(spark, output_dir, _TRIAGED_POST, {**_POSTS, "agent_authors": authors}, file_format)
 
 
-def export_triage_per_run(labelled: DataFrame, runs: DataFrame, output_dir: str, file_format: str) -> None:
-    """Write the same three outputs from triaged posts, replacing only the rows of ``runs``."""
-    as_seen = labelled.sortWithinPartitions("run_id", "group_id", "seq")
-    feed_exports(labelled.sparkSession, output_dir, file_format).replace(
-        runs,
-        seekers=as_seen.where("segment = 'seeker'").drop("segment", "status"),
-        renters=as_seen.where("segment = 'renter'").drop("segment"),
-        agent_authors=agent_authors(labelled, ["run_id"]).orderBy("run_id", F.desc("count"), "author"),
-    )
+def published_posts(spark: SparkSession, output_dir: str, file_rows: int = FILE_ROWS) -> RunExports:
+    """The CSV exports of the posts that pass the gate. Brokers without a name are not counted."""
+    authors = Export("status = 'agent' AND author != ''", ["author"], counted_as="offers")
+    outputs = {**_POSTS, "author_counts": authors}
+    return RunExports(spark, output_dir, _TRIAGED_POST, outputs, "csv", file_rows)
+
+
+def publish_feeds(
+    exports: RunExports,
+    sightings: DataFrame,
+    rules: Rules,
+    limits: GateLimits = GateLimits(),
+    overrides: Collection[str] = FEED_OVERRIDES,
+) -> None:
+    """Gate and triage whole feeds, and put their posts, even if none, in the place of their earlier ones."""
+    posts = materialize(triage(gate(sightings, rules, limits), rules, overrides))
+    log.info("%d files published", exports.replace(sightings.select(*FEED), posts))
 
 
 def portal_exports(spark: SparkSession, output_dir: str) -> RunExports:
     """The CSV exports that the whole portal job keeps for every run."""
-    room = ", ".join(["run_id bigint", *(f"{column} string" for column in ROOM_COLUMNS)])
-    schemas = {
-        "owner_rooms": room,
-        "suspected_agent_rooms": room,
-        "suspected_agents": "run_id bigint, owner string, count bigint",
-        "unreadable_pages": "run_id bigint, fetch_id bigint, kind string, url string, problem string",
+    texts = ", ".join(f"{column} string" for column in (*ROOM_COLUMNS, "owner_class", "kind", "problem"))
+    numbers = ", ".join(f"{column} bigint" for column in ("run_id", *_VISIT, "fetch_id"))
+    outputs = {
+        "owner_rooms": Export("owner_class = 'owner'", ROOM_COLUMNS, _VISIT),
+        "suspected_agent_rooms": Export(_SUSPECTED, ROOM_COLUMNS, _VISIT),
+        "suspected_agents": Export(_SUSPECTED, ["owner"], counted_as="count"),
+        "unreadable_pages": Export("problem IS NOT NULL", _UNREADABLE, ["fetch_id"]),
     }
-    return RunExports(spark, output_dir, schemas, "csv")
-
-
-def export_rooms_per_run(rooms: DataFrame, unreadable: DataFrame, runs: DataFrame, output_dir: str) -> None:
-    """Write the outputs of ``export_rooms`` and the unreadable pages, replacing only the rows of ``runs``."""
-    outputs = _room_outputs(rooms, ["run_id", *ROOM_COLUMNS])
-    exports = portal_exports(rooms.sparkSession, output_dir)
-    log.info("exported rows: %s", exports.replace(runs, **outputs, unreadable_pages=unreadable))
+    return RunExports(spark, output_dir, f"{numbers}, {texts}", outputs, "csv")
 
 
 def export_rooms(rooms: DataFrame, output_dir: str) -> None:
     """Write ``owner_rooms``, ``suspected_agent_rooms`` and ``suspected_agents`` as CSV."""
-    outputs = _room_outputs(rooms, ROOM_COLUMNS)
+    suspected = rooms.where(_SUSPECTED)
+    brokers = suspected.groupBy("run_id", "owner").count()
+    outputs = {
+        "owner_rooms": rooms.where("owner_class = 'owner'").select(*ROOM_COLUMNS),
+        "suspected_agent_rooms": suspected.select(*ROOM_COLUMNS),
+        "suspected_agents": brokers.orderBy(F.desc("count"), "owner", "run_id"),
+    }
     counts = run_together(
         rooms.sparkSession,
         *(partial(write_table, rows, f"{output_dir}/{name}", "csv") for name, rows in outputs.items()),
     )
     log.info("exported %d owner rooms, and %d rooms of %d suspected agents", *counts)
-
-
-def _room_outputs(rooms: DataFrame, columns: Sequence[str]) -> dict[str, DataFrame]:
-    suspected = rooms.where("owner_class = 'expected_agent'")
-    agents = suspected.groupBy("run_id", "owner").count()
-    return {
-        "owner_rooms": rooms.where("owner_class = 'owner'").select(*columns),
-        "suspected_agent_rooms": suspected.select(*columns),
-        "suspected_agents": agents.orderBy(F.desc("count"), "owner", "run_id"),
-    }

@@ -17,10 +17,12 @@ from roomsift.operators.feed import (
     with_stale,
 )
 from roomsift.operators.gate_sweep import sweep_limits
+from roomsift.plans.exports import publish_feeds, published_posts
 from roomsift.plans.from_pages import process_feed_pages
 from roomsift.plans.inputs import chosen
 from roomsift.settings import DAYS_LIMIT, POST_CAP, STALE_TOLERANCE, GateLimits
 from roomsift.sources.rule_sheet import read_overrides, read_rules
+from roomsift.sources.run_exports import FILE_ROWS
 from roomsift.sources.scratch import scratch_folder, store
 from roomsift.sources.tables import read_runs, read_table
 
@@ -45,7 +47,7 @@ def feed_collect_and_triage(
 
     Only the pages of the chosen ``runs`` and ``groups`` are parsed; by default, all. The log takes
     each post once and the exports are replaced run by run, so the job is simply started again
-    after a stop, or when a run has stored more pages. Other runs' outputs stay as they are.
+    after a stop, or when a run has stored more pages. Other runs' and groups' posts stay as they are.
     """
     feed_pages = read_table(spark, data_dir, "page_snapshots").where("kind = 'feed'")
     pages = chosen(feed_pages, run_id=runs, group_id=groups)
@@ -58,9 +60,40 @@ def feed_collect_and_triage(
         read_overrides(spark, overrides_file),
         spaced_days,
         file_format,
+        groups,
     )
 
 
+def publish_exports(
+    spark: SparkSession,
+    data_dir: str,
+    output_dir: str | None = None,
+    *,
+    runs: Sequence[int] = (),
+    groups: Sequence[str] = (),
+    post_cap: int = POST_CAP,
+    days_limit: int = DAYS_LIMIT,
+    stale_tolerance: int = STALE_TOLERANCE,
+    overrides_file: str | None = None,
+    file_rows: int = FILE_ROWS,
+) -> DataFrame:
+    """Publish the accepted posts as plain CSV files: ``seekers``, ``renters`` and brokers' ``author_counts``.
+
+    Only the feeds of the chosen ``runs`` and ``groups`` are gated and replaced; by default, all. Their
+    runs' authors are counted anew. After a failure all files are whole, and the same call completes
+    the work. The result is every published record, with the name of its ``output``.
+    """
+    exports = published_posts(spark, output_dir or scratch_folder(spark), file_rows)
+    publish_feeds(
+        exports,
+        chosen(read_table(spark, data_dir, "feed_sightings"), run_id=runs, group_id=groups),
+        read_rules(spark, data_dir),
+        GateLimits(post_cap, days_limit, stale_tolerance),
+        read_overrides(spark, overrides_file),
+    )
+    return exports.read_all()
+
+
 def feed_gate(
     spark: SparkSession,
     data_dir: str,

@@ -4,6 +4,7 @@ import logging
 from collections.abc import Collection
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from roomsift.functions.rules import FEED_OVERRIDES, Rules
 from roomsift.operators.feed import gate, with_spaced_days_joined
@@ -20,7 +21,7 @@ from roomsift.operators.pages import (
 from roomsift.operators.portal import Crawls, classify_rooms, visited_rooms
 from roomsift.operators.triage import triage
 from roomsift.plans.catalogs import RawPostLog
-from roomsift.plans.exports import export_rooms_per_run, export_triage_per_run
+from roomsift.plans.exports import feed_exports, portal_exports
 from roomsift.settings import LISTING_THRESHOLD, PAGE_CAP, GateLimits
 from roomsift.sources.scratch import materialize
 from roomsift.sources.sinks import run_together
@@ -39,16 +40,22 @@ def process_feed_pages(
     overrides: Collection[str] = FEED_OVERRIDES,
     spaced_days: bool = False,
     file_format: str = "parquet",
+    groups: Collection[str] = (),
 ) -> DataFrame:
-    """Gate, log and triage the posts on ``pages``, make them the exports of ``runs``, and return them."""
-    spark = pages.sparkSession
+    """Gate, log and triage the posts on ``pages``, make them the exports of ``runs``, and return them.
+
+    With ``groups``, they replace only the posts of those groups, and the runs keep the others.
+    """
+    spark, redone = pages.sparkSession, runs.select("run_id")
+    if groups:
+        redone = redone.withColumn("group_id", F.explode(F.lit(list(groups))))
     articles = materialize(feed_articles(spread(pages))).selectExpr("*", "string(NULL) AS error")
     accepted = gate(with_spaced_days_joined(articles) if spaced_days else articles, rules, limits)
     labelled = materialize(triage(accepted.drop("accepted_no"), rules, overrides))
     new_posts, _ = run_together(
         spark,
         lambda: RawPostLog(spark, f"{output_dir}/raw_posts").append(labelled),
-        lambda: export_triage_per_run(labelled, runs, output_dir, file_format),
+        lambda: feed_exports(spark, output_dir, file_format).replace(redone, labelled),
     )
     log.info("%d posts added to the raw log", new_posts)
     return labelled
@@ -68,5 +75,7 @@ def process_portal_pages(
     crawls = Crawls(runs, search_results(parsed), listing_fields(parsed), profile_texts(parsed), page_cap)
     rooms = materialize(classify_rooms(materialize(visited_rooms(crawls, rules)), threshold))
     problems = parsed.select("run_id", "fetch_id", "kind", "url", page_problem(PORTAL_KINDS).alias("problem"))
-    export_rooms_per_run(rooms, problems.where("problem IS NOT NULL"), runs, output_dir)
+    rows = rooms.unionByName(problems.where("problem IS NOT NULL"), allowMissingColumns=True)
+    written = portal_exports(pages.sparkSession, output_dir).replace(runs.select("run_id"), rows)
+    log.info("%d files exported", written)
     return rooms

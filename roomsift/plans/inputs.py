@@ -30,6 +30,12 @@ def read_parsed(spark: SparkSession, data_dir: str, *kinds: str) -> DataFrame:
     return parse_pages(spread(pages), kinds)
 
 
+def read_page_runs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The feed and portal runs that stored raw pages, with the ``month`` of their start as in "2025-03"."""
+    runs = read_table(spark, data_dir, "crawl_runs").where("stored_as = 'html' AND job IN ('feed', 'portal')")
+    return runs.withColumn("month", F.expr("format_string('%04d-%02d', year(started_at), month(started_at))"))
+
+
 def read_crawls(spark: SparkSession, data_dir: str, page_cap: int = PAGE_CAP) -> Crawls:
     """The portal runs that stored their pages as extracted fields."""
     return Crawls(

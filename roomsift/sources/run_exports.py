@@ -1,56 +1,196 @@
-"""Exports in which each run's rows can be replaced without touching those of other runs."""
+"""Exports in plain files, in which some runs or groups can be replaced without touching the rest.
 
-from collections.abc import Mapping
-from functools import partial
+A run is given a home when it is first published: a file that it shares with other small runs, or
+several of its own. A call rewrites only the homes of its runs, under the same names, so an output's
+folder holds each current row once and nothing else. A file whose rows are all gone keeps its header.
+
+The new files are staged first, and a note in a journal then commits them. Only after that does each
+take its predecessor's place, in one step. A call that fails before the note has changed nothing. One
+that fails after it has left every file whole, old or new, and the next call moves the rest.
+"""
+
+import uuid
+from collections.abc import Mapping, Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from itertools import chain
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from roomsift.functions.columns import named
+from roomsift.operators.groups import last_per_key
 from roomsift.operators.joins import lookup
+from roomsift.sources import files
+from roomsift.sources.journal import Journal
 from roomsift.sources.layered import LayeredTable
-from roomsift.sources.sinks import read_written, run_together, write_table
-from roomsift.sources.tables import empty_table
+from roomsift.sources.scratch import materialize
+from roomsift.sources.sinks import overwriting, read_written, run_together
+from roomsift.sources.tables import empty_table, read_files
+
+# The rows that a file starts with. Its runs may double before they move, so it fits a spreadsheet.
+FILE_ROWS = 100_000
+
+# Beside the outputs lie the journal, the runs' homes, and the rows from which the outputs are made.
+_STATE = "_state"
+_ROWS = f"{_STATE}/rows"
+_HOME_FIELD = "_home struct<name: string, files: bigint>"
+
+# The rows that even an empty run may grow to in its home.
+_LEAST_ROOM = 16
+
+
+@dataclass(frozen=True)
+class Export:
+    """An output: ``run_id`` and some ``columns`` of the rows ``where`` a condition holds, in an ``order``.
+
+    With ``counted_as``, equal rows are one, with their number in that column and the most first.
+    """
+
+    where: str
+    columns: Sequence[str]
+    order: Sequence[str] = ()
+    counted_as: str | None = None
+
+    def filed(self, rows: DataFrame) -> DataFrame:
+        """The output's rows with their ``file``, each file's in one partition and in order."""
+        rows, columns, order = rows.where(self.where), ["run_id", *self.columns], self.order
+        if self.counted_as:
+            rows = rows.groupBy("_home", *columns).agg(F.count("*").alias(self.counted_as))
+            columns, order = [*columns, self.counted_as], [F.desc(self.counted_as), *self.columns]
+        share = F.pmod(F.xxhash64("run_id", *(self.order or self.columns)), "_home.files")
+        placed = rows.withColumn("file", F.concat_ws("-", "_home.name", share)).repartition("file")
+        return placed.sortWithinPartitions("file", "run_id", *order).select(*columns, "file")
 
 
 class RunExports:
-    """Outputs with the given ``schemas``, each led by ``run_id``, in one ``file_format`` for their life.
+    """Rows of a ``schema`` with a ``run_id``, published as ``outputs`` in the folders ``<path>/<output>``.
 
-    A call writes its runs' rows to ``<path>/<output>/layer=<n>`` and then enters the runs in a
-    ledger, which makes all its outputs count at once. No earlier file is changed, so a call that
-    fails leaves every run as it was, and its cost does not depend on the history.
+    There is one writer at a time. The outputs and their format stay the same for the folder's life.
     """
 
     def __init__(
-        self, spark: SparkSession, path: str, schemas: Mapping[str, str], file_format: str = "parquet"
+        self,
+        spark: SparkSession,
+        path: str,
+        schema: str,
+        outputs: Mapping[str, Export],
+        file_format: str = "parquet",
+        file_rows: int = FILE_ROWS,
     ) -> None:
-        self.spark, self.path, self.schemas, self.file_format = spark, path, schemas, file_format
-        self._ledger = LayeredTable(spark, f"{path}/exported_runs", "run_id bigint, layer int", _last_layers)
-
-    def replace(self, runs: DataFrame, **outputs: DataFrame) -> dict[str, int]:
-        """Make ``outputs`` all that the exports hold of ``runs``, and return their numbers of rows."""
-        number = self._ledger.next_number()
-        writes = (
-            partial(write_table, outputs[name], f"{self.path}/{name}/layer={number}", self.file_format)
-            for name in self.schemas
-        )
-        counts = run_together(self.spark, *writes)
-        self._ledger.add(number, runs.select("run_id", F.lit(number).alias("layer")).distinct())
-        return dict(zip(self.schemas, counts))
+        self.spark, self.path, self.outputs = spark, path, outputs
+        self.file_format, self.file_rows = file_format, file_rows
+        self._columns, self._schema = StructType.fromDDL(schema).names, f"{schema}, {_HOME_FIELD}"
+        self._versions = Journal(spark, f"{path}/{_STATE}/versions")
+        entry = f"run_id bigint, {_HOME_FIELD}, room bigint, version int"
+        latest = partial(last_per_key, keys=["run_id"], order=["version"])
+        self._homes = LayeredTable(spark, f"{path}/{_STATE}/homes", entry, latest, sorted_by="run_id")
+
+    def replace(self, chosen: DataFrame, rows: DataFrame) -> int:
+        """Put the rows of a stored table in the place of the ``chosen``, and return the files written.
+
+        ``chosen`` has ``run_id``, and further columns such as ``group_id`` if it means only a part of
+        each run. All new rows must belong to it. Counts are made anew over the whole of each run.
+        """
+        self._finish_last_call()
+        version, chosen = self._versions.count(), materialize(chosen.distinct())
+        runs = chosen.select("run_id")
+        known = self._homes.fold(self._homes.matching(runs, ["run_id"], version))
+        old_homes = known.select("_home.*").distinct().collect() if version else []
+        rewritten = [f"{name}-{share}" for name, shares in old_homes for share in range(shares)]
+
+        stored = [f"{self.path}/{_ROWS}/{file}.parquet" for file in rewritten]
+        kept = lookup(read_files(self.spark, self._schema, stored), chosen, chosen.columns, "left_anti")
+        current = kept.unionByName(rows.select(*self._columns), allowMissingColumns=True)
+        homes = self._settle(runs, current, known, version)
+        housed = lookup(current, homes.selectExpr("run_id", "_home AS _new_home"), ["run_id"], "left")
+        housed = housed.withColumn("_home", F.coalesce("_new_home", "_home"))
+
+        staging = f"{_STATE}/staged-{uuid.uuid4().hex}"
+        remove_staging = files.make_new_folder(self.spark, f"{self.path}/{staging}")
+        stage = partial(self._stage, housed, staging, rewritten)
+        everything = Export("true", [column for column in (*self._columns, "_home") if column != "run_id"])
+        try:
+            _, *moves = run_together(
+                self.spark,
+                partial(self._homes.put, version, homes.where(f"version = {version}")),
+                partial(stage, _ROWS, everything, "parquet"),
+                *(partial(stage, name, export, self.file_format) for name, export in self.outputs.items()),
+            )
+        except Exception:
+            remove_staging()
+            raise
+        self._versions.append(staging=staging, moves=list(chain(*moves)), layout=self._layout())
+        self._finish_last_call()
+        remove_staging()
+        return sum(map(len, moves[1:]))
 
     def runs(self) -> DataFrame:
-        """The exported runs, each with the ``layer`` that holds its rows."""
-        return self._ledger.read()
+        """The ``run_id`` of every run that was ever chosen, also of one without rows."""
+        return self._homes.read(self._versions.count()).select("run_id")
 
     def read(self, name: str) -> DataFrame:
-        """The current rows of one output, over all runs."""
-        layers = self._ledger.next_number()
-        if not layers:
-            return empty_table(self.spark, self.schemas[name])
-        schema = f"{self.schemas[name]}, layer int"
-        stored = read_written(self.spark, f"{self.path}/{name}", schema, self.file_format)
-        complete = stored.where(f"layer < {layers}")
-        return lookup(complete, self._ledger.read(layers), ["run_id", "layer"], "left_semi").drop("layer")
-
-
-def _last_layers(entries: DataFrame) -> DataFrame:
-    return entries.groupBy("run_id").agg(F.max("layer").alias("layer"))
+        """An output's files as they lie in its folder."""
+        nothing = self.outputs[name].filed(empty_table(self.spark, self._schema)).drop("file")
+        if not files.exists(self.spark, f"{self.path}/{name}"):
+            return nothing
+        return read_written(self.spark, f"{self.path}/{name}", nothing.schema, self.file_format)
+
+    def read_all(self) -> DataFrame:
+        """All rows, led by the name of their ``output``, with nulls in the columns that it lacks."""
+        outputs = (self.read(name).select(F.lit(name).alias("output"), "*") for name in self.outputs)
+        return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
+
+    def _settle(self, runs: DataFrame, current: DataFrame, known: DataFrame, version: int) -> DataFrame:
+        """The home of each of ``runs``: the one it has, unless it is new or has outgrown its room there."""
+        marked = current.selectExpr("run_id", "false AS chosen").union(runs.selectExpr("run_id", "true"))
+        sizes = marked.groupBy("run_id").agg(*named(size="count_if(NOT chosen)", is_chosen="any(chosen)"))
+        sized = sizes.where("is_chosen").join(known, "run_id", "left")
+        moves, is_large = "room IS NULL OR size > room", f"4 * size > {self.file_rows}"
+        room = f"greatest(2 * size, {_LEAST_ROOM})"
+        needed = sized.where(moves).where(f"NOT {is_large}").selectExpr(f"nvl(sum({room}), 0)").first()[0]
+        shared = f"string(pmod(xxhash64(run_id), {needed // (2 * self.file_rows) + 1}))"
+        home = f"""struct('part-{version:05}-' || if({is_large}, 'run' || run_id, {shared}) AS name,
+                          greatest(size - 1, 0) div {self.file_rows} + 1 AS files)"""
+        entry = {"_home": home, "room": room, "version": version}
+        columns = (f"if({moves}, {new}, {name}) AS {name}" for name, new in entry.items())
+        return materialize(sized.selectExpr("run_id", *columns))
+
+    def _stage(
+        self, rows: DataFrame, staging: str, rewritten: list[str], name: str, export: Export, file_format: str
+    ) -> list[tuple[str, str]]:
+        """Write an output's new files, and return where each lies and where it belongs."""
+        staged, filed = f"{staging}/{name.replace('/', '-')}", export.filed(rows)
+        folder = f"{self.path}/{staged}"
+        overwriting(filed, file_format).option("maxRecordsPerFile", 0).partitionBy("file").save(folder)
+        written = [entry.removeprefix("file=") for entry in files.listing(self.spark, folder)]
+        emptied = sorted({*rewritten} - {*written})
+        if not written and not files.exists(self.spark, f"{self.path}/{name}"):
+            emptied = emptied or ["part-00000-0-0"]
+        if emptied:
+            overwriting(filed.drop("file").limit(0), file_format).save(f"{folder}/blank")
+            (blank,) = files.listing(self.spark, f"{folder}/blank")
+            for file in emptied:
+                files.copy(self.spark, f"{folder}/blank/{blank}", f"{folder}/file={file}/{blank}")
+        return [
+            (f"{staged}/file={file}/{part}", f"{name}/{file}.{file_format}")
+            for file in sorted([*written, *emptied])
+            for part in files.listing(self.spark, f"{folder}/file={file}")
+        ]
+
+    def _finish_last_call(self) -> None:
+        """Move committed files to their places. Older homes come first, so that no row is ever doubled."""
+        note = self._versions.last()
+        if note is None:
+            if any(files.listing(self.spark, f"{self.path}/{name}") for name in self.outputs):
+                raise ValueError(f"{self.path} holds exports that were written otherwise; use a new folder")
+        elif note["layout"] != self._layout():
+            raise ValueError(f"{self.path} holds other exports: {note['layout']}")
+        elif files.exists(self.spark, f"{self.path}/{note['staging']}"):
+            for source, target in note["moves"]:
+                if files.exists(self.spark, f"{self.path}/{source}"):
+                    files.move(self.spark, f"{self.path}/{source}", f"{self.path}/{target}")
+
+    def _layout(self) -> str:
+        return f"{', '.join(self.outputs)} as {self.file_format}"

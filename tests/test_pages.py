@@ -189,7 +189,7 @@ def test_feed_job_can_give_each_run_its_own_csv_files(spark, tmp_path):
     stored = [{"kind": "feed", "run_id": run_id, "html": html} for run_id in (1, 2)]
     data_dir = write_tables(tmp_path / "in", page_snapshots=stored)
     feed_collect_and_triage(spark, data_dir, str(tmp_path), file_format="csv", runs=[2])
-    counts = [tuple(row.values()) for row in csv_rows(tmp_path / "agent_authors" / "layer=0")]
+    counts = [tuple(row.values()) for row in csv_rows(tmp_path / "agent_authors")]
     assert counts == [("2", "cy", "2"), ("2", "ann", "1"), ("2", "bo", "1")]
 
 

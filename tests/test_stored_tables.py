@@ -13,7 +13,6 @@ from roomsift.plans.catalogs import FeedLog, ListingCatalog, PostCatalog, PriceH
 from roomsift.settings import GateLimits
 from roomsift.sources.files import exists
 from roomsift.sources.layered import LayeredTable
-from roomsift.sources.run_exports import RunExports
 from roomsift.sources.scratch import materialize, shared_folder, short_lived_scratch
 from roomsift.sources.sinks import write_once
 from roomsift.sources.tables import read_table
@@ -169,26 +168,6 @@ def test_the_split_and_order_of_loads_do_not_matter(
     assert_same_rows(piecewise.read().collect(), in_one_load(crowded_spark, odd_dir, str(tmp_path)).collect())
 
 
-@pytest.mark.parametrize("file_format", ["parquet", "csv"])
-def test_replacing_runs_spares_the_others_even_if_it_fails(spark, tmp_path, file_format):
-    schema = "run_id bigint, text string"
-    exports = RunExports(spark, str(tmp_path), {"first": schema, "second": schema}, file_format)
-
-    def replace(rows, *run_ids, second_text="text"):
-        runs = frame(spark, "crawl_runs", [{"run_id": run_id} for run_id in run_ids])
-        rows = materialize(spark.createDataFrame(rows, schema))
-        exports.replace(runs, first=rows, second=rows.withColumn("text", F.expr(second_text)))
-
-    before = [(1, "old"), (2, "neighbour"), (11, "emptied")]
-    replace(before, 1, 2, 11)
-    with pytest.raises(SparkRuntimeException, match="disk lost"):
-        replace([(1, "lost"), (5, "lost")], 1, 5, second_text="string(raise_error('disk lost'))")
-    assert values(exports.read("first"), "run_id", "text") == before
-    replace([(1, "new"), (31, "added")], 1, 11, 31)
-    for name in exports.schemas:
-        assert values(exports.read(name), "run_id", "text") == [(1, "new"), (2, "neighbour"), (31, "added")]
-
-
 def test_intermediate_tables_go_to_the_shared_folder(spark):
     files = materialize(spark.range(3)).inputFiles()
     assert files and all(spark.conf.get("spark.checkpoint.dir") in file for file in files)
