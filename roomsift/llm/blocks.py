@@ -1,17 +1,22 @@
-"""Sending many small records through a shuffle as compressed blocks, one per load and bucket.
+"""Sending many small records through a shuffle as compressed blocks, one per load and task.
 
 A Spark row spends eight bytes on every number. Here the same byte of all values of a column is
 compressed on its own, so that small numbers cost little more than the information they hold.
 """
 
 import struct
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
+from dataclasses import dataclass
+from typing import Self
 
 import numpy as np
 import pyarrow as pa
 import zstandard
+from pyspark.sql import DataFrame
+from pyspark.sql.types import StructType
 
 from roomsift.llm.arrays import bounds_of, bytes_of, runs
+from roomsift.llm.tasks import task_count
 
 BLOCK_FIELDS = "bucket int, block binary"
 
@@ -22,6 +27,43 @@ _HEADER_BYTES = struct.calcsize(_HEADER)
 # Fewer records than this do not repay a code table for every byte of every column.
 _MANY_RECORDS = 256
 
+# A load is cut into so many blocks at most, unless the session has more shuffle partitions.
+FAN_OUT = 512
+
+
+@dataclass(frozen=True)
+class Route:
+    """The way to so many ``buckets``, of which each task takes ``per_task`` in a row.
+
+    A block for every bucket would be too small to compress in a large corpus. A load therefore has
+    one for every task, which gathers loads of its own and deals those out to its buckets. Spark's
+    external sort then brings each bucket's blocks together, without a second shuffle.
+    """
+
+    buckets: int
+    per_task: int = 1
+
+    @classmethod
+    def to(cls, buckets: int, rows: DataFrame) -> Self:
+        """The route that suits the session of ``rows``."""
+        return cls(buckets, -(-buckets // max(FAN_OUT, task_count(rows))))
+
+    @property
+    def tasks(self) -> int:
+        """The number of tasks."""
+        return -(-self.buckets // self.per_task)
+
+    def buckets_of(self, task: int) -> range:
+        """The buckets of one task."""
+        return range(task * self.per_task, min((task + 1) * self.per_task, self.buckets))
+
+    def deliver(self, sent: DataFrame, deal_out: Callable, fields: StructType | str) -> DataFrame:
+        """Bring rows to the task that is their ``bucket``, and there into the order of the real buckets."""
+        arrived = sent.repartitionById(self.tasks, "bucket")
+        if self.per_task == 1:
+            return arrived
+        return arrived.mapInArrow(deal_out, fields).sortWithinPartitions("bucket")
+
 
 def pack(buckets: np.ndarray, columns: Sequence[np.ndarray], strings: pa.Array | None = None) -> dict:
     """The ``BLOCK_FIELDS`` of records sorted by bucket, made of integers and perhaps a string.

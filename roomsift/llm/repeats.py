@@ -7,7 +7,8 @@ Hashes only route and order them: a window is a repeat only if its bytes equal a
 
 Two things keep buckets even. Frequent grams rank last, so a common line is not the minimiser of
 the many different windows around it. And equal super-k-mers are settled in the task that finds
-them, so that it sends only the earliest copy of a common passage.
+them, so that it sends only the earliest copy of a common passage. A bucket that is too large for its
+task all the same hands its windows back to Spark, which shares them out and sorts them on disk.
 """
 
 from collections.abc import Iterable, Iterator
@@ -23,9 +24,10 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomsift.llm.arrays import binary_array, bounds_of, gram_hashes, runs, sort_order
-from roomsift.llm.blocks import BLOCK_FIELDS, batch_of, pack, unpack
+from roomsift.llm.blocks import BLOCK_FIELDS, Route, batch_of, pack, unpack
 from roomsift.llm.documents import KEY, keyed_texts
-from roomsift.llm.tasks import in_loads, slices, task_count, text_slices
+from roomsift.llm.job_chain import discarding_shuffles
+from roomsift.llm.tasks import grouped, in_loads, slices, task_count, text_slices
 from roomsift.llm.words import AS_WRITTEN, Words
 from roomsift.operators.joins import lookup
 from roomsift.sources.scratch import materialize
@@ -90,39 +92,68 @@ def repeated_spans(texts: DataFrame, window: int, minimiser: int, task_bytes: in
     frequent = context.broadcast(_frequent_grams(texts, minimiser))
     text_bytes = texts.agg(F.sum(F.octet_length("text"))).first()[0] or 0
     copies_of_a_word = 1 + 2 * (window - 1) / (window - minimiser + 2)
-    buckets = task_count(texts, int(text_bytes * copies_of_a_word), task_bytes)
-    span_schema = to_arrow_schema(StructType.fromDDL(_SPAN_FIELDS))
-    sent_fields = f"{BLOCK_FIELDS}, {_SPAN_FIELDS}"
-    sent_schema = to_arrow_schema(StructType.fromDDL(sent_fields))
+    route = Route.to(task_count(texts, int(text_bytes * copies_of_a_word), task_bytes), texts)
+    sent_fields, found_fields = f"{BLOCK_FIELDS}, {_SPAN_FIELDS}", f"{_SPAN_FIELDS}, window binary"
+    sent_schema, found_schema = map(to_arrow_schema, map(StructType.fromDDL, (sent_fields, found_fields)))
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         is_frequent = np.zeros(1 << _MARK_BITS, bool)
         is_frequent[frequent.value >> 64 - _MARK_BITS] = True
-        found = (_super_kmers(rows, window, minimiser, is_frequent, buckets) for rows in text_slices(batches))
+        parts = text_slices(batches)
+        found = (_super_kmers(rows, window, minimiser, is_frequent, route.buckets) for rows in parts)
         for load in in_loads(found, _Passages.size, task_bytes):
             earliest, spans = _Passages.drain(load).settle()
-            yield batch_of(sent_schema, **earliest.packed())
-            yield batch_of(sent_schema, bucket=(spans["ordinal"] ^ spans["version"]) % buckets, **spans)
+            yield batch_of(sent_schema, **earliest.packed(route.per_task))
+            yield batch_of(sent_schema, bucket=(spans["ordinal"] ^ spans["version"]) % route.tasks, **spans)
 
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, limit = [], 2 * task_bytes
+    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        held = []
         for batch in batches:
-            yield batch.select(span_schema.names).drop_null()
+            yield batch.filter(batch["block"].is_null())
             for load in in_loads(_Passages.unpacked(batch), _Passages.size, task_bytes // 8):
                 held.append(_Passages.drain(load))
-                if sum(map(_Passages.size, held)) > limit:
-                    earliest, spans = _Passages.drain(held).settle()
-                    held, limit = [earliest], max(limit, 2 * earliest.size())
-                    yield batch_of(span_schema, **spans)
+                if sum(map(_Passages.size, held)) >= task_bytes:
+                    yield batch_of(sent_schema, **_Passages.drain(held).packed())
         if held:
-            earliest, spans = _Passages.drain(held).settle()
-            yield batch_of(span_schema, **spans)
-            for tied in _tied_windows(earliest, window):
-                yield batch_of(span_schema, **tied.settle()[1])
+            yield batch_of(sent_schema, **_Passages.drain(held).packed())
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, bucket in grouped(batches, "bucket"):
+            yield from (batch_of(found_schema, **it) for it in _count_bucket(bucket, window, task_bytes))
 
     # With its rows in a fixed order, a task that is run again settles and sends the same passages.
     sent = texts.select(*KEY, "text").sortWithinPartitions(*KEY).mapInArrow(send, sent_fields)
-    return sent.repartitionById(buckets, "bucket").mapInArrow(count, _SPAN_FIELDS)
+    with discarding_shuffles(texts.sparkSession):
+        found = materialize(route.deliver(sent, deal_out, sent_fields).mapInArrow(count, found_fields))
+    unsettled, place = found.where("window IS NOT NULL"), F.struct(*KEY, "start")
+    earliest = unsettled.groupBy("window").agg(F.min(place).alias("earliest"))
+    later = lookup(unsettled, earliest, ["window"]).where(place != F.col("earliest"))
+    return found.where("window IS NULL").unionByName(later.drop("earliest")).drop("window")
+
+
+def _count_bucket(batches: Iterator[pa.RecordBatch], window: int, task_bytes: int) -> Iterator[dict]:
+    """The spans of one bucket's repeats. If it does not fit, also every ``window`` that it has left."""
+    held, is_overfull = [], False
+    for batch in batches:
+        settled = batch.drop_columns(["bucket", "block"]).drop_null()
+        yield dict(zip(settled.column_names, settled.columns))
+        for load in in_loads(_Passages.unpacked(batch), _Passages.size, task_bytes // 8):
+            held.append(_Passages.drain(load))
+            if sum(map(_Passages.size, held)) > 2 * task_bytes:
+                earliest, spans = _Passages.drain(held).settle()
+                yield spans
+                if earliest.size() < 1.5 * task_bytes:
+                    held = [earliest]
+                else:
+                    is_overfull = True
+                    yield from _all_windows(earliest, window)
+    if held:
+        earliest, spans = _Passages.drain(held).settle()
+        yield spans
+        if is_overfull:
+            yield from _all_windows(earliest, window)
+        else:
+            yield from (tied.settle()[1] for tied in _tied_windows(earliest, window))
 
 
 @dataclass(frozen=True)
@@ -144,10 +175,12 @@ class _Passages:
         for (*places, sizes), data in unpack(batch):
             yield cls(binary_array(data, bounds_of(sizes)), np.stack(places, dtype=np.int64))
 
-    def packed(self) -> dict:
-        by_bucket = self.take(sort_order(self.numbers[-1]))
-        *places, buckets = by_bucket.numbers
-        return pack(buckets, [*places, pc.binary_length(by_bucket.strings).to_numpy()], by_bucket.strings)
+    def packed(self, per_task: int = 1) -> dict:
+        """A block for every so many buckets. A passage keeps the number of its bucket among those."""
+        by_task = self.take(sort_order(self.numbers[-1] // per_task))
+        *places, buckets = by_task.numbers
+        sizes = pc.binary_length(by_task.strings).to_numpy()
+        return pack(buckets // per_task, [*places, buckets % per_task, sizes], by_task.strings)
 
     def size(self) -> int:
         return self.strings.nbytes
@@ -190,6 +223,16 @@ def _super_kmers(
     return _Passages(words.phrases(first, sizes), numbers)
 
 
+def _all_windows(passages: _Passages, window: int) -> Iterator[dict]:
+    for part in slices(passages.strings):
+        words = Words.of_phrases(passages.strings[part])
+        owner, first = words.windows(window)
+        ordinal, version, start = passages.numbers[:3, part][:, owner]
+        start += first - words.bounds[owner]
+        strings = words.phrases(first, np.full(len(first), window)).cast(pa.binary())
+        yield dict(ordinal=ordinal, version=version, start=start, end=start + window, window=strings)
+
+
 def _tied_windows(passages: _Passages, window: int, at_once: int = 1 << 16) -> Iterator[_Passages]:
     """The windows whose hash occurs more than once, in lots that keep those of one hash together."""
     hashes = []

@@ -1,6 +1,7 @@
 """Running array code on texts inside Spark tasks, a slice at a time."""
 
 from collections.abc import Callable, Iterable, Iterator, Mapping
+from itertools import groupby
 from typing import TypeVar
 
 import pyarrow as pa
@@ -10,7 +11,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
 
-from roomsift.llm.arrays import bounds_of
+from roomsift.llm.arrays import bounds_of, runs
 
 # Little enough text for the arrays made from it to stay near the processor.
 SLICE_BYTES = 1 << 19
@@ -54,6 +55,12 @@ def in_loads(items: Iterable[Item], size: Callable[[Item], int], limit: int) ->
         yield load
 
 
+def grouped(batches: Iterable[pa.RecordBatch], column: str) -> Iterator[tuple[int, Iterator[pa.RecordBatch]]]:
+    """Each value of a sorted integer column, with the rows that have it."""
+    parts = (batch.slice(*run) for batch in batches for run in zip(*runs(batch[column].to_numpy())))
+    return groupby(parts, lambda part: part[column][0].as_py())
+
+
 def on_texts(function: Callable[..., Mapping], fields: str, *texts: Column | str, **limits: int) -> Column:
     """A struct of ``fields``, which ``function`` computes by name from slices of the text columns."""
     result_type = StructType.fromDDL(fields)

@@ -3,12 +3,13 @@
 from random import Random
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
-from roomsift.llm import repeats
+from roomsift.llm import blocks, repeats
 from roomsift.llm.repeats import remove_repeats
 from tests.llm.corpus import corpus, given_documents, odd_documents, prose
-from tests.support import assert_same_rows
+from tests.support import assert_same_rows, given_tables, records, session_with
 
 
 def without_repeats(documents, window=20):
@@ -35,20 +36,40 @@ def test_equals_brute_force(spark, documents):
     assert_same_rows(remove_repeats(corpus(spark, documents())).collect(), without_repeats(documents()))
 
 
-@pytest.mark.parametrize(("window", "minimiser"), [(1, 1), (7, 2), (8, 8)])
-def test_small_loads_and_overfull_buckets_change_nothing(crowded_spark, window, minimiser):
+@pytest.mark.parametrize(("window", "minimiser", "fan_out"), [(1, 1, 512), (7, 2, 512), (8, 8, 2), (9, 3, 2)])
+def test_small_loads_and_two_levels_change_nothing(crowded_spark, monkeypatch, window, minimiser, fan_out):
+    monkeypatch.setattr(blocks, "FAN_OUT", fan_out)
     documents = few_words(window, 300)
     found = remove_repeats(corpus(crowded_spark, documents), window, minimiser, task_bytes=4000)
     assert_same_rows(found.collect(), without_repeats(documents, window))
 
 
-def test_colliding_hashes_change_nothing(spark, monkeypatch):
+@pytest.mark.parametrize("task_bytes", [repeats.TASK_BYTES, 2000])
+def test_colliding_hashes_change_nothing_and_need_no_more_memory(spark, monkeypatch, task_bytes):
     def useless(hashes, size):
         return np.zeros(max(len(hashes) - size + 1, 0), np.uint64)
 
+    def measured(passages):
+        if passages.size() > 4 * task_bytes:
+            raise MemoryError
+        return settle(passages)
+
+    settle, documents = repeats._Passages.settle, few_words(5, 600)
     monkeypatch.setattr(repeats, "gram_hashes", useless)
-    documents = few_words(5, 100)
-    assert_same_rows(remove_repeats(corpus(spark, documents), 8).collect(), without_repeats(documents, 8))
+    monkeypatch.setattr(repeats._Passages, "settle", measured)
+    small_batches = session_with(spark, {"spark.sql.execution.arrow.maxRecordsPerBatch": "5"})
+    found = remove_repeats(corpus(small_batches, documents), 10, task_bytes=task_bytes)
+    assert_same_rows(found.collect(), without_repeats(documents, 10))
+
+
+def test_bytes_per_passage_stay_level_as_buckets_grow(spark):
+    def sent_bytes(buckets):
+        passages = repeats._super_kmers(rows, 20, 4, np.zeros(1 << repeats._MARK_BITS, bool), buckets)
+        return passages.packed(blocks.Route.to(buckets, spark.range(0)).per_task)["block"].nbytes
+
+    texts = [row["text"] for row in records(given_tables("sf0.1"), "documents")[:3000]]
+    rows = pa.record_batch({"ordinal": range(len(texts)), "version": range(len(texts)), "text": texts})
+    assert sent_bytes(200_000) < 1.3 * sent_bytes(100)
 
 
 def test_a_passage_stays_where_it_first_stood_and_needs_twenty_words(spark):
