@@ -19,14 +19,9 @@ from dataclasses import dataclass, field
 import numpy as np
 import pyarrow as pa
 from pyarrow.fs import FileSystem
-from pyspark import SparkFiles
-from pyspark.sql import SparkSession
 
 from roomsift.llm.arrays import bounds_of, narrow, numbered, row_hashes, runs, sort_order
 
-# A task maps at most so many shards of a table at a time.
-MAX_MAPPED = 8192
-
 # From 4 to 8 hashes share their leading bits, on average.
 _SHARED_BITS = 3
 
@@ -48,12 +43,11 @@ def whole_file(uri: str) -> Iterator[pa.NativeFile]:
 
 @dataclass(frozen=True)
 class HashTable:
-    """A table in ``folder``, a URI. If ``copied``, it is read from the executor's copy of that folder."""
+    """A table in ``folder``, a URI. A task maps the shards that it needs, or reads them if it cannot."""
 
     folder: str
     shards: int
     columns: int
-    copied: bool
     tail_bytes: int = 4
     _mapped: dict = field(default_factory=dict, init=False, repr=False, compare=False)
 
@@ -79,17 +73,12 @@ class HashTable:
         with whole_file(self._uri(shard)) as sink, pa.ipc.new_file(sink, batch.schema) as writer:
             writer.write(batch)
 
-    def publish(self, spark: SparkSession) -> None:
-        """Make the table readable by tasks, once all its shards are written."""
-        if self.copied:
-            spark.sparkContext.addFile(self.folder, recursive=True)
-
     def lookup(self, hashes: np.ndarray, shards: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Some rows of counts, and the place of each hash's row among them. An absent hash gets zeros.
 
         The hashes are sorted first, so each is searched once and each file is read front to back.
         """
-        order = sort_order(shards << 32 | (hashes >> 32).view(np.int64))
+        order = sort_order(shards.view(np.uint64) << 32 | hashes >> 32)
         in_order = hashes.take(order)
         first, repeats = runs(in_order)
         wanted, shards = in_order[first], shards[order[first]]
@@ -116,12 +105,8 @@ class HashTable:
 
     def _map(self, shard: int) -> list[np.ndarray]:
         if shard not in self._mapped:
-            if len(self._mapped) >= MAX_MAPPED:
-                self._mapped.popitem()
-            path = locate(self._uri(shard))[1]
-            if self.copied:
-                path = SparkFiles.get("/".join(path.split("/")[-2:]))
-            with pa.memory_map(path) as file:
+            storage, path = locate(self._uri(shard))
+            with (pa.memory_map if storage.type_name == "local" else storage.open_input_file)(path) as file:
                 batch = pa.ipc.open_file(file.read_buffer()).get_batch(0)
             self._mapped[shard] = [column.values.to_numpy() for column in batch.columns]
         return self._mapped[shard]

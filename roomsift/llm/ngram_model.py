@@ -4,67 +4,63 @@ Tokens are the words between ASCII white space, with A-Z lowercased, and one end
 Start marks fill the context of a text's first tokens. The lowest order is interpolated with the
 uniform distribution over the known tokens and one unknown token.
 
-Counting takes one shuffle for the vocabulary and one per order, and no join. Every record is summed
-in its task first and then routed by all its words, so frequent words make no hot key.
-The task that gets the n-grams of a shard stores them and passes two sums on to the next lower order:
-for a suffix, the different words seen before it, and for a prefix, the counts of what follows it.
-Discounts are applied when scoring, so the model holds only whole numbers.
+Counting takes one shuffle per order and no join. Every record is summed in its task first. The task
+that gets the n-grams of a shard stores them and passes two sums on to the next lower order: for a
+suffix, the different words seen before it, and for a prefix, the counts of what follows it.
+Discounts are applied when scoring, so the model holds only whole numbers. Texts send their n-grams
+to the tasks that map the shards, so no machine needs the whole model or the whole vocabulary.
 """
 
-import itertools
-import json
 import uuid
-from collections.abc import Callable, Iterable, Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import to_arrow_schema
-from pyspark.sql.types import StructType
-
-from roomsift.llm.arrays import bounds_of, narrow, owners, row_hashes, runs, sort_order
-from roomsift.llm.blocks import BLOCK_FIELDS, batch_of, pack, unpack
-from roomsift.llm.hash_tables import HashTable, locate, whole_file
-from roomsift.llm.tasks import in_loads, on_texts, slices, task_count, text_slices, whole_text
-from roomsift.llm.words import LOWER_CASE, Words
-from roomsift.session import changed_settings
-from roomsift.sources.files import exists, full_uri, make_folder
-from roomsift.sources.scratch import scratch_folder
+from pyspark.sql.pandas.types import from_arrow_schema
+
+from roomsift.llm.arrays import owners, sort_order
+from roomsift.llm.blocks import Route, batch_of, unpack
+from roomsift.llm.hash_tables import HashTable
+from roomsift.llm.job_chain import JobChain, discarding_shuffles
+from roomsift.llm.ngram_records import Records, joined, merged, restored, summed_and_packed
+from roomsift.llm.tasks import grouped, in_loads, task_count
+from roomsift.llm.token_loads import Load, loads_in, look_up, tokenised, with_word_ids
+from roomsift.sources.files import full_uri, make_folder
+from roomsift.sources.journal import Journal
+from roomsift.sources.scratch import materialize, scratch_folder
 
 ORDER = 3
 
-# The tokens that a task sums or stores at a time. It needs about 200 bytes of memory for each.
+# The tokens that a task sums, stores or scores at a time. It needs about 200 bytes of memory for each.
 TASK_TOKENS = 1 << 20
 
+# A corpus is scored in up to so many jobs, so that the questions of only one lie on disk at a time.
+WAVES = 3
+
 # What the unigram baseline adds to every count.
 BASELINE_PRIOR = 0.1
 
 # The discounts of the counts 0, 1, 2 and more, where a corpus is too small to estimate them.
 FALLBACK_DISCOUNTS = (0, 0.5, 1, 1.5)
 
-SCORE_FIELDS = "n_tokens bigint, n_known bigint, base_score double, score double, perplexity double"
+_SCORES = pa.schema(
+    dict.fromkeys(["doc_id", "n_tokens", "n_known"], pa.int64())
+    | dict.fromkeys(["base_score", "score", "perplexity"], pa.float64())
+)
 
-# Word ids: 0 is an unknown word, and known tokens follow the start mark. No word has the end's hash.
+# Word ids: 0 is an unknown word, and known tokens follow the start mark.
 _START_ID = 1
-_END_HASH = 0
 
 # The counts of an n-gram below the highest order. After its own come those of it as a context:
 # the total of its continuations, and how many of them have the count 1, 2 and more.
 _COUNT_COLUMNS = 5
 
-# Besides the blocks, one row goes to every shard, and gathers its tally at each order.
-_SENT_FIELDS = f"{BLOCK_FIELDS}, tallies array<bigint>"
-_TALLY_SIZE = 6
-
-# The file that describes a version of the model. It is written last.
-_MANIFEST = "model-{}.json"
-
-_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
-
-# Columns of words and then of counts. Small types keep them in the processor's cache.
-Records = list[np.ndarray]
+# Besides the blocks for the next lower order, each shard gives one row with its tally.
+_COUNTED = pa.schema({"bucket": pa.int32(), "block": pa.binary(), "tally": pa.list_(pa.int64())})
 
 
 @dataclass(frozen=True)
@@ -80,134 +76,111 @@ class KneserNey:
     train_tokens: int
     distinct_tokens: int
 
-    def score(self, text: Column | str = "text") -> Column:
-        """A struct of ``SCORE_FIELDS``. Tasks map the model's files, so nothing is shuffled.
+    def score(self, documents: DataFrame, task_tokens: int = TASK_TOKENS) -> DataFrame:
+        """For every row: ``doc_id``, ``n_tokens``, ``n_known``, ``base_score``, ``score`` and ``perplexity``.
 
         ``score`` is the log10 probability of the text's tokens, the end mark among them, and
         ``base_score`` the same under a unigram model with ``BASELINE_PRIOR``. ``n_known`` counts
         the tokens seen in training. A null or empty text is just the end mark.
         """
-        return on_texts(self._score, SCORE_FIELDS, text, max_bytes=3 << 20)
-
-    def _score(self, texts: pa.Array) -> dict:
-        seen, ids, bounds = _in_vocabulary(texts, self.vocabulary)
-        padded, places = _with_start_marks(ids, bounds, len(self.orders))
+        spark, tables = documents.sparkSession, dict(enumerate(self.orders, 1))
+        chain = JobChain(spark)
+        loads = chain.store(tokenised(documents, Route(self.vocabulary.shards), task_tokens))
+        loads = chain.store(with_word_ids(loads, self.vocabulary, BASELINE_PRIOR, task_tokens))
+        waves, scores = min(loads.count() // task_count(loads) + 1, WAVES), []
+        with discarding_shuffles(spark):
+            for wave in range(waves):
+                own = loads.where(F.pmod(F.xxhash64("load"), waves) == wave)
+                scored = look_up(own, self._ngrams, tables, self._score, _SCORES, task_tokens)
+                scores.append(materialize(scored))
+        return reduce(DataFrame.union, scores)
+
+    def _ngrams(self, load: Load, size: int) -> Records:
+        padded, _ = _with_start_marks(load, len(self.orders))
+        return [padded[skip : len(padded) - size + 1 + skip] for skip in range(size)]
+
+    def _score(self, load: Load, found: Iterator[tuple[Records, np.ndarray]]) -> pa.RecordBatch:
+        _, places = _with_start_marks(load, len(self.orders))
 
         # An order's rows hold its own counts, and also those of the next order's contexts.
         probability = np.full(len(places), 1 / (self.distinct_tokens + 1))
-        contexts, context = np.array([[*self.tallies[0, :3], self.tallies[0, 3:].sum()]]), 0
-        for size, (table, tally) in enumerate(zip(self.orders, self.tallies), 1):
-            ngrams = [padded[skip : len(padded) - size + 1 + skip] for skip in range(size)]
-            (rows, row), discounts = _look_up(table, ngrams), _discounts(tally)
-            kept = rows[:, 0] - discounts.take(rows[:, 0], mode="clip")
-            total, spare = contexts[:, 0].take(context), (contexts[:, 1:] @ discounts[1:]).take(context)
-            mass = kept.take(row[places - size + 1]) + spare * probability
+        (totals, *having), context = np.array([[*self.tallies[0, :3], self.tallies[0, 3:].sum()]]).T, 0
+        for size, ((counts, *as_context), row) in enumerate(found, 1):
+            discounts = _discounts(self.tallies[size - 1])
+            kept = counts - discounts.take(np.minimum(counts, 3).astype(np.int64))
+            total, spare = totals.take(context), sum(map(np.multiply, having, discounts[1:])).take(context)
+            mass = kept.take(row.take(places - size + 1)) + spare * probability
             np.divide(mass, total, out=probability, where=total > 0)
-            contexts, context = rows[:, 1:], row[places - size]
+            if as_context:
+                (totals, *having), context = as_context, row.take(places - size)
 
-        baseline = (seen + BASELINE_PRIOR) / (self.train_tokens + BASELINE_PRIOR * (self.distinct_tokens + 1))
-        score = np.add.reduceat(np.log10(probability), bounds[:-1])
-        return {
-            "n_tokens": np.diff(bounds),
-            "n_known": np.add.reduceat(seen > 0, bounds[:-1]),
-            "base_score": np.add.reduceat(np.log10(baseline), bounds[:-1]),
-            "score": score,
-            "perplexity": 10 ** (-score / np.diff(bounds)),
-        }
+        tokens, score = np.diff(load.bounds), np.add.reduceat(np.log10(probability), load.bounds[:-1])
+        all_counts = self.train_tokens + BASELINE_PRIOR * (self.distinct_tokens + 1)
+        base_score = load.texts["log_counts"].to_numpy() - tokens * np.log10(all_counts)
+        scores = {"base_score": base_score, "score": score, "perplexity": 10 ** (-score / tokens)}
+        return batch_of(_SCORES, **load.texts, **scores)
 
 
 def train(
-    documents: DataFrame,
-    folder: str | None = None,
-    order: int = ORDER,
-    task_tokens: int = TASK_TOKENS,
-    copy_to_executors: bool = False,
+    documents: DataFrame, folder: str | None = None, order: int = ORDER, task_tokens: int = TASK_TOKENS
 ) -> KneserNey:
     """Count a model on the ``text`` of every row, and store it in ``folder`` or in a scratch folder.
 
-    Tasks map the files in place if the folder is mounted everywhere. From any other storage, or
-    with ``copy_to_executors``, Spark copies them to each executor once. A null text is an empty
-    one, and a repeated row counts each time. Without rows, every text has probability 1.
+    All executors must share the folder. A null text is an empty one, and a repeated row counts each
+    time. Without rows, every text has probability 1. The vocabulary has a shard per shuffle partition.
 
     Each call adds a version to ``folder``, for ``load``. The folder has one writer at a time.
     """
     if order < 1:
         raise ValueError(f"order must be at least 1, not {order}")
     spark = documents.sparkSession
-    root, texts = folder or scratch_folder(spark), documents.select(whole_text().alias("text"))
+    root, chain = folder or scratch_folder(spark), JobChain(spark)
 
     def new_table(name: str, shards: int, columns: int, tail_bytes: int = 4) -> HashTable:
-        uri = make_folder(spark, f"{root}/{name}-{uuid.uuid4().hex}")
-        return _table(uri, copy_to_executors, shards, columns, tail_bytes)
-
-    vocabulary = new_table("words", task_count(texts), 2, tail_bytes=8)
-    words = _send(texts, lambda part: [_tokens(part)[0]], vocabulary, task_tokens)
-    tokens, *by_count = _total_tallies(_store(words, 1, vocabulary, task_tokens, _with_ids))[0].tolist()
-    vocabulary.publish(spark)
-
-    def ngrams(part: pa.Array) -> Records:
-        _, ids, bounds = _in_vocabulary(part, vocabulary)
-        padded, places = _with_start_marks(ids, bounds, order)
-        return [padded[places - back] for back in reversed(range(order))]
-
-    shards = task_count(texts, tokens, task_tokens)
-    tables = {size: new_table(f"order{size}", shards, _COUNT_COLUMNS) for size in range(1, order)}
-    tables[order] = new_table(f"order{order}", shards, 1)
-    sent = _send(texts, ngrams, tables[order], task_tokens)
-    for size, table in reversed(tables.items()):
-        sent = _store(sent, size, table, task_tokens, lower=tables.get(size - 1))
-    tallies = _total_tallies(sent)[::-1]
-    for table in tables.values():
-        table.publish(spark)
-    model = KneserNey(vocabulary, tuple(tables.values()), tallies, tokens, sum(by_count))
+        return HashTable(make_folder(spark, f"{root}/{name}-{uuid.uuid4().hex}"), shards, columns, tail_bytes)
+
+    vocabulary = new_table("words", task_count(documents), 2, tail_bytes=8)
+    direct = Route(vocabulary.shards)
+    loads = chain.store(tokenised(documents, direct, task_tokens))
+    tokens, *by_count = _tally(_store(loads.where("size = 1"), 1, vocabulary, direct, task_tokens, _with_ids))
+    loads = chain.store(with_word_ids(loads, vocabulary, BASELINE_PRIOR, task_tokens))
+    route = Route.to(task_count(documents, tokens, task_tokens), documents)
+
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for padded, places in (_with_start_marks(load, order) for load in loads_in(batches)):
+            records = [padded[places - back] for back in reversed(range(order))]
+            records.append(np.ones(len(places), np.uint8))
+            yield batch_of(_COUNTED, **summed_and_packed(records, order, route))
+
+    sent, tables, tallies = loads.mapInArrow(count, from_arrow_schema(_COUNTED)), [], []
+    for size in range(order, 0, -1):
+        tables.insert(0, new_table(f"order{size}", route.buckets, 1 if size == order else _COUNT_COLUMNS))
+        sent = chain.store(_store(sent, size, tables[0], route, task_tokens))
+        tallies.insert(0, _tally(sent))
+    sizes = {"train_tokens": tokens, "distinct_tokens": sum(by_count)}
     if folder:
-        _add_version(spark, folder, model)
-    return model
+        stored = vocabulary, *tables
+        shapes = [(it.folder.rpartition("/")[2], it.shards, it.columns, it.tail_bytes) for it in stored]
+        _versions(spark, folder).append(tables=shapes, tallies=tallies, sizes=sizes)
+    return KneserNey(vocabulary, tuple(tables), np.array(tallies), **sizes)
 
 
-def load(
-    spark: SparkSession, folder: str, version: int | None = None, copy_to_executors: bool = False
-) -> KneserNey:
+def load(spark: SparkSession, folder: str, version: int | None = None) -> KneserNey:
     """A model that ``train`` stored in ``folder``, or in the folder that it is a copy of.
 
     Versions count from 0, and the default is the last. A training that was stopped left none.
     """
-    versions = _count_versions(spark, folder)
-    version = versions - 1 if version is None else version
-    if not 0 <= version < versions:
-        raise FileNotFoundError(f"no such model among the {versions} in {folder}")
-    root = full_uri(spark, folder)
-    storage, path = locate(f"{root}/{_MANIFEST.format(version)}")
-    with storage.open_input_stream(path) as file:
-        manifest = json.load(file)
-    tables = [_table(f"{root}/{name}", copy_to_executors, **shape) for name, shape in manifest["tables"]]
-    for table in tables:
-        table.publish(spark)
-    sizes = manifest["train_tokens"], manifest["distinct_tokens"]
-    return KneserNey(tables[0], tuple(tables[1:]), np.array(manifest["tallies"]), *sizes)
-
-
-def _table(uri: str, copy_to_executors: bool, shards: int, columns: int, tail_bytes: int) -> HashTable:
-    return HashTable(uri, shards, columns, copy_to_executors or not uri.startswith("file:"), tail_bytes)
+    versions = _versions(spark, folder)
+    version = versions.count() - 1 if version is None else version
+    if not 0 <= version < versions.count():
+        raise FileNotFoundError(f"no such model among the {versions.count()} in {folder}")
+    note, root = versions.note(version), full_uri(spark, folder)
+    vocabulary, *orders = (HashTable(f"{root}/{name}", *shape) for name, *shape in note["tables"])
+    return KneserNey(vocabulary, tuple(orders), np.array(note["tallies"]), **note["sizes"])
 
 
-def _count_versions(spark: SparkSession, folder: str) -> int:
-    return next(n for n in itertools.count() if not exists(spark, f"{folder}/{_MANIFEST.format(n)}"))
-
-
-def _add_version(spark: SparkSession, folder: str, model: KneserNey) -> None:
-    def entry(table: HashTable) -> tuple[str, dict]:
-        shape = {"shards": table.shards, "columns": table.columns, "tail_bytes": table.tail_bytes}
-        return table.folder.rpartition("/")[2], shape
-
-    manifest = {
-        "tables": [entry(table) for table in (model.vocabulary, *model.orders)],
-        "tallies": model.tallies.tolist(),
-        "train_tokens": model.train_tokens,
-        "distinct_tokens": model.distinct_tokens,
-    }
-    with whole_file(f"{full_uri(spark, folder)}/{_MANIFEST.format(_count_versions(spark, folder))}") as sink:
-        sink.write(json.dumps(manifest).encode())
+def _versions(spark: SparkSession, folder: str) -> Journal:
+    return Journal(spark, f"{folder}/versions")
 
 
 def _discounts(tally: np.ndarray) -> np.ndarray:
@@ -220,144 +193,61 @@ def _discounts(tally: np.ndarray) -> np.ndarray:
     return np.array(FALLBACK_DISCOUNTS)
 
 
-def _tokens(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The hashes of the texts' tokens, and the bounds of each text among them."""
-    parts = [Words.split(texts[part], LOWER_CASE) for part in slices(texts)]
-    hashes = [np.insert(words.hashes(), words.bounds[1:], _END_HASH) for words in parts]
-    return np.concatenate(hashes), bounds_of(np.concatenate([words.counts for words in parts]) + 1)
-
-
-def _in_vocabulary(texts: pa.Array, vocabulary: HashTable) -> tuple[np.ndarray, ...]:
-    """The training count and the id of the texts' tokens, and the bounds of each text among them."""
-    hashes, bounds = _tokens(texts)
-    rows, row = _look_up(vocabulary, [hashes])
-    return *(narrow(column).take(row) for column in rows.T), bounds
-
-
-def _with_start_marks(ids: np.ndarray, bounds: np.ndarray, order: int) -> tuple[np.ndarray, np.ndarray]:
-    """The ids with start marks before each text, and the places of the tokens among them."""
-    places = np.arange(len(ids)) + (owners(bounds) + 1) * (order - 1)
-    padded = np.full(places[-1] + 1, _START_ID, ids.dtype)
-    padded[places] = ids
+def _with_start_marks(load: Load, order: int) -> tuple[np.ndarray, np.ndarray]:
+    """The tokens with start marks before each text, and their own places among those."""
+    places = np.arange(len(load.tokens)) + (owners(load.bounds) + 1) * (order - 1)
+    padded = np.full(places[-1] + 1, _START_ID, load.tokens.dtype)
+    padded[places] = load.tokens
     return padded, places
 
 
-def _shards_of(words: Records, shards: int) -> np.ndarray:
-    """The last word plus a hash of the others, modulo the number of shards.
-
-    A shard can thus work out the last word's remainder, and only the quotient has to travel.
-    """
-    start = row_hashes(words[:-1]) >> 1 if len(words) > 1 else 0
-    return ((words[-1].astype(np.uint64) + start) % shards).view(np.int64)
-
-
-def _with_whole_last_word(records: Records, size: int, shard: int, shards: int) -> Records:
-    rounded = records[size - 1].astype(np.uint64) * shards
-    remainder = (shard - _shards_of([*records[: size - 1], rounded], shards)) % shards
-    return [*records[: size - 1], narrow(rounded + remainder.view(np.uint64)), *records[size:]]
-
-
-def _look_up(table: HashTable, words: Records) -> tuple[np.ndarray, np.ndarray]:
-    return table.lookup(row_hashes(words), _shards_of(words, table.shards))
-
-
-def _joined(parts: list[Records]) -> Records:
-    """All records of the parts, whose list is emptied to free them."""
-    records = [np.concatenate(columns) for columns in zip(*parts)]
-    parts.clear()
-    return records
-
-
-def _summed(records: Records, size: int, hashes: np.ndarray, keys: np.ndarray) -> tuple[np.ndarray, Records]:
-    """Sort records of ``size`` words by ``keys``, and add up neighbours with one hash. Gives those hashes."""
-    order = sort_order(keys)
-    hashes = hashes.take(order)
-    first, sizes = runs(hashes)
-    examples, last = order[first], first + sizes - 1
-    totals = (column.take(order).cumsum(dtype=np.int64)[last] for column in records[size:])
-    counts = [narrow(np.diff(total, prepend=0)) for total in totals]
-    return hashes[first], [*(column.take(examples) for column in records[:size]), *counts]
-
-
-def _merged(parts: list[Records], size: int) -> tuple[np.ndarray, Records]:
-    """The sorted hashes of the distinct words in the parts, and one record for each."""
-    records = _joined(parts)
-    hashes = row_hashes(records[:size])
-    return _summed(records, size, hashes, hashes)
-
-
-def _blocks(records: Records, size: int, table: HashTable) -> dict:
-    """The records packed for the shards of a table.
-
-    One sort orders them by shard, then by first word, which thus compresses to a few bits, and
-    then by enough of the hash to bring nearly all equal records together for adding up.
-    """
-    hashes = row_hashes(records[:size])
-    first_word = records[0] >> max(int(records[0].max(initial=0)).bit_length() - 24, 0)
-    keys = (_shards_of(records[:size], table.shards).view(np.uint64) << 24 | first_word) << 11 | hashes >> 53
-    _, sums = _summed(records, size, hashes, keys)
-    shards = _shards_of(sums[:size], table.shards)
-    sums[size - 1] = narrow(sums[size - 1].astype(np.uint64) // table.shards)
-    return pack(shards, sums)
-
-
-def _send(
-    texts: DataFrame, words_of: Callable[[pa.Array], Records], table: HashTable, task_tokens: int
-) -> DataFrame:
-    """``_SENT_FIELDS`` that count the records which ``words_of`` makes from the texts."""
-    schema = to_arrow_schema(StructType.fromDDL(_SENT_FIELDS))
-
-    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = (words_of(rows["text"]) for rows in text_slices(batches, max_bytes=2 * task_tokens))
-        for load in in_loads(parts, lambda part: len(part[0]), task_tokens):
-            words = _joined(load)
-            yield batch_of(schema, **_blocks([*words, np.ones(len(words[0]), np.uint8)], len(words), table))
-
-    carriers = texts.sparkSession.range(table.shards).selectExpr("int(id) AS bucket", "array() AS tallies")
-    return texts.mapInArrow(count, _SENT_FIELDS).unionByName(carriers, allowMissingColumns=True)
-
-
 def _store(
     sent: DataFrame,
     size: int,
     table: HashTable,
+    route: Route,
     task_tokens: int,
     complete: Callable[[Records, int, int], Records] = lambda counts, *_: counts,
-    lower: HashTable | None = None,
 ) -> DataFrame:
-    """Sum and store each shard of ``table``, and give the ``_SENT_FIELDS`` for the ``lower`` order."""
-    schema = to_arrow_schema(StructType.fromDDL(_SENT_FIELDS))
+    """Sum and store each shard of ``table``, and give its ``_COUNTED`` rows."""
+    direct = Route(table.shards)
 
-    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        carriers = []
+    def received(batches: Iterator[pa.RecordBatch], bucket: int, by: Route) -> Iterator[Records]:
+        blocks = (records for batch in batches for records, _ in unpack(batch))
+        for held in in_loads(blocks, lambda block: len(block[0]), 2 * task_tokens):
+            yield restored(joined(held), size, bucket, by)
 
-        def blocks() -> Iterable[Records]:
-            for batch in batches:
-                carriers.extend(batch.select(["bucket", "tallies"]).drop_null().to_pylist())
-                for records, _ in unpack(batch):
-                    yield _with_whole_last_word(records, size, batch["bucket"][0].as_py(), table.shards)
+    def deal_out(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for task, parts in grouped(batches, "bucket"):
+            yield batch_of(_COUNTED, bucket=route.buckets_of(task))
+            for records in received(parts, task, route):
+                yield batch_of(_COUNTED, **summed_and_packed(records, size, direct))
 
-        hashes, sums = np.zeros(0, np.uint64), [np.zeros(0, np.uint8)] * (size + table.columns)
-        for load in in_loads(blocks(), lambda block: len(block[0]), 2 * task_tokens):
-            load.append(sums)
-            hashes, sums = _merged(load, size)
-        ((shard, tallies),) = (carrier.values() for carrier in carriers)
-        table.write(shard, hashes, complete(sums[size:], shard, table.shards))
+    def store(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for shard, parts in grouped(batches, "bucket"):
+            hashes, sums = np.zeros(0, np.uint64), [np.zeros(0, np.uint8)] * (size + table.columns)
+            for records in received(parts, shard, direct):
+                hashes, sums = merged(joined([records, sums]), size)
+            table.write(shard, hashes, complete(sums[size:], shard, table.shards))
 
-        *words, count = (column[sums[size] > 0] for column in sums[: size + 1])
-        having = np.bincount(np.minimum(count, 5).astype(np.uint8), minlength=_TALLY_SIZE)
-        yield batch_of(schema, bucket=[shard], tallies=[[*tallies, int(count.sum()), *having[1:].tolist()]])
-        if lower:
-            yield batch_of(schema, **_blocks(_for_lower_order(words, count), size - 1, lower))
+            *words, count = (column[sums[size] > 0] for column in sums[: size + 1])
+            having = np.bincount(np.minimum(count, 5).astype(np.uint8), minlength=6)
+            yield batch_of(_COUNTED, tally=[[int(count.sum()), *having[1:].tolist()]])
+            if size > 1:
+                yield batch_of(_COUNTED, **summed_and_packed(_for_lower_order(words, count), size - 1, route))
 
-    return sent.repartitionById(table.shards, "bucket").mapInArrow(store, _SENT_FIELDS)
+    # A row without a block goes to every shard, so that an empty one is stored too.
+    blanks = sent.sparkSession.range(route.tasks).selectExpr("int(id) AS bucket", "binary(NULL) AS block")
+    blocks = sent.where("block IS NOT NULL").select("bucket", "block").union(blanks)
+    schema = from_arrow_schema(_COUNTED)
+    return route.deliver(blocks, deal_out, schema).mapInArrow(store, schema)
 
 
 def _for_lower_order(words: Records, count: np.ndarray) -> Records:
     """Each n-gram counts once for its last words, and as a continuation of its first words."""
     zero = np.zeros(len(count), np.uint8)
     suffixes = [*words[1:], zero + 1, zero, zero, zero, zero]
-    return _joined([suffixes, [*words[:-1], zero, count, count == 1, count == 2, count > 2]])
+    return joined([suffixes, [*words[:-1], zero, count, count == 1, count == 2, count > 2]])
 
 
 def _with_ids(counts: Records, shard: int, shards: int) -> Records:
@@ -367,8 +257,7 @@ def _with_ids(counts: Records, shard: int, shards: int) -> Records:
     return [counts[0], ids]
 
 
-def _total_tallies(sent: DataFrame) -> np.ndarray:
-    """Run the counting. What it has stored is safe, so its shuffle files can go as soon as it ends."""
-    with changed_settings(sent.sparkSession, {_SHUFFLE_CLEANUP: "true"}):
-        totals = sent.select(F.posexplode("tallies")).groupBy("pos").sum("col").collect()
-    return np.array([total for _, total in sorted(totals)]).reshape(-1, _TALLY_SIZE)
+def _tally(counted: DataFrame) -> list[int]:
+    with discarding_shuffles(counted.sparkSession):
+        totals = counted.select(F.posexplode("tally")).groupBy("pos").sum("col").collect()
+    return [total for _, total in sorted(totals)]

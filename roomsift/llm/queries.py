@@ -63,16 +63,9 @@ def language_model_scores(spark: SparkSession, data_dir: str) -> DataFrame:
     """The log10 probability of each document, learnt from nine tenths of them. The rest are ``held_out``."""
     documents, held_out = _documents(spark, data_dir), in_fold(10, 0)
     model = ngram_model.train(documents.where(~held_out))
-    return documents.select("doc_id", held_out.alias("held_out"), model.score().alias("found")).select(
-        "doc_id",
-        "held_out",
-        "found.n_tokens",
-        "found.n_known",
-        F.lit(model.train_tokens).cast("long").alias("train_tokens"),
-        "found.base_score",
-        "found.score",
-        "found.perplexity",
-    )
+    train_tokens = F.lit(model.train_tokens).cast("long").alias("train_tokens")
+    counts, scores = ("n_tokens", "n_known", train_tokens), ("base_score", "score", "perplexity")
+    return model.score(documents).select("doc_id", held_out.alias("held_out"), *counts, *scores)
 
 
 def near_copy_components(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,12 @@ import re
 
 import numpy as np
 import pyarrow as pa
+import pytest
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyarrow import fs
 
+from roomsift.llm import hash_tables
 from roomsift.llm.arrays import binary_array, bounds_of, gram_hashes, mix, row_hashes, sliding_min, sort_order
 from roomsift.llm.blocks import pack, unpack
 from roomsift.llm.hash_tables import HashTable
@@ -72,11 +75,15 @@ def test_blocks_return_their_records():
     assert (np.hstack(numbers) == columns).all() and (np.concatenate(strings) == data).all()
 
 
-def test_hash_tables_find_what_was_stored_and_nothing_else(tmp_path):
+@pytest.mark.parametrize("is_mounted", [True, False])
+def test_hash_tables_find_what_was_stored_and_nothing_else(tmp_path, monkeypatch, is_mounted):
+    if not is_mounted:
+        storage = fs.SubTreeFileSystem(str(tmp_path), fs.LocalFileSystem())
+        monkeypatch.setattr(hash_tables, "locate", lambda uri: (storage, uri.rpartition("/")[2]))
     random = np.random.default_rng(2)
     stored = np.unique(np.append(random.integers(0, 2**62, 20_000, np.uint64) * 4, np.uint64([0, 2**64 - 1])))
     counts = np.stack([random.integers(1, 4, len(stored)), random.integers(0, 2**40, len(stored))])
-    table = HashTable(tmp_path.as_uri(), shards=4, columns=2, copied=False)
+    table = HashTable(tmp_path.as_uri(), shards=4, columns=2)
     shards = random.integers(0, 3, len(stored))
     for shard in range(4):
         table.write(shard, stored[shards == shard], counts[:, shards == shard])

@@ -4,12 +4,17 @@ import shutil
 from collections import Counter, defaultdict
 from math import log10
 
+import numpy as np
 import pytest
+from pyspark import TaskContext
 
-from roomsift.llm.ngram_model import FALLBACK_DISCOUNTS, load, train
+from roomsift.llm import blocks
+from roomsift.llm.hash_tables import HashTable
+from roomsift.llm.ngram_model import FALLBACK_DISCOUNTS, TASK_TOKENS, load, train
+from roomsift.llm.ngram_records import summed_and_packed
 from roomsift.llm.queries import language_model_scores
 from tests.llm.corpus import corpus, given_documents, odd_documents, prose
-from tests.support import evaluate, given_tables
+from tests.support import given_tables
 
 
 class PlainModel:
@@ -55,17 +60,40 @@ class PlainModel:
         return len(grams), sum(map(bool, seen)), base, score, 10 ** (-score / len(grams))
 
 
-def assert_same_scores(spark, documents, others, order=3, **settings):
+def scores(spark, model, texts, task_tokens=TASK_TOKENS):
+    rows = sorted(model.score(corpus(spark, enumerate(texts)), task_tokens).collect())
+    return {text: row[1:] for text, row in zip(texts, rows, strict=True)}
+
+
+def assert_same_scores(spark, documents, others, order=3, task_tokens=TASK_TOKENS):
     texts = [text for _, text in documents]
-    model, plain = train(corpus(spark, documents), order=order, **settings), PlainModel(texts, order)
+    model, plain = train(corpus(spark, documents), None, order, task_tokens), PlainModel(texts, order)
     assert model.train_tokens == plain.tokens.total()
-    for text, found in evaluate(spark, model.score(), {*others, *texts[:30]}).items():
-        assert tuple(found) == pytest.approx(plain.score(text), rel=1e-9, abs=1e-12)
+    for text, found in scores(spark, model, {*others, *texts[:30]}, task_tokens).items():
+        assert found == pytest.approx(plain.score(text), rel=1e-9, abs=1e-12)
+    return model
+
+
+def test_many_small_loads_go_by_two_levels_and_each_task_maps_few_shards(spark, tmp_path, monkeypatch):
+    def noted(table, shard):
+        (tmp_path / f"{TaskContext.get().taskAttemptId()} {shard}").touch()
+        return map_shard(table, shard)
 
+    map_shard, documents = HashTable._map, given_documents()
+    monkeypatch.setattr(HashTable, "_map", noted)
+    monkeypatch.setattr(blocks, "FAN_OUT", 2)
+    model = assert_same_scores(spark, documents[:400], [text for _, text in documents[400:600]], 3, 9000)
+    mapped = Counter(file.name.split()[0] for file in tmp_path.iterdir())
+    assert 0 < max(mapped.values()) <= model.orders[0].shards / 8
 
-def test_given_documents_in_many_small_loads(spark):
-    documents = given_documents()
-    assert_same_scores(spark, documents[:400], [text for _, text in documents[400:500]], task_tokens=9000)
+
+def test_bytes_per_ngram_stay_level_as_shards_grow(spark):
+    def sent_bytes(shards):
+        return summed_and_packed(trigrams, 3, blocks.Route.to(shards, spark.range(0)))["block"].nbytes
+
+    ids = (np.random.default_rng(1).zipf(1.1, TASK_TOKENS + 2) % 3_000_000).astype(np.uint32)
+    trigrams = [ids[:-2], ids[1:-1], ids[2:], np.ones(TASK_TOKENS, np.uint8)]
+    assert sent_bytes(200_000) < 1.3 * sent_bytes(100)
 
 
 def test_odd_documents(spark):
@@ -78,13 +106,7 @@ def test_other_orders(spark, order):
 
 
 def test_without_documents_every_text_is_certain(spark):
-    assert evaluate(spark, train(corpus(spark, [])).score(), ["a b"]) == {"a b": (3, 0, 0, 0, 1)}
-
-
-def test_executors_can_map_copies_of_a_stored_model(spark, tmp_path):
-    folder = tmp_path / "copied-model"
-    assert_same_scores(spark, [(1, prose(1, 300))], ["ka"], folder=str(folder), copy_to_executors=True)
-    assert {path.suffix for path in folder.glob("*/*")} == {".arrow"}
+    assert scores(spark, train(corpus(spark, [])), ["a b"]) == {"a b": (3, 0, 0, 0, 1)}
 
 
 def test_every_stored_version_is_loaded_from_a_copy_of_its_folder(spark, tmp_path):
@@ -94,7 +116,7 @@ def test_every_stored_version_is_loaded_from_a_copy_of_its_folder(spark, tmp_pat
     shutil.copytree(tmp_path / "models", copy)
     for model, text in zip([load(spark, copy, 0), load(spark, copy)], texts):
         assert "copy" in model.vocabulary.folder
-        for scored, found in evaluate(spark, model.score(), [*texts, None]).items():
+        for scored, found in scores(spark, model, [*texts, None]).items():
             assert tuple(found) == pytest.approx(PlainModel([text], 2).score(scored))
 
 
