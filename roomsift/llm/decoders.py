@@ -12,6 +12,7 @@ import unicodedata
 import zlib
 from bisect import bisect_right
 from collections.abc import Callable, Iterator
+from contextlib import suppress
 from functools import partial
 from typing import NamedTuple
 
@@ -59,27 +60,61 @@ _PLAIN_WORD = re.compile(".[a-z]*")
 _LINE_END = re.compile("\r?\n")
 _STANDARD_ALPHABET = str.maketrans("-_", "+/")
 
+_INFLATERS = {
+    "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
+    "zlib": zlib.decompressobj,
+    "bzip2": bz2.BZ2Decompressor,
+    "xz": lzma.LZMADecompressor,
+    "zstd": lambda: zstandard.ZstdDecompressor().decompressobj(),
+}
 _ERRORS = (OSError, EOFError, zlib.error, lzma.LZMAError, zstandard.ZstdError)
 
 SpanMap = Callable[[int, int], tuple[int, int]]
 
 
 class Decoded(NamedTuple):
-    """A decoded ``text``, which is None if it is too long. ``origin`` maps its spans to the encoded text."""
+    """A decoded ``text``. ``origin`` maps its spans to the encoded text."""
 
     encoding: str
-    text: str | None
+    text: str
     origin: SpanMap
 
 
-def decodings(text: str, limit: int) -> Iterator[Decoded]:
-    """Every way to take one layer off a part of the text. None expands to much more than ``limit``."""
+class Stream:
+    """Compressed data from ``start`` on. ``end`` is as far as it has been read."""
+
+    def __init__(self, text: str, start: int, encoding: str) -> None:
+        self._text, self.start, self.end, self.encoding = text, start, start, encoding
+        self.is_cut_short = False
+
+    def inflated(self, size: int) -> Iterator[str]:
+        """What can be read, even of a broken stream, in pieces of not much more than ``size``."""
+        inflater = _INFLATERS[self.encoding]()
+        # Zstandard takes no bound on its output, but small steps cannot expand by more than a few megabytes.
+        step, bound = (128, ()) if self.encoding == "zstd" else (1024, (size,))
+        with suppress(*_ERRORS):
+            while self.end < len(self._text) and not inflater.eof:
+                chunk = self._text[self.end : self.end + step].encode("latin-1", "replace")
+                self.end += len(chunk)
+                piece = inflater.decompress(chunk, *bound)
+                while len(piece) in bound and not inflater.eof:
+                    yield piece.decode("latin-1")
+                    piece = inflater.decompress(getattr(inflater, "unconsumed_tail", b""), *bound)
+                yield piece.decode("latin-1")
+            self.end, self.is_cut_short = self.end - len(inflater.unused_data), not inflater.eof
+
+
+def decodings(text: str) -> Iterator[Decoded]:
+    """Every way to take a layer of escapes or base64 off a part of the text. None makes it longer."""
     yield from _unescaped_lines(text)
     for match in _WRAPPED_BASE64.finditer(text):
         yield Decoded("lines", *_replaced(text, *match.span(), _LINE_END, lambda _: ""))
     yield from _base64_runs(text)
-    for match in _COMPRESSED.finditer(text):
-        yield _decompressed(text, match.start(), match.lastgroup, limit)
+
+
+def streams(text: str) -> Iterator[Stream]:
+    """Every place where compressed data seems to start."""
+    return (Stream(text, match.start(), match.lastgroup) for match in _COMPRESSED.finditer(text))
 
 
 def _unescaped_lines(text: str) -> Iterator[Decoded]:
@@ -145,27 +180,3 @@ def _base64_runs(text: str) -> Iterator[Decoded]:
 
 def _base64_span(run_start: int, run_end: int, size: int, start: int, end: int) -> tuple[int, int]:
     return run_start + 4 * start // 3, run_end if end == size else run_start + (4 * end + 2) // 3
-
-
-def _decompressed(text: str, start: int, encoding: str, limit: int) -> Decoded:
-    """What can be read of a stream, even of a broken one. Any of it maps back to the whole stream."""
-    inflater = {
-        "gzip": partial(zlib.decompressobj, zlib.MAX_WBITS | 16),
-        "zlib": zlib.decompressobj,
-        "bzip2": bz2.BZ2Decompressor,
-        "xz": lzma.LZMADecompressor,
-        "zstd": zstandard.ZstdDecompressor().decompressobj,
-    }[encoding]()
-    # Zstandard takes no bound on its output, but small steps cannot expand by more than a few megabytes.
-    step, bound = (128, ()) if encoding == "zstd" else (1024, (limit + 1,))
-    data, end = bytearray(), start
-    while end < len(text) and not inflater.eof and len(data) <= limit:
-        chunk = text[end : end + step].encode("latin-1", "replace")
-        end += len(chunk)
-        try:
-            data += inflater.decompress(chunk, *bound)
-        except _ERRORS:
-            break
-    if len(data) > limit:
-        return Decoded(encoding, None, lambda *_: (start, len(text)))
-    return Decoded(encoding, data.decode("latin-1"), lambda *_: (start, end - len(inflater.unused_data)))

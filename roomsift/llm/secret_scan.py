@@ -3,20 +3,24 @@
 A text's layers are kept on a worklist. Each is scanned, and whatever a decoder makes of a part of
 it is added, until nothing new comes up. A layer that was met before at the same place is not added
 again, which ends cycles. Findings are mapped back, layer by layer, to spans of the stored text.
+Compressed data is never held whole: it is inflated and searched in overlapping windows.
 """
 
 import hashlib
 import re
 from collections import deque
-from collections.abc import Iterator
+from collections.abc import Generator, Iterator
+from dataclasses import dataclass, field
 from functools import partial
+from operator import attrgetter
 from typing import NamedTuple
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 
-from roomsift.llm.decoders import ENCODED, Decoded, decodings
+from roomsift.llm.decoders import ENCODED, Decoded, Stream, decodings, streams
 from roomsift.llm.spans import redact, spans_column, texts_matching
+from roomsift.llm.tasks import in_loads
 
 # A value given to a telling name, an access key id, and a long hexadecimal key.
 PATTERNS = {
@@ -30,12 +34,22 @@ SHORTEST_VALUE = 6
 OPAQUE = "opaque"
 KINDS = (*PATTERNS, OPAQUE)
 
-# The layers of a text may add up to so many characters, plus so many times its length.
-DECODING_ALLOWANCE = 1 << 24
-DECODING_FACTOR = 32
+# Against decompression bombs, each stream and those inside it may together yield so many characters.
+DECODING_ALLOWANCE = 1 << 28
+
+# The layers under each encoded part of a text may add up to so many characters, and so many times its length.
+LAYER_ALLOWANCE = 1 << 24
+LAYER_FACTOR = 32
+
+# Inflated data is scanned so many characters at a time, after the last so many of those before.
+WINDOW = 1 << 20
+OVERLAP = 1 << 16
 
 MARKER = "[REDACTED]"
 
+# Marks a stream that ends with its layer, for the window around it. It is no secret.
+_CUT_SHORT = "cut short"
+
 _SEARCHES = {kind: re.compile(pattern, re.ASCII) for kind, pattern in PATTERNS.items()}
 _WORTH_SCANNING = "|".join([*PATTERNS.values(), ENCODED])
 
@@ -64,35 +78,86 @@ def redact_secrets(
 def scan(text: str, allowance: int = DECODING_ALLOWANCE) -> list[Finding]:
     """The secrets of one text, by start and then in the order of ``KINDS``.
 
-    In each layer, the matches of a kind are leftmost and do not overlap. The ``allowance`` guards
-    against decompression bombs: what is still encoded when it is spent is reported as "opaque".
+    In each layer, the matches of a kind are leftmost and do not overlap. A secret in a compressed
+    stream has the span of the whole stream. One that exceeds its ``allowance`` is also "opaque",
+    which has no bearing on the other parts of the text.
     """
-    left = allowance + DECODING_FACTOR * len(text)
-    found: dict[tuple[int, int, int], Finding] = {}
-    worklist: deque[tuple[str, tuple[Decoded, ...]]] = deque([(text, ())])
+    # A search hands over each window of a stream as a search of its own, so nesting has no depth limit.
+    searches, found = [_search(text, allowance)], None
+    while searches:
+        try:
+            searches.append(searches[-1].send(found))
+            found = None
+        except StopIteration as ended:
+            searches.pop()
+            found = ended.value
+    secrets = (finding for finding in found if finding.kind in KINDS)
+    return sorted(secrets, key=lambda finding: (finding.start, KINDS.index(finding.kind), finding.end))
+
+
+@dataclass
+class _Budget:
+    """The characters that are ``left`` for one encoded part, and what its ``windows`` held, by digest."""
+
+    left: int
+    windows: dict[bytes, tuple[dict[str, list[str]], int]] = field(default_factory=dict)
+
+    def spend(self, characters: int) -> bool:
+        self.left -= characters
+        return self.left >= 0
+
+
+def _search(text: str, allowance: int, outer: _Budget | None = None) -> Generator:
+    """Work through the layers of a text, or of a window of the stream whose budget is ``outer``."""
+    found: dict[tuple[str, int, int], Finding] = {}
+    worklist: deque[tuple[str, tuple[Decoded, ...], _Budget | None]] = deque([(text, (), None)])
     seen = {(_digest(text), 0, len(text))}
 
-    def report(kind: str, span: tuple[int, int], layers: tuple[Decoded, ...]) -> None:
-        start, end = _in_stored_text(span, layers)
-        encodings = [layer.encoding for layer in layers]
-        found.setdefault((start, KINDS.index(kind), end), Finding(kind, start, end, encodings))
+    def report(kind: str, span: tuple[int, int], layers: tuple[Decoded, ...], *inner: str) -> None:
+        place = kind, *_in_stored_text(span, layers)
+        found.setdefault(place, Finding(*place, [*(layer.encoding for layer in layers), *inner]))
 
     while worklist:
-        content, layers = worklist.popleft()
+        content, layers, budget = worklist.popleft()
         for kind, span in _matches(content):
             report(kind, span, layers)
-        for decoded in decodings(content, left):
-            deeper = (*layers, decoded._replace(text=None))
-            if decoded.text is None or len(decoded.text) > left:
-                left = 0
-                report(OPAQUE, (0, len(decoded.text or " ")), deeper)
-            elif decoded.text:
-                left -= min(left, len(decoded.text) + len(layers))
-                identity = (_digest(decoded.text), *_in_stored_text((0, len(decoded.text)), deeper))
-                if identity not in seen:
-                    seen.add(identity)
-                    worklist.append((decoded.text, deeper))
-    return [found[key] for key in sorted(found)]
+        for stream in streams(content):
+            kinds = yield from _search_stream(stream, outer or _Budget(allowance))
+            for kind, inner in kinds.items():
+                end = len(content) if kind == OPAQUE else stream.end
+                report(kind, (stream.start, end), layers, stream.encoding, *inner)
+        for decoded in filter(attrgetter("text"), decodings(content)):
+            deeper, whole = (*layers, decoded._replace(text="")), (0, len(decoded.text))
+            own = budget or _Budget(LAYER_ALLOWANCE + LAYER_FACTOR * len(decoded.text))
+            if not own.spend(len(decoded.text) + len(layers)):
+                report(OPAQUE, whole, deeper)
+            elif (identity := (_digest(decoded.text), *_in_stored_text(whole, deeper))) not in seen:
+                seen.add(identity)
+                worklist.append((decoded.text, deeper, own))
+    return list(found.values())
+
+
+def _search_stream(stream: Stream, budget: _Budget) -> Generator:
+    """The kinds of secret in a stream, each with its further encodings.
+
+    A window that ends in the middle of an inner stream is kept from where that starts, and then at
+    least doubled. One that was met before, as in a stream that holds itself, is not searched again.
+    """
+    kinds, window, pieces = {}, "", filter(None, stream.inflated(WINDOW))
+    while more := "".join(next(in_loads(pieces, len, max(WINDOW, len(window))), [])):
+        if not budget.spend(len(more)):
+            return kinds | {OPAQUE: []}
+        window += more
+        if (digest := _digest(window)) not in budget.windows:
+            last_part = len(window) - OVERLAP
+            budget.windows[digest] = {}, last_part
+            found = yield _search(window, 0, budget)
+            unfinished = [it.start for it in found if it.kind == _CUT_SHORT and it.end >= last_part]
+            secrets = {it.kind: it.encodings for it in reversed(found) if it.kind in KINDS}
+            budget.windows[digest] = secrets, min([last_part, *(start - OVERLAP for start in unfinished)])
+        secrets, kept_from = budget.windows[digest]
+        kinds, window = secrets | kinds, window[max(kept_from, 0) :]
+    return kinds | {_CUT_SHORT: []} if stream.is_cut_short else kinds
 
 
 def _scan_all(texts: pa.Array, allowance: int) -> list[list[Finding]]:

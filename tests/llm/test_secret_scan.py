@@ -14,9 +14,9 @@ import pytest
 import zstandard
 
 from roomsift.llm import secret_scan
-from roomsift.llm.decoders import Decoded
+from roomsift.llm.decoders import Decoded, decodings, streams
 from roomsift.llm.secret_scan import redact_secrets, scan, secret_spans
-from tests.llm.corpus import corpus, given_documents, odd_documents
+from tests.llm.corpus import corpus, given_documents, odd_documents, prose
 from tests.support import assert_same_rows, evaluate
 
 # All credentials in this file are made up for the tests.
@@ -115,7 +115,7 @@ def test_nesting_has_no_depth_limit():
 
 
 def test_a_layer_that_decodes_to_itself_ends_the_search(monkeypatch):
-    def mirrored(text, limit):
+    def mirrored(text):
         yield Decoded("mirror", text[::-1], lambda *span: span)
 
     monkeypatch.setattr(secret_scan, "decodings", mirrored)
@@ -129,6 +129,46 @@ def test_a_decompression_bomb_is_reported_and_not_expanded(encoding):
     assert {("assign", 0, len(PASSWORD)), ("opaque", len(PASSWORD) + 1, len(text))} <= found
 
 
+def test_secrets_inside_and_beside_a_large_layer_are_all_found():
+    large = WRAPPERS["gzip"]("a line of a log\n" * 1_300_000 + "0f" * 12)
+    blobs = [WRAPPERS["base64"](PASSWORD), large, WRAPPERS["zlib"](ACCESS_KEY)]
+    text = " ".join(blobs)
+    for allowance, inside in [(secret_scan.DECODING_ALLOWANCE, "hex"), (1000, "opaque")]:
+        found = [(kind, text[start:end]) for kind, start, end, layers in scan(text, allowance) if layers]
+        assert found == list(zip(["assign", inside, "access"], blobs))
+
+
+@pytest.mark.parametrize("encoding", ["gzip", "bzip2", "xz", "zstd"])
+def test_windows_may_end_anywhere_in_a_secret_or_an_inner_stream(monkeypatch, encoding):
+    monkeypatch.setattr(secret_scan, "WINDOW", 100)
+    monkeypatch.setattr(secret_scan, "OVERLAP", 30)
+    inner = WRAPPERS["gzip"](f"{prose(1, 300)} {ACCESS_KEY}")
+    for lead in range(0, 130, 3):
+        blob = WRAPPERS[encoding](f"{'.' * lead} {PASSWORD} {'.' * lead} {inner} {'.' * 300}")
+        assert [found[:3] for found in scan(blob)] == [("assign", 0, len(blob)), ("access", 0, len(blob))]
+
+
+def test_the_worklist_finds_what_plain_recursion_does():
+    def unwrapped(text):
+        spans = set(plain_spans(text))
+        for layer in decodings(text):
+            spans |= {(kind, *layer.origin(*span)) for kind, *span in unwrapped(layer.text)}
+        for stream in streams(text):
+            inside = unwrapped("".join(stream.inflated(1 << 30)))
+            spans |= {(kind, stream.start, stream.end) for kind, *_ in inside}
+        return spans
+
+    def nested(depth):
+        if not depth:
+            return random.choice([PASSWORD, ACCESS_KEY, "0f" * 12, "nothing"])
+        parts = (random.choice([*WRAPPERS.values()])(nested(random.randrange(depth))) for _ in range(2))
+        return random.choice(" \n&").join(parts)
+
+    random = Random(2)
+    for text in map(nested, [1, 2, 3] * 40):
+        assert {found[:3] for found in scan(text)} == unwrapped(text)
+
+
 def test_redaction_changes_only_the_secrets_and_the_length(spark):
     before = [(20, f"a token={'0f' * 16} b {in_base64()(ACCESS_KEY)} c"), (None, PASSWORD), (None, PASSWORD)]
     after = [(20, "a [REDACTED] b [REDACTED] c"), (None, "[REDACTED]"), (None, "[REDACTED]")]
