@@ -6,7 +6,8 @@ packs its own rows, holds one open sequence per class, and nothing is shuffled.
 
 Plain harmonic packing pads up to half of a sequence. Here a piece that would leave too much of its
 slot empty is cut to fill a slot of the next class exactly, and the rest of it is classed anew.
-Pieces too short for the last class, and those left over at the end of a task, are laid end to end.
+Every length has its class. The sequences that are still open when a task ends, at most twice the
+root of the capacity, are laid end to end.
 """
 
 from collections import defaultdict
@@ -51,19 +52,18 @@ class Piece(NamedTuple):
 
 @dataclass(frozen=True)
 class Harmonic:
-    """Sequences of ``capacity`` tokens in so many ``classes``.
+    """Sequences of ``capacity`` tokens.
 
     A document may leave ``slack`` times its tokens of a slot empty before it is cut. More slack
     gives fewer cuts and more padding; with 1, only documents that exceed a sequence are classed in parts.
     """
 
     capacity: int = 2048
-    classes: int = 32
     slack: float = 0.02
 
     def __post_init__(self) -> None:
-        if min(self.capacity, self.classes) < 1 or self.slack < 0:
-            raise ValueError(f"capacity and classes must be positive, and slack not negative: {self}")
+        if self.capacity < 1 or self.slack < 0:
+            raise ValueError(f"capacity must be positive, and slack not negative: {self}")
 
     def pack(self, documents: Iterable[Piece]) -> Iterator[list[Piece]]:
         """The pieces of each sequence."""
@@ -76,11 +76,8 @@ class Harmonic:
             while len(rest.ids):
                 length = min(len(rest.ids), self.capacity)
                 slots = self.capacity // length
-                if slots <= self.classes and self.capacity // slots - length > self.slack * rest.doc_tokens:
-                    slots += 1
-                if slots > self.classes:
-                    yield rest
-                    break
+                if self.capacity // slots - length > self.slack * rest.doc_tokens:
+                    slots = self.capacity // (self.capacity // (slots + 1))
                 piece, rest = rest.cut(self.capacity // slots)
                 filling[slots].append(piece)
                 if len(filling[slots]) == slots:

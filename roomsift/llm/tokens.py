@@ -1,6 +1,8 @@
 """Token ids of many texts, from a tokenizer file of the ``tokenizers`` library."""
 
+import json
 import os
+import re
 import string
 from collections.abc import Callable
 from functools import partial
@@ -24,8 +26,18 @@ ID_TYPE = np.dtype("<u4")
 # A worker forgets the words that it has encoded once they take this much memory.
 MEMO_BYTES = 96 << 20
 
-# Shows whether a tokenizer gives a word the same ids wherever it stands, and with a small initial.
-_PROBE = "One two,  three.\n\tIt's 4 o'clock: été... ไทย?! "
+# Steps of a tokenizer's configuration that never look beyond a word. The first two kinds of splitter
+# also drop white space, and part a word from a stop after it.
+_LOCAL_NORMALIZERS = [
+    *({"type": name} for name in ("NFC", "NFD", "Lowercase")),
+    {"type": "Replace", "pattern": {"Regex": r"\s+"}, "content": " "},
+]
+_WORD_PATTERN = r"'s|'t|'re|'ve|'m|'ll|'d|[\p{L}]+|[\p{N}]|[^\s\p{L}\p{N}]+"
+_WORD_SPLITTERS = [
+    {"type": "Whitespace"},
+    {"type": "Split", "pattern": {"Regex": _WORD_PATTERN}, "behavior": "Removed", "invert": True},
+]
+_LOCAL_SPLITTERS = ("ByteLevel", "Digits", "Punctuation")
 
 _IS_LETTER = np.isin(np.arange(256), list(string.ascii_letters.encode()))
 _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
@@ -34,8 +46,8 @@ _IS_STOP = np.isin(np.arange(256), list(b".,;:!?"))
 class Encoder:
     """A tokenizer that is sent to the executors once. It adds no special tokens and never truncates.
 
-    If it drops white space, each worker encodes a word only the first time that it meets it, which
-    is several times as fast as encoding whole texts and gives the same ids.
+    If its configuration shows that it treats each word on its own, a worker encodes a word only the
+    first time that it meets it. That is several times as fast as whole texts and gives the same ids.
     """
 
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
@@ -60,15 +72,25 @@ class Encoder:
 
 
 def _fastest_way(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
-    special = [token.content for token in tokenizer.get_added_tokens_decoder().values()]
-    probe = pa.array([_PROBE, *special, *map(str.capitalize, special)])
-    for lower_initials in (True, False):
-        by_word = partial(_encode_words, tokenizer, lower_initials=lower_initials, memo=[])
-        if by_word(probe).equals(_encode_whole(tokenizer, probe)):
-            return by_word
+    configuration = json.loads(tokenizer.to_str())
+    normalizers = _steps(configuration["normalizer"], "normalizers")
+    first_splitter, *splitters = _steps(configuration["pre_tokenizer"], "pretokenizers") or [None]
+    goes_by_word = (
+        all(step in _LOCAL_NORMALIZERS for step in normalizers)
+        and first_splitter in _WORD_SPLITTERS
+        and all(step["type"] in _LOCAL_SPLITTERS for step in splitters)
+        and all(re.fullmatch(r"[<\[][^\s.,;:!?]+", it["content"]) for it in configuration["added_tokens"])
+        and not configuration["model"].get("dropout")
+    )
+    if goes_by_word:
+        return partial(_encode_words, tokenizer, lower_initials={"type": "Lowercase"} in normalizers, memo=[])
     return partial(_encode_whole, tokenizer)
 
 
+def _steps(stage: dict | None, name: str) -> list[dict]:
+    return stage.get(name, [stage]) if stage else []
+
+
 def _encode_whole(tokenizer: Tokenizer, texts: pa.Array) -> pa.Array:
     parts = []
     for part in slices(texts):

@@ -9,7 +9,7 @@ from random import Random
 import numpy as np
 import pyarrow as pa
 import pytest
-from tokenizers import Tokenizer
+from tokenizers import Tokenizer, normalizers
 
 from roomsift.llm import tokens
 from roomsift.llm.packing import Harmonic, Piece, pack_documents, pieces_of
@@ -47,11 +47,33 @@ def test_remembered_words_give_the_ids_of_whole_texts(spark, monkeypatch, name):
         assert list(map(ids_in, encoder.encode(pa.array(texts)).to_pylist())) == plain_ids(texts, name)
 
 
+def test_a_tokenizer_that_looks_across_spaces_gets_whole_texts(spark, tmp_path):
+    tokenizer, texts = Tokenizer.from_file(tokenizer_path()), ["in new york now"]
+    tokenizer.add_tokens(["new york"])
+    tokenizer.save(f"{tmp_path}/added.json")
+    tokenizer = Tokenizer.from_file(tokenizer_path())
+    tokenizer.normalizer = normalizers.Replace("w y", "wy")
+    tokenizer.save(f"{tmp_path}/joined.json")
+    for path in map(str, tmp_path.iterdir()):
+        assert [ids_in(Encoder(spark, path).encode(pa.array(texts))[0].as_py())] == plain_ids(texts, path)
+
+
 def test_a_sequence_takes_a_fixed_number_of_pieces_of_one_class():
-    packed = lengths_packed(Harmonic(capacity=60, classes=3, slack=1), [31, 21, 16, 30, 20, 18, 5, 25])
+    packed = lengths_packed(Harmonic(capacity=60, slack=1), [31, 21, 16, 30, 20, 18, 5, 25])
     assert packed == [[31], [21, 30], [16, 20, 18], [5, 25]]
 
 
+def test_documents_of_every_length_fill_sequences_of_their_own_class():
+    lengths = Random(1).choices([*range(1, 63), *range(63, 2049, 99)], k=20_000)
+    by_class = defaultdict(list)
+    for length in lengths:
+        by_class[2048 // length].append(length)
+    full = [own[n - j : n] for j, own in by_class.items() for n in range(j, len(own) + 1, j)]
+    assert {2048 // length for length in range(10, 63)} <= set(map(len, full))
+    assert sorted(lengths_packed(Harmonic(slack=1), lengths)[: len(full)]) == sorted(full)
+    assert lengths_packed(Harmonic(), [10, 62] * 33 + [10] * 171) == [[62] * 33, [10] * 204]
+
+
 def test_a_piece_that_would_waste_its_slot_is_cut_for_the_next_class():
     assert lengths_packed(Harmonic(capacity=60), [50, 50, 110]) == [[30, 30], [60], [20, 20, 20], [30]]
 
