@@ -28,15 +28,14 @@ from roomsift.llm.words import code_points
 UNDETERMINED = "und"
 DIMENSIONS = 2048
 
-# The prototypes are collected and sent to every task, so their number has a bound.
-MAX_LANGUAGES = 2000
+# The prototypes are collected and sent to every task, so their number has a bound, in this setting.
+# The default has room for every language that has an ISO code.
+MAX_LANGUAGES_SETTING = "spark.roomsift.maxLanguages"
+DEFAULT_MAX_LANGUAGES = 8192
 
 # The cosine that a text must reach to be kept. Unrelated profiles have 0 +- DIMENSIONS ** -0.5.
 MIN_SCORE = 0.05
 
-# A word or two can have a low cosine in any language, so texts shorter than this are not held to it.
-JUDGED_FROM_LENGTH = 100
-
 # Bundling multiplies a matrix of texts by trigrams, which has the more zeros the more texts it holds.
 _SLICE = {"max_bytes": 1 << 18, "max_rows": 128}
 _TRIGRAMS_AT_ONCE = 256
@@ -121,9 +120,7 @@ class Prototypes:
         return on_texts(nearest, "lang string, score double", text, **_SLICE)
 
 
-def learn_prototypes(
-    documents: DataFrame, dimensions: int = DIMENSIONS, max_languages: int = MAX_LANGUAGES
-) -> Prototypes:
+def learn_prototypes(documents: DataFrame, dimensions: int = DIMENSIONS) -> Prototypes:
     """Bundle the profiles of all rows by their ``lang``. Nothing is shuffled but each task's sums.
 
     Rows whose language is null or "und", and texts without letters, add nothing. A repeated row
@@ -151,11 +148,12 @@ def learn_prototypes(
     sums = parts.groupBy("lang", "place").agg(F.sum("value").alias("value"))
     in_order = F.expr("sort_array(collect_list(struct(place, value))).value AS vector")
     vectors = sums.groupBy("lang").agg(in_order)
-    rows = vectors.orderBy("lang").take(max_languages + 1)
-    if len(rows) > max_languages:
-        raise ValueError(f"the column lang has more than max_languages = {max_languages} values")
-    matrix = np.array([row.vector for row in rows], np.float64).reshape(-1, dimensions)
-    return Prototypes(tuple(row.lang for row in rows), matrix)
+    limit = int(documents.sparkSession.conf.get(MAX_LANGUAGES_SETTING, str(DEFAULT_MAX_LANGUAGES)))
+    rows = vectors.orderBy("lang").limit(limit + 1).toArrow()
+    if len(rows) > limit:
+        raise ValueError(f"the column lang has more than {limit} values; raise {MAX_LANGUAGES_SETTING}")
+    matrix = pc.list_flatten(rows["vector"]).to_numpy().astype(np.float64).reshape(-1, dimensions)
+    return Prototypes(tuple(rows["lang"].to_pylist()), matrix)
 
 
 def keep_known_languages(
@@ -163,13 +161,12 @@ def keep_known_languages(
 ) -> DataFrame:
     """The rows, unchanged, whose text has a letter and a cosine of ``min_score`` with some language.
 
-    A letter is enough in a text shorter than ``JUDGED_FROM_LENGTH``, or if no language was learnt.
+    That holds for texts of every length. If no language was learnt, a letter is enough.
     """
     if not prototypes.languages:
         return documents.where(F.col("text").rlike(r"\p{L}"))
     rows = documents.select(F.struct("*").alias("row"), prototypes.identify().alias("found"))
-    is_plausible = (rows.found.score >= min_score) | (F.length("row.text") < JUDGED_FROM_LENGTH)
-    return rows.where((rows.found.lang != UNDETERMINED) & is_plausible).select("row.*")
+    return rows.where((rows.found.lang != UNDETERMINED) & (rows.found.score >= min_score)).select("row.*")
 
 
 def _unit(vectors: np.ndarray) -> np.ndarray:

@@ -7,10 +7,10 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from roomsift.llm.language import DIMENSIONS, keep_known_languages, learn_prototypes
+from roomsift.llm.language import DIMENSIONS, MAX_LANGUAGES_SETTING, keep_known_languages, learn_prototypes
 from roomsift.llm.queries import document_languages
 from tests.llm.corpus import corpus, odd_documents, prose
-from tests.support import assert_same_rows, evaluate, given_tables, records
+from tests.support import assert_same_rows, evaluate, given_tables, records, session_with
 
 LABELLED = [(prose(seed, 80, language), language) for seed in range(6) for language in ("aa", "bb")]
 
@@ -62,14 +62,16 @@ def test_a_tie_goes_to_the_first_language(spark):
     assert evaluate(spark, twins.identify().lang, ["same"]) == {"same": "yy"}
 
 
-def test_the_number_of_languages_is_bounded(spark):
-    with pytest.raises(ValueError, match="max_languages"):
-        learn(spark, LABELLED, max_languages=1)
+def test_thousands_of_languages_are_learnt_and_their_bound_is_a_setting(spark):
+    assert len(learn(spark, [(prose(n, 3), f"l{n}") for n in range(2001)], dimensions=64).languages) == 2001
+    with pytest.raises(ValueError, match=MAX_LANGUAGES_SETTING):
+        learn(session_with(spark, {MAX_LANGUAGES_SETTING: "1"}), LABELLED)
 
 
-def test_filter_drops_letterless_and_foreign_texts(spark, prototypes):
-    known = [(1, prose(30, 4)), (1, prose(30, 4)), (None, prose(31, 40, "bb")), (5, "Why?")]
-    rows = corpus(spark, [*known, (2, None), (3, "404"), (4, "ห้องว่างให้เช่า ใกล้รถไฟฟ้า " * 5)])
+def test_filter_drops_letterless_texts_and_foreign_ones_of_any_length(spark, prototypes):
+    known = [(1, prose(30, 4)), (1, prose(30, 4)), (None, prose(31, 40, "bb")), (5, prose(32, 1))]
+    foreign = [(4, ("ห้องว่างให้เช่า ใกล้รถไฟฟ้า " * 5)[:length]) for length in (4, 30, 99, 100, 140)]
+    rows = corpus(spark, [*known, (2, None), (3, "404"), *foreign])
     assert_same_rows(keep_known_languages(rows, prototypes).collect(), corpus(spark, known).collect())
 
 
