@@ -16,10 +16,12 @@ from dataclasses import dataclass
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import Column
+from pyspark.sql import functions as F
 
 from roomsift.llm.arrays import (
     binary_array,
     bounds_of,
+    bytes_of,
     gram_hashes,
     mix,
     owners,
@@ -29,7 +31,7 @@ from roomsift.llm.arrays import (
     sort_order,
     struct_lists,
 )
-from roomsift.llm.tasks import on_texts
+from roomsift.llm.tasks import on_texts, slices
 from roomsift.llm.words import code_points
 
 ANCHOR = np.dtype([("position", "<i4"), ("hash", "<u4")])
@@ -97,6 +99,21 @@ def compare(text: Column | str, syncmers: Syncmers = Syncmers(), **others: Colum
     return on_texts(match_all, fields, text, *others.values())
 
 
+def compare_stored(own: Column | str, other: Column | str, syncmers: Syncmers = Syncmers()) -> Column:
+    """The ``likeness`` and ``shared`` of ``compare`` from two fingerprints alone. A null one is empty."""
+
+    def anchors(fingerprints: pa.Array) -> Anchors:
+        data, bounds = bytes_of(fingerprints)
+        return data.view(ANCHOR), bounds // ANCHOR.itemsize
+
+    @F.arrow_udf(f"struct<{MATCH_FIELDS}>")
+    def match(*columns: pa.Array) -> pa.Array:
+        parts = ([anchors(column[part]) for column in columns] for part in slices(*columns))
+        return pa.concat_arrays([_match(*pair, syncmers.k) for pair in parts])
+
+    return match(*(F.coalesce(column, F.lit(b"")) for column in (own, other))).dropFields("fingerprint")
+
+
 def _match(own: Anchors, other: Anchors, k: int) -> pa.Array:
     (records, bounds), (other_records, other_bounds) = own, other
     paired, partners = _pair(own, other)

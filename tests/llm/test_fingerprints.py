@@ -1,11 +1,15 @@
 """Closed syncmers and their positional matching."""
 
+from collections import defaultdict, deque
+from itertools import groupby
+
 import numpy as np
 import pyarrow as pa
 import pytest
 
 from roomsift.llm.arrays import gram_hashes, mix
-from roomsift.llm.fingerprints import ANCHOR, Syncmers, compare, fingerprint
+from roomsift.llm.fingerprints import ANCHOR, Syncmers, compare, compare_stored, fingerprint
+from roomsift.sources.scratch import materialize
 from tests.llm.corpus import corpus, odd_documents, prose
 from tests.support import evaluate
 
@@ -20,6 +24,17 @@ def substring_hash(text):
     return gram_hashes(mix(np.array(list(map(ord, text)), np.uint32) + 1), len(text))[0]
 
 
+def plain_likeness(own, other):
+    """The likeness of two fingerprints, anchor by anchor."""
+    own, other = (np.frombuffer(anchors, ANCHOR).tolist() for anchors in (own, other))
+    waiting = defaultdict(deque)
+    for position, value in other:
+        waiting[value].append(position)
+    shifts = [waiting[value].popleft() - position for position, value in own if waiting[value]]
+    pairs = sum(size for shift, run in groupby(shifts) if (size := len(list(run))) > 1 or shift == 0)
+    return 2 * pairs / (len(own) + len(other)) if own or other else 1
+
+
 def compared(spark, pairs):
     others = pa.array([other for _, other in pairs], pa.string())
     rows = corpus(spark, enumerate(text for text, _ in pairs), other=others)
@@ -70,6 +85,16 @@ def test_moved_passages_are_located_in_both_texts(spark):
     assert len(passages) == 2 and sum(map(len, passages)) >= len(first + second) - 4 * (K - S)
 
 
+def test_stored_fingerprints_match_as_their_texts_do(spark):
+    texts = [text for _, text in odd_documents()]
+    pairs = [*zip(texts, texts[1:]), *((text, text and f"new {text[::-1][:90]} {text}") for text in texts)]
+    rows = corpus(spark, enumerate(text for text, _ in pairs), other=[other for _, other in pairs])
+    stored = materialize(rows.select("doc_id", *(fingerprint(it).alias(it) for it in ("text", "other"))))
+    found = sorted(stored.withColumn("match", compare_stored("text", "other")).collect())
+    assert [row.match for row in found] == [match[1:] for match in compared(spark, pairs)]
+    assert [row.match.likeness for row in found] == [plain_likeness(row.text, row.other) for row in found]
+
+
 def test_empty_table_and_bad_sizes(spark):
     assert compared(spark, []) == []
     with pytest.raises(ValueError):
