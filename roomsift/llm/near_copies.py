@@ -78,11 +78,19 @@ def near_copy_groups(
 def drop_near_copies(
     documents: DataFrame, shingle: int = SHINGLE_WORDS, max_distance: int = MAX_DISTANCE
 ) -> DataFrame:
-    """Exactly one row, unchanged, of each group of ``near_copy_groups``: the one with the least id."""
-    _, groups = _grouped(documents, shingle, max_distance)
-    kept = groups.where("fingerprint = root").select(*(f"first.{name}" for name in KEY))
-    once_each = first_per_key(keyed_rows(documents), KEY, [F.to_json(F.col("row").dropFields("text"))])
-    return once_each.join(kept, list(KEY)).select("row.*")
+    """Exactly one row, unchanged, of each group of ``near_copy_groups``: the one with the least id.
+
+    Of rows with the same id and text, it is the one whose other columns come first as JSON. Only
+    such rows are compared; the others meet just the keys of the rows that go.
+    """
+    rows, groups = _grouped(documents, shingle, max_distance)
+    members = lookup(rows.groupBy(*KEY, "fingerprint").count(), groups, ["fingerprint"])
+    stays = F.expr(" AND ".join(f"{name} = first.{name}" for name in KEY)).alias("stays")
+    marked = materialize(members.select(*KEY, "count", stays).where("count > 1 OR NOT stays"))
+    single = keyed_rows(documents).join(marked, list(KEY), "left_anti")
+    repeated = keyed_rows(documents).join(materialize(marked.where("stays")), list(KEY), "left_semi")
+    once_each = first_per_key(repeated, KEY, [F.to_json(F.col("row").dropFields("text"))])
+    return single.union(once_each).select("row.*")
 
 
 def _grouped(documents: DataFrame, shingle: int, max_distance: int) -> tuple[DataFrame, DataFrame]:

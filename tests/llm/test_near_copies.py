@@ -79,3 +79,8 @@ def test_one_row_of_each_group_stays(spark):
     kept = [(2, text + " more"), (2, prose(2, 50)), (5, None), (None, prose(3, 50))]
     rows = corpus(spark, [(7, text), (3, text.upper()), (None, text), (6, ""), *kept, *kept])
     assert_same_rows(drop_near_copies(rows).collect(), corpus(spark, kept).collect())
+
+
+def test_of_rows_with_one_id_and_text_the_first_by_its_other_columns_stays(spark):
+    rows = corpus(spark, [(1, "same")] * 3 + [(2, "same")] * 2, lang=["zz", "aa", "mm", "a", "a"])
+    assert [(row.doc_id, row.lang) for row in drop_near_copies(rows).collect()] == [(1, "aa")]
