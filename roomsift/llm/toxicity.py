@@ -10,7 +10,7 @@ common in the confirmed texts than in clean ones, as counted in Spark, are its f
 counts once however many copies it has, so that a flood of one post does not drown the others.
 """
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -20,7 +20,7 @@ import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from roomsift.llm.arrays import numbered, owners, ranges, struct_lists
+from roomsift.llm.arrays import numbered, owners, ranges, row_hashes, struct_lists
 from roomsift.llm.boosting import sigmoid
 from roomsift.llm.documents import drawn
 from roomsift.llm.tasks import on_texts, text_slices, whole_text
@@ -43,16 +43,31 @@ MIN_LIFT = 3
 MIN_EVIDENCE = {"texts": 5, "uses": 9}
 USES_PER_TEXT = 3
 
-STEPS = 300
-LEARNING_RATE = 0.1
+# Terms are hashed to so many slots, which bounds the model. Those that meet in one share its weight.
+SLOT_BITS = 22
+
+# Each step is one Spark job. The learning rate falls from this value to nothing.
+STEPS = 24
+LEARNING_RATE = 0.7
 
 # What a unit of weight costs, in missed confirmed texts.
 L1_PENALTY = 0.05
 
-# The share of features hidden at each step. Without it a beginning leans on the words that share
+# The share of a text's features hidden at each step. Without it a beginning leans on the words that share
 # it, and is too weak on its own when a new form of the word turns up.
 DROPOUT = 0.2
 
+_ENTRIES = "entries array<struct<column: int, value: double>>"
+EXAMPLE_FIELDS = f"confirmed boolean, hash bigint, {_ENTRIES}"
+
+# How fast Adam forgets the gradient and its square.
+_DECAYS = 0.8, 0.9
+
+_UNIT = 2.0**-30
+
+# Where a term's hash has the six bits that name each of its bits in the mask.
+_MASK_SHIFTS = (0, 6, 12, 18)
+
 
 class Examples(NamedTuple):
     """A sparse matrix of so many ``rows``, as the ``row``, ``column`` and ``value`` of its entries."""
@@ -66,19 +81,35 @@ class Examples(NamedTuple):
         """The sigmoid of each row's margin. The last weight is the bias."""
         return sigmoid(np.bincount(self.row, self.value * weights[self.column], self.rows) + weights[-1])
 
-    def mean_score(self, weights: np.ndarray) -> tuple[float, np.ndarray]:
-        """The sigmoid loss of calling all rows clean, and its gradient."""
+    def sums(self, weights: np.ndarray) -> np.ndarray:
+        """The gradient of the sum of the scores, and then that sum, as whole numbers of ``_UNIT``."""
         scores = self.scores(weights)
-        slopes = scores * (1 - scores) / self.rows
-        gradient = np.bincount(self.column, self.value * slopes[self.row], len(weights) - 1)
-        return scores.mean(), np.append(gradient, slopes.sum())
+        slopes = scores * (1 - scores) / _UNIT
+        gradient = np.bincount(self.column, np.rint(self.value * slopes[self.row]), len(weights) - 1)
+        return np.append(gradient, np.rint([slopes, scores / _UNIT]).sum(axis=1)).astype(np.int64)
+
+
+class Terms(NamedTuple):
+    """The sorted ``slots`` of the features. Terms set bits in their slot's mask, as in a Bloom filter."""
+
+    slots: np.ndarray
+    masks: np.ndarray
+
+    def features(self, hashes: np.ndarray) -> np.ndarray:
+        """The place among the slots of each term that is a feature, and -1 for the others."""
+        slots = (hashes >> 64 - SLOT_BITS).view(np.int64)
+        places = pc.index_in(slots, pa.array(self.slots)).fill_null(-1).to_numpy().copy()
+        used = np.flatnonzero(places >= 0)
+        bits = [self.masks[places[used]] >> (hashes[used] >> shift & 63) & 1 for shift in _MASK_SHIFTS]
+        places[used[~np.all([*bits, hashes[used]], axis=0)]] = -1
+        return places
 
 
 @dataclass(frozen=True)
 class ToxicityModel:
-    """The sorted hashes of the ``terms``, and their ``weights`` followed by the bias."""
+    """The ``terms``, and the ``weights`` of their slots followed by the bias."""
 
-    terms: np.ndarray
+    terms: Terms
     weights: np.ndarray
 
     def score(self, text: Column | str = "text") -> Column:
@@ -112,38 +143,72 @@ def learn_toxicity(
     hashed = _hashed(documents)
     hashes = materialize(hashed.drop("text"))
     texts = _distinct_texts(hashed, hashes)
-    known = having_keys(hashes, confirmed, ["doc_id"]).groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
-    chosen = materialize(drawn(known, max_examples).orderBy("draw", "hash").limit(max_examples))
-    positives = materialize(texts.join(F.broadcast(chosen), "hash", "left_semi"))
 
+    def sample(rows: DataFrame) -> DataFrame:
+        distinct = rows.groupBy("hash").agg(F.min("doc_id").alias("doc_id"))
+        chosen = materialize(drawn(distinct, max_examples).orderBy("draw", "hash").limit(max_examples))
+        return texts.join(F.broadcast(chosen), "hash", "left_semi")
+
+    positives = materialize(sample(having_keys(hashes, confirmed, ["doc_id"])))
     terms = _telling_terms(texts, positives, prior)
-    if not len(terms):
+    if not len(terms.slots):
         clipped = np.clip(prior, 1e-9, 1 - 1e-9)
         return ToxicityModel(terms, np.log([clipped / (1 - clipped)]))
-    examples = (_sample(rows, terms, max_examples) for rows in (positives, texts))
-    return ToxicityModel(terms, minimise_risk(*examples, len(terms), prior))
+    marked = positives.withColumn("confirmed", F.lit(True))
+    marked = marked.unionByName(sample(hashes).withColumn("confirmed", F.lit(False)))
+    examples = marked.select("confirmed", "hash", _entries(terms).alias("entries")).hint("rebalance")
+    return ToxicityModel(terms, minimise_risk(materialize(examples), len(terms.slots), prior))
 
 
-def minimise_risk(positive: Examples, unlabelled: Examples, features: int, prior: float) -> np.ndarray:
-    """The weights, none of them negative, and the bias that Adam finds for the non-negative risk."""
+def minimise_risk(examples: DataFrame, features: int, prior: float) -> np.ndarray:
+    """The weights, none of them negative, and the bias that Adam finds for the non-negative risk.
+
+    ``examples`` is a stored table of ``EXAMPLE_FIELDS``. It stays in Spark, which sums the gradients.
+    """
+    sizes = examples.selectExpr("count_if(NOT confirmed)", "count_if(confirmed)").first()
     weights = np.append(np.zeros(features), -2.0)
-    penalty = np.append(np.full(features, L1_PENALTY * prior / positive.rows), 0)
+    penalty = np.append(np.full(features, L1_PENALTY * prior / sizes[1]), 0)
     momentum, scale = np.zeros((2, features + 1))
-    random = np.random.default_rng(0)
     for step in range(1, STEPS + 1):
-        shown = np.append(random.random(features) >= DROPOUT, True)
-        caught, caught_slope = positive.mean_score(weights * shown)
-        flagged, flagged_slope = unlabelled.mean_score(weights * shown)
-        clean_risk, clean_slope = flagged - prior * caught, flagged_slope - prior * caught_slope
-        gradient = (clean_slope - prior * caught_slope if clean_risk >= 0 else -clean_slope) + penalty
-        gradient *= shown
-        momentum = 0.9 * momentum + 0.1 * gradient
-        scale = 0.99 * scale + 0.01 * gradient**2
-        weights -= LEARNING_RATE * momentum / (1 - 0.9**step) / (np.sqrt(scale / (1 - 0.99**step)) + 1e-12)
+        gradient = risk_gradient(score_sums(examples, weights, step), sizes, prior) + penalty
+        momentum = _DECAYS[0] * momentum + (1 - _DECAYS[0]) * gradient
+        scale = _DECAYS[1] * scale + (1 - _DECAYS[1]) * gradient**2
+        direction = momentum / (1 - _DECAYS[0] ** step) / (np.sqrt(scale / (1 - _DECAYS[1] ** step)) + 1e-12)
+        weights -= LEARNING_RATE * (1 - (step - 1) / STEPS) * direction
         weights[:-1] = np.maximum(weights[:-1], 0)
     return weights
 
 
+def risk_gradient(sums: np.ndarray, sizes: Sequence[int], prior: float) -> np.ndarray:
+    """The gradient of the risk or, while the risk on clean text is negative, that of its opposite."""
+    flagged, caught = sums / np.reshape(sizes, (2, 1))
+    clean = flagged - prior * caught
+    return (clean - prior * caught if clean[-1] >= 0 else -clean)[:-1]
+
+
+def score_sums(examples: DataFrame, weights: np.ndarray, seed: int, dropout: float = DROPOUT) -> np.ndarray:
+    """The gradient of the sum of the scores, and that sum, for the unlabelled and for the confirmed.
+
+    Tasks add whole numbers, so the result does not depend on the partitioning.
+    """
+    shape = 2, len(weights) + 1
+
+    def add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        sums = np.zeros(shape, np.int64)
+        for batch in batches:
+            for is_confirmed, own in zip((False, True), sums):
+                rows = batch.filter(pc.equal(batch["confirmed"], is_confirmed))
+                row = rows["entries"].value_parent_indices().to_numpy()
+                column, value = (field.to_numpy() for field in rows["entries"].flatten().flatten())
+                draws = row_hashes([rows["hash"].to_numpy()[row], column, np.full(len(row), seed)]) / 2**64
+                own += Examples(len(rows), row, column, value * (draws >= dropout)).sums(weights)
+        yield pa.record_batch({"place": np.flatnonzero(sums), "value": sums[sums != 0]})
+
+    totals = examples.mapInArrow(add_up, "place bigint, value bigint").groupBy("place").sum("value").toArrow()
+    places, values = (column.to_numpy() for column in totals.columns)
+    return np.bincount(places, values, np.prod(shape)).reshape(shape) * _UNIT
+
+
 def _hashed(documents: DataFrame) -> DataFrame:
     return documents.select("doc_id", whole_text().alias("text")).withColumn("hash", F.xxhash64("text"))
 
@@ -159,7 +224,7 @@ def _distinct_texts(hashed: DataFrame, hashes: DataFrame) -> DataFrame:
     return texts.join(slots, "slot", "left_anti").drop("slot").unionByName(once_each)
 
 
-def _term_counts(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray, ...]:
+def _term_counts(texts: pa.Array, terms: Terms | None) -> tuple[np.ndarray, ...]:
     """The terms, then the text, term and count of every pair, then the words per text. None is all terms."""
     words = Words.split(pc.utf8_lower(texts), ALPHANUMERIC)
     encoded = words.strings().dictionary_encode()
@@ -173,8 +238,10 @@ def _term_counts(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray,
         hashes[lengths > length, column] = Words.split(stems, ALPHANUMERIC).hashes()
 
     if terms is None:
-        terms = numbered(hashes[hashes > 0])[0]
-    places = pc.index_in(hashes.ravel(), pa.array(terms)).fill_null(-1).to_numpy()
+        places = np.full(hashes.size, -1)
+        terms, places[hashes.ravel() > 0] = numbered(hashes[hashes > 0])
+    else:
+        places = terms.features(hashes.ravel())
     per_word = (places.reshape(hashes.shape) >= 0).sum(axis=1)
     word = encoded.indices.to_numpy()
     term = places[places >= 0][ranges((per_word.cumsum() - per_word)[word], per_word[word])]
@@ -183,7 +250,7 @@ def _term_counts(texts: pa.Array, terms: np.ndarray | None) -> tuple[np.ndarray,
     return terms, pairs >> 32, pairs & 0xFFFFFFFF, counts, words.counts
 
 
-def _features(texts: pa.Array, terms: np.ndarray) -> Examples:
+def _features(texts: pa.Array, terms: Terms) -> Examples:
     """The root of each term's count per hundred words, so that a stray word in a long text weighs little."""
     _, text, term, counts, words = _term_counts(texts, terms)
     return Examples(len(texts), text, term, np.sqrt(100 * counts / np.maximum(words[text], 100)))
@@ -204,11 +271,11 @@ def _usage(texts: DataFrame) -> DataFrame:
     return counts.groupBy("term").agg(F.sum("texts").alias("texts"), F.sum("uses").alias("uses"))
 
 
-def _telling_terms(texts: DataFrame, positives: DataFrame, prior: float) -> np.ndarray:
+def _telling_terms(texts: DataFrame, positives: DataFrame, prior: float) -> Terms:
     """The terms whose texts are confirmed far more often than chance would have it."""
     share = positives.count() / max(texts.count(), 1)
     if not share:
-        return np.zeros(0, np.uint64)
+        return Terms(np.zeros(0, np.int64), np.zeros(0, np.uint64))
     repeated = _usage(positives).where("texts > 1")
     counts = repeated.alias("confirmed").join(_usage(texts).alias("overall"), "term")
     telling = F.lit(False)
@@ -217,16 +284,15 @@ def _telling_terms(texts: DataFrame, positives: DataFrame, prior: float) -> np.n
         # Toxic texts account for prior * hits of what is expected, and the clean ones for the rest.
         lifted = (1 - prior) * hits >= MIN_LIFT * (expected - prior * hits)
         telling |= lifted & (hits * F.log(hits / expected) - hits + expected >= least)
-    return np.sort(counts.where(telling).select("term").toArrow()["term"].to_numpy().view(np.uint64))
+    bits = " | ".join(f"shiftleft(1L, int(shiftright(term, {shift}) & 63))" for shift in _MASK_SHIFTS)
+    by_slot = counts.where(telling).groupBy(F.shiftrightunsigned("term", 64 - SLOT_BITS).alias("slot"))
+    slots, masks = by_slot.agg(F.expr(f"bit_or({bits})")).toArrow().sort_by("slot").columns
+    return Terms(slots.to_numpy(), masks.to_numpy().view(np.uint64))
 
 
-def _sample(texts: DataFrame, terms: np.ndarray, limit: int) -> Examples:
+def _entries(terms: Terms) -> Column:
     def entries(part: pa.Array) -> dict:
         rows, row, column, value = _features(part, terms)
         return {"entries": struct_lists(row.searchsorted(np.arange(rows + 1)), column=column, value=value)}
 
-    found = on_texts(entries, "entries array<struct<column: int, value: double>>", "text")["entries"]
-    sample = drawn(texts, limit).select("draw", found.alias("entries")).orderBy("draw", "entries")
-    lists = sample.limit(limit).toArrow()["entries"].combine_chunks()
-    column, value = (field.to_numpy() for field in lists.flatten().flatten())
-    return Examples(len(lists), lists.value_parent_indices().to_numpy(), column, value)
+    return on_texts(entries, _ENTRIES, "text")["entries"]

@@ -2,6 +2,7 @@
 
 import string
 import zlib
+from math import exp
 from random import Random
 
 import numpy as np
@@ -9,8 +10,10 @@ import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
 
+from roomsift.llm.boosting import sigmoid
 from roomsift.llm.queries import toxicity_scores
-from roomsift.llm.toxicity import Examples, learn_toxicity, minimise_risk
+from roomsift.llm.toxicity import EXAMPLE_FIELDS, learn_toxicity, minimise_risk, risk_gradient, score_sums
+from roomsift.sources.scratch import materialize
 from tests.llm.corpus import corpus, odd_documents, prose
 from tests.support import assert_same_rows, evaluate, given_tables, records
 
@@ -72,7 +75,7 @@ def test_a_rare_insult_is_learnt_among_very_many_commoner_terms(spark):
     harmless, insulting = prose(1000, 40), f"{prose(1000, 40)} {INSULTS[0]}"
     scores = evaluate(spark, learnt.score(), [harmless, insulting])
     assert scores[harmless] < 0.3 <= scores[insulting]
-    assert len(learnt.terms) > 135_000
+    assert len(learnt.terms.slots) > 135_000
 
 
 def test_odd_texts_score_low(spark, model):
@@ -86,12 +89,37 @@ def test_without_confirmed_texts_every_score_is_the_prior(spark, documents):
     assert evaluate(spark, untrained.score(), ["any"]) == {"any": pytest.approx(0.1)}
 
 
-def test_the_risk_on_clean_text_is_not_driven_below_zero():
+def test_the_risk_on_clean_text_is_not_driven_below_zero(spark):
     """Each confirmed text has a feature of its own, so memorising them would reach a risk of -0.3."""
-    positive = Examples(30, np.arange(30), np.arange(30), np.ones(30))
-    unlabelled = Examples(100, *np.zeros((3, 0), np.int64))
-    weights = minimise_risk(positive, unlabelled, 30, prior=0.3)
-    assert unlabelled.mean_score(weights)[0] - 0.3 * positive.mean_score(weights)[0] > -0.03
+    rows = [(n < 30, n, [(n, 1.0)] * (n < 30)) for n in range(130)]
+    examples = materialize(spark.createDataFrame(rows, EXAMPLE_FIELDS).coalesce(2))
+    weights = minimise_risk(examples, 30, prior=0.3)
+    assert sigmoid(weights[-1]) - 0.3 * sigmoid(weights[:-1] + weights[-1]).mean() > -0.03
+
+
+@pytest.mark.parametrize(("prior", "is_negative"), [(0.2, False), (0.9, True)])
+def test_the_step_follows_the_plain_formula_of_the_risk(spark, prior, is_negative):
+    def mean_score(weights, of_confirmed):
+        margins = [sum(weights[n] * value for n, value in it[2]) for it in rows if it[0] == of_confirmed]
+        return sum(1 / (1 + exp(-margin - weights[-1])) for margin in margins) / len(margins)
+
+    def clean_risk(weights):
+        return mean_score(weights, False) - prior * mean_score(weights, True)
+
+    def objective(weights):
+        missed = prior * (1 - mean_score(weights, True))
+        return -clean_risk(weights) if clean_risk(weights) < 0 else missed + clean_risk(weights)
+
+    random, weights = Random(1), np.array([2, 0, 3, 1.5, 0.5, -2])
+    columns = [random.sample(range(5), n % 2 + 3 * (n < 20)) for n in range(70)]
+    rows = [(n < 20, n, [(column, random.random()) for column in own]) for n, own in enumerate(columns)]
+    examples = spark.createDataFrame(rows, EXAMPLE_FIELDS)
+    sums = score_sums(examples, weights, seed=1, dropout=0)
+    assert sums[:, -1] / (50, 20) == pytest.approx([mean_score(weights, False), mean_score(weights, True)])
+    assert (clean_risk(weights) < 0) == is_negative
+    slopes = [(objective(weights + step) - objective(weights - step)) / 2e-6 for step in np.eye(6) * 1e-6]
+    assert risk_gradient(sums, (50, 20), prior) == pytest.approx(slopes, abs=1e-7)
+    assert (score_sums(examples, weights, 1) == score_sums(examples.repartition(3), weights, 1)).all()
 
 
 def test_held_out_precision_and_recall(spark):
