@@ -1,4 +1,4 @@
-"""Spans that may be personal data, and what their format and context say about them.
+"""Spans that may be personal data.
 
 Every search takes time in proportion to the text, also on very long runs of letters or digits.
 """
@@ -6,27 +6,21 @@ Every search takes time in proportion to the text, also on very long runs of let
 import ipaddress
 import re
 import string
-from collections.abc import Iterator
+import unicodedata
+from collections.abc import Callable, Iterator, Sequence
 from typing import NamedTuple
 
-from roomsift.llm.boosting import LEVELS
+import numpy as np
+
+from roomsift.llm.arrays import bounds_of
 
 KINDS = ("email", "ip", "card", "phone", "national_id", "iban")
 
 # What a text must have to hold a candidate, in RE2 syntax.
 PROMISING = r"(?i)[\p{Nd}@]|[\[({](?:at|dot)[\])}]| dot | at [^ .]+\.[^ ]|[a-f:]:[a-f:]"
 
-# Words before a value that speak for each kind, in the order of KINDS, and last those against all.
-CUES = (
-    "mail|write|contact|correo|courriel|อีเมล",
-    "ip|host|client|login|logged|address",
-    "card|visa|amex|credit|debit|karte|carte|tarjeta|บัตร",
-    "tel|phone|call|mobile|cell|fax|whatsapp|tél|móvil|โทร",
-    "ssn|social|citizen|national|passport|ประชาชน",
-    "iban|account|bank|konto|compte|cuenta",
-    "order|invoice|version|release|build|isbn|serial|tracking|ref|sku|section|total|price|date|time",
-)
-CUE_REACH = 24
+# The classes of characters, from the edge of a text up to what most suggests that a value goes on.
+EDGE, SPACE, OTHER, LETTER, STOP, JOINER, DIGIT = range(7)
 
 _LOCAL_PART = string.ascii_letters + string.digits + "._%+-"
 _AT_DOMAIN = re.compile(r"@[A-Za-z0-9-]++(?:\.[A-Za-z0-9-]++)++")
@@ -41,12 +35,14 @@ _NAME = re.compile(r"[\w.%+-]+")
 _LOOSE_QUAD = re.compile(r"[0-9](?<![0-9]{2})(?=([0-9]{0,2}(?:(?:\.|\[\.\])[0-9]{1,3}){3})(?![0-9]))")
 _COLON_GROUPS = re.compile(r"(?<![\w:])(?:[0-9A-Fa-f]{0,4}:){2,7}[0-9A-Fa-f]{1,4}(?![\w:])")
 _IBAN = re.compile(r"[A-Z](?<!\w\w)[A-Z][0-9]{2}(?: ?[A-Z0-9]{4}){2,7}(?: ?[A-Z0-9]{1,3})?\b")
-_DIGIT_GROUP = re.compile(r"\(\d{1,4}\)|\+?\d+")
-_CUES = [re.compile(f"(?<![a-z])(?:{words})") for words in CUES]
+_DOMAIN_END = re.compile(r"(?i)\b(?:com|org|net|edu|gov|info|[a-z]{2})$")
 
-_GROUP_SEPARATORS = ("", " ", "-", ".", "/", "\xa0")
-_MOST_GROUPS = 6
-_DIGITS_OF_KIND = {"card": range(13, 20), "phone": range(7, 16), "national_id": (9, 13)}
+GROUP_SEPARATORS = " -./\xa0"
+MOST_GROUPS = 6
+DIGITS_OF_KIND = {"card": range(13, 20), "phone": range(7, 16), "national_id": (9, 13)}
+
+# What stands before and after every text where many are searched at once.
+_MARGIN = "\n\n"
 
 
 class Span(NamedTuple):
@@ -77,49 +73,72 @@ def certain_spans(text: str) -> Iterator[Span]:
             yield Span("phone", *match.span())
 
 
-def proposed_spans(text: str) -> Iterator[Span]:
+class Texts:
+    """Some texts end to end, with their ``starts`` and the ``codes`` and ``classes`` of their characters."""
+
+    def __init__(self, texts: Sequence[str]) -> None:
+        self.whole = _MARGIN.join(["", *texts, ""])
+        self.starts = bounds_of([len(text) + len(_MARGIN) for text in texts]) + len(_MARGIN)
+        self.codes = np.frombuffer(self.whole.encode("utf-32-le"), "<u4")
+        self._present = np.flatnonzero(np.bincount(self.codes))
+        self.classes = self.table(_character_class, np.uint8).take(self.codes)
+        self.classes[np.concatenate([self.starts - 1, self.starts - 2])] = EDGE
+
+    def table(self, function: Callable[[str], int], dtype: type) -> np.ndarray:
+        """The function's value for each character that occurs, by code point."""
+        values = np.zeros(self._present[-1] + 1, dtype)
+        values[self._present] = np.array([function(chr(code)) for code in self._present], dtype)
+        return values
+
+
+class Candidates(NamedTuple):
+    """Places in ``KINDS`` and in some ``Texts``. Addresses and account numbers may be ``well_formed``."""
+
+    kind: np.ndarray
+    start: np.ndarray
+    end: np.ndarray
+    well_formed: np.ndarray
+
+
+def propose(texts: Texts) -> Candidates:
     """Everything that is shaped at all like personal data. The spans overlap, and most are wrong."""
+    matched = [(KINDS.index(kind), *rest) for kind, *rest in _addresses_and_accounts(texts.whole)]
+    return Candidates(*np.hstack([np.array(matched, np.int64).reshape(-1, 4).T, *_numbers(texts)]))
+
+
+def stretches(flags: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The starts and the ends of the runs of set flags. The first and the last flag must be clear."""
+    edges = np.flatnonzero(flags[1:] != flags[:-1]) + 1
+    return edges[::2], edges[1::2]
+
+
+def _addresses_and_accounts(text: str) -> Iterator[tuple[str, int, int, bool]]:
     for match in _SPELLED_DOMAIN.finditer(text):
         if name := _NAME.match(text[max(match.start() - 64, 0) : match.start()][::-1]):
-            yield Span("email", match.start() - name.end(), match.end())
-    yield from (Span("ip", match.start(), match.end(1)) for match in _LOOSE_QUAD.finditer(text))
-    if ":" in text:
-        yield from (Span("ip", *match.span()) for match in _COLON_GROUPS.finditer(text))
-    yield from (Span("iban", *match.span()) for match in _IBAN.finditer(text))
-
-    chain: list[tuple[int, int]] = []
-    end = 0
-    for group in _DIGIT_GROUP.finditer(text):
-        if text[end : group.start()] not in _GROUP_SEPARATORS or group[0][0] == "+":
-            chain = []
-        size, end = len(group[0].strip("()+")), group.end()
-        chain = [(start, digits + size) for start, digits in [*chain[1 - _MOST_GROUPS :], (group.start(), 0)]]
-        for start, digits in chain:
-            yield from (Span(kind, start, end) for kind, sizes in _DIGITS_OF_KIND.items() if digits in sizes)
-
-
-def features(text: str, span: Span) -> list[int]:
-    """Whole numbers below ``LEVELS`` that describe a span's format and its context."""
-    kind, start, end = span
-    value, after = text[start:end], text[end : end + 2]
-    before = text[max(start - CUE_REACH, 0) : start].lower()
-    digits, groups = digits_of(value), [len(group) for group in re.findall(r"[^\W_]+", value)] or [0]
-    cues = [bool(cue.search(before)) for cue in _CUES]
-    found = [
-        *(kind == name for name in KINDS),
-        _is_valid(kind, value, digits),
-        len(digits),
-        len(set(digits)),
-        digits[0] if digits else 10,
-        sum(map(str.isalpha, value)),
-        *(len(groups), groups[0], groups[-1], min(groups), max(groups)),
-        *map(value.count, [*" -./:+([@", " dot "]),
-        *map(_character_class, (before[-2:-1], before[-1:], after[:1], after[1:])),
-        cues[KINDS.index(kind)],
-        any(cues[:-1]),
-        cues[-1],
-    ]
-    return [min(number, LEVELS - 1) for number in found]
+            yield "email", match.start() - name.end(), match.end(), bool(_DOMAIN_END.search(match[0]))
+    for match in _LOOSE_QUAD.finditer(text):
+        yield "ip", match.start(), match.end(1), _has_octets(match[0] + match[1].replace("[.]", "."))
+    for match in _COLON_GROUPS.finditer(text):
+        yield "ip", *match.span(), _is_ipv6(match[0])
+    for match in _IBAN.finditer(text):
+        yield "iban", *match.span(), iban_remainder(match[0]) == 1
+
+
+def _numbers(texts: Texts) -> Iterator[np.ndarray]:
+    """Every few neighbouring groups of digits that have as many digits as some kind."""
+    starts, ends = stretches(texts.classes == DIGIT)
+    digits_before, lead = bounds_of(ends - starts), texts.codes[starts - 1]
+    in_brackets = (lead == ord("(")) & (texts.codes[ends] == ord(")")) & (ends - starts <= 4)
+    starts, ends = starts - (in_brackets | (lead == ord("+"))), ends + in_brackets
+    gaps = starts - np.roll(ends, 1)
+    is_separated = (gaps == 1) & np.isin(texts.codes[starts - 1], list(map(ord, GROUP_SEPARATORS)))
+    chains = np.cumsum(~((gaps == 0) | is_separated) | (lead == ord("+")))
+    for further in range(min(MOST_GROUPS, len(chains))):
+        firsts = np.flatnonzero(chains[: len(chains) - further] == chains[further:])
+        digits = digits_before[firsts + further + 1] - digits_before[firsts]
+        for kind, sizes in DIGITS_OF_KIND.items():
+            own = firsts[np.isin(digits, sizes)]
+            yield np.stack([np.full(len(own), KINDS.index(kind)), starts[own], ends[own + further], 0 * own])
 
 
 def digits_of(value: str) -> list[int]:
@@ -147,31 +166,19 @@ def _has_octets(quad: str) -> bool:
     return all(len(part := octet.lstrip("0")) <= 3 and int(part or 0) <= 255 for octet in quad.split("."))
 
 
-def _is_valid(kind: str, value: str, digits: list[int]) -> bool:
-    match kind:
-        case "email":
-            return bool(re.search(r"(?i)\b(?:com|org|net|edu|gov|info|[a-z]{2})$", value))
-        case "ip" if ":" in value:
-            try:
-                return bool(ipaddress.IPv6Address(value))
-            except ValueError:
-                return False
-        case "ip":
-            return _has_octets(value.replace("[.]", "."))
-        case "card":
-            return luhn_remainder(digits) == 0
-        case "national_id" if len(digits) == 13:
-            return digits[-1] == citizen_check_digit(digits)
-        case "national_id":
-            return bool(re.fullmatch(r"(?!000|666|9)\d{3}([ -])(?!00)\d\d\1(?!0000)\d{4}", value))
-        case "iban":
-            return iban_remainder(value) == 1
-    return not re.search(r"(19|20)\d\d[./-]\d\d?[./-]\d\d?\b|\b\d\d?[./-]\d\d?[./-](19|20)\d\d", value)
+def _is_ipv6(value: str) -> bool:
+    try:
+        return bool(ipaddress.IPv6Address(value))
+    except ValueError:
+        return False
 
 
 def _character_class(character: str) -> int:
-    """From 0 for the edge of the text up to what most suggests that the value goes on."""
-    if not character or character.isspace():
-        return len(character)
-    tests = (True, character.isalpha(), character in "./", character in "+()-", character.isdecimal())
-    return max(rank for rank, holds in enumerate(tests, 2) if holds)
+    tests = {
+        SPACE: character.isspace(),
+        LETTER: unicodedata.category(character)[0] in "LM",
+        STOP: character in "./",
+        JOINER: character in "+()-",
+        DIGIT: character.isdecimal(),
+    }
+    return next(filter(tests.get, tests), OTHER)

@@ -16,14 +16,19 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomsift.llm.arrays import binary_array, bytes_of
 from roomsift.llm.boosting import Trees, best_threshold, boost, platt_scaling, sigmoid
-from roomsift.llm.candidates import KINDS, PROMISING, Span, certain_spans, features, proposed_spans
+from roomsift.llm.candidates import KINDS, PROMISING, Candidates, Texts, certain_spans, propose
+from roomsift.llm.span_features import Context, features
 from roomsift.llm.spans import redact, spans_column, texts_matching
-from roomsift.llm.tasks import in_loads, whole_text
+from roomsift.llm.tasks import text_slices, whole_text
+from roomsift.sources.scratch import materialize
 
 # The trees are fitted and calibrated on at most so many labelled candidates.
 MAX_CANDIDATES = 50_000
 
+TREE_DEPTH = 6
+
 # One annotated text in so many is held out for calibration.
 CALIBRATION_FOLDS = 4
 
@@ -47,8 +52,9 @@ class Finding(NamedTuple):
 
 @dataclass(frozen=True)
 class Detector:
-    """The trees, the ``scaling`` of their margins to log odds, and the least probability for each kind."""
+    """Word weights, trees, the ``scaling`` of their margins to log odds, and each kind's threshold."""
 
+    context: Context
     trees: Trees
     scaling: np.ndarray
     thresholds: Mapping[str, float]
@@ -62,16 +68,31 @@ class Detector:
         return redact(documents, self.find, marker)
 
     def find(self, texts: pa.Array) -> list[list[Finding]]:
-        """The findings of each text."""
+        """The findings of each text.
+
+        Of overlapping candidates that are equally likely, the longer is taken, then the earlier, and
+        then that whose kind comes first in ``KINDS``.
+        """
         promising = dict(texts_matching(texts, PROMISING))
-        passed: dict[int, list[Finding]] = {row: [] for row in promising}
-        proposed = ((row, span) for row, text in promising.items() for span in proposed_spans(text))
-        for load in in_loads(proposed, lambda _: 1, _SCORED_AT_ONCE):
-            margins = self.trees.margins(np.array([features(promising[row], span) for row, span in load]))
-            for (row, span), probability in zip(load, sigmoid(np.polyval(self.scaling, margins)).tolist()):
-                if probability >= self.thresholds[span.kind]:
-                    passed[row].append(Finding(*span, False, probability))
-        return [_selected(promising[row], passed[row]) if row in passed else [] for row in range(len(texts))]
+        joined, passed = Texts(list(promising.values())), [[] for _ in promising]
+        found = propose(joined)
+        chances = self._probabilities(features(joined, found, self.context))
+        chosen = np.flatnonzero(chances >= np.array([self.thresholds[kind] for kind in KINDS])[found.kind])
+        owner = joined.starts.searchsorted(found.start[chosen], "right") - 1
+        places = (edge[chosen] - joined.starts[owner] for edge in (found.start, found.end))
+        columns = (column.tolist() for column in (owner, found.kind[chosen], *places, chances[chosen]))
+        for text, kind, start, end, chance in zip(*columns):
+            passed[text].append(Finding(KINDS[kind], start, end, False, chance))
+        selected = dict(zip(promising, map(_selected, promising.values(), passed)))
+        return [selected.get(row, []) for row in range(len(texts))]
+
+    def _probabilities(self, rows: np.ndarray) -> np.ndarray:
+        """A table of numbers has very many candidates but few different ones, and each is scored once."""
+        encoded = binary_array(rows.ravel(), np.arange(len(rows) + 1) * rows.shape[1]).dictionary_encode()
+        distinct = bytes_of(encoded.dictionary)[0].reshape(-1, rows.shape[1])
+        lots = np.array_split(distinct, len(distinct) // _SCORED_AT_ONCE + 1)
+        margins = np.concatenate([self.trees.margins(lot) for lot in lots])
+        return sigmoid(np.polyval(self.scaling, margins))[encoded.indices.to_numpy()]
 
 
 def learn_detector(
@@ -79,29 +100,32 @@ def learn_detector(
 ) -> Detector:
     """Learn from texts whose personal data is listed in ``spans``, such as ``planted_examples``.
 
-    A candidate is right if it equals a listed span in kind, start and end. A null text has no
-    candidates, and a null list no spans. Without candidates, only well-formed values are found.
+    Half of the texts teach which words stand near personal data. The trees learn from the others,
+    and so meet those weights as they will on new text. A candidate is right if it equals a listed
+    span in kind, start and end. A null text has no candidates, and a null list no spans. Without
+    candidates, only well-formed values are found.
     """
+    known = f"span.kind IN {KINDS} AND span.start >= 0 AND span.end <= length(text)"
+    spans = F.expr(f"nvl(filter(spans, span -> {known}), array()) AS spans")
+    texts = materialize(examples.select(whole_text().alias("text"), spans, F.xxhash64("text").alias("draw")))
+    teaches_words = F.getbit("draw", F.lit(32)) == 1
+    context = _learn_context(texts.where(teaches_words))
 
     def labelled(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            rows = [
-                (example["draw"], bytes(features(example["text"], span)), span._asdict() in example["spans"])
-                for example in batch.to_pylist()
-                for span in proposed_spans(example["text"])
-            ]
-            if rows:
-                yield pa.record_batch(list(zip(*rows)), ["draw", "features", "label"])
-
-    spans = F.expr("nvl(transform(spans, span -> struct(span.kind, span.start, span.end)), array()) AS spans")
-    texts = examples.select(whole_text().alias("text"), spans, F.xxhash64("text").alias("draw"))
-    candidates = texts.mapInArrow(labelled, "draw bigint, features binary, label boolean")
+        for rows, joined, found, truth in map(_annotated, text_slices(batches)):
+            described = [row.tobytes() for row in features(joined, found, context)]
+            labels = [span in truth for span in zip(found.kind, found.start, found.end)]
+            draws = rows["draw"].take(joined.starts.searchsorted(found.start, "right") - 1)
+            if labels:
+                yield pa.record_batch([draws, described, labels], ["draw", "features", "label"])
+
+    candidates = texts.where(~teaches_words).mapInArrow(labelled, "draw long, features binary, label boolean")
     sample = candidates.orderBy(*candidates.columns).limit(max_candidates).toArrow()
 
-    width = len(features("", Span(KINDS[0], 0, 0)))
+    width = features(Texts([]), propose(Texts([])), context).shape[1]
     rows = np.frombuffer(b"".join(sample["features"].to_pylist()), np.uint8).reshape(-1, width)
     labels, held_out = sample["label"].to_numpy(), sample["draw"].to_numpy() % CALIBRATION_FOLDS == 0
-    trees = boost(rows[~held_out], labels[~held_out])
+    trees = boost(rows[~held_out], labels[~held_out], depth=TREE_DEPTH)
     rows, labels = rows[held_out], labels[held_out]
     margins = trees.margins(rows)
     scaling = platt_scaling(margins, labels)
@@ -111,7 +135,28 @@ def learn_detector(
         kind: best_threshold(probabilities[own], labels[own], miss_cost) if labels[own].any() else np.inf
         for kind, own in zip(KINDS, rows.T == 1)
     }
-    return Detector(trees, scaling, thresholds)
+    return Detector(context, trees, scaling, thresholds)
+
+
+def _annotated(rows: pa.RecordBatch) -> tuple[pa.RecordBatch, Texts, Candidates, set[tuple[int, int, int]]]:
+    """Some examples with their joined texts, and the candidates and the listed spans in those."""
+    joined = Texts(rows["text"].to_pylist())
+    truth = {
+        (KINDS.index(span["kind"]), start + span["start"], start + span["end"])
+        for start, spans in zip(joined.starts.tolist(), rows["spans"].to_pylist())
+        for span in spans
+    }
+    return rows, joined, propose(joined), truth
+
+
+def _learn_context(texts: DataFrame) -> Context:
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for _, joined, found, truth in map(_annotated, text_slices(batches)):
+            yield pa.record_batch(Context.evidence(joined, found, truth))
+
+    evidence = texts.mapInArrow(count, "slot bigint, hit boolean")
+    counts = evidence.groupBy("slot").agg(F.count_if("hit"), F.count("*")).toArrow()
+    return Context.from_counts(*(column.to_numpy() for column in counts.columns))
 
 
 def _selected(text: str, passed: list[Finding]) -> list[Finding]:
@@ -119,7 +164,7 @@ def _selected(text: str, passed: list[Finding]) -> list[Finding]:
     certain = sorted((Finding(*span, True, 1.0) for span in certain_spans(text)), key=_start)
     reach = list(accumulate((found.end for found in certain), max, initial=0))
     taken: list[Finding] = []
-    for found in sorted(passed, key=lambda found: (-found.probability, found.start - found.end)):
+    for found in sorted(passed, key=_preference):
         place = bisect_left(taken, found.end, key=_start)
         if not place or taken[place - 1].end <= found.start:
             taken.insert(place, found)
@@ -127,5 +172,9 @@ def _selected(text: str, passed: list[Finding]) -> list[Finding]:
     return sorted(certain + added, key=lambda found: (KINDS.index(found.kind), found.start, found.end))
 
 
+def _preference(found: Finding) -> tuple:
+    return -found.probability, found.start - found.end, found.start, KINDS.index(found.kind)
+
+
 def _start(found: Finding) -> int:
     return found.start

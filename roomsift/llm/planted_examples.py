@@ -1,10 +1,12 @@
 """Annotated examples for a corpus that has none: made-up personal data and look-alikes in its own prose.
 
-Every value is drawn at random when it is needed and belongs to nobody.
+Every value is drawn at random when it is needed and belongs to nobody. The same formats are planted
+as personal data and as something else, so that only the words before them can tell which.
 """
 
 import re
 from collections.abc import Iterator
+from itertools import pairwise
 from random import Random
 
 import pyarrow as pa
@@ -14,8 +16,9 @@ from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from roomsift.llm.candidates import (
-    CUES,
+    DIGITS_OF_KIND,
     KINDS,
+    MOST_GROUPS,
     citizen_check_digit,
     digits_of,
     iban_remainder,
@@ -25,7 +28,7 @@ from roomsift.llm.documents import drawn
 from roomsift.llm.tasks import whole_text
 
 EXAMPLE_FIELDS = "text string, spans array<struct<kind: string, start: bigint, end: bigint>>"
-EXAMPLES = 6000
+EXAMPLES = 24_000
 
 # Formats of values. # is a digit, N one from 2, O an octet, H up to four hexadecimal digits, W a
 # word of the prose, T a top-level domain, and ? a check digit.
@@ -55,6 +58,19 @@ LOOK_ALIKES = (
     *("W at W.W", "W at W.T", "W@#.#.##", "W @ #.##", "AB## #### #### ####", "XY##########", "N####-####"),
 )
 
+# Words that may announce each kind, and last those that announce some other number.
+LEADS = {
+    "email": "mail email write contact correo courriel อีเมล",
+    "ip": "ip host client login server address",
+    "card": "card visa amex mastercard credit debit karte carte tarjeta บัตรเครดิต",
+    "phone": "tel phone telephone telefon teléfono call dial mobile cell fax whatsapp tél móvil โทร เบอร์",
+    "national_id": "ssn social citizen national passport taxpayer ประชาชน",
+    "iban": "iban account bank konto compte cuenta",
+    None: """order invoice version release build isbn issn ean serial tracking ref sku section total price
+             date time part model ticket patent item batch barcode population rechnung facture ราคา""",
+}
+_LINKS = (" ", " ", " ", ": ", ": ", ":", ". ", " #", " no. ", " is ", " number ", " number is ", " me on ")
+
 _PROSE_LENGTH = 120
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "th")
 
@@ -87,17 +103,39 @@ def example(prose: str, random: Random) -> tuple[str, list[tuple[str, int, int]]
     cut = random.randrange(len(words) + 1)
     text, spans = "".join(f"{word} " for word in words[:cut]), []
     for _ in range(random.choice([1, 1, 2])):
-        kind = random.choice([*KINDS, "phone", *[None] * 8])
-        if random.random() < 0.4:
-            cue = random.choice(CUES[KINDS.index(kind) if kind else -1].split("|"))
-            text += random.choice([cue, cue.title()]) + random.choice([" ", ": ", " no. ", " is "])
-        value = _filled(random.choice(FORMATS[kind] if kind else LOOK_ALIKES), kind, names, random)
+        lead, value, kind = _planted(names, random)
+        text += lead
         if kind:
             spans.append((kind, len(text), len(text) + len(value)))
         text += value + random.choice([" ", " ", " ", ". ", ", ", "\n", "! ", ") "])
     return (text + " ".join(words[cut:])).rstrip(), spans
 
 
+def _planted(names: list[str], random: Random) -> tuple[str, str, str | None]:
+    """The words before a value, the value, and its kind if it is personal data there."""
+    shape = random.choice([*KINDS, *DIGITS_OF_KIND, "phone", "phone", *[None] * 6])
+    has_any_grouping = shape in DIGITS_OF_KIND and random.random() < 0.5
+    pattern = _grouping(shape, random) if has_any_grouping else random.choice(FORMATS.get(shape, LOOK_ALIKES))
+    value = _filled(pattern, shape, names, random)
+    if random.random() < (0.2 if has_any_grouping else 0.5):
+        return "", value, None if has_any_grouping else shape
+    kind = shape if any(map(str.isalpha, value)) or random.random() < 0.6 else None
+    lead = random.choice([str.lower, str.title, str.upper])(random.choice(LEADS[kind].split()))
+    return lead + random.choice(_LINKS[:5] if ":" in value else _LINKS), value, kind
+
+
+def _grouping(kind: str, random: Random) -> str:
+    """As many digits as the kind has, in any groups."""
+    digits = random.choice("0N") + "#" * (random.choice(DIGITS_OF_KIND[kind]) - 2) + "#?"[kind != "phone"]
+    count = random.randrange(min(MOST_GROUPS, len(digits) // 2))
+    cuts = sorted(random.sample(range(2, len(digits) - 1), count))
+    first, *others = (digits[start:end] for start, end in pairwise([0, *cuts, len(digits)]))
+    separator = random.choice("   --./")
+    if others and kind == "phone" and len(first) <= 4 and random.random() < 0.4:
+        return random.choice(["({}) ", "({})", "{} ", "{}/"]).format(first) + separator.join(others)
+    return separator.join([first, *others])
+
+
 def _filled(pattern: str, kind: str | None, names: list[str], random: Random) -> str:
     draws = {
         "#": lambda: str(random.randrange(10)),

@@ -2,16 +2,19 @@
 
 import re
 import sys
+import time
+from itertools import permutations
 from random import Random
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from roomsift.llm import personal_data
 from roomsift.llm.boosting import best_threshold, boost, platt_scaling, sigmoid
-from roomsift.llm.candidates import PROMISING, certain_spans, proposed_spans
-from roomsift.llm.personal_data import learn_detector
+from roomsift.llm.candidates import KINDS, PROMISING, Texts, certain_spans, propose
+from roomsift.llm.personal_data import Finding, learn_detector
 from roomsift.llm.planted_examples import EXAMPLE_FIELDS, example, planted_examples
 from roomsift.llm.spans import texts_matching
 from tests.llm.corpus import corpus, given_documents, odd_documents, prose
@@ -54,6 +57,11 @@ def plain_spans(text):
     ]
 
 
+def proposed_spans(text):
+    joined = Texts([text])
+    return [(KINDS[kind], *(np.array(span) - joined.starts[0])) for kind, *span, _ in zip(*propose(joined))]
+
+
 @pytest.fixture(scope="module")
 def detector(spark):
     return learn_detector(planted_examples(corpus(spark, given_documents() + odd_documents())))
@@ -112,6 +120,59 @@ def test_held_out_precision_and_recall(detector):
     assert len(by_trees & planted) > 0.97 * len(by_trees)
 
 
+@pytest.mark.parametrize(
+    ("lead", "kind", "value"),
+    [("phone:", "phone", "9876543210"), ("Tel:", "phone", "030 901820"), ("SSN", "national_id", "123456789")],
+)
+def test_the_words_before_a_number_decide_on_it(detector, lead, kind, value):
+    taken, *left = detector.find(pa.array(f"{words} {value}" for words in (lead, "ISBN", "Invoice no.")))
+    assert [span[:2] for span in taken] == [(kind, len(lead) + 1)] and left == [[], []]
+
+
+def test_formats_held_out_from_training_are_told_by_learnt_words(spark):
+    formats = ["### ######", "#### ### ###", "(##) #### ####", "##-###-###", "#####-#####", "###.##.##.##"]
+    formats += ["## #### ####", "####/## ## ##", "########"]
+    shapes = "|".join(re.escape(shape).replace(r"\#", r"\d") for shape in formats)
+    examples = planted_examples(corpus(spark, [])).where(~F.col("text").rlike(rf"(?<!\d)({shapes})(?!\d)"))
+    # Only the annotations say that this invented word announces a phone number.
+    learnt = learn_detector(examples.withColumn("text", F.regexp_replace("text", "(?i)fax", "zug")))
+    random = Random(1)
+    values = [re.sub("#", lambda _: str(random.randrange(10)), shape) for shape in formats * 20]
+
+    def taken(*leads):
+        texts = [f"{prose(n, 5)} {random.choice(leads)} {it} {prose(-n, 3)}" for n, it in enumerate(values)]
+        found = zip(texts, values, learnt.find(pa.array(texts)))
+        return [text[it.start : it.end] == value for text, value, spans in found for it in spans]
+
+    announced = taken("Phone:", "zug", "call us at", "Mobile no.")
+    others = taken("ISBN", "order", "Ref:", "and")
+    assert sum(announced) >= 0.9 * len(values) and sum(announced) >= 0.9 * len(announced + others)
+
+
+def test_a_table_of_numbers_is_scored_on_arrays(detector):
+    table, started = " ".join(map(str, Random(1).choices(range(100, 1000), k=25_000))), time.process_time()
+    assert detector.find(pa.array([table])) == [[]]
+    assert time.process_time() - started < 1
+
+
+def test_ties_between_overlapping_spans_go_to_the_longer_the_earlier_and_the_first_kind():
+    spans = [("phone", 0, 5), ("card", 2, 9), ("phone", 2, 9), ("email", 3, 10), ("iban", 9, 12)]
+    for order in permutations(Finding(*span, False, 0.5) for span in spans):
+        assert [found[:3] for found in personal_data._selected("", order)] == [spans[1], spans[4]]
+
+
+def test_a_tree_makes_the_split_that_trying_all_would():
+    def gain(split):
+        left = rows[:, split[0]] <= split[1]
+        return sum((labels[side] - 0.5).sum() ** 2 / (side.sum() / 4 + 1) for side in (left, ~left))
+
+    for random in map(np.random.default_rng, range(10)):
+        rows, labels = random.integers(0, 8, (200, 3)), random.random(200) < 0.5
+        tree = boost(rows, labels, trees=1, depth=1)
+        best = max(gain((feature, threshold)) for feature in range(3) for threshold in range(8))
+        assert gain((tree.features[0, 0], tree.thresholds[0, 0])) == pytest.approx(best)
+
+
 def test_long_runs_take_linear_time(detector):
     texts = [unit * 200_000 for unit in ("7", "a", "a@", "@a", ":", "+1", "A1")]
     assert detector.find(pa.array(texts)) == [[]] * len(texts)

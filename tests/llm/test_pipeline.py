@@ -86,6 +86,8 @@ def test_a_stopped_run_goes_on_after_its_last_complete_stage(spark, data_dir, tm
         pieces = corpus_pipeline.run_to_folder(spark, data_dir, str(tmp_path))
     assert values(pieces.where("start = 0"), "doc_id") == [1, 6, 7]
     assert "benchmark_decontamination: 3 rows" in caplog.text
+    with pytest.raises(ValueError, match="other input files"):
+        corpus_pipeline.run_to_folder(spark, data_folder(spark, tmp_path / "other", []), str(tmp_path))
 
 
 @pytest.mark.parametrize("documents", [odd_documents, list])
