@@ -2,7 +2,8 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the data folder. All
 but the last return the columns that they were given, extra ones included, and an empty table gives
-an empty result. Rows with a null id or language are treated like any other.
+an empty result. Rows with a null id or language are treated like any other. Every stage reads a
+text whole, however long it is.
 """
 
 import argparse
@@ -14,25 +15,30 @@ from pyspark.sql import DataFrame, SparkSession
 
 from roomsift.llm.contamination import drop_contaminated
 from roomsift.llm.documents import read_corpus_table
+from roomsift.llm.job_chain import JobChain
 from roomsift.llm.language import keep_known_languages, learn_prototypes
 from roomsift.llm.near_copies import drop_near_copies
 from roomsift.llm.packing import pack_documents, pieces_of
 from roomsift.llm.secret_scan import redact_secrets
 from roomsift.operators.groups import spread
 from roomsift.session import build_session
-from roomsift.sources.scratch import materialize, short_lived_scratch
+from roomsift.sources.journal import Journal
+from roomsift.sources.scratch import short_lived_scratch
 from roomsift.sources.sinks import write_once
 
 log = logging.getLogger("roomsift.llm.pipeline")
 
 
 def identify_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop texts that are null, have no letter, or resemble none of the languages named in ``lang``."""
+    """Drop texts of any length that are null, have no letter, or resemble no language named in ``lang``."""
     return keep_known_languages(docs, learn_prototypes(docs))
 
 
 def remove_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Keep the row with the least id of each group of copies, and only one of repeated rows."""
+    """Keep the row with the least id of each group of copies, and only one of repeated rows.
+
+    Null and empty texts are one group. A very long text has one fingerprint, like any other.
+    """
     return drop_near_copies(docs)
 
 
@@ -47,7 +53,10 @@ def scan_for_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def pack(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """One row for every piece of a document, with its token ids and its place in a sequence."""
+    """One row for every piece of a document, with its token ids and its place in a sequence.
+
+    A null or empty text is just the end id. A very long one fills as many sequences as it needs.
+    """
     return pieces_of(pack_documents(docs))
 
 
@@ -61,19 +70,24 @@ STAGES = [
 
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """Apply the stages to the folder's ``documents``, storing each result in the shared folder."""
-    docs = read_corpus_table(spark, sf_dir)
+    """Apply the stages to the folder's ``documents``, keeping the latest result in the shared folder."""
+    docs, chain = read_corpus_table(spark, sf_dir), JobChain(spark)
     for _, stage in STAGES:
-        docs = materialize(stage(spark, spread(docs), sf_dir))
+        docs = chain.store(stage(spark, spread(docs), sf_dir))
     return docs
 
 
 def run_to_folder(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFrame:
     """As ``run``, but each result is kept in ``output_dir`` under its stage's name, and its rows are logged.
 
-    Called again after a stop, it goes on with the first stage that has no complete result. Other
-    documents therefore need another output folder.
+    Called again after a stop, it goes on with the first stage that has no complete result. It
+    refuses to do so if the input files have changed since the first call.
     """
+    inputs, mark = Journal(spark, f"{output_dir}/_inputs"), _input_mark(spark, sf_dir)
+    if not inputs.count():
+        inputs.append(mark=mark)
+    if inputs.last()["mark"] != mark:
+        raise ValueError(f"{output_dir} was made from other input files; use a new output folder")
     docs = read_corpus_table(spark, sf_dir)
     for name, stage in STAGES:
         with short_lived_scratch():
@@ -82,6 +96,13 @@ def run_to_folder(spark: SparkSession, sf_dir: str, output_dir: str) -> DataFram
     return docs
 
 
+def _input_mark(spark: SparkSession, sf_dir: str) -> int:
+    """A checksum of the names, sizes and dates of the input files."""
+    tables = [f"{sf_dir}/{name}.parquet" for name in ("documents", "benchmark")]
+    files = spark.read.load(tables, "binaryFile", recursiveFileLookup=True)
+    return files.selectExpr("bit_xor(xxhash64(path, length, modificationTime))").first()[0]
+
+
 def main(argv: Sequence[str] | None = None) -> None:
     """Prepare a corpus for training, or go on with a preparation that was stopped."""
     parser = argparse.ArgumentParser(prog="corpus_pipeline", description=main.__doc__)
