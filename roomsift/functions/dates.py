@@ -74,8 +74,3 @@ def duration_text(seconds: Column) -> Column:
     """Seconds as H:MM:SS. Hours do not wrap at 24."""
     hours, minutes = F.floor(seconds / 3600), F.floor(seconds / 60) % 60
     return F.format_string("%d:%02d:%02d", hours, minutes, seconds % 60)
-
-
-def as_instant(clock: Column) -> Column:
-    """A clock reading as an instant, to the second. Watermarks accept nothing else."""
-    return F.timestamp_seconds(seconds_between(F.expr("TIMESTAMP_NTZ '1970-01-01'"), clock))

@@ -11,6 +11,7 @@ from collections.abc import Mapping, Sequence
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from roomsift.functions.columns import with_computed_once
 from roomsift.operators.joins import lookup
 
 # Each name uses the widest tile that it is sure to cover. Texts are cut only to widths in use.
@@ -21,6 +22,8 @@ TILE_WIDTHS = (6, 4, 2, 1)
 SHORT_TILE = 2
 _MARKS = 1 << 16
 
+_BYTE_ORDER_MARK = "X'0000FEFF'"
+
 
 def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
     """Join ``texts`` (unique ``row_id``, ``text``) to the rows of ``names`` whose ``name`` they contain.
@@ -43,11 +46,14 @@ def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("row_id")
         .agg(F.expr("collect_list(struct(tile_start - lead AS start, length)) AS spans"))
     )
-    pieces = "array_distinct(transform(spans, span -> substr(text, span.start, span.length)))"
+    # With four bytes to every character, a span is cut out without walking the text up to it.
+    wide = with_computed_once(texts.join(spans, "row_id"), wide=F.encode("text", "UTF-32"))
+    piece = "struct(substr(wide, 4 * span.start - 3, 4 * span.length) AS piece, span.start AS found_at)"
+    firsts = "filter(pieces, (it, n) -> NOT (it.piece <=> get(pieces, n - 1).piece))"
     candidates = (
-        texts.join(spans, "row_id")
-        .selectExpr("* EXCEPT (spans)", f"explode({pieces}) AS name")
-        .selectExpr("* EXCEPT (text)", "instr(text, name) AS found_at")
+        with_computed_once(wide, pieces=F.expr(f"sort_array(transform(spans, span -> {piece}))"))
+        .selectExpr("* EXCEPT (text, spans, wide, pieces)", f"inline({firsts})")
+        .selectExpr("* EXCEPT (piece)", f"decode({_BYTE_ORDER_MARK} || piece, 'UTF-32') AS name")
     )
     return lookup(candidates, names, ["name"])
 

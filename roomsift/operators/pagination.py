@@ -77,12 +77,15 @@ def _walks(runs: DataFrame, search_pages: DataFrame, page_cap: int) -> DataFrame
     """The ``path`` of fetch ids of each walk whose first page is stored.
 
     Every page that leads on holds the path that follows it, and joining a path to the one at its
-    end adds up their lengths. So fifty hops take thirteen joins, all keyed by a fetch id.
+    end adds up their lengths. So fifty hops take thirteen joins, all keyed by a fetch id, and
+    fewer if all paths have come to their end before.
     """
     steps = materialize(_first_steps(runs, search_pages))
     paths, length, hops = steps.where("origin IS NOT NULL").select("origin", "path"), 1, page_cap - 1
     while length * GROWTH < hops:
         paths, length = materialize(_extended(paths, paths, GROWTH - 1)), length * GROWTH
+        if paths.where(f"size(path) = {length}").isEmpty():
+            hops = length
     starts = steps.where("origin IS NULL").select(*WALK, "path")
     dealt_out = starts.repartition(runs.sparkSession.sparkContext.defaultParallelism, *WALK)
     walks = _extended(dealt_out, paths, math.ceil(hops / length))

@@ -84,10 +84,11 @@ def read_overrides(spark: SparkSession, path: str | None) -> tuple[str, ...]:
 def _collect_terms(cells: DataFrame) -> list[Row]:
     terms = cells.coalesce(1).distinct()
     limit = int(cells.sparkSession.conf.get(MAX_BYTES_SETTING, str(DEFAULT_MAX_BYTES)))
-    size = terms.selectExpr("nvl(sum(octet_length(term)), 0)").collect()[0][0]
+    held = "nvl(sum(octet_length(term)), 0)"
+    [(size, rows)] = terms.selectExpr(held, f"if({held} > {limit}, NULL, collect_list(struct(*)))").collect()
     if size > limit:
         raise ValueError(f"the distinct terms have {size} bytes; raise {MAX_BYTES_SETTING} from {limit}")
-    return sorted(terms.collect())
+    return sorted(rows)
 
 
 def _csv_path(spark: SparkSession, data_dir: str, rule_csv: str | None) -> str | None:

@@ -1,6 +1,7 @@
 """Connected components, finding names in texts, and room facts in ads. All names are made up."""
 
 import re
+import time
 from random import Random
 from statistics import mean
 
@@ -61,6 +62,14 @@ def test_mentions_match_trying_every_name(spark):
     assert_same_rows(found.select("row_id", "name", "found_at").collect(), expected)
 
 
+def test_mentions_in_a_megabyte_of_text_take_seconds(spark):
+    text, started = "ห้อง near elm " * 70_000 + "\ufeffoak", time.monotonic()
+    names = spark.createDataFrame(zip(["near elm", "elm ห้อง", "\ufeffoak", "near oak"]), "name string")
+    found = find_mentions(spark.createDataFrame([(1, text)], "row_id long, text string"), names)
+    assert values(found, "found_at", "name") == [(6, "near elm"), (11, "elm ห้อง"), (980_001, "\ufeffoak")]
+    assert time.monotonic() - started < 30
+
+
 def test_one_very_short_name_does_not_turn_every_character_into_a_row(spark, monkeypatch):
     cut, made = mentions.text_tiles, []
     monkeypatch.setattr(mentions, "text_tiles", lambda *args: made.append(cut(*args)) or made[-1])
