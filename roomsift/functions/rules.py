@@ -1,4 +1,4 @@
-"""The hand-kept lists that tell agents from owners, as column expressions."""
+"""The hand-kept lists that tell brokers from owners, as column expressions."""
 
 from collections.abc import Collection
 from dataclasses import dataclass, fields
@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from roomsift.functions.text import contains_any, first_tier_hit, lowercase_is_any, name_form, phrase_form
 
-# Invitations to other brokers. They mark an agent even in a text that claims to be the owner's.
+# Invitations to other brokers. They mark a broker even in a text that claims to be the owner's.
 FEED_OVERRIDES = ("welcome agent", "agent welcome", "welcome co agent", "welcome, agent")
 SINGLE_OVERRIDE = ("co agent welcome",)
 
@@ -23,48 +23,48 @@ class Rules:
     agent_phrase: tuple[str, ...] = ()
     profile_phrase: tuple[str, ...] = ()
 
-    def is_agent_name(self, column: str) -> Column:
-        """Whether the name is a listed agent's, in any case. Spaces count."""
+    def is_broker_name(self, column: str) -> Column:
+        """Whether the name is a listed broker's, in any case. Spaces count."""
         return lowercase_is_any(column, self.agent_name)
 
-    def has_agent_fragment(self, column: str) -> Column:
+    def has_broker_fragment(self, column: str) -> Column:
         """Whether the name contains a listed fragment, ignoring case and spaces."""
         fragments = {term.replace(" ", "") for term in self.name_fragment}
         return contains_any(name_form(column), fragments)
 
     def is_listed(self, column: str) -> Column:
         """Whether either name test lists the name. False for null."""
-        return self.is_agent_name(column) | self.has_agent_fragment(column)
+        return self.is_broker_name(column) | self.has_broker_fragment(column)
 
     def listed_by(self, column: str) -> Column:
         """The test that lists the name, "name" or "fragment", or null."""
-        return F.when(self.is_agent_name(column), "name").when(self.has_agent_fragment(column), "fragment")
+        return F.when(self.is_broker_name(column), "name").when(self.has_broker_fragment(column), "fragment")
 
     def blocks_post(self) -> Column:
         """Whether a post's ``shared_author`` or ``author`` is listed."""
         return self.is_listed("shared_author") | self.is_listed("author")
 
     def offer_status(self, text: Column | str, overrides: Collection[str] = FEED_OVERRIDES) -> Column:
-        """One of "agent", "owner" and "not sure". Overrides beat owner phrases, which beat agent phrases."""
+        """One of "agent", "owner" and "not sure". Overrides beat owner phrases, which beat broker phrases."""
         return self._status(text, overrides, self.agent_phrase)
 
     def is_owner_title(self, title: Column | str) -> Column:
         """Whether a listing's title contains an owner phrase as written, without lowercasing."""
         return contains_any(title, self.owner_phrase)
 
-    def is_agent_text(self, text: Column | str) -> Column:
-        """Whether a listing's text reads like an agent's."""
+    def is_broker_text(self, text: Column | str) -> Column:
+        """Whether a listing's text reads like a broker's."""
         return self._status(text, SINGLE_OVERRIDE, self.agent_phrase) == "agent"
 
-    def is_agent_profile(self, text: Column | str) -> Column:
-        """Whether a member's profile reads like an agent's."""
+    def is_broker_profile(self, text: Column | str) -> Column:
+        """Whether a member's profile reads like a broker's."""
         return self._status(text, SINGLE_OVERRIDE, self.profile_phrase) == "agent"
 
-    def _status(self, text: Column | str, overrides: Collection[str], agent_terms: Collection[str]) -> Column:
+    def _status(self, text: Column | str, overrides: Collection[str], last_tier: Collection[str]) -> Column:
         tiers = [
             ("agent", [phrase.lower() for phrase in overrides]),
             ("owner", self.owner_phrase),
-            ("agent", agent_terms),
+            ("agent", last_tier),
         ]
         return F.coalesce(first_tier_hit(phrase_form(text), tiers), F.lit("not sure"))
 

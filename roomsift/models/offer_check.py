@@ -1,4 +1,4 @@
-"""A second opinion on offers: is the poster the owner or an agent, and what is the chat id?
+"""A second opinion on offers: is the poster the owner or a broker, and what is the chat id?
 
 Both ways of answering take distinct texts as (digest, content) and give rows of ``ANSWER``.
 """

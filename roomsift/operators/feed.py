@@ -75,7 +75,7 @@ def with_block_reason(posts: DataFrame, rules: Rules) -> DataFrame:
 
 
 def screen(sightings: DataFrame, rules: Rules) -> DataFrame:
-    """The sightings that count: read without an error, and by no known agent."""
+    """The sightings that count: read without an error, and by no known broker."""
     return sightings.where(F.isnull("error") & ~rules.blocks_post())
 
 

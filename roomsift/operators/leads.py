@@ -84,10 +84,10 @@ def _with_contacts(leads: DataFrame) -> DataFrame:
     return leads.withColumns({"phones": phones("content"), "line_ids": line_ids("content")}).drop("content")
 
 
-def unlisted_agents(posts: DataFrame, posters: DataFrame, rules: Rules) -> DataFrame:
-    """The names that behave like agents in the groups or on the portal but are on no list yet.
+def unlisted_brokers(posts: DataFrame, posters: DataFrame, rules: Rules) -> DataFrame:
+    """The names that behave like brokers in the groups or on the portal but are on no list yet.
 
-    Each comes with the evidence for and against: its distinct agent and owner offers, and the
+    Each comes with the evidence for and against: its distinct broker and owner offers, and the
     portal runs that suspected it.
     """
     labelled = offers(posts).select(

@@ -1,4 +1,4 @@
-"""Portal listings: room records, numbers, and the checks that reject agents."""
+"""Portal listings: room records, numbers, and the checks that reject brokers."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -83,7 +83,7 @@ def with_profile(listings: DataFrame, profiles: DataFrame, rules: Rules) -> Data
         "run_id",
         "profile_id",
         *FETCH_ORDER,
-        rules.is_agent_profile("profile_text").alias("agent_profile"),
+        rules.is_broker_profile("profile_text").alias("agent_profile"),
     )
     latest = latest_fetches(judged, "profile_id").drop(*FETCH_ORDER)
     keyed = listings.withColumn("profile_id", profile_id_in_onclick("onclick"))
@@ -104,9 +104,9 @@ def screen_listings(details: DataFrame, profiles: DataFrame, rules: Rules) -> Da
     verdict = (
         F.when(F.expr("NOT has_detail"), "no_detail")
         .when(rules.is_owner_title("title"), "kept_by_title")
-        .when(rules.is_agent_name("owner"), "rejected_name")
-        .when(rules.has_agent_fragment("owner"), "rejected_fragment")
-        .when(rules.is_agent_text("content"), "rejected_text")
+        .when(rules.is_broker_name("owner"), "rejected_name")
+        .when(rules.has_broker_fragment("owner"), "rejected_fragment")
+        .when(rules.is_broker_text("content"), "rejected_text")
     )
     pages = latest_fetches(details.withColumn("outcome", verdict))
     return with_profile(pages, profiles, rules).withColumn(

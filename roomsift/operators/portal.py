@@ -57,7 +57,7 @@ class Crawls:
         return screen_listings(self.details, self.profiles, rules)
 
     def kept(self, rules: Rules) -> DataFrame:
-        """The listings that pass the agent checks and name their poster."""
+        """The listings that pass the broker checks and name their poster."""
         return self.screened(rules).where(F.col("outcome").isin(*KEPT) & F.isnotnull("owner"))
 
 
@@ -74,7 +74,7 @@ def classify_rooms(rooms: DataFrame, threshold: int = LISTING_THRESHOLD) -> Data
 
 
 def classify_listings(crawls: Crawls, rules: Rules, threshold: int = LISTING_THRESHOLD) -> DataFrame:
-    """The visited listings that pass the agent checks, once per run, with their ``owner_class``.
+    """The visited listings that pass the broker checks, once per run, with their ``owner_class``.
 
     A poster left with ``threshold`` or more rooms in a run is an "expected_agent". Every visit
     counts as a room, so ``listing_count`` sums the ``visits`` of the poster's listings.

@@ -23,7 +23,7 @@ def term_hits(terms: DataFrame, rules: Rules, posts: DataFrame, profiles: DataFr
         sharer_form=name_form("shared_author"),
         wording=F.when(F.expr(f"post_link IS NOT NULL AND {IS_OFFER}"), phrase_form("content")),
     )
-    names = [F.when(rules.is_agent_name(name), F.lower(name)) for name in ("author", "shared_author")]
+    names = [F.when(rules.is_broker_name(name), F.lower(name)) for name in ("author", "shared_author")]
     post_hits = _count_hits(
         post_forms,
         agent_name=F.array_distinct(F.array_compact(F.array(*names))),

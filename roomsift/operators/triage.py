@@ -1,4 +1,4 @@
-"""Post triage: seekers apart from offers, and owners' offers apart from agents'.
+"""Post triage: seekers apart from offers, and owners' offers apart from brokers'.
 
 A short post is taken for a room seeker's. A long one is an offer, and its writer a "renter".
 """
@@ -58,7 +58,7 @@ def triage(posts: DataFrame, rules: Rules, overrides: Collection[str] = FEED_OVE
 
 
 def agent_authors(labelled: DataFrame, within: Sequence[str] = ()) -> DataFrame:
-    """Agents' offers counted per author, most first: the candidates for the blocklist."""
+    """Brokers' offers counted per author, most first: the candidates for the blocklist."""
     return (
         labelled.where("status = 'agent' AND author IS NOT NULL")
         .groupBy(*within, "author")

@@ -97,7 +97,7 @@ def rent_estimate_model(
 def language_model_post_check(
     spark: SparkSession, data_dir: str, output_dir: str | None = None, *, model: str | None = None
 ) -> DataFrame:
-    """Each offer's status, owner or agent, and its chat id according to a model; null if it gave none.
+    """Each offer's status, owner or broker, and its chat id according to a model; null if it gave none.
 
     ``model`` names a function, as "module:function", that turns a list of prompts into replies.
     Without one, no language model is asked: a word-count model learnt from ``review_label`` stands

@@ -104,7 +104,7 @@ def feed_gate(
     stale_tolerance: int = STALE_TOLERANCE,
     spaced_days: bool = False,
 ) -> DataFrame:
-    """Turn sightings into accepted posts: no known agents, no repeats, and no old or overlong feeds."""
+    """Turn sightings into accepted posts: no known brokers, no repeats, and no old or overlong feeds."""
     limits = GateLimits(post_cap, days_limit, stale_tolerance)
     sightings = _with_labels(read_table(spark, data_dir, "feed_sightings"), spaced_days)
     return store(gate(sightings, read_rules(spark, data_dir), limits), output_dir, "accepted_posts")
@@ -163,7 +163,7 @@ def post_date_normalize(
 
 
 def author_sharer_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether, and why, each sighting's author or shared author is a known agent."""
+    """Whether, and why, each sighting's author or shared author is a known broker."""
     sightings = read_table(spark, data_dir, "feed_sightings")
     screened = with_block_reason(sightings, read_rules(spark, data_dir))
     return screened.select(*SIGHTING, "blocked", "blocked_field", "blocked_by").distinct()

@@ -11,7 +11,7 @@ from roomsift.operators.leads import (
     owner_rooms,
     portal_leads,
     poster_rings,
-    unlisted_agents,
+    unlisted_brokers,
 )
 from roomsift.operators.offer_records import known_condos, with_room_facts
 from roomsift.operators.portal import classify_listings, poster_counts
@@ -34,10 +34,10 @@ def contact_rings(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def blocklist_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Names to consider for the rule sheet: agent authors and suspected agents it does not list."""
+    """Names to consider for the rule sheet: broker authors and suspected brokers it does not list."""
     rules = read_portal_rules(spark, data_dir)
     posters = poster_counts(classify_listings(read_crawls(spark, data_dir), rules))
-    return unlisted_agents(read_table(spark, data_dir, "saved_posts"), posters, rules)
+    return unlisted_brokers(read_table(spark, data_dir, "saved_posts"), posters, rules)
 
 
 def owner_leads(spark: SparkSession, data_dir: str, output_dir: str | None = None) -> DataFrame:

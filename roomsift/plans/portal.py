@@ -46,7 +46,7 @@ def owner_listings(
     page_cap: int = PAGE_CAP,
     listing_threshold: int = LISTING_THRESHOLD,
 ) -> DataFrame:
-    """Find the rooms that owners let: walk the searches, reject agents, suspect frequent posters."""
+    """Find the rooms that owners let: walk the searches, reject brokers, suspect frequent posters."""
     output_dir = output_dir or scratch_folder(spark)
     visits = visited_rooms(read_crawls(spark, data_dir, page_cap), read_portal_rules(spark, data_dir))
     rooms = store(classify_rooms(materialize(visits), listing_threshold), output_dir, "rooms")

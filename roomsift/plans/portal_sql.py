@@ -4,8 +4,8 @@ from roomsift.plans.rules_sql import SINGLE_OVERRIDE, any_term, listed_by, statu
 
 VISIT = "run_id, start_no, hop, link_no"
 OWNER_TITLE = any_term("owner_phrase", "contains(title, term)")
-AGENT_TEXT = f"({status('content', SINGLE_OVERRIDE)} = 'agent')"
-AGENT_PROFILE = f"({status('profile_text', SINGLE_OVERRIDE, 'profile_phrase')} = 'agent')"
+BROKER_TEXT = f"({status('content', SINGLE_OVERRIDE)} = 'agent')"
+BROKER_PROFILE = f"({status('profile_text', SINGLE_OVERRIDE, 'profile_phrase')} = 'agent')"
 PRICE = r"regexp_replace(price_text, '[^\p{Nd}-]', '', 'g')"
 PROFILE_ID = r"nullif(regexp_extract(onclick, 'gotoReviewpage\(''([0-9]+)''\)', 1), '')"
 PROFILE_URL = "'https://portal.example/profile/' || profile_id || '/member_info.html'"
@@ -100,7 +100,7 @@ WHERE has_detail
 """
 
 PROFILED_LISTINGS_SQL = f"""
-SELECT l.*, p.run_id IS NOT NULL AS profile_found, {AGENT_PROFILE} AS agent_profile
+SELECT l.*, p.run_id IS NOT NULL AS profile_found, {BROKER_PROFILE} AS agent_profile
 FROM (SELECT *, {PROFILE_ID} AS profile_id FROM ({LISTING_PAGES_SQL}) WHERE has_detail) l
 LEFT JOIN ({latest("member_profiles", "run_id, profile_id")}) p
   ON p.run_id = l.run_id AND p.profile_id = l.profile_id
@@ -110,7 +110,7 @@ LISTING_OUTCOMES_SQL = f"""
 SELECT run_id, url, fetch_id, owner,
        CASE WHEN {OWNER_TITLE} THEN 'kept_by_title'
             WHEN name_test IS NOT NULL THEN 'rejected_' || name_test
-            WHEN {AGENT_TEXT} THEN 'rejected_text'
+            WHEN {BROKER_TEXT} THEN 'rejected_text'
             WHEN agent_profile THEN 'rejected_profile'
             ELSE 'kept' END AS outcome
 FROM (SELECT *, {listed_by("owner")} AS name_test FROM ({PROFILED_LISTINGS_SQL}))

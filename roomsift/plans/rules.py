@@ -40,7 +40,7 @@ def rule_term_hits(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def listed_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Listed agents who slip past the blocklist under a retyped name, in the groups and on the portal."""
+    """Listed brokers who slip past the blocklist under a retyped name, in the groups and on the portal."""
     post_names = ("explode(array(author, shared_author)) AS name", "post_link AS link")
     uses = (
         read_table(spark, data_dir, "feed_sightings")
@@ -53,7 +53,7 @@ def listed_name_lookalikes(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def phrase_candidates(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Owner and agent phrases that reviewed offers suggest, with the undecided offers each would settle."""
+    """Owner and broker phrases that reviewed offers suggest, with the undecided offers each would settle."""
     return telling_phrases(read_table(spark, data_dir, "saved_posts"), read_rules(spark, data_dir))
 
 

@@ -82,7 +82,7 @@ def segment_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def ranked_preview(spark: SparkSession, data_dir: str, *, rows: int = 5) -> DataFrame:
-    """The top of the list of agent authors."""
+    """The top of the list of broker authors."""
     posts = read_table(spark, data_dir, "saved_posts")
     return agent_authors(triage(posts, read_rules(spark, data_dir))).limit(rows)
 
@@ -93,14 +93,14 @@ def result_export(spark: SparkSession, data_dir: str, output_dir: str | None = N
 
 
 def name_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The saved posts whose author is not on the list of agents' names."""
-    listed = read_rules(spark, data_dir).is_agent_name("author")
+    """The saved posts whose author is not on the list of brokers' names."""
+    listed = read_rules(spark, data_dir).is_broker_name("author")
     return read_table(spark, data_dir, "saved_posts").where(~listed).select("row_id", "author")
 
 
 def fragment_blocklist(spark: SparkSession, data_dir: str) -> DataFrame:
     """The saved posts whose author's name contains no listed fragment."""
-    listed = read_rules(spark, data_dir).has_agent_fragment("author")
+    listed = read_rules(spark, data_dir).has_broker_fragment("author")
     return read_table(spark, data_dir, "saved_posts").where(~listed).select("row_id", "author")
 
 
@@ -167,21 +167,23 @@ def image_url_filter(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def title_owner_override(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetched listing's title spares it the agent checks."""
+    """Whether each fetched listing's title spares it the broker checks."""
     spared = read_rules(spark, data_dir).is_owner_title("title")
     listings = read_table(spark, data_dir, "listing_details").where("has_detail")
     return listings.select("fetch_id", "title", spared.alias("owner_title"))
 
 
 def agent_text_flags(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Whether each fetched listing text and each profile text reads like an agent's."""
+    """Whether each fetched listing text and each profile text reads like a broker's."""
     rules = read_portal_rules(spark, data_dir)
     listings = read_table(spark, data_dir, "listing_details").where("has_detail")
     profiles = read_table(spark, data_dir, "member_profiles")
     return listings.select(
-        "fetch_id", *named(kind="'detail'", is_agent=rules.is_agent_text("content"))
+        "fetch_id", *named(kind="'detail'", is_agent=rules.is_broker_text("content"))
     ).unionByName(
-        profiles.select("fetch_id", *named(kind="'profile'", is_agent=rules.is_agent_profile("profile_text")))
+        profiles.select(
+            "fetch_id", *named(kind="'profile'", is_agent=rules.is_broker_profile("profile_text"))
+        )
     )
 
 
@@ -201,7 +203,7 @@ def profile_join(spark: SparkSession, data_dir: str) -> DataFrame:
 def owner_frequency_split(
     spark: SparkSession, data_dir: str, *, listing_threshold: int = LISTING_THRESHOLD
 ) -> DataFrame:
-    """Every listing that survives the agent checks, with its visits and its poster's class."""
+    """Every listing that survives the broker checks, with its visits and its poster's class."""
     rules = read_portal_rules(spark, data_dir)
     classified = classify_listings(read_crawls(spark, data_dir), rules, listing_threshold)
     return classified.select(*LISTING, "owner", "visits", "listing_count", "owner_class")

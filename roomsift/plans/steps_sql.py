@@ -36,7 +36,7 @@ LEFT JOIN ({triage_sql.TRIAGED_POSTS_SQL}) USING (segment)
 GROUP BY segment
 """
 
-TOP_AGENT_AUTHORS_SQL = f"{triage_sql.AGENT_AUTHOR_COUNTS_SQL} LIMIT 5"
+TOP_BROKER_AUTHORS_SQL = f"{triage_sql.BROKER_AUTHOR_COUNTS_SQL} LIMIT 5"
 
 CSV_EXPORT_SQL = f"""
 SELECT row_id, run_id, nullif(date, '') AS date, nullif(author, '') AS author,
@@ -94,10 +94,10 @@ OWNER_TITLES_SQL = f"""
 SELECT fetch_id, title, {portal_sql.OWNER_TITLE} AS owner_title FROM listing_details WHERE has_detail
 """
 
-AGENT_TEXTS_SQL = f"""
-SELECT fetch_id, 'detail' AS kind, {portal_sql.AGENT_TEXT} AS is_agent FROM listing_details WHERE has_detail
+BROKER_TEXTS_SQL = f"""
+SELECT fetch_id, 'detail' AS kind, {portal_sql.BROKER_TEXT} AS is_agent FROM listing_details WHERE has_detail
 UNION ALL
-SELECT fetch_id, 'profile', {portal_sql.AGENT_PROFILE} FROM member_profiles
+SELECT fetch_id, 'profile', {portal_sql.BROKER_PROFILE} FROM member_profiles
 """
 
 LISTING_PROFILES_SQL = f"""

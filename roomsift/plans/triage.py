@@ -84,12 +84,12 @@ def triage_counts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def offer_status_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    """How many offers come from owners, agents or neither, and from how many authors."""
+    """How many offers come from owners, brokers or neither, and from how many authors."""
     return status_summary(read_table(spark, data_dir, "saved_posts"), read_rules(spark, data_dir))
 
 
 def agent_author_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The authors of offers that read like an agent's, with the most offers first."""
+    """The authors of offers that read like a broker's, with the most offers first."""
     posts = read_table(spark, data_dir, "saved_posts")
     return agent_authors(triage(posts, read_rules(spark, data_dir)))
 

@@ -72,7 +72,7 @@ WHERE segment = 'renter'
 GROUP BY status
 """
 
-AGENT_AUTHOR_COUNTS_SQL = f"""
+BROKER_AUTHOR_COUNTS_SQL = f"""
 SELECT author, count(*) AS count
 FROM ({TRIAGED_POSTS_SQL})
 WHERE status = 'agent' AND author IS NOT NULL

@@ -10,7 +10,7 @@ POST_CAP = 100
 DAYS_LIMIT = 5
 STALE_TOLERANCE = 5
 
-# The pages read per portal search, and the number of listings that makes a poster a suspected agent.
+# The pages read per portal search, and the number of listings that makes a poster a suspected broker.
 PAGE_CAP = 50
 LISTING_THRESHOLD = 4
 

@@ -54,7 +54,7 @@ class SightingIngest(StreamJob):
 
 
 class HourlyCounts(StreamJob):
-    """Counts sightings, failures, agent rejections and offers per group and hour of fetching.
+    """Counts sightings, failures, broker rejections and offers per group and hour of fetching.
 
     A sighting that took longer than ``allowance`` to arrive is set aside instead. That is judged
     row by row, so it does not depend on where batches are cut or in what order files come.

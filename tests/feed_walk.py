@@ -8,7 +8,7 @@ from roomsift.settings import GateLimits
 
 
 def random_feeds(seed: int, feeds: int = 60) -> list[dict]:
-    """Short feeds with agents, failures, repeats, old posts and copied rows, in no order."""
+    """Short feeds with brokers, failures, repeats, old posts and copied rows, in no order."""
     random = Random(seed)
     rows = [
         {

@@ -1,4 +1,4 @@
-"""Walking searches, rejecting agents, and the files of the portal job."""
+"""Walking searches, rejecting brokers, and the files of the portal job."""
 
 from random import Random
 
@@ -48,7 +48,7 @@ def test_one_run_with_many_start_urls_is_shared_among_tasks(spark):
     assert sum(per_task) == 500_000 and max(per_task) <= 300_000
 
 
-def test_agent_checks_apply_in_order(spark):
+def test_broker_checks_apply_in_order(spark):
     cases = [
         ("owner post 1BR", "Acme Homes", "agent", "brokerage", "kept_by_title"),
         ("Owner Post 1BR", "Acme Homes", "nice", None, "rejected_name"),

@@ -34,7 +34,7 @@ EXPECTED = {
     triage.csv_post_triage: triage_sql.CSV_POST_TRIAGE_SQL,
     triage.triage_counts: triage_sql.TRIAGE_COUNTS_SQL,
     triage.offer_status_summary: triage_sql.OFFER_STATUS_SUMMARY_SQL,
-    triage.agent_author_counts: triage_sql.AGENT_AUTHOR_COUNTS_SQL,
+    triage.agent_author_counts: triage_sql.BROKER_AUTHOR_COUNTS_SQL,
     triage.group_daily_demand: triage_sql.GROUP_DAILY_DEMAND_SQL,
     triage.cross_group_reposts: triage_sql.CROSS_GROUP_REPOSTS_SQL,
     rules.rule_sheet_load: rules_sql.RULE_TERMS_SQL,
@@ -72,7 +72,7 @@ EXPECTED = {
     steps.post_status: steps_sql.OFFER_STATUSES_SQL,
     steps.null_audit: steps_sql.NULL_COUNTS_SQL,
     steps.segment_counts: steps_sql.SEGMENT_COUNTS_SQL,
-    steps.ranked_preview: steps_sql.TOP_AGENT_AUTHORS_SQL,
+    steps.ranked_preview: steps_sql.TOP_BROKER_AUTHORS_SQL,
     steps.result_export: steps_sql.CSV_EXPORT_SQL,
     steps.name_blocklist: steps_sql.UNLISTED_BY_NAME_SQL,
     steps.fragment_blocklist: steps_sql.UNLISTED_BY_FRAGMENT_SQL,
@@ -83,7 +83,7 @@ EXPECTED = {
     steps.batch_union: steps_sql.ALL_POSTS_SQL,
     steps.funnel_counts: steps_sql.GROUP_OUTCOMES_SQL,
     steps.title_owner_override: steps_sql.OWNER_TITLES_SQL,
-    steps.agent_text_flags: steps_sql.AGENT_TEXTS_SQL,
+    steps.agent_text_flags: steps_sql.BROKER_TEXTS_SQL,
     steps.profile_join: steps_sql.LISTING_PROFILES_SQL,
     steps.owner_frequency_split: steps_sql.CLASSIFIED_LISTINGS_SQL,
     steps.price_normalize: steps_sql.PRICE_FORMS_SQL,
