@@ -1,3 +1,3 @@
 """Spark jobs that sift rental posts and listings for the rooms that owners let themselves."""
 
-__version__ = "0.2.0"
+__version__ = "0.3.0"
