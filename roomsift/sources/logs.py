@@ -58,10 +58,10 @@ def open_log(spark: SparkSession, path: str) -> LayeredTable:
 
 
 def compact(log: LayeredTable, file_bytes: int = FILE_BYTES) -> Compaction:
-    """Merge the files below half of ``file_bytes`` until one at most is left. Nothing is shuffled.
+    """Merge the files below half of ``file_bytes`` for as long as that makes them fewer.
 
-    Merged files count only once a note lists them, so a stop leaves the log as it was. Loads and
-    readers may go on meanwhile, since no file is changed or removed; see ``superseded``.
+    Nothing is shuffled. Merged files count only once a note lists them, so a stop leaves the log as
+    it was. Loads and readers may go on meanwhile, since no file is changed or removed; see ``superseded``.
     """
     if file_bytes < 1:
         raise ValueError(f"file_bytes must be positive, not {file_bytes}")
@@ -71,7 +71,10 @@ def compact(log: LayeredTable, file_bytes: int = FILE_BYTES) -> Compaction:
         folder, session = f"merged-{uuid.uuid4().hex}", session_with_splits(log.spark, file_bytes)
         rows = read_files(session, log.schema, [f"{log.path}/{name}" for name in sorted(small)])
         rows.write.option("maxRecordsPerFile", 0).parquet(f"{log.path}/{folder}")
-        files = {name: size for name, size in files.items() if name not in small} | _files_in(log, folder)
+        merged = _files_in(log, folder)
+        files = {name: size for name, size in files.items() if name not in small} | merged
+        if len(merged) >= len(small):
+            break
     if (layers, files) != log.compacted():
         log.compactions.append(layers=layers, files=files)
     return Compaction(len(before), len(files), len(files.keys() & before.keys()), sum(files.values()))

@@ -94,7 +94,8 @@ class RunExports:
         each run. All new rows must belong to it. Counts are made anew over the whole of each run.
         """
         self._finish_last_call()
-        version, chosen = self._versions.count(), materialize(chosen.distinct())
+        version = self._versions.count()
+        chosen = materialize(chosen.distinct()) if version else chosen
         runs = chosen.select("run_id")
         known = self._homes.fold(self._homes.matching(runs, ["run_id"], version))
         old_homes = known.select("_home.*").distinct().collect() if version else []
@@ -105,7 +106,8 @@ class RunExports:
         current = kept.unionByName(rows.select(*self._columns), allowMissingColumns=True)
         homes = self._settle(runs, current, known, version)
         housed = lookup(current, homes.selectExpr("run_id", "_home AS _new_home"), ["run_id"], "left")
-        housed = housed.withColumn("_home", F.coalesce("_new_home", "_home"))
+        homeless = F.raise_error(F.format_string("run %d has rows but was not chosen", "run_id"))
+        housed = housed.withColumn("_home", F.coalesce("_new_home", "_home", homeless))
 
         staging = f"{_STATE}/staged-{uuid.uuid4().hex}"
         remove_staging = files.make_new_folder(self.spark, f"{self.path}/{staging}")

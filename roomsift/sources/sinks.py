@@ -15,6 +15,7 @@ from roomsift.sources.files import exists
 # Standard CSV that leaves texts as they are: doubled quotes, outer spaces and line breaks.
 CSV_DIALECT = {
     "escape": '"',
+    "charToEscapeQuoteEscaping": '"',
     "ignoreLeadingWhiteSpace": "false",
     "ignoreTrailingWhiteSpace": "false",
 }
