@@ -46,13 +46,14 @@ def find_mentions(texts: DataFrame, names: DataFrame) -> DataFrame:
         .groupBy("row_id")
         .agg(F.expr("collect_list(struct(tile_start - lead AS start, length)) AS spans"))
     )
-    # With four bytes to every character, a span is cut out without walking the text up to it.
-    wide = with_computed_once(texts.join(spans, "row_id"), wide=F.encode("text", "UTF-32"))
+    # With four bytes to every character, a span is cut out without walking the text up to it. They
+    # are a function's argument because a binary column would be copied each time that it is read.
     piece = "struct(substr(wide, 4 * span.start - 3, 4 * span.length) AS piece, span.start AS found_at)"
+    pieces = f"transform(array(encode(text, 'UTF-32')), wide -> transform(spans, span -> {piece}))[0]"
     firsts = "filter(pieces, (it, n) -> NOT (it.piece <=> get(pieces, n - 1).piece))"
     candidates = (
-        with_computed_once(wide, pieces=F.expr(f"sort_array(transform(spans, span -> {piece}))"))
-        .selectExpr("* EXCEPT (text, spans, wide, pieces)", f"inline({firsts})")
+        with_computed_once(texts.join(spans, "row_id"), pieces=F.sort_array(F.expr(pieces)))
+        .selectExpr("* EXCEPT (text, spans, pieces)", f"inline({firsts})")
         .selectExpr("* EXCEPT (piece)", f"decode({_BYTE_ORDER_MARK} || piece, 'UTF-32') AS name")
     )
     return lookup(candidates, names, ["name"])
