@@ -106,6 +106,20 @@ def test_a_call_that_stops_between_two_files_is_completed_by_the_next(spark, tmp
     assert_published(tmp_path, grown + others)
 
 
+def test_files_are_replaced_on_storage_that_is_not_a_mounted_folder(spark, tmp_path):
+    spark._jsc.hadoopConfiguration().set("fs.viewfs.mounttable.exports.link./data", tmp_path.as_uri())
+    exports = RunExports(spark, "viewfs://exports/data/out", SCHEMA, OUTPUTS, "csv")
+    for text in ("old", "new"):
+        replace(exports, [(1,)], [(1, "g", text)])
+    assert_published(tmp_path / "out", [(1, "g", "new")])
+    assert values(exports.read("texts"), "text") == ["new"]
+
+
+def test_rows_of_a_run_that_was_not_chosen_are_refused(spark, tmp_path):
+    with pytest.raises(SparkRuntimeException, match="run 2 has rows but was not chosen"):
+        replace(RunExports(spark, str(tmp_path), SCHEMA, OUTPUTS), [(1,)], [(2, "g", "stray")])
+
+
 def test_a_folder_with_other_files_is_refused(spark, tmp_path):
     replace(RunExports(spark, str(tmp_path), SCHEMA, OUTPUTS, "csv"), [(1,)], [])
     with pytest.raises(ValueError, match="as csv"):

@@ -1,7 +1,9 @@
 """The streaming jobs, fed in several batches and stopped at the worst moment in between."""
 
 import os
+import time
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from datetime import timedelta
 from operator import itemgetter
 from pathlib import Path
@@ -244,6 +246,34 @@ def test_files_that_left_the_inbox_are_forgotten_and_an_old_one_is_still_taken(s
     assert sum(file.read_text().count("path") for file in Path(second.folder).glob("sources/0/[0-9]*")) == 4
 
 
+def test_a_job_that_keeps_going_renews_its_checkpoint_by_itself(spark, tmp_path, monkeypatch):
+    def wait_for(is_reached):
+        deadline = time.monotonic() + 60
+        while not is_reached():
+            assert time.monotonic() < deadline and not running.done()
+            time.sleep(0.1)
+
+    monkeypatch.setattr(checkpoints, "SPARE_FILES", 2)
+    monkeypatch.setattr("roomsift.streaming.job.REVIEW_SECONDS", 1)
+    job, inbox = DeliveryStatus(spark, str(tmp_path)), tmp_path / "inbox"
+    for number in range(4):
+        arrive(inbox, number, "delivery_attempts", {"seq": number})
+    with ThreadPoolExecutor() as pool:
+        running = pool.submit(job.run, str(inbox), every="1 second", partitions=1)
+        try:
+            wait_for((tmp_path / "checkpoint" / "commits" / "0").exists)
+            for file in inbox.iterdir():
+                file.unlink()
+            wait_for(lambda: Checkpoint.current(spark, job.output_dir).first_layer == 1)
+            arrive(tmp_path / "later", 4, "delivery_attempts", {"seq": 4})
+            (inbox / "4.parquet").hardlink_to(tmp_path / "later" / "4.parquet")
+            wait_for(Path(Checkpoint.current(spark, job.output_dir).folder, "commits", "0").exists)
+        finally:
+            for query in spark.streams.active:
+                query.stop()
+    assert values(job.result(), "attempts") == [5]
+
+
 def test_tables_without_their_checkpoint_are_not_continued(spark, tmp_path):
     job = SightingIngest(spark, str(tmp_path), RULES)
     job.quarantine.add(0, frame(spark, "feed_sightings", [{"error": "timeout"}]))
