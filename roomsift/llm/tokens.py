@@ -53,8 +53,10 @@ class Encoder:
     def __init__(self, spark: SparkSession, path: str | None = None) -> None:
         """Read the file at ``path``, by default ``DEFAULT_TOKENIZER`` in the folder ``TOKENIZER_DIR``."""
         file = Path(path) if path else Path(os.environ["TOKENIZER_DIR"], DEFAULT_TOKENIZER)
+        content = file.read_text("utf-8")
+        self._way = _fastest_way(json.loads(content))
         # A worker keeps its copy of a broadcast value from task to task, so the memo is put there.
-        self._shared: Broadcast = spark.sparkContext.broadcast({"json": file.read_text("utf-8")})
+        self._shared: Broadcast = spark.sparkContext.broadcast({"json": content})
 
     def encode(self, texts: pa.Array) -> pa.Array:
         """Each text's ids as one binary string of ``ID_TYPE`` values."""
@@ -65,14 +67,13 @@ class Encoder:
             tokenizer = Tokenizer.from_str(state["json"])
             tokenizer.no_truncation()
             tokenizer.no_padding()
-            state["encode"] = _fastest_way(tokenizer)
+            state["encode"] = partial(self._way, tokenizer)
         # The pool would hold on to the last call's hash tables, which are larger than the memo.
         pa.default_memory_pool().release_unused()
         return state["encode"](texts)
 
 
-def _fastest_way(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
-    configuration = json.loads(tokenizer.to_str())
+def _fastest_way(configuration: dict) -> Callable[[Tokenizer, pa.Array], pa.Array]:
     normalizers = _steps(configuration["normalizer"], "normalizers")
     first_splitter, *splitters = _steps(configuration["pre_tokenizer"], "pretokenizers") or [None]
     goes_by_word = (
@@ -83,8 +84,8 @@ def _fastest_way(tokenizer: Tokenizer) -> Callable[[pa.Array], pa.Array]:
         and not configuration["model"].get("dropout")
     )
     if goes_by_word:
-        return partial(_encode_words, tokenizer, lower_initials={"type": "Lowercase"} in normalizers, memo=[])
-    return partial(_encode_whole, tokenizer)
+        return partial(_encode_words, lower_initials={"type": "Lowercase"} in normalizers, memo=[])
+    return _encode_whole
 
 
 def _steps(stage: dict | None, name: str) -> list[dict]:
