@@ -70,6 +70,7 @@ LEADS = {
              date time part model ticket patent item batch barcode population rechnung facture ราคา""",
 }
 _LINKS = (" ", " ", " ", ": ", ": ", ":", ". ", " #", " no. ", " is ", " number ", " number is ", " me on ")
+_LINKS += (" 2: ", "-10: ")
 
 _PROSE_LENGTH = 120
 _DOMAINS = ("com", "org", "net", "edu", "de", "fr", "es", "th")

@@ -111,17 +111,17 @@ def _terms(texts: Texts, found: Candidates) -> tuple[np.ndarray, np.ndarray, np.
     """For each word near a candidate: the candidate, its place in ``WORDS``, and a column of three terms.
 
     They hash its first three and five letters and its last three, which also serves scripts without
-    spaces. A word beyond a digit belongs to another value.
+    spaces. A word beyond a longer number than in "ISBN-13" belongs to another value.
     """
     starts, ends = stretches(texts.classes == LETTER)
-    barriers = np.cumsum((texts.classes == DIGIT) | (texts.classes == EDGE), dtype=np.int32)
+    barriers = np.cumsum((texts.classes == DIGIT) + np.uint8(3) * (texts.classes == EDGE), dtype=np.int32)
     near = []
     for place, step in enumerate(WORDS):
         edge, side = (found.start - 1, ends - 1) if step < 0 else (found.end - 1, starts)
         word = side.searchsorted(edge, "right") + step
         candidate = np.flatnonzero((word >= 0) & (word < len(starts)))
         word, edge = word[candidate], edge[candidate]
-        is_near = (abs(side[word] - edge) <= REACH) & (barriers[side[word]] == barriers[edge])
+        is_near = (abs(side[word] - edge) <= REACH) & (abs(barriers[side[word]] - barriers[edge]) < 3)
         near.append(np.stack([candidate, np.full(len(word), place), word])[:, is_near])
     candidate, place, word = np.hstack(near)
 
