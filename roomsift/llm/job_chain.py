@@ -25,12 +25,16 @@ class JobChain:
         self._spark = spark
         self._remove_last: Callable[[], None] = lambda: None
 
-    def store(self, rows: DataFrame) -> DataFrame:
-        """Run the next job into the shared folder. The result before it can then no longer be read."""
+    def store(self, *parts: DataFrame) -> DataFrame:
+        """Run the next job into the shared folder. The result before it can then no longer be read.
+
+        Its parts run one after another, so that the shuffle files of only one are on disk at a time.
+        """
         path = f"{scratch_folder(self._spark)}/rows"
         remove = make_new_folder(self._spark, path)
         with discarding_shuffles(self._spark):
-            rows.write.options(**_LAYOUT).parquet(path, mode="append")
+            for rows in parts:
+                rows.write.options(**_LAYOUT).parquet(path, mode="append")
         self._remove_last()
         self._remove_last = remove
-        return self._spark.read.schema(rows.schema).parquet(path)
+        return self._spark.read.schema(parts[0].schema).parquet(path)

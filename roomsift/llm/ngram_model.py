@@ -14,7 +14,6 @@ to the tasks that map the shards, so no machine needs the whole model or the who
 import uuid
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
-from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -28,10 +27,10 @@ from roomsift.llm.hash_tables import HashTable
 from roomsift.llm.job_chain import JobChain, discarding_shuffles
 from roomsift.llm.ngram_records import Records, joined, merged, restored, summed_and_packed
 from roomsift.llm.tasks import grouped, in_loads, task_count
-from roomsift.llm.token_loads import Load, loads_in, look_up, tokenised, with_word_ids
+from roomsift.llm.token_loads import Load, in_waves, loads_in, look_up, tokenised, with_word_ids
 from roomsift.sources.files import full_uri, make_folder
 from roomsift.sources.journal import Journal
-from roomsift.sources.scratch import materialize, scratch_folder
+from roomsift.sources.scratch import scratch_folder
 
 ORDER = 3
 
@@ -83,17 +82,18 @@ class KneserNey:
         ``base_score`` the same under a unigram model with ``BASELINE_PRIOR``. ``n_known`` counts
         the tokens seen in training. A null or empty text is just the end mark.
         """
-        spark, tables = documents.sparkSession, dict(enumerate(self.orders, 1))
-        chain = JobChain(spark)
+        chain, tables = JobChain(documents.sparkSession), dict(enumerate(self.orders, 1))
         loads = chain.store(tokenised(documents, Route(self.vocabulary.shards), task_tokens))
-        loads = chain.store(with_word_ids(loads, self.vocabulary, BASELINE_PRIOR, task_tokens))
-        waves, scores = min(loads.count() // task_count(loads) + 1, WAVES), []
-        with discarding_shuffles(spark):
-            for wave in range(waves):
-                own = loads.where(F.pmod(F.xxhash64("load"), waves) == wave)
-                scored = look_up(own, self._ngrams, tables, self._score, _SCORES, task_tokens)
-                scores.append(materialize(scored))
-        return reduce(DataFrame.union, scores)
+        waves = min(loads.count() // task_count(loads) + 1, WAVES)
+
+        def translate(wave: DataFrame) -> DataFrame:
+            return with_word_ids(wave, self.vocabulary, BASELINE_PRIOR, task_tokens)
+
+        def score(wave: DataFrame) -> DataFrame:
+            return look_up(wave, self._ngrams, tables, self._score, _SCORES, task_tokens)
+
+        loads = chain.store(*map(translate, in_waves(loads, waves)))
+        return chain.store(*map(score, in_waves(loads, waves)))
 
     def _ngrams(self, load: Load, size: int) -> Records:
         padded, _ = _with_start_marks(load, len(self.orders))

@@ -68,6 +68,12 @@ def loads_in(batches: Iterator[pa.RecordBatch]) -> Iterator[Load]:
             yield Load(number, dict(zip(_TEXT, texts.values.flatten())), tokens)
 
 
+def in_waves(stored: DataFrame, waves: int) -> list[DataFrame]:
+    """The rows of stored loads in so many parts of about one size."""
+    task_and_count = F.shiftright("load", 32) + F.col("load") % (1 << 32)
+    return [stored.where(task_and_count % waves == wave) for wave in range(waves)]
+
+
 def tokenised(documents: DataFrame, route: Route, task_tokens: int) -> DataFrame:
     """The documents in loads, each with its distinct words' hashes and counts as questions of size 1.
 
