@@ -93,7 +93,7 @@ def portal_exports(spark: SparkSession, output_dir: str) -> RunExports:
     outputs = {
         "owner_rooms": Export("owner_class = 'owner'", ROOM_COLUMNS, _VISIT),
         "suspected_agent_rooms": Export(_SUSPECTED, ROOM_COLUMNS, _VISIT),
-        "suspected_agents": Export(_SUSPECTED, ["owner"], counted_as="count"),
+        "suspected_agents": Export(_SUSPECTED, ["owner"], counted_as="count", by_run=False),
         "unreadable_pages": Export("problem IS NOT NULL", _UNREADABLE, ["fetch_id"]),
     }
     return RunExports(spark, output_dir, f"{numbers}, {texts}", outputs, "csv")

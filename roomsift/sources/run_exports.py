@@ -46,12 +46,14 @@ class Export:
     """An output: ``run_id`` and some ``columns`` of the rows ``where`` a condition holds, in an ``order``.
 
     With ``counted_as``, equal rows are one, with their number in that column and the most first.
+    The order holds within each run of a file, or without ``by_run`` for the whole file.
     """
 
     where: str
     columns: Sequence[str]
     order: Sequence[str] = ()
     counted_as: str | None = None
+    by_run: bool = True
 
     def filed(self, rows: DataFrame) -> DataFrame:
         """The output's rows with their ``file``, each file's in one partition and in order."""
@@ -61,7 +63,8 @@ class Export:
             columns, order = [*columns, self.counted_as], [F.desc(self.counted_as), *self.columns]
         share = F.pmod(F.xxhash64("run_id", *(self.order or self.columns)), "_home.files")
         placed = rows.withColumn("file", F.concat_ws("-", "_home.name", share)).repartition("file")
-        return placed.sortWithinPartitions("file", "run_id", *order).select(*columns, "file")
+        order = ["run_id", *order] if self.by_run else [*order, "run_id"]
+        return placed.sortWithinPartitions("file", *order).select(*columns, "file")
 
 
 class RunExports:

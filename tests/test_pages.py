@@ -276,6 +276,13 @@ def test_portal_job_discovers_owners_and_reports_unreadable_pages(spark, data_di
     blank = [row["fetch_id"] for row in crawled if not row["has_detail"]]
     assert values(unreadable, "fetch_id") == sorted(blank)
 
+    exported = {name: csv_rows(tmp_path / name) for name in portal_exports(spark, str(tmp_path)).outputs}
+    counts = [int(row["count"]) for row in exported["suspected_agents"]]
+    assert len(set(counts)) > 1 and counts == sorted(counts, reverse=True)
+    redone = int(exported["suspected_agents"][0]["run_id"])
+    owner_discovery_from_pages(spark, data_dir, str(tmp_path), runs=[redone])
+    assert {name: csv_rows(tmp_path / name) for name in exported} == exported
+
 
 def test_reposts_use_the_latest_fetch_even_if_it_is_broken(spark, tmp_path):
     later = NOON + timedelta(hours=1)
