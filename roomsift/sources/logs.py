@@ -52,7 +52,7 @@ def open_log(spark: SparkSession, path: str) -> LayeredTable:
     path = f"{path}/rows" if exists(spark, f"{path}/rows") else path
     if exists(spark, f"{path}/{SELF_MERGING}"):
         raise ValueError(f"{path} is no append-only log; it merges its own layers")
-    files = list(current_files(LayeredTable(spark, path, "")))
+    files = list(snapshot(LayeredTable(spark, path, ""))[1])
     schema = spark.read.parquet(f"{path}/{files[-1]}").schema.toDDL() if files else ""
     return LayeredTable(spark, path, schema)
 
@@ -65,8 +65,8 @@ def compact(log: LayeredTable, file_bytes: int = FILE_BYTES) -> Compaction:
     """
     if file_bytes < 1:
         raise ValueError(f"file_bytes must be positive, not {file_bytes}")
-    layers = log.next_number()
-    files = before = current_files(log, layers)
+    layers, before = snapshot(log)
+    files = before
     while len(small := {name for name, size in files.items() if 2 * size < file_bytes}) > 1:
         folder, session = f"merged-{uuid.uuid4().hex}", session_with_splits(log.spark, file_bytes)
         rows = read_files(session, log.schema, [f"{log.path}/{name}" for name in sorted(small)])
@@ -80,12 +80,13 @@ def compact(log: LayeredTable, file_bytes: int = FILE_BYTES) -> Compaction:
     return Compaction(len(before), len(files), len(files.keys() & before.keys()), sum(files.values()))
 
 
-def current_files(log: LayeredTable, before: int | None = None) -> dict[str, int]:
-    """The files that a reader of the log needs, by their paths within it, with their bytes."""
-    layers, files = log.compacted()
-    for number in range(layers, log.next_number() if before is None else before):
+def snapshot(log: LayeredTable) -> tuple[int, dict[str, int]]:
+    """The log's number of layers, and the bytes of the files that hold them, by their paths within it."""
+    covered, files = log.compacted()
+    layers = log.next_number()
+    for number in range(covered, layers):
         files |= _files_in(log, log.layer(number))
-    return files
+    return layers, files
 
 
 def superseded(log: LayeredTable) -> list[str]:

@@ -102,10 +102,12 @@ class RunExports:
         runs = chosen.select("run_id")
         known = self._homes.fold(self._homes.matching(runs, ["run_id"], version))
         old_homes = known.select("_home.*").distinct().collect() if version else []
-        rewritten = [f"{name}-{share}" for name, shares in old_homes for share in range(shares)]
+        names = (f"{name}-{share}" for name, shares in old_homes for share in range(shares))
+        # A home that never had a row has no file.
+        rewritten = [name for name in names if files.exists(self.spark, self._rows_file(name))]
 
-        stored = [f"{self.path}/{_ROWS}/{file}.parquet" for file in rewritten]
-        kept = lookup(read_files(self.spark, self._schema, stored), chosen, chosen.columns, "left_anti")
+        stored = read_files(self.spark, self._schema, list(map(self._rows_file, rewritten)))
+        kept = lookup(stored, chosen, chosen.columns, "left_anti")
         current = kept.unionByName(rows.select(*self._columns), allowMissingColumns=True)
         homes = self._settle(runs, current, known, version)
         housed = lookup(current, homes.selectExpr("run_id", "_home AS _new_home"), ["run_id"], "left")
@@ -197,5 +199,8 @@ class RunExports:
                 if files.exists(self.spark, f"{self.path}/{source}"):
                     files.move(self.spark, f"{self.path}/{source}", f"{self.path}/{target}")
 
+    def _rows_file(self, name: str) -> str:
+        return f"{self.path}/{_ROWS}/{name}.parquet"
+
     def _layout(self) -> str:
         return f"{', '.join(self.outputs)} as {self.file_format}"

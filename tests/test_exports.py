@@ -115,6 +115,13 @@ def test_files_are_replaced_on_storage_that_is_not_a_mounted_folder(spark, tmp_p
     assert values(exports.read("texts"), "text") == ["new"]
 
 
+def test_a_run_that_was_published_empty_can_be_filled_later(spark, tmp_path):
+    exports, rows = RunExports(spark, str(tmp_path), SCHEMA, OUTPUTS), [(1, "g", "first"), (2, "g", "late")]
+    for run_id, own in [(1, rows[:1]), (2, []), (2, rows[1:])]:
+        replace(exports, [(run_id,)], own)
+    assert_published(tmp_path, rows)
+
+
 def test_rows_of_a_run_that_was_not_chosen_are_refused(spark, tmp_path):
     with pytest.raises(SparkRuntimeException, match="run 2 has rows but was not chosen"):
         replace(RunExports(spark, str(tmp_path), SCHEMA, OUTPUTS), [(1,)], [(2, "g", "stray")])

@@ -13,7 +13,7 @@ from roomsift.plans.logs import compact_log, superseded_log_files
 from roomsift.sources import key_index
 from roomsift.sources.journal import Journal, first_missing
 from roomsift.sources.layered import LayeredTable
-from roomsift.sources.logs import KeyedLog, compact, current_files
+from roomsift.sources.logs import KeyedLog, compact, snapshot
 from roomsift.sources.scratch import materialize
 from tests.support import frame, values
 
@@ -49,9 +49,9 @@ def test_large_files_stay_and_the_rest_follow_the_target_size(spark, tmp_path):
     log, target = LayeredTable(spark, str(tmp_path), "id bigint, text string"), 200_000
     rows = [spark.range(*ids, numPartitions=files) for ids, files in [((0, 9000), 2), ((9000, 30_000), 70)]]
     log.add(0, rows[0].union(rows[1]).selectExpr("id", "sha2(string(id), 256) AS text"))
-    large = {name: size for name, size in current_files(log).items() if size > target}
+    large = {name: size for name, size in snapshot(log)[1].items() if size > target}
     report = compact(log, target)
-    assert len(large) == report.files_untouched == 2 and large.items() <= current_files(log).items()
+    assert len(large) == report.files_untouched == 2 and large.items() <= snapshot(log)[1].items()
     assert report.files_before == 72 and 7 <= report.files_after <= 2 * report.bytes_after / target + 1
     assert compact(log, target)[:3] == (report.files_after,) * 3 and log.compactions.count() == 1
     assert values(log.read(), "id") == list(range(30_000))
