@@ -15,6 +15,7 @@ from roomsift.plans.feed import feed_collect_and_triage, publish_exports
 from roomsift.sources import files
 from roomsift.sources.run_exports import Export, RunExports
 from roomsift.sources.scratch import materialize
+from roomsift.sources.sinks import read_written, write_table
 from tests.support import NOON, assert_same_rows, csv_rows, offer, values, write_tables
 from tests.test_pages import article
 
@@ -136,6 +137,16 @@ def test_a_folder_with_other_files_is_refused(spark, tmp_path):
         replace(RunExports(spark, f"{tmp_path}/other", SCHEMA, OUTPUTS), [(1,)], [])
 
 
+def test_any_text_survives_in_csv_for_spark_and_for_the_standard_library(spark, tmp_path):
+    random = Random(1)
+    texts = ["".join(random.choices('""",\n\r\\ a\0#', k=random.randint(1, 5))) for _ in range(6000)]
+    rows = [(str(n), *texts[n : n + 2]) for n in range(0, len(texts), 2)]
+    written = spark.createDataFrame(rows, "number string, first string, last string")
+    write_table(written, f"{tmp_path}/out", "csv")
+    assert_same_rows([tuple(row.values()) for row in csv_rows(tmp_path / "out")], rows)
+    assert_same_rows(read_written(spark, f"{tmp_path}/out", written.schema, "csv").collect(), rows)
+
+
 def test_one_group_is_published_again_under_other_limits(spark, tmp_path):
     # Made up to be hard on CSV.
     texts = [' หาห้อง 😀 "now",\r\nthanks\\', "\r", 'a\0b\\"', "#x\n\n", "\ufeff\u2028NULL\t", '""', "\\N\r"]
