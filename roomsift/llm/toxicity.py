@@ -8,6 +8,7 @@ drives this estimate below zero, and training then steps back until it is positi
 The classifier is linear in the shares of words and word beginnings. Those that are clearly more
 common in the confirmed texts than in clean ones, as counted in Spark, are its features. A text
 counts once however many copies it has, so that a flood of one post does not drown the others.
+The examples stay in Spark, which sums their gradients. The driver holds only the weights.
 """
 
 from collections.abc import Iterator, Sequence
