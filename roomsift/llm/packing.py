@@ -44,9 +44,9 @@ class Piece(NamedTuple):
     ids: np.ndarray
 
     def cut(self, length: int) -> tuple[Self, Self]:
-        """The first ``length`` ids and the others."""
+        """The first ``length`` ids, as a copy that does not hold on to the document, and the others."""
         doc_id, doc_tokens, start, ids = self
-        head, tail = (start, ids[:length]), (start + length, ids[length:])
+        head, tail = (start, ids[:length].copy()), (start + length, ids[length:])
         return type(self)(doc_id, doc_tokens, *head), type(self)(doc_id, doc_tokens, *tail)
 
 
