@@ -1,6 +1,7 @@
 """Append-only logs: taking each row once, and merging the small files that frequent loads leave."""
 
 import uuid
+from collections.abc import Mapping
 from itertools import chain
 from typing import NamedTuple
 
@@ -57,8 +58,8 @@ def open_log(spark: SparkSession, path: str) -> LayeredTable:
     return LayeredTable(spark, path, schema)
 
 
-def compact(log: LayeredTable, file_bytes: int = FILE_BYTES) -> Compaction:
-    """Merge the files below half of ``file_bytes`` for as long as that makes them fewer.
+def compact(log: LayeredTable, file_bytes: int = FILE_BYTES, in_tiers: bool = False) -> Compaction:
+    """Merge the files that are ``due`` for as long as that makes them fewer.
 
     Nothing is shuffled. Merged files count only once a note lists them, so a stop leaves the log as
     it was. Loads and readers may go on meanwhile, since no file is changed or removed; see ``superseded``.
@@ -67,7 +68,7 @@ def compact(log: LayeredTable, file_bytes: int = FILE_BYTES) -> Compaction:
         raise ValueError(f"file_bytes must be positive, not {file_bytes}")
     layers, before = snapshot(log)
     files = before
-    while len(small := {name for name, size in files.items() if 2 * size < file_bytes}) > 1:
+    while len(small := due(files, file_bytes, in_tiers)) > 1:
         folder, session = f"merged-{uuid.uuid4().hex}", session_with_splits(log.spark, file_bytes)
         rows = read_files(session, log.schema, [f"{log.path}/{name}" for name in sorted(small)])
         rows.write.option("maxRecordsPerFile", 0).parquet(f"{log.path}/{folder}")
@@ -80,6 +81,19 @@ def compact(log: LayeredTable, file_bytes: int = FILE_BYTES) -> Compaction:
     return Compaction(len(before), len(files), len(files.keys() & before.keys()), sum(files.values()))
 
 
+def due(files: Mapping[str, int], file_bytes: int, in_tiers: bool) -> set[str]:
+    """The files to merge, given the bytes of each: those below half of ``file_bytes``.
+
+    With ``in_tiers``, a file waits until the smaller ones together are as large. A log that is compacted
+    often then copies a row once for each doubling of its file, and keeps one small file for each.
+    """
+    small = sorted((name for name, size in files.items() if 2 * size < file_bytes), key=files.get)
+    total = sum(files[name] for name in small)
+    while in_tiers and small and 2 * files[small[-1]] > total:
+        total -= files[small.pop()]
+    return set(small)
+
+
 def snapshot(log: LayeredTable) -> tuple[int, dict[str, int]]:
     """The log's number of layers, and the bytes of the files that hold them, by their paths within it."""
     covered, files = log.compacted()

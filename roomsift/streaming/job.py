@@ -124,7 +124,7 @@ class StreamJob(ABC):
             (self._store_new_rows if self.row_key else self.store)(batch, number)
         for table in self._tables:
             if table.is_log and (number + 1) % table.fan_in == 0:
-                compact(table)
+                compact(table, in_tiers=True)
 
     def _store_new_rows(self, batch: DataFrame, number: int) -> None:
         with cached(self.seen.unseen(batch, self._key, number).dropDuplicates(self._key)) as new:

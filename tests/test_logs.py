@@ -2,6 +2,7 @@
 
 import shutil
 from pathlib import Path
+from random import Random
 from urllib.parse import unquote, urlparse
 
 import pyarrow as pa
@@ -13,7 +14,7 @@ from roomsift.plans.logs import compact_log, superseded_log_files
 from roomsift.sources import key_index
 from roomsift.sources.journal import Journal, first_missing
 from roomsift.sources.layered import LayeredTable
-from roomsift.sources.logs import KeyedLog, compact, snapshot
+from roomsift.sources.logs import FILE_BYTES, KeyedLog, compact, due, snapshot
 from roomsift.sources.scratch import materialize
 from tests.support import frame, values
 
@@ -57,6 +58,33 @@ def test_large_files_stay_and_the_rest_follow_the_target_size(spark, tmp_path):
     assert values(log.read(), "id") == list(range(30_000))
 
 
+def test_in_tiers_a_merged_file_waits_until_as_much_again_has_come(spark, tmp_path):
+    log = LayeredTable(spark, str(tmp_path), "id bigint")
+    ids = Random(1).sample(range(100, 1 << 62), 1000)
+    write_layers(tmp_path, range(4))
+    pq.write_table(pa.table({"id": ids}), tmp_path / "layer=0" / "part-0.parquet")
+    assert compact(log, in_tiers=True)[:3] == (4, 2, 1)
+    write_layers(tmp_path, range(4, 30))
+    assert compact(log, in_tiers=True)[:3] == (28, 1, 0)
+    assert values(log.read(), "id") == sorted([*range(1, 30), *ids])
+
+
+def test_in_tiers_a_hundred_thousand_small_batches_are_copied_a_few_times():
+    def copies_and_small_files(in_tiers):
+        random, files, copied, most = Random(1), {}, 0, 0
+        for batch in range(1, 100_001):
+            files[f"layer {batch}"] = random.randrange(2_000, 20_000)
+            if batch % 16 == 0:
+                most = max(most, sum(2 * size < FILE_BYTES for size in files.values()))
+                files[f"merged {batch}"] = sum(map(files.pop, due(files, FILE_BYTES, in_tiers)))
+                copied += files[f"merged {batch}"]
+        return copied / sum(files.values()), most
+
+    copies, small_files = copies_and_small_files(in_tiers=True)
+    assert copies < 8 and small_files < 28
+    assert copies_and_small_files(in_tiers=False)[0] > 150
+
+
 def test_a_stopped_compaction_leaves_each_row_once_and_retries_stay_out(spark, tmp_path, monkeypatch):
     def stop(*_, **__):
         raise OSError("stopped")
