@@ -25,13 +25,17 @@ _INDEX = "_index/hashes"
 
 
 def build_index(spark: SparkSession, root: str, folder: str, schema: str, key: str) -> None:
-    """Index a folder of ``root`` by the column ``key``. Until that is done, the folder is read whole."""
-    if sum(listing(spark, f"{root}/{folder}").values()) >= INDEXED_BYTES:
+    """Index a folder of ``root`` by the column ``key``, unless that is done. Until then it is read whole.
+
+    Entries that a stopped attempt left behind stay, as they only repeat others.
+    """
+    path = f"{root}/{folder}"
+    if not _is_indexed(spark, path) and sum(listing(spark, path).values()) >= INDEXED_BYTES:
         file = F.concat(F.lit(f"{folder}/"), "_metadata.file_name").alias("file")
-        entries = read_files(spark, schema, [f"{root}/{folder}"]).select(F.xxhash64(key).alias("hash"), file)
+        entries = read_files(spark, schema, [path]).select(F.xxhash64(key).alias("hash"), file)
         # The second version of Parquet stores sorted numbers as differences.
         writer = entries.distinct().orderBy("hash").write.option("parquet.writer.version", "v2")
-        writer.options(**MARK_SUCCESS).parquet(f"{root}/{folder}/{_INDEX}")
+        writer.options(**MARK_SUCCESS).parquet(f"{path}/{_INDEX}", mode="append")
 
 
 def paths_holding(rows: DataFrame, key: str, root: str, folders: Sequence[str]) -> list[str]:
@@ -41,7 +45,7 @@ def paths_holding(rows: DataFrame, key: str, root: str, folders: Sequence[str])
     batch thus reads a few pages of each index.
     """
     spark = rows.sparkSession
-    indexed = [folder for folder in folders if exists(spark, f"{root}/{folder}/{_INDEX}/_SUCCESS")]
+    indexed = [folder for folder in folders if _is_indexed(spark, f"{root}/{folder}")]
     paths = [folder for folder in folders if folder not in indexed]
     wanted = rows.select(F.xxhash64(key).alias("hash"))
     buckets = wanted.groupBy(F.shiftright("hash", 64 - _BUCKET_BITS)).agg(F.min("hash"), F.max("hash"))
@@ -50,3 +54,7 @@ def paths_holding(rows: DataFrame, key: str, root: str, folders: Sequence[str])
         found = having_keys(entries.where(" OR ".join(ranges)), wanted, ["hash"])
         paths += [file for (file,) in found.select("file").distinct().collect()]
     return paths
+
+
+def _is_indexed(spark: SparkSession, path: str) -> bool:
+    return exists(spark, f"{path}/{_INDEX}/_SUCCESS")

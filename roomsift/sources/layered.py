@@ -98,11 +98,13 @@ class LayeredTable:
             rows = self.read_unfolded(number, since=number + 1 - span).unionByName(rows)
             rows = self.fold(rows) if self.fold else rows
             rows = rows.repartitionByRange(self.sorted_by) if self.sorted_by else rows
+        elif number:
+            # A stop may have come between the last layer, which can hold the whole history, and its index.
+            self._index(number - 1)
         rows = rows.sortWithinPartitions(self.sorted_by) if self.sorted_by else rows
         writer = rows.write.option("maxRecordsPerFile", SORTED_FILE_ROWS if self.sorted_by else 0)
         writer.options(**MARK_SUCCESS).parquet(f"{self.path}/{self.layer(number)}", mode="overwrite")
-        if self.sorted_by:
-            build_index(self.spark, self.path, self.layer(number), self.schema, self.sorted_by)
+        self._index(number)
 
     @staticmethod
     def layer(number: int) -> str:
@@ -116,6 +118,10 @@ class LayeredTable:
             before -= self._span(before - 1)
         return names
 
+    def _index(self, number: int) -> None:
+        if self.sorted_by:
+            build_index(self.spark, self.path, self.layer(number), self.schema, self.sorted_by)
+
     def _scan(self, names: Sequence[str]) -> DataFrame:
         return read_files(self.spark, self.schema, [f"{self.path}/{name}" for name in names])
 
