@@ -26,6 +26,9 @@ cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 SPLIT_BYTES = 32 << 20
 
+# The splits of a folder that would fill more than so many are made larger. A task streams its split.
+MAX_SPLITS = 1 << 18
+
 # A quote that is still open after so many bytes may be taken for a stray one. What follows it is
 # then handed on in several pieces rather than as one value, so that it cannot exhaust a task.
 RECORD_BYTES = 16 << 20
@@ -45,10 +48,12 @@ def split_records(
 
     ``file`` is the file's path, ``file_id`` a hash of it, and ``has_header`` marks its first record.
     """
+    total_bytes = spark.read.load(folder, "binaryFile").selectExpr("nvl(sum(length), 0)").first()[0]
+    split_bytes = max(split_bytes, -(-total_bytes // MAX_SPLITS))
     # Both passes must get the same splits, however many executors there are by then.
     lines = session_with_splits(spark, split_bytes).read.text(folder, lineSep="\n")
     summaries = _marked(lines.where(f"_metadata.file_size > {split_bytes}")).drop("file", "line")
-    # One narrow row per split, of which the driver already holds a longer description.
+    # Four numbers per split. Each of these files fills a split, so they have at most 2 * MAX_SPLITS.
     beginnings = F.broadcast(_beginnings(summaries.mapInArrow(_summarize, _SUMMARY)))
     placed, stored = _marked(lines).join(beginnings, list(_SPLIT), "left"), f"{scratch_folder(spark)}/pieces"
     cut = placed.mapInArrow(partial(_cut, record_bytes=record_bytes), _PIECE)
