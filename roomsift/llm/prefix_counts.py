@@ -5,7 +5,7 @@ two strings. Of the pieces that end where a prefix ends, just one can therefore
 piece of the prefix before it, and the count is that shorter prefix's count plus one.
 
 No piece reaches across two characters that stand side by side in none. Texts are cut there into
-segments, mostly words, and a worker solves a segment once. The tokenizer itself is asked only about
+segments, mostly words, and a worker solves a short one once. The tokenizer itself is asked only about
 pairs of pieces. Once the counts are stored, truncation and budgets are plain column expressions.
 """
 
@@ -34,6 +34,9 @@ DEFAULT_MODEL = "piece_bpe_32k.model"
 # A worker remembers so many solved segments, and as many pairs of pieces.
 REMEMBERED = 1 << 18
 
+# A segment can be as long as its text. One of more code points is solved anew, which bounds that memory.
+REMEMBERED_LENGTH = 32
+
 # How SentencePiece writes a space.
 _SPACE_MARK = "▁"
 
@@ -112,7 +115,7 @@ class _Counter:
         self._is_cut[tuple(places.reshape(-1, 2).T + 1)] = False
 
         self._can_follow = lru_cache(REMEMBERED)(self._stay_apart)
-        self._steps = lru_cache(REMEMBERED)(self._solve)
+        self._recall = lru_cache(REMEMBERED)(self._solve)
 
     def count(self, texts: pa.Array) -> pa.Array:
         """The counts of each text. The entry of the space that the tokenizer puts first is set to 0."""
@@ -129,6 +132,9 @@ class _Counter:
         counts[bounds[:-1]] = 0
         return pa.ListArray.from_arrays(bounds, counts)
 
+    def _steps(self, wide: bytes) -> bytes:
+        return self._recall(wide) if len(wide) <= 4 * REMEMBERED_LENGTH else self._solve(wide)
+
     def _solve(self, wide: bytes) -> bytes:
         """By how much each code point of a segment changes the count."""
         segment = wide.decode("utf-32-le")

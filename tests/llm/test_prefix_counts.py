@@ -1,13 +1,16 @@
 """The counts of all prefixes, against encoding each prefix anew."""
 
 import os
+import tracemalloc
 from pathlib import Path
 from random import Random
 
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 from sentencepiece import SentencePieceProcessor
 
+from roomsift.llm import prefix_counts
 from roomsift.llm.prefix_counts import DEFAULT_MODEL, count_prefixes, tokens_up_to, truncated
 from roomsift.llm.queries import token_counts
 from roomsift.sources.scratch import materialize
@@ -63,6 +66,19 @@ def test_stored_counts_answer_budgets_without_the_tokenizer(spark, processor):
     assert tuple(asked.first()) == (0, 0, counts[9], counts[-1])
 
 
+def test_a_worker_keeps_nothing_of_texts_that_are_one_long_segment(model, processor):
+    counter, random = prefix_counts._Counter(model, prefix_counts._pieces(processor)), Random(1)
+    # Made-up gene sequences, which have no place where every piece ends.
+    texts = ["".join(random.choices("acgt", k=2000)) for _ in range(2)]
+    counted = counter.count(pa.array(texts)).to_pylist()
+    assert [counts[-1] for counts in counted] == list(map(len, processor.encode(texts)))
+    tracemalloc.start()
+    counter.count(pa.array(texts[0][:length] for length in range(1970, 2000)))
+    kept_bytes = tracemalloc.get_traced_memory()[0]
+    tracemalloc.stop()
+    assert kept_bytes < 50_000
+
+
 def test_null_and_broken_texts_are_counted_without_a_shuffle(spark, processor):
     rows = spark.range(2).selectExpr("id AS doc_id", "if(id = 0, NULL, string(X'61FF')) AS text")
     counted = count_prefixes(rows)
