@@ -13,6 +13,7 @@ from itertools import product
 from math import inf
 
 USELESS = "x"
+SIGNS = f"suaoSUAO{USELESS}"
 
 # The state before any turn, and the name for all states in which a conversation may end.
 START, END = "^", "$"
@@ -20,12 +21,32 @@ STATES, FINAL_STATES = f"{START}sua", f"{START}a"
 
 # The roles that may follow each state. An edit can give only the first.
 FOLLOWERS = {START: "us", "s": "u", "u": "a", "a": "u"}
+LEADERS = {role: [state for state in STATES if FOLLOWERS[state][0] == role] for role in STATES}
 ROLE_NAMES = {"u": "user", "a": "assistant"}
 
+# The states that a path can reach from each. None leads back to the start or to the system's turn.
+REACHABLE = {START: STATES, "s": "sua", "u": "ua", "a": "ua"}
+
 Node = tuple[int, str]
 Edge = tuple[Node, str, int]
 
 
+def _edits(sign: str, state: str) -> Iterator[tuple[str, str]]:
+    yield state, "D"
+    if sign != USELESS:
+        yield FOLLOWERS[state][0], "R"
+    if sign.lower() in FOLLOWERS[state]:
+        yield sign.lower(), "K"
+
+
+# By a turn's sign and the state on one side of it: the state on the other side, for each possible edit.
+ONWARD = {(sign, state): list(_edits(sign, state)) for sign, state in product(SIGNS, STATES)}
+BACKWARD = {
+    (sign, after): [(state, edit) for state in STATES for to, edit in ONWARD[sign, state] if to == after]
+    for sign, after in ONWARD
+}
+
+
 @dataclass(frozen=True)
 class Costs:
     """What each edit costs, and what a turn that is cut short adds unless it is deleted. Keeping is free."""
@@ -39,6 +60,10 @@ class Costs:
         if min(astuple(self)[:3]) < 1 or self.truncated < 0:
             raise ValueError(f"edits must cost something, and truncation no less than nothing: {self}")
 
+    def of(self, edit: str, sign: str) -> int:
+        """What it costs to keep, re-role or delete a turn."""
+        return self.delete if edit == "D" else self.rerole * (edit == "R") + self.truncated * sign.isupper()
+
 
 @dataclass(frozen=True)
 class Lattice:
@@ -88,31 +113,27 @@ class Lattice:
 
     def _out_of(self, node: Node) -> Iterator[Edge]:
         place, state = node
-        sign, due = self.signs[place : place + 1], FOLLOWERS[state][0]
         # An insertion between two parts of a conversation belongs to the second.
-        if sign or self.exit == END:
-            yield (place, due), "I", self.costs.insert
-        if sign:
-            yield (place + 1, state), "D", self.costs.delete
-        if sign and sign != USELESS:
-            surcharge = self.costs.truncated * sign.isupper()
-            yield (place + 1, due), "R", self.costs.rerole + surcharge
-            if sign.lower() in FOLLOWERS[state]:
-                yield (place + 1, sign.lower()), "K", surcharge
+        if place < len(self.signs) or self.exit == END:
+            yield (place, FOLLOWERS[state][0]), "I", self.costs.insert
+        if place < len(self.signs):
+            for after, edit in ONWARD[sign := self.signs[place], state]:
+                yield (place + 1, after), edit, self.costs.of(edit, sign)
 
     def _into(self, node: Node) -> Iterator[Edge]:
         place, state = node
-        leaders = [earlier for earlier in STATES if state in FOLLOWERS[earlier]]
-        sources = [(place, earlier) for earlier in leaders]
+        if place < len(self.signs) or self.exit == END:
+            for before in LEADERS[state]:
+                yield (place, before), "I", self.costs.insert
         if place:
-            sources += [(place - 1, earlier) for earlier in (state, *leaders)]
-        for source in sources:
-            yield from ((source, edit, price) for to, edit, price in self._out_of(source) if to == node)
+            for before, edit in BACKWARD[sign := self.signs[place - 1], state]:
+                yield (place - 1, before), edit, self.costs.of(edit, sign)
 
 
 def routes(signs: str, is_first: bool, is_last: bool, costs: Costs) -> list[tuple[str, int]]:
     """For one part of a conversation, each entry and exit that a path joins and its cost, by audit."""
-    pairs = map("".join, product(START if is_first else STATES, END if is_last else STATES))
+    entries = START if is_first else STATES
+    pairs = (entry + exit for entry in entries for exit in (END if is_last else REACHABLE[entry]))
     paths = {ends: Lattice(signs, *ends, costs).cheapest() for ends in pairs}
     by_audit = sorted((path[1], ends, path[0]) for ends, path in paths.items() if path)
     return [(ends, cost) for _, ends, cost in by_audit]
