@@ -132,7 +132,8 @@ def _variant_links(segments: DataFrame, max_distance: int) -> DataFrame:
     right = variants.selectExpr("wildcard", "variant", "fingerprint AS b", "crowded")
     # Equal segments share all their variants, and only the first reports them.
     once = "(crowded OR a < b) AND (getbit(a ^ b, wildcard) = 1 OR wildcard = low)"
-    candidates = left.join(right, ["variant", "wildcard"]).where(once)
+    # Spark takes the variants to be as small as their segments, and would broadcast them all.
+    candidates = left.join(right.hint("merge"), ["variant", "wildcard"]).where(once)
     return candidates.where(f"bit_count(a ^ b) <= {max_distance}").select("a", "b")
 
 

@@ -1,5 +1,6 @@
 """SimHash groups, against votes counted bit by bit and all pairs compared."""
 
+import re
 from itertools import combinations
 from random import Random
 
@@ -84,3 +85,14 @@ def test_one_row_of_each_group_stays(spark):
 def test_of_rows_with_one_id_and_text_the_first_by_its_other_columns_stays(spark):
     rows = corpus(spark, [(1, "same")] * 3 + [(2, "same")] * 2, lang=["zz", "aa", "mm", "a", "a"])
     assert [(row.doc_id, row.lang) for row in drop_near_copies(rows).collect()] == [(1, "aa")]
+
+
+def joins_on(spark, key):
+    """The kinds of join on ``key`` that link a table of fingerprints small enough to be broadcast."""
+    links = near_links(spark.range(100, numPartitions=1).toDF("fingerprint"))
+    links.collect()
+    return re.findall(rf"(\w+Join) \[{key}#", physical_plan(links))
+
+
+def test_variants_are_not_broadcast_however_small_their_segments_are(spark):
+    assert joins_on(spark, "variant") == ["SortMergeJoin"]
