@@ -148,4 +148,6 @@ def _halfway_links(fingerprints: DataFrame, max_distance: int) -> DataFrame:
         return flipped.selectExpr("fingerprint AS a", "fingerprint ^ flip AS pattern")
 
     least = patterns(max_distance // 2).groupBy("pattern").agg(F.min("a").alias("b"))
-    return patterns(max_distance - max_distance // 2).join(least, "pattern").where("a != b").select("a", "b")
+    # A fingerprint has up to 2,081 patterns, which Spark leaves out when it sizes a broadcast.
+    meetings = patterns(max_distance - max_distance // 2).join(least.hint("merge"), "pattern")
+    return meetings.where("a != b").select("a", "b")

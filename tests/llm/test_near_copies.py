@@ -96,3 +96,7 @@ def joins_on(spark, key):
 
 def test_variants_are_not_broadcast_however_small_their_segments_are(spark):
     assert joins_on(spark, "variant") == ["SortMergeJoin"]
+
+
+def test_halfway_patterns_are_not_broadcast_however_few_the_crowded_fingerprints_are(spark):
+    assert joins_on(spark, "pattern") == ["SortMergeJoin"]
