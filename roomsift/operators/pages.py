@@ -5,10 +5,12 @@ so that no later shuffle carries it. The other functions shape its result, one p
 """
 
 from collections.abc import Sequence
+from contextlib import AbstractContextManager
+from itertools import islice
 
 import pyarrow as pa
 from pyspark import cloudpickle
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import StructType
@@ -20,6 +22,7 @@ from roomsift.functions.text import first_non_empty
 from roomsift.functions.urls import is_photo_url, profile_id_in_url
 from roomsift.operators.feed import FEED
 from roomsift.operators.groups import Groups, total_so_far
+from roomsift.session import changed_settings
 from roomsift.sources.scratch import materialize
 
 # The page readers travel with each task, so executors need not have this package installed.
@@ -30,6 +33,20 @@ PAGE_KINDS = tuple(READERS)
 FETCH_COLUMNS = ("fetch_id", "run_id", "url", "fetched_at")
 ARTICLE_COLUMNS = ("date_label", "author", "shared_author", "content", "post_link", "post_id")
 
+# The markup that a Python worker is handed at once in ``small_page_batches``. Spark's default is 64 MB.
+BATCH_BYTES = 1 << 20
+
+# The pages whose fields a worker holds as Python objects at once, however large its batch.
+PAGES_AT_ONCE = 128
+
+
+def small_page_batches(spark: SparkSession) -> AbstractContextManager[None]:
+    """Hand the workers little markup at a time, in the queries that a ``with`` block starts.
+
+    A larger page still arrives whole. Blocks in several threads need one more around them all.
+    """
+    return changed_settings(spark, {"spark.sql.execution.arrow.maxBytesPerBatch": str(BATCH_BYTES)})
+
 
 def parse_pages(
     pages: DataFrame, kinds: Sequence[str] = PAGE_KINDS, layout: Layout = Layout(), keep_html: bool = False
@@ -44,8 +61,9 @@ def parse_pages(
 
     @F.arrow_udf(parsed_type)
     def parse(kind: pa.Array, html: pa.Array) -> pa.Array:
-        found = [read_page(name.as_py(), text.as_py(), layout) for name, text in zip(kind, html)]
-        return pa.array(found, arrow_type)
+        found = (read_page(name.as_py(), text.as_py(), layout) for name, text in zip(kind, html))
+        parts = iter(lambda: list(islice(found, PAGES_AT_ONCE)), [])
+        return pa.chunked_array([pa.array(part, arrow_type) for part in parts], arrow_type).combine_chunks()
 
     # Catalyst would repeat a deterministic function in every filter on its result.
     parsed = parse.asNondeterministic()("kind", F.make_valid_utf8("html"))

@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from roomsift.functions.columns import named
 from roomsift.functions.rules import RULE_KINDS
 from roomsift.operators.joins import narrowed_to
+from roomsift.operators.pages import small_page_batches
 from roomsift.plans.exports import feed_exports, portal_exports
 from roomsift.plans.from_pages import process_feed_pages, process_portal_pages
 from roomsift.plans.inputs import chosen, read_page_runs
@@ -78,7 +79,9 @@ def run_backfill(
 
     redo = {"feed": redo_feeds, "portal": redo_portal}
     for month, jobs in sorted(history.groupBy("month").agg(F.collect_set("job")).collect()):
-        run_together(spark, *(partial(redo[job], chosen(history, month=[month], job=[job])) for job in jobs))
+        work = [partial(redo[job], chosen(history, month=[month], job=[job])) for job in jobs]
+        with small_page_batches(spark):
+            run_together(spark, *work)
     return _contents(feed_exports(spark, feed_dir, file_format), "feed", FEED_LINES).unionByName(
         _contents(portal_exports(spark, portal_dir), "portal", PORTAL_LINES)
     )

@@ -17,6 +17,7 @@ from roomsift.operators.pages import (
     parse_pages,
     profile_texts,
     search_results,
+    small_page_batches,
 )
 from roomsift.operators.portal import Crawls, classify_rooms, visited_rooms
 from roomsift.operators.triage import triage
@@ -49,7 +50,8 @@ def process_feed_pages(
     spark, redone = pages.sparkSession, runs.select("run_id")
     if groups:
         redone = redone.withColumn("group_id", F.explode(F.lit(list(groups))))
-    articles = materialize(feed_articles(spread(pages))).selectExpr("*", "string(NULL) AS error")
+    with small_page_batches(spark):
+        articles = materialize(feed_articles(spread(pages))).selectExpr("*", "string(NULL) AS error")
     accepted = gate(with_spaced_days_joined(articles) if spaced_days else articles, rules, limits)
     labelled = materialize(triage(accepted.drop("accepted_no"), rules, overrides))
     new_posts, _ = run_together(
@@ -71,7 +73,8 @@ def process_portal_pages(
 ) -> DataFrame:
     """Parse the pages of ``runs`` once, replace those runs' exports, and return their classified rooms."""
     wanted = narrowed_to(runs, ["run_id"])(pages.where(pages.kind.isin(*PORTAL_KINDS)))
-    parsed = materialize(parse_pages(spread(wanted), PORTAL_KINDS))
+    with small_page_batches(pages.sparkSession):
+        parsed = materialize(parse_pages(spread(wanted), PORTAL_KINDS))
     crawls = Crawls(runs, search_results(parsed), listing_fields(parsed), profile_texts(parsed), page_cap)
     rooms = materialize(classify_rooms(materialize(visited_rooms(crawls, rules)), threshold))
     problems = parsed.select("run_id", "fetch_id", "kind", "url", page_problem(PORTAL_KINDS).alias("problem"))
