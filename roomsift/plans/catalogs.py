@@ -8,15 +8,15 @@ the table as it was. A load writes only the keys that it touches.
 import logging
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named
 from roomsift.functions.rules import Rules
 from roomsift.operators import history
 from roomsift.operators.feed import FEED, SIGHTING, gate
-from roomsift.operators.groups import last_per_key
 from roomsift.operators.joins import lookup
+from roomsift.session import changed_settings
 from roomsift.settings import GateLimits
 from roomsift.sources.layered import LayeredTable, RunTable
 from roomsift.sources.logs import KeyedLog
@@ -60,14 +60,14 @@ class FeedLog:
     """The accepted posts of runs that may still be open, corrected as their late sightings come in.
 
     A post that a late sighting displaces stays, with the load that did so in ``withdrawn_load``.
+    Only a post's first entry holds its texts, so a load never reads those that are logged.
     """
 
     def __init__(self, spark: SparkSession, path: str) -> None:
         entry = f"""
             run_id bigint, group_id string, seq bigint, logged_load bigint, withdrawn_load bigint,
             {POST_FIELDS}, changed_load bigint"""
-        latest = partial(last_per_key, keys=SIGHTING, order=["changed_load"])
-        self._entries = LayeredTable(spark, path, entry, latest, sorted_by="run_id")
+        self._entries = LayeredTable(spark, path, entry, _current_entries, sorted_by="run_id")
 
     def load(self, sightings: DataFrame, rules: Rules, limits: GateLimits = GateLimits()) -> None:
         """Take all sightings so far of some runs. Loads count from 1, and only changes are written.
@@ -75,8 +75,8 @@ class FeedLog:
         A withdrawn post that is accepted again, which takes other rules, is current once more.
         """
         number = self._entries.next_number()
-        stored = self._entries.matching(sightings, ["run_id"], number)
-        logged = self._entries.fold(stored).selectExpr(*SIGHTING, "struct(*) AS old")
+        stored = self._entries.matching(sightings, ["run_id"], number).repartition(*FEED)
+        logged = self._entries.fold(stored).selectExpr(*SIGHTING, "(logged_load, withdrawn_load) AS old")
         accepted = gate(sightings, rules, limits).selectExpr(*SIGHTING, "struct(*) AS new")
         changes = (
             accepted.join(logged, list(SIGHTING), "full")
@@ -86,17 +86,29 @@ class FeedLog:
                 *SIGHTING,
                 "nvl(old.logged_load, changed_load) AS logged_load",
                 "if(new IS NULL, changed_load, NULL) AS withdrawn_load",
-                *(f"if(old IS NULL, new.{column}, old.{column}) AS {column}" for column in POST_COLUMNS),
+                *(f"if(old IS NULL, new.{column}, NULL) AS {column}" for column in POST_COLUMNS),
                 "changed_load",
             )
         )
-        self._entries.add(number, changes)
+        # Lets the join take the posts where the gate has left them, by feed, with no second shuffle.
+        by_feed = {"spark.sql.requireAllClusterKeysForCoPartition": "false"}
+        with changed_settings(changes.sparkSession, by_feed):
+            self._entries.add(number, changes)
 
     def read(self) -> DataFrame:
         """Every sighting that was ever logged."""
         return self._entries.read().drop("changed_load")
 
 
+def _current_entries(entries: DataFrame) -> DataFrame:
+    """Each sighting's first entry, which has its texts, in the state that its last entry gives it."""
+    in_order = Window.partitionBy(*SIGHTING).orderBy("changed_load")
+    whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+    state = {name: F.last(name).over(whole).alias(name) for name in ("withdrawn_load", "changed_load")}
+    columns = (state.get(name, name) for name in entries.columns)
+    return entries.select(*columns, F.row_number().over(in_order).alias("_no")).where("_no = 1").drop("_no")
+
+
 class PostCatalog:
     """One current, triaged row per post link."""
 

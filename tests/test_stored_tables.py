@@ -1,5 +1,6 @@
 """Tables that are loaded piece by piece, with retries and stops in between."""
 
+from dataclasses import replace
 from datetime import timedelta
 from pathlib import Path
 from types import SimpleNamespace
@@ -17,6 +18,7 @@ from roomsift.sources.scratch import materialize, shared_folder, short_lived_scr
 from roomsift.sources.sinks import write_once
 from roomsift.sources.tables import read_table
 from tests.support import NOON, RULES, assert_same_rows, frame, offer, values
+from tests.test_plans import shuffles_of
 
 
 def day(number: int):
@@ -90,6 +92,32 @@ def test_late_sightings_withdraw_the_posts_they_displace(spark, tmp_path):
     ]
 
 
+def test_a_load_of_the_feed_log_shuffles_texts_once(spark, tmp_path, monkeypatch):
+    log, shuffles = FeedLog(spark, str(tmp_path)), []
+    sightings = materialize(frame(spark, "feed_sightings", [{"post_link": "a", "content": "text"}]))
+    log.load(sightings, RULES)
+
+    def count_shuffles(table, number, changes):
+        shuffles.append(shuffles_of("(?:content|new)", changes))
+
+    monkeypatch.setattr(LayeredTable, "add", count_shuffles)
+    log.load(sightings, RULES)
+    assert shuffles == [1]
+
+
+def test_a_post_keeps_its_texts_when_withdrawn_and_accepted_again_across_merged_layers(spark, tmp_path):
+    log = FeedLog(spark, str(tmp_path))
+    log._entries = replace(log._entries, fan_in=2)
+    sightings = frame(spark, "feed_sightings", [{"post_link": link, "content": link * 2} for link in "abc"])
+    for post_cap in (3, 1, 2):
+        log.load(sightings, RULES, GateLimits(post_cap=post_cap))
+    assert values(log.read(), "content", "logged_load", "withdrawn_load") == [
+        ("aa", 1, None),
+        ("bb", 1, None),
+        ("cc", 1, 2),
+    ]
+
+
 def test_a_catalogue_refuses_a_run_that_has_changed(spark, tmp_path):
     catalog, fetches = ListingCatalog(spark, str(tmp_path)), [{"url": "a"}, {"url": "b"}, {"run_id": 2}]
     catalog.merge(frame(spark, "listing_details", fetches[:1]))
