@@ -1,8 +1,8 @@
 """Exports in plain files, in which some runs or groups can be replaced without touching the rest.
 
 A run is given a home when it is first published: a file that it shares with other small runs, or
-several of its own. A call rewrites only the homes of its runs, under the same names, so an output's
-folder holds each current row once and nothing else. A file whose rows are all gone keeps its header.
+several of its own. A call rewrites only the homes in which it changes a run, under the same names, so an
+output's folder holds each current row once and nothing else. A file whose rows are all gone keeps its header.
 
 The new files are staged first, and a note in a journal then commits them. Only after that does each
 take its predecessor's place, in one step. A call that fails before the note has changed nothing. One
@@ -15,13 +15,14 @@ from dataclasses import dataclass
 from functools import partial, reduce
 from itertools import chain
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from roomsift.functions.columns import named
 from roomsift.operators.groups import last_per_key
 from roomsift.operators.joins import lookup
+from roomsift.session import session_with_splits
 from roomsift.sources import files
 from roomsift.sources.journal import Journal
 from roomsift.sources.layered import LayeredTable
@@ -56,15 +57,25 @@ class Export:
     by_run: bool = True
 
     def filed(self, rows: DataFrame) -> DataFrame:
-        """The output's rows with their ``file``, each file's in one partition and in order."""
+        """The output's rows with their ``file``, in order. Each file's must come in one partition."""
         rows, columns, order = rows.where(self.where), ["run_id", *self.columns], self.order
         if self.counted_as:
             rows = rows.groupBy("_home", *columns).agg(F.count("*").alias(self.counted_as))
+            rows = _in_files(rows, columns)
             columns, order = [*columns, self.counted_as], [F.desc(self.counted_as), *self.columns]
-        share = F.pmod(F.xxhash64("run_id", *(self.order or self.columns)), "_home.files")
-        placed = rows.withColumn("file", F.concat_ws("-", "_home.name", share)).repartition("file")
         order = ["run_id", *order] if self.by_run else [*order, "run_id"]
-        return placed.sortWithinPartitions("file", *order).select(*columns, "file")
+        return rows.sortWithinPartitions("file", *order).select(*columns, "file")
+
+
+def _in_files(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
+    """Deal the rows out to a ``file`` of their home by some columns, each file's to one partition."""
+    share = F.pmod(F.xxhash64(*columns), "_home.files")
+    return rows.withColumn("file", F.concat_ws("-", "_home.name", share)).repartition("file")
+
+
+def _checksum(columns: Sequence[str]) -> Column:
+    """A checksum of a group's rows in any order. The hash skips nulls, so their places are hashed too."""
+    return F.sum(F.xxhash64(*columns, *map(F.isnull, columns)).cast("decimal(38, 0)"))
 
 
 class RunExports:
@@ -85,6 +96,7 @@ class RunExports:
         self.spark, self.path, self.outputs = spark, path, outputs
         self.file_format, self.file_rows = file_format, file_rows
         self._columns, self._schema = StructType.fromDDL(schema).names, f"{schema}, {_HOME_FIELD}"
+        self._filed_schema = f"{self._schema}, file string"
         self._versions = Journal(spark, f"{path}/{_STATE}/versions")
         entry = f"run_id bigint, {_HOME_FIELD}, room bigint, version int"
         latest = partial(last_per_key, keys=["run_id"], order=["version"])
@@ -101,29 +113,26 @@ class RunExports:
         chosen = materialize(chosen.distinct()) if version else chosen
         runs = chosen.select("run_id")
         known = self._homes.fold(self._homes.matching(runs, ["run_id"], version))
-        old_homes = known.select("_home.*").distinct().collect() if version else []
-        names = (f"{name}-{share}" for name, shares in old_homes for share in range(shares))
-        # A home that never had a row has no file.
-        rewritten = [name for name in names if files.exists(self.spark, self._rows_file(name))]
+        old_homes = self._files_by_home(known) if version else {}
+        spared = self._unchanged_homes(old_homes, known, chosen, rows) if old_homes else set()
+        rewritten = [file for home, names in old_homes.items() if home not in spared for file in names]
 
-        stored = read_files(self.spark, self._schema, list(map(self._rows_file, rewritten)))
-        kept = lookup(stored, chosen, chosen.columns, "left_anti")
+        kept = lookup(self._stored(rewritten), chosen, chosen.columns, "left_anti")
         current = kept.unionByName(rows.select(*self._columns), allowMissingColumns=True)
         homes = self._settle(runs, current, known, version)
         housed = lookup(current, homes.selectExpr("run_id", "_home AS _new_home"), ["run_id"], "left")
         homeless = F.raise_error(F.format_string("run %d has rows but was not chosen", "run_id"))
         housed = housed.withColumn("_home", F.coalesce("_new_home", "_home", homeless))
+        housed = housed.where(~F.col("_home.name").isin(spared)).select(*self._columns, "_home")
+        everything = _in_files(housed, self._columns).sortWithinPartitions("file", "run_id")
 
         staging = f"{_STATE}/staged-{uuid.uuid4().hex}"
         remove_staging = files.make_new_folder(self.spark, f"{self.path}/{staging}")
-        stage = partial(self._stage, housed, staging, rewritten)
-        everything = Export("true", [column for column in (*self._columns, "_home") if column != "run_id"])
         try:
-            _, *moves = run_together(
+            _, moves = run_together(
                 self.spark,
                 partial(self._homes.put, version, homes.where(f"version = {version}")),
-                partial(stage, _ROWS, everything, "parquet"),
-                *(partial(stage, name, export, self.file_format) for name, export in self.outputs.items()),
+                partial(self._stage_all, everything, staging, rewritten),
             )
         except Exception:
             remove_staging()
@@ -139,7 +148,7 @@ class RunExports:
 
     def read(self, name: str) -> DataFrame:
         """An output's files as they lie in its folder."""
-        nothing = self.outputs[name].filed(empty_table(self.spark, self._schema)).drop("file")
+        nothing = self.outputs[name].filed(empty_table(self.spark, self._filed_schema)).drop("file")
         if not files.exists(self.spark, f"{self.path}/{name}"):
             return nothing
         return read_written(self.spark, f"{self.path}/{name}", nothing.schema, self.file_format)
@@ -149,6 +158,30 @@ class RunExports:
         outputs = (self.read(name).select(F.lit(name).alias("output"), "*") for name in self.outputs)
         return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), outputs)
 
+    def _files_by_home(self, known: DataFrame) -> dict[str, list[str]]:
+        """The files of each home of some runs. A home that never had a row has none."""
+        found = {}
+        for home, shares in known.select("_home.*").distinct().collect():
+            names = (f"{home}-{share}" for share in range(shares))
+            found[home] = [name for name in names if files.exists(self.spark, self._rows_file(name))]
+        return found
+
+    def _unchanged_homes(
+        self, homes: dict[str, list[str]], known: DataFrame, chosen: DataFrame, rows: DataFrame
+    ) -> set[str]:
+        """The homes that lack no published file, and whose runs get the very rows that they have."""
+        replaced = lookup(self._stored([*chain(*homes.values())]), chosen, chosen.columns, "left_semi")
+        old = replaced.groupBy("run_id").agg(_checksum(self._columns).alias("old"))
+        new = rows.groupBy("run_id").agg(_checksum(self._columns).alias("new"))
+        differing = known.join(old, "run_id", "left").join(new, "run_id", "left").where("NOT (old <=> new)")
+        changed = {home for (home,) in differing.select("_home.name").distinct().collect()}
+
+        def is_published(file: str) -> bool:
+            paths = (f"{self.path}/{name}/{file}.{self.file_format}" for name in self.outputs)
+            return all(files.exists(self.spark, path) for path in paths)
+
+        return {home for home in homes.keys() - changed if all(map(is_published, homes[home]))}
+
     def _settle(self, runs: DataFrame, current: DataFrame, known: DataFrame, version: int) -> DataFrame:
         """The home of each of ``runs``: the one it has, unless it is new or has outgrown its room there."""
         marked = current.selectExpr("run_id", "false AS chosen").union(runs.selectExpr("run_id", "true"))
@@ -164,27 +197,39 @@ class RunExports:
         columns = (f"if({moves}, {new}, {name}) AS {name}" for name, new in entry.items())
         return materialize(sized.selectExpr("run_id", *columns))
 
+    def _stage_all(self, rows: DataFrame, staging: str, rewritten: list[str]) -> list[list[tuple[str, str]]]:
+        """Stage the rows, and from their files the outputs, so that the texts are shuffled only once."""
+        stage = partial(self._stage, staging, rewritten)
+        moves = stage(_ROWS, rows, "parquet", compression="zstd")
+        sizes = (files.file_size(self.spark, f"{self.path}/{source}") for source, _ in moves)
+        # No file is larger than a split, so each is read whole by one task.
+        reader = session_with_splits(self.spark, max(sizes, default=1)).read.schema(self._filed_schema)
+        staged = reader.parquet(f"{self.path}/{staging}/{_ROWS}")
+        outputs = ((name, export.filed(staged), self.file_format) for name, export in self.outputs.items())
+        return [moves, *run_together(self.spark, *(partial(stage, *output) for output in outputs))]
+
     def _stage(
-        self, rows: DataFrame, staging: str, rewritten: list[str], name: str, export: Export, file_format: str
+        self, staging: str, rewritten: list[str], name: str, rows: DataFrame, file_format: str, **options: str
     ) -> list[tuple[str, str]]:
         """Write an output's new files, and return where each lies and where it belongs."""
-        staged, filed = f"{staging}/{name.replace('/', '-')}", export.filed(rows)
+        staged = f"{staging}/{name}"
         folder = f"{self.path}/{staged}"
-        overwriting(filed, file_format).option("maxRecordsPerFile", 0).partitionBy("file").save(folder)
+        overwriting(rows, file_format).partitionBy("file").save(folder, maxRecordsPerFile=0, **options)
         written = [entry.removeprefix("file=") for entry in files.listing(self.spark, folder)]
         emptied = sorted({*rewritten} - {*written})
         if not written and not files.exists(self.spark, f"{self.path}/{name}"):
             emptied = emptied or ["part-00000-0-0"]
         if emptied:
-            overwriting(filed.drop("file").limit(0), file_format).save(f"{folder}/blank")
-            (blank,) = files.listing(self.spark, f"{folder}/blank")
+            # The underscore hides the template from a reader of the staged folder.
+            overwriting(rows.drop("file").limit(0), file_format).save(f"{folder}/_blank")
+            (blank,) = files.listing(self.spark, f"{folder}/_blank")
             for file in emptied:
-                files.copy(self.spark, f"{folder}/blank/{blank}", f"{folder}/file={file}/{blank}")
-        return [
-            (f"{staged}/file={file}/{part}", f"{name}/{file}.{file_format}")
-            for file in sorted([*written, *emptied])
-            for part in files.listing(self.spark, f"{folder}/file={file}")
-        ]
+                files.copy(self.spark, f"{folder}/_blank/{blank}", f"{folder}/file={file}/{blank}")
+        moves = []
+        for file in sorted([*written, *emptied]):
+            (part,) = files.listing(self.spark, f"{folder}/file={file}")
+            moves.append((f"{staged}/file={file}/{part}", f"{name}/{file}.{file_format}"))
+        return moves
 
     def _finish_last_call(self) -> None:
         """Move committed files to their places. Older homes come first, so that no row is ever doubled."""
@@ -199,6 +244,9 @@ class RunExports:
                 if files.exists(self.spark, f"{self.path}/{source}"):
                     files.move(self.spark, f"{self.path}/{source}", f"{self.path}/{target}")
 
+    def _stored(self, names: Sequence[str]) -> DataFrame:
+        return read_files(self.spark, self._schema, list(map(self._rows_file, names)))
+
     def _rows_file(self, name: str) -> str:
         return f"{self.path}/{_ROWS}/{name}.parquet"
 

@@ -89,6 +89,28 @@ def test_a_large_run_has_many_files_and_a_call_rewrites_only_its_own(spark, tmp_
     assert_published(tmp_path, [row for row in rows if row[0] != 7])
 
 
+def test_only_files_that_change_or_are_missing_are_written_again(spark, tmp_path):
+    exports = RunExports(spark, str(tmp_path), SCHEMA, OUTPUTS, "csv", file_rows=8)
+    runs, rows = [(1,), (2,)], [(run_id, "g", text) for run_id in (1, 2) for text in "abc"]
+    replace(exports, runs, rows)
+    before = contents(tmp_path / "texts")
+    assert replace(exports, runs, rows[::-1]) == 0
+    assert contents(tmp_path / "texts") == before
+
+    rows += rows[:1]
+    assert replace(exports, runs, rows) == len(OUTPUTS)
+    next((tmp_path / "texts").glob("part-*run2*")).unlink()
+    assert replace(exports, runs, rows) == len(OUTPUTS)
+    assert_published(tmp_path, rows)
+
+
+def test_a_value_that_changes_places_with_a_null_is_a_change(spark, tmp_path):
+    exports = RunExports(spark, str(tmp_path), SCHEMA, OUTPUTS)
+    for row in [(1, "g", None), (1, None, "g")]:
+        replace(exports, [(1,)], [row])
+    assert_same_rows(exports.read("texts").collect(), [(1, None, "g")])
+
+
 def test_a_call_that_stops_between_two_files_is_completed_by_the_next(spark, tmp_path, monkeypatch):
     def stopping(session, source, target):
         if "/counts/" in target:
