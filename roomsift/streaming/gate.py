@@ -1,6 +1,7 @@
 """The feed gate as a live job."""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from roomsift.functions.columns import named
 from roomsift.functions.rules import Rules
@@ -13,7 +14,7 @@ from roomsift.operators.feed import (
     screen,
     with_stale,
 )
-from roomsift.operators.groups import last_per_key
+from roomsift.operators.groups import EASY_ROWS, Groups, last_per_key
 from roomsift.operators.joins import lookup
 from roomsift.settings import GateLimits
 from roomsift.sources.tables import POST_COLUMNS, POST_FIELDS
@@ -37,7 +38,7 @@ class LiveGate(StreamJob):
     A feed's state is the few sightings that still matter, its accepted and its stale ones, which the
     limits bound. Each batch is gated together with them, and sightings up to the last of them are
     ignored. The state is a table rather than per-key state so that the batch gate's own steps apply,
-    which share a very busy feed among many tasks.
+    which share a very busy feed among many tasks. The texts of all other feeds are shuffled once.
     """
 
     source_table = "feed_sightings"
@@ -61,8 +62,7 @@ class LiveGate(StreamJob):
             arrivals = lookup(batch, states.drop("memory"), FEED, "left").where(_IS_NEW)
             sightings = arrivals.unionByName(remembered, allowMissingColumns=True)
             with cached(first_stale(sightings, self.limits)) as stale:
-                accepted = posts_before_cutoff(sightings, stale, self.limits)
-                self.posts.add(number, accepted.where(_IS_NEW).select(*ACCEPTED_COLUMNS))
+                self.posts.add(number, self._new_posts(batch, states, stale))
                 added = self.posts.read_unfolded(number + 1, since=number)
                 links = added.unionByName(remembered.where("NOT stale"), allowMissingColumns=True)
                 self.feeds.add(number, self._next_states(links, stale))
@@ -70,6 +70,23 @@ class LiveGate(StreamJob):
     def result(self) -> DataFrame:
         return self.posts.read()
 
+    def _new_posts(self, batch: DataFrame, states: DataFrame, stale: DataFrame) -> DataFrame:
+        """The batch's accepted posts. The states go along as rows, as a join would move the texts again."""
+
+        def accepted(rows: DataFrame, feeds: Groups) -> DataFrame:
+            gathered = rows if feeds.split else rows.repartition(tasks, *FEED)
+            marked = feeds.overall(gathered, last_seq=F.max("state_seq"))
+            sightings = marked.where(f"state_seq IS NOT NULL OR {_IS_NEW}")
+            return posts_before_cutoff(sightings, stale, self.limits).where(_IS_NEW).select(*ACCEPTED_COLUMNS)
+
+        # A feed that has ended remembers no sighting, and has one row without a link.
+        remembered = states.selectExpr(*FEED, "last_seq AS state_seq", "inline_outer(memory)")
+        rows = batch.unionByName(remembered, allowMissingColumns=True)
+        # A large batch gets more tasks, so that each can sort its texts in memory.
+        usual = int(batch.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        tasks = max(usual, rows.count() // EASY_ROWS + 1)
+        return Groups.measure(batch, FEED).apart(rows, accepted)
+
     def _next_states(self, links: DataFrame, stale: DataFrame) -> DataFrame:
         decisive = stale.selectExpr(*SIGHTING, "NULL AS post_link", "true AS stale").unionByName(
             links.selectExpr(*SIGHTING, "post_link", "false AS stale")

@@ -14,6 +14,7 @@ import pytest
 
 from roomsift.operators.feed import SIGHTING
 from roomsift.settings import GateLimits
+from roomsift.sources.layered import LayeredTable
 from roomsift.streaming import checkpoints
 from roomsift.streaming.checkpoints import Checkpoint
 from roomsift.streaming.delivery import DeliveryStatus
@@ -35,6 +36,7 @@ from tests.support import (
     session_with,
     values,
 )
+from tests.test_plans import shuffles_of
 
 POSITION = itemgetter(*SIGHTING)
 
@@ -98,6 +100,27 @@ def test_live_gate_matches_a_plain_walk(spark, tmp_path):
     assert values(job.result(), *SIGHTING, "accepted_no") == accepted(rows, limits)
 
 
+def test_live_gate_shares_busy_feeds_among_tasks_with_the_same_result(crowded_spark, tmp_path):
+    rows, limits = random_feeds(seed=4), GateLimits(5, 3, 3)
+    first, second, third = in_thirds(sorted(rows, key=itemgetter("seq")))
+    job = LiveGate(crowded_spark, str(tmp_path), RULES, limits)
+    deliver(job, [first, second + first, third + second], "accepted_posts")
+    assert values(job.result(), *SIGHTING, "accepted_no") == accepted(rows, limits)
+
+
+def test_live_gate_shuffles_the_texts_of_a_batch_once(spark, tmp_path, monkeypatch):
+    def counting(table, number, rows):
+        if table is job.posts:
+            shuffles.append(shuffles_of("content", rows))
+        add(table, number, rows)
+
+    job, add, shuffles = LiveGate(spark, str(tmp_path), RULES), LayeredTable.add, []
+    monkeypatch.setattr(LayeredTable, "add", counting)
+    deliver(job, [[{"post_link": "a", "content": "text"}]], "accepted_posts")
+    assert shuffles == [1]
+    assert values(job.result(), "content") == ["text"]
+
+
 @pytest.mark.parametrize("session", ["spark", "crowded_spark"])
 def test_late_sightings_match_comparing_all_pairs(request, session, tmp_path, arrivals):
     expected = []
